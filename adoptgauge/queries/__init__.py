@@ -3,3 +3,16 @@
 Queries that write tables do so in a store of their own inside the shared checkpoint folder. Next to
 each module lies a `_sql` module that states the same results in plain DuckDB SQL, for the tests.
 """
+
+TOPICS = (
+    "intake",
+    "features",
+    "behaviour",
+    "scores",
+    "modelling",
+    "segments",
+    "monitoring",
+    "runs",
+    "serving",
+    "streams",
+)

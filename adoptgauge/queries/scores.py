@@ -36,10 +36,10 @@ def late_data_restatement(spark: SparkSession, folder: str, as_of: Day = FIRST_D
 
 
 def rescore_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the score of every stored feature row under the current formula."""
+    """Store the score of every feature row under the current formula, beside the scores published at the time."""
     store = scratch_store(spark)
-    store.scores.write(scoring.with_score(Dataset(spark, folder).features()))
-    return store.scores.read()
+    store.rescored.write(scoring.with_score(Dataset(spark, folder).features()))
+    return store.rescored.read()
 
 
 def score_breakdown(spark: SparkSession, folder: str) -> DataFrame:

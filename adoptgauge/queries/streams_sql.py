@@ -4,8 +4,10 @@ from adoptgauge.queries import common_sql as common
 from adoptgauge.queries.behaviour_sql import timed
 from adoptgauge.queries.monitoring_sql import ALARM_STATES
 
+# These events arrive as CSV, in which an empty field is null.
 CURATED_EVENTS = f"""
-SELECT DISTINCT customer_id, t AS event_time, channel, event, session_id, t::DATE AS event_date
+SELECT DISTINCT customer_id, t AS event_time, nullif(channel, '') AS channel, nullif(event, '') AS event,
+       nullif(session_id, '') AS session_id, t::DATE AS event_date
 FROM {timed('channel_events')}
 """
 

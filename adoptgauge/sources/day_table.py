@@ -49,6 +49,10 @@ class DayTable:
             raise MissingInputError(f"{self.root} has no finished day {', '.join(map(str, missing))}")
         return self._load(wanted)
 
+    def stream(self) -> DataFrame:
+        """The rows of all days as their files appear. A day that is written again arrives again."""
+        return files.file_stream(self.spark, self.root, self.schema, self.file_format)
+
     def write(self, rows: DataFrame, days: DayRange | None = None) -> list[date]:
         """Replace `days`, by default the days that occur in `rows`. Returns the days that got rows."""
         rows = rows.selectExpr(*self.schema.names)

@@ -37,12 +37,11 @@ class Deliveries:
         """A table's rows of these days, all as text. Even a day without rows must have sent its header."""
         missing = set(days)
         parts = []
-        for base, pattern in ((f"{self.root}/{table.name}", "*.csv"), (self.root, f"{table.name}.csv")):
+        for base, pattern in self._layouts(table):
             folders = {day: f"{base}/ingest_date={day}" for day in sorted(missing)}
             sent = [day for day, folder in folders.items() if files.find(self.spark, f"{folder}/{pattern}", 1)]
             if sent:
-                options = {"basePath": base, "pathGlobFilter": pattern, "multiLine": str(self.line_breaks)}
-                paths = [folders[day] for day in sent]
+                paths, options = [folders[day] for day in sent], self._options(base, pattern)
                 parts.append(files.read_folders(self.spark, paths, table.delivered, "csv", **options))
                 missing -= set(sent)
         if missing:
@@ -50,6 +49,14 @@ class Deliveries:
             raise DeliveryError(f"no {table.name} file was delivered to {self.root} on {listed}")
         return stack(parts)
 
+    def stream(self, table: RawTable) -> DataFrame:
+        """A table's rows as its files land, in the layout of its deliveries so far."""
+        for base, pattern in self._layouts(table):
+            if files.find(self.spark, f"{base}/ingest_date=*/{pattern}"):
+                options = self._options(base, pattern)
+                return files.file_stream(self.spark, f"{base}/ingest_date=*", table.delivered, "csv", **options)
+        raise DeliveryError(f"no {table.name} file was delivered to {self.root} yet")
+
     def land(self, table: RawTable, rows: DataFrame, days: DayRange) -> None:
         """Deliver a table's rows of `days` from another source, such as an archive to be processed again."""
         base = f"{self.root}/{table.name}"
@@ -59,6 +66,13 @@ class Deliveries:
         headers = [f"{base}/ingest_date={day}/header.csv" for day in without_rows]
         files.create_files(self.spark, headers, ",".join(table.columns) + "\n")
 
+    def _layouts(self, table: RawTable) -> list[tuple[str, str]]:
+        """For each layout, the folder that holds the day folders and the pattern of the table's files."""
+        return [(f"{self.root}/{table.name}", "*.csv"), (self.root, f"{table.name}.csv")]
+
+    def _options(self, base: str, pattern: str) -> dict[str, str]:
+        return {"basePath": base, "pathGlobFilter": pattern, "multiLine": str(self.line_breaks)}
+
 
 @contextmanager
 def header_errors(table: RawTable) -> Iterator[None]:

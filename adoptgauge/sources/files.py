@@ -86,6 +86,14 @@ def read_folders(
     return reader.load(list(folders)).selectExpr(*schema.names)
 
 
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The files that arrive below a folder, oldest first. `maxBytesPerTrigger` bounds a batch."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(**{**read_options(file_format), **options}).load(folder).selectExpr(*schema.names)
+
+
 def replace_partitions(rows: DataFrame, root: str, columns: Sequence[str], file_format: str = "parquet") -> None:
     """Replace the partitions that `rows` has rows for, and no others. A failed job replaces nothing."""
     options = {**write_options(file_format), "partitionOverwriteMode": "dynamic"}

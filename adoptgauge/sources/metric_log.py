@@ -46,5 +46,9 @@ class MetricLog:
         folders = [self._folder(day, emission) for day, emission in self.finished()]
         return files.read_folders(self.spark, folders, METRIC_POINTS, basePath=self.root)
 
+    def stream(self) -> DataFrame:
+        """The points as their files appear."""
+        return files.file_stream(self.spark, self.root, METRIC_POINTS)
+
     def _folder(self, day: date | str, emission: str) -> str:
         return f"{self.root}/as_of={day}/emission={emission}"

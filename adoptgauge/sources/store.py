@@ -21,6 +21,7 @@ class Store:
         self.activity = DayTable(spark, self.path("activity"), schemas.ACTIVITY)
         self.features = DayTable(spark, self.path("features"), schemas.FEATURES)
         self.scores = PublishedTable(spark, self.path("scores"), schemas.SCORES)
+        self.rescored = DayTable(spark, self.path("rescored"), schemas.SCORES)
         self.restatements = DayTable(spark, self.path("restatements"), schemas.RESTATEMENTS)
         self.models = DayTable(spark, self.path("models"), schemas.MODELS, "as_of")
         self.training_records = DayTable(spark, self.path("training_records"), schemas.TRAINING_RECORDS, "as_of")

@@ -8,18 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from adoptgauge.sources import files
 from adoptgauge.sources.merge_table import MergeTable
 
 
-def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
-) -> DataFrame:
-    """The files that arrive below a folder, oldest first. `maxBytesPerTrigger` bounds a batch."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(**{**files.read_options(file_format), **options}).load(folder)
-
-
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder, and so are kept or lost together.
 

@@ -12,7 +12,7 @@ from adoptgauge.errors import InvalidSettingError
 from adoptgauge.frames import in_parallel, stack
 from adoptgauge.operators.periods import day_span
 from adoptgauge.sources import files
-from adoptgauge.streaming.job import StreamJob, file_stream
+from adoptgauge.streaming.job import StreamJob
 
 DEFAULT_WAVES = 2
 
@@ -23,7 +23,7 @@ def feed(job: StreamJob, tables: Sequence[DataFrame], file_format: str = "parque
     options = files.write_options(file_format)
     drops = [partial(rows.write.save, inbox, file_format, "append", **options) for inbox, rows in inboxes.items()]
     in_parallel(job.spark, drops)
-    streams = [file_stream(job.spark, inbox, rows.schema, file_format) for inbox, rows in inboxes.items()]
+    streams = [files.file_stream(job.spark, inbox, rows.schema, file_format) for inbox, rows in inboxes.items()]
     job.start(*streams).awaitTermination()
 
 
