@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with every table of a dataset folder as a view."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
