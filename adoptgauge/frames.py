@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# What may be broadcast: the cells of a lookup, or 64-bit hashes of keys. Either comes to some tens of megabytes.
 MAX_BROADCAST_VALUES = 4_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,6 +48,24 @@ def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     return F.broadcast(frame) if len(rows) * len(schema) <= MAX_BROADCAST_VALUES else frame
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """At least those `rows` that equal one of `n_keys` rows of `keys` in its columns; null equals null.
+
+    This goes before an exact join or grouping. While the keys are few, their hashes are broadcast and
+    nearly all other rows are spared the shuffle. Beyond that, all rows are passed on.
+    """
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows
+    hashed = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(hashed.alias("wanted"))), hashed == F.col("wanted"), "left_semi")
+
+
+def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The `rows` that equal none of `others` in their columns; null equals null."""
+    equal = F.expr(" AND ".join(f"mine.{name} <=> other.{name}" for name in rows.columns))
+    return rows.alias("mine").join(others.alias("other"), equal, "left_anti")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are read several times. The lineage stays, so lost blocks are computed again."""

@@ -19,6 +19,8 @@ ELECTRONIC_DELIVERY = "electronic"
 
 # Sign-in checks.
 AUTH_SUCCESS = "ok"
+AUTH_LOCKED = "locked"
+AUTH_FAILURES = ("denied", "expired", AUTH_LOCKED)
 BIOMETRIC_METHODS = ("fingerprint", "face")
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,12 @@ class Pillar:
         """SQL for how far the pillar is met, normally from 0 to 1."""
         return weighted_sum([s.weight for s in self.signals], [s.level(columns) for s in self.signals])
 
+    def limited_to(self, columns: Collection[str]) -> Pillar:
+        """This pillar with the weight of the signals that are not among `columns` shared out among the others."""
+        known = [signal for signal in self.signals if signal.feature in columns]
+        total = sum(signal.weight for signal in known)
+        return replace(self, signals=tuple(replace(s, weight=s.weight / total) for s in known) or self.signals)
+
 
 # The weights and caps of the score. Scores often land on a half, so the order of the sums matters.
 PILLARS = (
@@ -50,9 +56,9 @@ PILLARS = (
 )
 
 
-def adoption_score(columns: Collection[str]) -> Column:
+def adoption_score(columns: Collection[str], pillars: Sequence[Pillar] = PILLARS) -> Column:
     """The score of a feature row with these columns: halves go to the even integer; null if it overflows."""
-    total = weighted_sum([p.points / FULL_SCORE for p in PILLARS], [p.level(columns) for p in PILLARS])
+    total = weighted_sum([p.points / FULL_SCORE for p in pillars], [p.level(columns) for p in pillars])
     return F.expr(f"try_cast(rint({sql(FULL_SCORE)} * {total}) AS INT)")
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_GRAMMAR = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
-NUMBER_GRAMMAR = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+TIME_GRAMMAR = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)? *+\z"
+NUMBER_GRAMMAR = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def is_present(column: str) -> Column:
@@ -27,15 +27,15 @@ def parse_time(column: str) -> Column:
     """The instant in `YYYY-MM-DD[(T| )HH:MM:SS[.ffffff][Z|±HH:MM]]`. No zone means UTC, no clock midnight."""
     text = f"trim({column})"
     completed = f"""
-        CASE WHEN endswith({text}, 'Z') THEN {text}
+        CASE WHEN contains({column}, 'Z') THEN {column}
              WHEN length({text}) = 10 THEN concat({text}, 'T00:00:00Z')
-             WHEN substr({text}, -6, 1) IN ('+', '-') THEN {text}
+             WHEN substr({text}, -6, 1) IN ('+', '-') THEN {column}
              ELSE concat({text}, 'Z') END"""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{TIME_GRAMMAR}' THEN try_cast({completed} AS TIMESTAMP_LTZ) END")
+    return F.expr(f"CASE WHEN {column} RLIKE r'{TIME_GRAMMAR}' THEN try_cast({completed} AS TIMESTAMP_LTZ) END")
 
 
 def parse_number(column: str) -> Column:
     """The finite double in ASCII decimal text with optional sign, point and exponent."""
     number = f"try_cast({column} AS DOUBLE)"
-    is_valid = f"trim({column}) RLIKE r'{NUMBER_GRAMMAR}' AND abs({number}) < double('Infinity')"
+    is_valid = f"{column} RLIKE r'{NUMBER_GRAMMAR}' AND abs({number}) < double('Infinity')"
     return F.expr(f"CASE WHEN {is_valid} THEN {number} END")

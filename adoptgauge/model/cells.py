@@ -29,6 +29,22 @@ class Cells:
     offsets: np.ndarray
     variances: np.ndarray
 
+    def merged(self, at_most: int) -> Cells:
+        """The same points in fewer cells, with exact moments. Crowded and remote cells keep their own place."""
+        gaps, owner = np.full(len(self.counts), np.inf), np.zeros(len(self.counts), int)
+        kept = self.counts.argmax()
+        for number in range(at_most):
+            distances = np.linalg.norm(self.offsets - self.offsets[kept], axis=1)
+            owner[distances < gaps] = number
+            gaps = np.minimum(gaps, distances)
+            if not gaps.any():
+                break
+            kept = (self.counts * gaps).argmax()
+        counts = np.bincount(owner, self.counts)
+        offsets = np.column_stack([np.bincount(owner, self.counts * axis) / counts for axis in self.offsets.T])
+        scatter = self.variances + ((self.offsets - offsets[owner]) ** 2).sum(axis=1)
+        return Cells(counts, offsets, np.bincount(owner, self.counts * scatter) / counts)
+
 
 def summarise(located: DataFrame, centres: Sequence[Sequence[float]], split_by_axis: bool = False) -> dict[int, Cells]:
     """The occupied cells of every `label` present, around the centre with that number. One pass."""

@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.errors import MissingInputError
-from adoptgauge.model.geometry import locate_by_day, model_inputs
+from adoptgauge.model.geometry import label_by_day, model_inputs
 from adoptgauge.model.segment_model import N_SEGMENTS, SegmentModel
-from adoptgauge.schemas import MODEL_FEATURES
+from adoptgauge.operators.periods import with_day_before
+from adoptgauge.operators.segments import one_per_day
 
 
-def best_matching(labelled: DataFrame) -> DataFrame:
-    """Per day, the one-to-one map from `label` to `previous_label` under which most rows agree.
+def label_tally(labelled: DataFrame) -> DataFrame:
+    """The number `n` of rows per day, `label` and `previous_label`."""
+    return labelled.groupBy("dt", "label", "previous_label").agg(F.count("*").alias("n"))
 
-    Rows are reduced to a 4x4 table per day, on which all 24 maps are tried; ties go to the least map.
+
+def best_matching(tally: DataFrame) -> DataFrame:
+    """Per day of a `label_tally`, the one-to-one map to the previous labels under which most rows agree.
+
+    All 24 maps are tried on the day's 4x4 table; ties go to the least map.
     """
     segments = range(N_SEGMENTS)
-    tally = labelled.groupBy("dt", "label", "previous_label").agg(F.count("*").alias("n"))
     cells = [f"sum(if(label = {a} AND previous_label = {b}, n, 0))" for a, b in product(segments, segments)]
     tables = tally.groupBy(F.col("dt").alias("as_of")).agg(F.expr(f"array({', '.join(cells)}) AS cells"))
     maps = ", ".join(f"array{targets}" for targets in permutations(segments))
@@ -41,9 +46,28 @@ def best_matching(labelled: DataFrame) -> DataFrame:
 def align_with_predecessors(features: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """`best_matching` of each model (oldest first) with the one before it, on the rows of its own day."""
     previous = {model.as_of: predecessor for predecessor, model in pairwise(models)}
-    before = locate_by_day(model_inputs(features, "dt"), previous)
-    inputs = before.selectExpr("dt", "label AS previous_label", *MODEL_FEATURES)
-    return best_matching(locate_by_day(inputs, {model.as_of: model for model in models}))
+    before = label_by_day(model_inputs(features, "dt"), previous, "previous_label")
+    return best_matching(label_tally(label_by_day(before, {model.as_of: model for model in models})))
+
+
+def aligned_churn(segments: DataFrame) -> DataFrame:
+    """Per day: the share of customers whose segment number changed, and what is left of it after renumbering.
+
+    `renumbered` days are those on which another numbering fits yesterday better than the published one.
+    """
+    pairs = with_day_before(one_per_day(segments), "segment")
+    tally = label_tally(pairs.selectExpr("dt", "segment AS label", "previous_segment AS previous_label"))
+    numbering = best_matching(tally).selectExpr("as_of AS dt", "segment AS label", "previous_segment AS aligned")
+    return (
+        tally.join(numbering, ["dt", "label"], "left")
+        .groupBy("dt")
+        .agg(
+            F.sum("n").alias("customers"),
+            F.expr("sum(if(label = previous_label, 0, n)) / sum(n) AS churn"),
+            F.expr("sum(if(coalesce(aligned, label) = previous_label, 0, n)) / sum(n) AS aligned_churn"),
+        )
+        .withColumn("renumbered", F.col("aligned_churn") < F.col("churn"))
+    )
 
 
 def agreement_with_newest(features: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
@@ -54,7 +78,7 @@ def agreement_with_newest(features: DataFrame, models: Sequence[SegmentModel]) -
     """
     if not models:
         raise MissingInputError("there is no stored segment model")
-    rules = [(model.as_of, *_decision_rule(model)) for model in models]
+    rules = [(model.as_of, *model.decision_rule()) for model in models]
     task = _label_tables(features.sparkSession.sparkContext.broadcast(rules))
     cells = (
         model_inputs(features)
@@ -85,16 +109,6 @@ def agreement_with_newest(features: DataFrame, models: Sequence[SegmentModel]) -
     )
 
 
-def _decision_rule(model: SegmentModel) -> tuple[np.ndarray, np.ndarray]:
-    """Slopes and intercepts such that the label of features x is the position of the least of x @ s + i.
-
-    Squared distances to all centroids share the point's own squared length; the rest is linear in x.
-    """
-    centroids = np.array(model.centroids)
-    slopes = -2 * (centroids @ np.array(model.components) / np.array(model.scales)).T
-    return slopes, (centroids**2).sum(axis=1) - np.array(model.means) @ slopes
-
-
 def _label_tables(rules: Broadcast):
     """The task function. It refers to nothing in this package, so workers need not have it installed."""
     k = N_SEGMENTS

@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from adoptgauge.frames import lookup_frame
 from adoptgauge.functions.numbers import Term, finite_or_zero, sql, squared_distance, weighted_sum
 from adoptgauge.model.segment_model import N_COMPONENTS, N_SEGMENTS, SegmentModel
-from adoptgauge.schemas import DATE, DOUBLE, MODEL_FEATURES
+from adoptgauge.schemas import DATE, DOUBLE, MODEL_FEATURES, schema_of
 
 # Vectors are kept as one column per coordinate, so that no row has to allocate an array.
 STANDARDISED = tuple(f"z{i}" for i in range(len(MODEL_FEATURES)))
@@ -49,14 +50,8 @@ def project(inputs: DataFrame, model: SegmentModel) -> DataFrame:
 
 def nearest(points: DataFrame, centroids: Sequence[Sequence[Term]], *keep: str) -> DataFrame:
     """The `keep` columns, the point, the `label` of the nearest centroid (ties lowest) and its `sq_distance`."""
-    names = [f"d{label}" for label in range(len(centroids))]
-    distances = [f"{squared_distance(POINT, centroid)} AS {name}" for centroid, name in zip(centroids, names)]
-    label = " ".join(f"WHEN {name} THEN {label}" for label, name in enumerate(names[:-1]))
-    return (
-        points.selectExpr(*keep, *POINT, *distances)
-        .selectExpr("*", f"least({', '.join(names)}) AS sq_distance")
-        .selectExpr(*keep, *POINT, f"CASE sq_distance {label} ELSE {len(names) - 1} END AS label", "sq_distance")
-    )
+    distances = [squared_distance(POINT, centroid) for centroid in centroids]
+    return _with_least(points, [*keep, *POINT], distances, "label", "sq_distance")
 
 
 def locate(inputs: DataFrame, model: SegmentModel) -> DataFrame:
@@ -66,12 +61,36 @@ def locate(inputs: DataFrame, model: SegmentModel) -> DataFrame:
 
 def locate_by_day(inputs: DataFrame, models: Mapping[date, SegmentModel]) -> DataFrame:
     """`locate` with each `dt` under its own model, named in `model_as_of`. Other days give no rows."""
-    numbers = [StructField(name, DOUBLE, nullable=False) for name in _numbers(_MODEL_IN_COLUMNS)]
-    schema = StructType([StructField("dt", DATE), StructField("model_as_of", DATE), *numbers])
     rows = [(day, model.as_of, *_numbers(model)) for day, model in models.items()]
-    joined = inputs.join(lookup_frame(inputs.sparkSession, rows, schema), "dt")
+    joined = with_numbers(inputs, schema_of(dt=DATE, model_as_of=DATE), _numbers(_MODEL_IN_COLUMNS), rows)
     return nearest(project(joined, _MODEL_IN_COLUMNS), _MODEL_IN_COLUMNS.centroids, *inputs.columns, "model_as_of")
 
 
+def label_by_day(inputs: DataFrame, models: Mapping[date, SegmentModel], name: str = "label") -> DataFrame:
+    """Add only the label of `locate_by_day`, which takes a fraction of the arithmetic."""
+    terms = [*MODEL_FEATURES, 1.0]
+    weights = [[f"weight_{label}_{i}" for i in range(len(terms))] for label in range(N_SEGMENTS)]
+    rows = [(day, *np.vstack(model.decision_rule()).T.ravel().tolist()) for day, model in models.items()]
+    joined = with_numbers(inputs, schema_of(dt=DATE), list(chain(*weights)), rows)
+    return _with_least(joined, inputs.columns, [weighted_sum(row, terms) for row in weights], name, "cost").drop("cost")
+
+
+def with_numbers(rows: DataFrame, head: StructType, names: Sequence[str], values: Sequence[Sequence]) -> DataFrame:
+    """Join rows with `values`: the columns of `head`, whose first is the key, and then the named doubles."""
+    schema = StructType([*head, *(StructField(name, DOUBLE, nullable=False) for name in names)])
+    return rows.join(lookup_frame(rows.sparkSession, values, schema), head.names[0])
+
+
+def _with_least(rows: DataFrame, keep: Sequence[str], costs: Sequence[str], position: str, least: str) -> DataFrame:
+    """The `keep` columns, the position of the least of `costs` (the first on ties), and that cost."""
+    names = [f"cost_{i}" for i in range(len(costs))]
+    first = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(names[:-1]))
+    return (
+        rows.selectExpr(*keep, *[f"{cost} AS {name}" for cost, name in zip(costs, names)])
+        .selectExpr("*", f"least({', '.join(names)}) AS {least}")
+        .selectExpr(*keep, f"CASE {least} {first} ELSE {len(names) - 1} END AS {position}", least)
+    )
+
+
 def _numbers(model: SegmentModel) -> list[Term]:
     return list(chain(model.means, model.scales, *model.components, *model.centroids))

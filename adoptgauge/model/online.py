@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from adoptgauge.days import DayRange
-from adoptgauge.frames import lookup_frame
-from adoptgauge.model.geometry import POINT, nearest
-from adoptgauge.schemas import DATE, DOUBLE
+from adoptgauge.model.geometry import POINT, nearest, with_numbers
+from adoptgauge.operators.periods import rows_per_day
+from adoptgauge.schemas import DATE, schema_of
 
 # Below this many rows a job costs more to start than to run, so smaller days share their jobs.
 ROWS_PER_JOB = 2_000_000
@@ -42,7 +41,7 @@ def learn_by_day(points: DataFrame, start: Centroids, rows_per_job: int = ROWS_P
     that they start from, the days whose guess proves right are done, and the rest are tried again
     under the improved guess. The first open day is always right, so this never takes more jobs than days.
     """
-    sizes = dict(sorted(points.groupBy("dt").count().collect()))
+    sizes = rows_per_day(points)
     learned: dict[date, Centroids] = {}
     guesses: dict[date, np.ndarray] = {}
     current = start
@@ -69,13 +68,12 @@ def _assign(points: DataFrame, centroids: Mapping[date, np.ndarray]) -> dict[dat
     """Per day, the number and the sum of its points that are nearest to each of that day's centroids."""
     k = len(next(iter(centroids.values())))
     columns = [[f"centroid_{label}_{p}" for p in POINT] for label in range(k)]
-    fields = [StructField(name, DOUBLE, nullable=False) for names in columns for name in names]
-    rows = [(day, *positions.ravel().tolist()) for day, positions in centroids.items()]
-    lookup = lookup_frame(points.sparkSession, rows, StructType([StructField("dt", DATE), *fields]))
-    wanted = points.where(DayRange(min(centroids), max(centroids)).covers()).join(lookup, "dt")
-    sums = [F.expr(f"sum({p})") for p in POINT]
+    values = [(day, *positions.ravel().tolist()) for day, positions in centroids.items()]
+    wanted = points.where(DayRange(min(centroids), max(centroids)).covers())
+    assigned = nearest(with_numbers(wanted, schema_of(dt=DATE), list(chain(*columns)), values), columns, "dt")
+    sums = assigned.groupBy("dt", "label").agg(F.count("*"), *[F.expr(f"sum({p})") for p in POINT])
     totals = {day: (np.zeros(k, np.int64), np.zeros((k, len(POINT)))) for day in centroids}
-    for day, label, count, *total in nearest(wanted, columns, "dt").groupBy("dt", "label").agg(F.count("*"), *sums).collect():
+    for day, label, count, *total in sums.collect():
         totals[day][0][label] = count
         totals[day][1][label] = total
     return totals

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.errors import InvalidSettingError, MissingInputError
@@ -31,6 +32,15 @@ class SegmentModel:
     components: Sequence[Sequence[Term]]
     centroids: Sequence[Sequence[Term]]
 
+    def decision_rule(self) -> tuple[np.ndarray, np.ndarray]:
+        """Slopes and intercepts such that the label of features x is the position of the least of x @ s + i.
+
+        Squared distances to all centroids share the point's own squared length; the rest is linear in x.
+        """
+        centroids = np.array(self.centroids)
+        slopes = -2 * (centroids @ np.array(self.components) / np.array(self.scales)).T
+        return slopes, (centroids**2).sum(axis=1) - np.array(self.means) @ slopes
+
 
 def model_rows(spark: SparkSession, models: Iterable[SegmentModel]) -> DataFrame:
     """Models as rows of the model table."""

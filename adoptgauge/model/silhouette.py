@@ -16,17 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from adoptgauge.frames import lookup_frame
 from adoptgauge.functions.numbers import squared_distance
-from adoptgauge.model.cells import summarise
-from adoptgauge.model.geometry import POINT
-from adoptgauge.schemas import DOUBLE
+from adoptgauge.model.cells import Cells, summarise
+from adoptgauge.model.geometry import POINT, with_numbers
 
 ALL_SEGMENTS = -1
 SINGLE_LABEL_SILHOUETTE = -1.0
 
+CELLS_PER_LABEL = 96
+
 # Only scatter across the line of sight lengthens the mean distance to a cell: five of the six axes.
 CROSSWISE_SHARE = 1 - 1 / len(POINT)
 
@@ -38,15 +37,8 @@ def euclidean_silhouette(located: DataFrame, label_means: Sequence[Sequence[floa
     every point is measured against all cells, allowing for their scatter. The means come out within
     about 0.005 of the pairwise values.
     """
-    summaries = {
-        label: (
-            np.asarray(label_means[label], float),
-            -2 * cells.offsets.T,
-            (cells.offsets**2).sum(axis=1) + CROSSWISE_SHARE * cells.variances,
-            cells.counts,
-        )
-        for label, cells in summarise(located, label_means).items()
-    }
+    merged = {label: cells.merged(CELLS_PER_LABEL) for label, cells in summarise(located, label_means).items()}
+    summaries = {i: (np.asarray(label_means[i]), _distance_terms(cells), cells.counts) for i, cells in merged.items()}
     sums = located.select("label", *POINT).mapInArrow(_silhouette_sums(summaries), "label int, n long, total double")
     mean = F.sum("total") / F.sum("n") if len(summaries) > 1 else F.lit(SINGLE_LABEL_SILHOUETTE)
     return (
@@ -56,20 +48,25 @@ def euclidean_silhouette(located: DataFrame, label_means: Sequence[Sequence[floa
     )
 
 
+def _distance_terms(cells: Cells) -> np.ndarray:
+    """The matrix that turns (x, |x|^2, 1) into the squared distance from x to each cell, scatter included."""
+    own_terms = (cells.offsets**2).sum(axis=1) + CROSSWISE_SHARE * cells.variances
+    return np.vstack([-2 * cells.offsets.T, np.ones(len(own_terms)), own_terms])
+
+
 def _silhouette_sums(summaries: dict[int, tuple[np.ndarray, ...]]):
     """The task function. It refers to nothing in this package, so workers need not have it installed."""
     labels = np.array(sorted(summaries), np.int32)
     sizes = np.array([summaries[label][-1].sum() for label in labels])
-    block_rows = 256
+    block_rows = 512
 
     def distance_sums(points: np.ndarray, label: int) -> np.ndarray:
-        centre, cross_terms, cell_terms, counts = summaries[label]
+        centre, terms, counts = summaries[label]
+        offsets = points - centre
+        extended = np.column_stack([offsets, np.einsum("ij,ij->i", offsets, offsets), np.ones(len(points))])
         sums = []
         for start in range(0, len(points), block_rows):
-            offsets = points[start : start + block_rows] - centre
-            squares = offsets @ cross_terms
-            squares += cell_terms
-            squares += (offsets**2).sum(axis=1, keepdims=True)
+            squares = extended[start : start + block_rows] @ terms
             sums.append(np.sqrt(np.abs(squares, out=squares), out=squares) @ counts)
         return np.concatenate(sums)
 
@@ -104,14 +101,13 @@ def squared_silhouette(located: DataFrame, key: str, n_labels: int) -> DataFrame
         groups[value][label] = numbers
 
     labels = range(n_labels)
-    fields = [StructField(f"{name}_{i}", DOUBLE, nullable=False) for i in labels for name in ("n", "variance", *POINT)]
-    rows = [(value, *chain(*numbers)) for value, numbers in groups.items()]
-    lookup = lookup_frame(located.sparkSession, rows, StructType([located.schema[key], *fields]))
+    names = [f"{name}_{i}" for i in labels for name in ("n", "variance", *POINT)]
+    values = [(value, *chain(*numbers)) for value, numbers in groups.items()]
     reaches = [f"{squared_distance(POINT, [f'{p}_{i}' for p in POINT])} + variance_{i} AS reach_{i}" for i in labels]
     own = " ".join(f"WHEN {i} THEN try_divide(reach_{i} * n_{i}, n_{i} - 1)" for i in labels)
     others = ", ".join(f"if(label != {i} AND n_{i} > 0, reach_{i}, NULL)" for i in labels)
     scored = (
-        located.join(lookup, key)
+        with_numbers(located, located.select(key).schema, names, values)
         .selectExpr(key, "label", "sq_distance", *[f"n_{i}" for i in labels], *reaches)
         .selectExpr("*", f"CASE label {own} END AS a", f"least({others}) AS b")
     )

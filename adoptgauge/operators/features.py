@@ -18,6 +18,7 @@ from adoptgauge.frames import stack
 from adoptgauge.functions import codes
 from adoptgauge.functions.text import is_present, parse_number
 from adoptgauge.functions.times import midnight, utc_date
+from adoptgauge.operators.curation import curate, curate_timed
 from adoptgauge.schemas import FEATURES, RAW_TABLES
 
 
@@ -138,6 +139,13 @@ def customer_features(curated: Mapping[str, DataFrame], days: DayRange, scope: S
     return features_from_totals(roster.join(totals, ["customer_id", "dt"], "left")).selectExpr(*FEATURES.names)
 
 
+def delivered_features(delivered: Mapping[str, DataFrame], days: DayRange, scope: Scope = Scope.DELIVERY) -> DataFrame:
+    """`customer_features` straight from raw tables, which are curated as they are read."""
+    by_time = WINDOW_DAYS if scope == Scope.TRAILING else ()
+    curated = {n: (curate_timed if n in by_time else curate)(delivered[n], RAW_TABLES[n]) for n in FEATURE_TABLES}
+    return customer_features(curated, days, scope)
+
+
 def _with_span(name: str, curated: DataFrame, days: DayRange, scope: Scope) -> DataFrame:
     """The rows that count for any of `days`, with the first and the last of those they count for."""
     delivered = F.col("dt")

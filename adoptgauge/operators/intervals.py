@@ -6,7 +6,7 @@ Time is cut into slots; events meet only within a slot, and only slot summaries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptgauge.frames import stack
@@ -14,12 +14,9 @@ from adoptgauge.functions import codes
 from adoptgauge.functions.text import is_present
 from adoptgauge.functions.times import DAY_SECONDS, HOUR_SECONDS, time_slot
 from adoptgauge.operators.behaviour import logins, timed_events
-from adoptgauge.schemas import LONG, TEXT, TIMESTAMP, schema_of
 
 MICROS = 1_000_000
 
-VISITS = schema_of(customer_id=TEXT, started=TIMESTAMP, ended=TIMESTAMP, n_events=LONG, digital_events=LONG)
-
 
 def count_earlier(events: DataFrame, probes: DataFrame) -> DataFrame:
     """Add to each probe `n_earlier`: the customer's events strictly before its `ts`.
@@ -71,10 +68,11 @@ def webinar_uplift(marketing: DataFrame, channel_events: DataFrame, n_days: int)
     )
 
 
-def visit_fragments(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Timed events (customer_id, ts, channel) as `VISITS` rows, one per slot as long as the gap.
+def span_fragments(events: DataFrame, gap_seconds: int, **counted: Column) -> DataFrame:
+    """Timed events as spans (customer_id, started, ended), one per slot as long as the gap.
 
-    No two events of such a slot are further apart than the gap, so a slot never holds two visits.
+    No two events of such a slot are further apart than the gap. Each span also has its `n_events`, and
+    for each condition in `counted` the number that meet it.
     """
     return (
         events.groupBy("customer_id", time_slot("ts", gap_seconds).alias("slot"))
@@ -82,40 +80,48 @@ def visit_fragments(events: DataFrame, gap_seconds: int) -> DataFrame:
             F.min("ts").alias("started"),
             F.max("ts").alias("ended"),
             F.count("*").alias("n_events"),
-            F.count_if(F.col("channel").isin(*codes.DIGITAL_CHANNELS)).alias("digital_events"),
+            *[F.count_if(condition).alias(name) for name, condition in counted.items()],
         )
         .drop("slot")
     )
 
 
-def stitch_visits(fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join a customer's `VISITS` rows that overlap or are at most the gap apart."""
+def stitch_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join a customer's spans that overlap or are at most the gap apart, adding up their counts."""
+    counts = [name for name in spans.columns if name not in ("customer_id", "started", "ended")]
     timeline = Window.partitionBy("customer_id").orderBy("started")
     reached = F.max(F.unix_micros("ended")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        fragments.withColumn("after_gap", F.unix_micros("started") - reached > gap_seconds * MICROS)
-        .withColumn("visit", F.count_if("after_gap").over(timeline))
-        .groupBy("customer_id", "visit")
-        .agg(
-            F.min("started").alias("started"),
-            F.max("ended").alias("ended"),
-            F.sum("n_events").alias("n_events"),
-            F.sum("digital_events").alias("digital_events"),
-        )
-        .drop("visit")
+        spans.withColumn("after_gap", F.unix_micros("started") - reached > gap_seconds * MICROS)
+        .withColumn("run", F.count_if("after_gap").over(timeline))
+        .groupBy("customer_id", "run")
+        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), *[F.sum(n).alias(n) for n in counts])
+        .drop("run")
     )
 
 
+def failure_bursts(auth_events: DataFrame, gap_seconds: int, min_failures: int) -> DataFrame:
+    """Runs of at least `min_failures` failed sign-in checks with no pause longer than the gap. Repeats count once."""
+    failures = timed_events(auth_events).where(F.col("status").isin(*codes.AUTH_FAILURES))
+    distinct = failures.select("customer_id", "ts", "method", "status").distinct()
+    spans = span_fragments(distinct, gap_seconds, lockouts=F.col("status") == codes.AUTH_LOCKED)
+    bursts = stitch_spans(spans, gap_seconds).withColumnRenamed("n_events", "failures")
+    return bursts.where(F.col("failures") >= min_failures)
+
+
 def match_sign_ins(login_times: DataFrame, checks: DataFrame, within_seconds: int) -> DataFrame:
     """Pair logins (customer_id, ts) with the checks (customer_id, ts, method) at most so long before them.
 
     Such a check lies in the login's own slot or in the one before, which makes this an equi-join.
+    Both sides also have a flag `is_new`, and only pairs with a new half are returned.
     """
     slot = time_slot("ts", within_seconds)
-    left = login_times.select("customer_id", F.col("ts").alias("login_time"), slot.alias("slot"))
-    right = checks.select(
-        "customer_id", F.col("ts").alias("auth_time"), "method", F.explode(F.array(slot, slot + 1)).alias("slot")
-    )
+    left = login_times.withColumn("slot", slot).withColumnsRenamed({"ts": "login_time", "is_new": "new_login"})
+    right = checks.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("ts", "auth_time")
     delay = F.unix_micros("login_time") - F.unix_micros("auth_time")
-    matched = left.join(right, ["customer_id", "slot"]).where(delay.between(0, within_seconds * MICROS))
-    return matched.select("customer_id", "login_time", "auth_time", "method")
+    return (
+        left.select("customer_id", "slot", "login_time", "new_login")
+        .join(right, ["customer_id", "slot"])
+        .where(delay.between(0, within_seconds * MICROS) & F.expr("new_login OR is_new"))
+        .select("customer_id", "login_time", "auth_time", "method")
+    )

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptgauge.frames import small_frame, stack
+from adoptgauge.frames import stack
 from adoptgauge.functions.text import is_present, parse_number, parse_time
 from adoptgauge.functions.times import utc_date
 from adoptgauge.operators.curation import curate_timed
-from adoptgauge.schemas import NUMBER_TEXT_COLUMNS, RAW_TABLES, TEXT, TIME_TEXT_COLUMNS, schema_of
+from adoptgauge.operators.periods import calendar, distinct_days
+from adoptgauge.schemas import NUMBER_TEXT_COLUMNS, RAW_TABLES, TIME_TEXT_COLUMNS, RawTable
+
+# Bit 0 of a long stands for any other day, which leaves this many.
+DAYS_PER_LONG = 63
+
+MIN_DAYS_FOR_NORM = 3
 
 
 def column_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,17 +26,16 @@ def column_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:
 
     Cells are tallied by value first, so each table is scanned once and each distinct text parsed once.
     """
-    keys = ["table_name", "column_name"]
+    known = [(name, column) for name in delivered for column in RAW_TABLES[name].columns]
     cells = []
     for name, rows in delivered.items():
-        columns = ", ".join(f"'{column}', {column}" for column in RAW_TABLES[name].columns)
-        unpivoted = f"stack({len(RAW_TABLES[name].columns)}, {columns}) AS (column_name, value)"
-        cells.append(rows.selectExpr(f"'{name}' AS table_name", unpivoted, "1L AS n"))
+        numbered = [f"{known.index((name, column))}, {column}" for column in RAW_TABLES[name].columns]
+        cells.append(rows.selectExpr(f"stack({len(numbered)}, {', '.join(numbered)}) AS (number, value)", "1L AS n"))
     # One weightless cell per column keeps an empty table in the report.
-    spark = cells[0].sparkSession
-    known = [(name, column) for name in delivered for column in RAW_TABLES[name].columns]
-    cells.append(small_frame(spark, known, schema_of(table_name=TEXT, column_name=TEXT)).selectExpr("*", "0L AS n"))
-    tally = stack(cells).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    cells.append(cells[0].sparkSession.range(0, len(known), 1, 1).selectExpr("int(id) AS number", "0L AS n"))
+    tables, columns = (F.lit(list(names))[F.col("number")] for names in zip(*known))
+    tally = stack(cells).groupBy("number", "value").agg(F.sum("n").alias("n"))
+    named = tally.withColumns({"table_name": tables, "column_name": columns})
 
     column, value = F.col("column_name"), F.col("value")
     unreadable = F.when(column.isin(*TIME_TEXT_COLUMNS), parse_time("value").isNull()).when(
@@ -41,7 +46,7 @@ def column_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:
         "invalid": is_present("value") & unreadable,
         "padded": value.startswith(" ") | value.endswith(" "),
     }
-    return tally.groupBy(*keys).agg(
+    return named.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("n_rows"),
         *[F.sum(F.when(flaw, F.col("n")).otherwise(0)).alias(name) for name, flaw in flaws.items()],
         F.count_if(is_present("value")).alias("distinct_values"),
@@ -72,25 +77,68 @@ def orphan_ids(customers: DataFrame, delivered: Mapping[str, DataFrame]) -> Data
 
 def resent_rows(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """Split each delivery into new records, records sent before, and extra copies within it."""
-    parts = []
-    for name, rows in delivered.items():
-        columns = RAW_TABLES[name].columns
-        sendings = rows.groupBy(*columns, F.col("ingest_date").alias("dt")).agg(F.count("*").alias("copies"))
-        # A record is down to one row per delivery day here, however often it was repeated.
-        is_new = F.col("dt") == F.min("dt").over(Window.partitionBy(*columns))
-        parts.append(sendings.select(F.lit(name).alias("table_name"), "dt", "copies", is_new.alias("is_new")))
+    arrived = _arrivals(delivered)
+    days = distinct_days(arrived)
+    schedules = stack(
+        _sending_schedules(rows, RAW_TABLES[name], days).withColumn("table_name", F.lit(name))
+        for name, rows in delivered.items()
+    )
+    sendings = schedules.select("table_name", "records", F.posexplode("days").alias("nth", "dt"))
     return (
-        stack(parts)
+        stack([sendings, arrived.withColumn("is_row", F.lit(True))])
         .groupBy("table_name", "dt")
         .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count_if("is_new").alias("new_records"),
-            F.count_if(~F.col("is_new")).alias("resent_records"),
-            F.sum(F.col("copies") - 1).alias("extra_copies"),
+            F.count("is_row").alias("n_rows"),
+            F.expr("sum(if(nth = 0, records, 0)) AS new_records"),
+            F.expr("sum(if(nth > 0, records, 0)) AS resent_records"),
+            F.expr("count(is_row) - sum(records) AS extra_copies"),
         )
     )
 
 
+def _arrivals(delivered: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(rows.selectExpr(f"'{name}' AS table_name", "ingest_date AS dt") for name, rows in delivered.items())
+
+
+def _sending_schedules(rows: DataFrame, table: RawTable, days: Sequence[date]) -> DataFrame:
+    """How many distinct `records` were sent on exactly which `days`.
+
+    A record's days are gathered as bits of a long. So the records are shuffled once, where grouping them
+    by day and then comparing the days would shuffle them twice.
+    """
+    gathered, listed = {}, []
+    for start in range(0, len(days) or 1, DAYS_PER_LONG):
+        name, some = f"bits_{start}", ", ".join(f"DATE'{day}'" for day in days[start : start + DAYS_PER_LONG])
+        covered = f"CAST(array({some}) AS array<date>)"
+        gathered[name] = F.expr(f"bit_or(shiftleft(1L, array_position({covered}, ingest_date))) AS {name}")
+        listed.append(F.expr(f"filter({covered}, (day, i) -> getbit({name}, i + 1) = 1)"))
+    patterns = rows.groupBy(*table.columns).agg(*gathered.values()).groupBy(*gathered).count()
+    return patterns.select(F.col("count").alias("records"), F.concat(*listed).alias("days"))
+
+
+def delivery_volumes(delivered: Mapping[str, DataFrame], n_days: int, factor: float) -> DataFrame:
+    """Per table and calendar day: its rows against the median of the `n_days` before, and a status.
+
+    A delivery is 'low' or 'high' when it is off by more than `factor`, and 'missing' without rows. The
+    median keeps a backlog or one bad day from setting the norm; with fewer than three days it is 'unjudged'.
+    """
+    tally = _arrivals(delivered).groupBy("table_name", "dt").agg(F.count("*").alias("n_rows"))
+    expected = calendar(tally).withColumn("table_name", F.explode(F.lit(list(delivered))))
+    before = Window.partitionBy("table_name").orderBy("dt").rowsBetween(-n_days, -1)
+    daily = expected.join(tally, ["table_name", "dt"], "left").withColumn(
+        "usual_rows", F.when(F.count("n_rows").over(before) >= MIN_DAYS_FOR_NORM, F.percentile("n_rows", 0.5).over(before))
+    )
+    rows, usual = F.col("n_rows"), F.col("usual_rows")
+    status = (
+        F.when(rows.isNull(), "missing")
+        .when(usual.isNull(), "unjudged")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("ok")
+    )
+    return daily.withColumn("status", status).fillna(0, "n_rows")
+
+
 def arrival_delays(delivered: Mapping[str, DataFrame], backlog_day: date) -> DataFrame:
     """The distribution of days from event to delivery, over the deliveries after the backlog."""
     parts = []

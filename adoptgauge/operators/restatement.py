@@ -1,4 +1,4 @@
-"""What a day's features and scores would have been had its late rows come on time."""
+"""What a day's features and scores would have been had its rows come on time, or only once."""
 
 from __future__ import annotations
 
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.days import ONE_DAY
-from adoptgauge.frames import stack
+from adoptgauge.frames import narrowed, stack
 from adoptgauge.functions.text import is_present, parse_time
 from adoptgauge.functions.times import midnight
-from adoptgauge.schemas import RawTable
+from adoptgauge.operators import registers
+from adoptgauge.operators.features import WINDOW_DAYS
+from adoptgauge.operators.scoring import with_score
+from adoptgauge.schemas import RAW_TABLES, RawTable
 
 
 def late_records(delivered: DataFrame, table: RawTable, day: date) -> DataFrame:
@@ -21,13 +24,39 @@ def late_records(delivered: DataFrame, table: RawTable, day: date) -> DataFrame:
     Records compare as raw text. Each comes once, dated as if it had been delivered on `day`.
     Grouping does the work of an anti-join here, because it also collapses floods of equal rows.
     """
-    on_time = F.col("ingest_date") == day
-    overdue = (F.col("ingest_date") > day) & (parse_time(table.time_column) < midnight(day + ONE_DAY))
-    candidates = delivered.where(is_present("customer_id") & (on_time | overdue))
-    first_sent = candidates.groupBy(*table.columns).agg(F.min("ingest_date").alias("ingest_date"))
+    on_time, happened = F.col("ingest_date") == day, parse_time(table.time_column) < midnight(day + ONE_DAY)
+    overdue = delivered.where((F.col("ingest_date") > day) & is_present("customer_id") & happened)
+    lookalikes = narrowed(delivered.where(on_time), overdue.select(*table.columns), overdue.count())
+    first_sent = overdue.union(lookalikes).groupBy(*table.columns).agg(F.min("ingest_date").alias("ingest_date"))
     return first_sent.where(~on_time).withColumn("ingest_date", F.lit(day))
 
 
+def counted_once(delivered: Mapping[str, DataFrame], day: date) -> dict[str, DataFrame]:
+    """The event tables as known on `day`, as one delivery: each record once, each order and ticket as it stands.
+
+    Trades and tickets without an id cannot be followed, so they count once per record like other events.
+    """
+    known = {name: delivered[name].where(F.col("ingest_date") <= day) for name in WINDOW_DAYS}
+    current = {
+        "trades": ("order_id", registers.combine_orders(registers.order_changes(known["trades"]))),
+        "tickets": ("ticket_id", registers.combine_tickets(registers.ticket_changes(known["tickets"]))),
+    }
+    once = {name: rows.select(*RAW_TABLES[name].columns).distinct() for name, rows in known.items()}
+    for name, (key, rows) in current.items():
+        once[name] = once[name].where(~is_present(key)).union(rows.select(*RAW_TABLES[name].columns))
+    return {name: rows.withColumn("ingest_date", F.lit(day)) for name, rows in once.items()}
+
+
+def score_inflation(features: DataFrame, clean_features: DataFrame) -> DataFrame:
+    """Per customer of one day: the score from all rows and from `counted_once` rows, and the rows too many."""
+    counts = ("app_logins_30d", "webinars_90d", "trades_total_90d", "tickets_total_90d")
+    n_counted = " + ".join(f"coalesce({name}, 0)" for name in counts)
+    as_sent = with_score(features).selectExpr("customer_id", "score", f"{n_counted} AS n")
+    clean = with_score(clean_features).selectExpr("customer_id", "score AS clean_score", f"{n_counted} AS n_clean")
+    both = as_sent.join(clean, "customer_id")
+    return both.selectExpr("customer_id", "score", "clean_score", "n - n_clean AS surplus_rows")
+
+
 def restatement_report(published: DataFrame, restated: DataFrame, late: Mapping[str, DataFrame]) -> DataFrame:
     """Per customer of one day: the score without and with the late records, and how many there are."""
     parts = [

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptgauge.functions.score import PILLARS, adoption_score, pillar_points
+from adoptgauge.functions.score import PILLARS, Pillar, adoption_score, pillar_points
 from adoptgauge.functions.text import is_present
 from adoptgauge.operators.periods import with_day_before
 
@@ -28,6 +30,20 @@ def score_breakdown(features: DataFrame) -> DataFrame:
     return scored.withColumn("weakest_pillar", F.element_at(F.lit([pillar.name for pillar in PILLARS]), weakest))
 
 
+def compare_formulas(features: DataFrame, candidate: Sequence[Pillar], band_width: int) -> DataFrame:
+    """Per band of current scores: how the rows would score under other pillars, and how many change band."""
+    scored = with_score(features).withColumn("candidate", adoption_score(features.columns, candidate))
+    band, candidate_band = (F.floor(F.col(name) / band_width) * band_width for name in ("score", "candidate"))
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("candidate").alias("mean_candidate"),
+        F.count_if(candidate_band > band).alias("moved_up"),
+        F.count_if(candidate_band < band).alias("moved_down"),
+        F.expr("max(abs(bigint(candidate) - score)) AS largest_change"),
+    )
+
+
 def score_change_attribution(features: DataFrame) -> DataFrame:
     """Per day and pillar, how the points moved among the customers who were also there the day before."""
     daily = (

@@ -51,10 +51,38 @@ def transitions(segments: DataFrame) -> DataFrame:
 
 def spells(segments: DataFrame) -> DataFrame:
     """Each customer's unbroken stays in one segment. A flip-flop is one day between two stays in another."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_dt")
+    hemmed_in = F.datediff(F.lead("first_dt").over(in_order), F.lag("last_dt").over(in_order)) == 2
+    returns = F.lead("segment").over(in_order) == F.lag("segment").over(in_order)
+    return _stays(segments).withColumn("flip_flop", (hemmed_in & returns).eqNullSafe(True))
+
+
+def retention(segments: DataFrame) -> DataFrame:
+    """Per segment and length of stay, the Kaplan-Meier estimate of the share that stays longer than that.
+
+    Only a move to another segment on the next day ends a stay. One that runs into a gap or the last day
+    counts as at risk for as long as it was seen.
+    """
+    next_start = F.lead("first_dt").over(Window.partitionBy("customer_id").orderBy("first_dt"))
+    tally = (
+        _stays(segments)
+        .withColumn("has_moved", F.datediff(next_start, "last_dt") == 1)
+        .groupBy("segment", "days")
+        .agg(F.count("*").alias("stays"), F.count_if("has_moved").alias("moved"))
+    )
+    by_segment = Window.partitionBy("segment")
+    return (
+        tally.withColumn("at_risk", F.sum("stays").over(by_segment.orderBy(F.desc("days"))))
+        .withColumn("retention", F.product(1 - F.col("moved") / F.col("at_risk")).over(by_segment.orderBy("days")))
+        .select("segment", "days", "at_risk", "moved", "retention")
+    )
+
+
+def _stays(segments: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("customer_id", "segment").orderBy("dt")
     # Consecutive days in a segment share the difference between their date and their position.
     daily = one_per_day(segments).repartition("customer_id")
-    stays = (
+    return (
         daily.withColumn("stay", F.unix_date("dt") - F.row_number().over(by_day))
         .groupBy("customer_id", "segment", "stay")
         .agg(
@@ -63,12 +91,8 @@ def spells(segments: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("days"),
             F.avg("score").alias("mean_score"),
         )
+        .select("customer_id", "first_dt", "last_dt", "segment", "days", "mean_score")
     )
-    in_order = Window.partitionBy("customer_id").orderBy("first_dt")
-    hemmed_in = F.datediff(F.lead("first_dt").over(in_order), F.lag("last_dt").over(in_order)) == 2
-    returns = F.lead("segment").over(in_order) == F.lag("segment").over(in_order)
-    flip_flop = (hemmed_in & returns).eqNullSafe(True).alias("flip_flop")
-    return stays.select("customer_id", "first_dt", "last_dt", "segment", "days", "mean_score", flip_flop)
 
 
 def profiles(segments: DataFrame, features: DataFrame) -> DataFrame:

@@ -10,16 +10,20 @@ from datetime import date
 from adoptgauge.days import ONE_DAY, Day, DayRange
 from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
-from adoptgauge.operators.features import Scope
+from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA
 from adoptgauge.plans import stages
 from adoptgauge.sources.catalog import Catalog
+from adoptgauge.sources.dataset import Dataset
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 
 DEFAULT_DATABASE = "adoptgauge"
 DEFAULT_CHUNK_DAYS = 14
 
+Source = Deliveries | Dataset | None
+"""Where a run's rows come from: CSV deliveries to curate, an archive to read as it is, or days curated already."""
+
 log = logging.getLogger(__name__)
 
 
@@ -42,7 +46,7 @@ class RunSettings:
 
 def run_daily(
     store: Store,
-    deliveries: Deliveries | None,
+    source: Source,
     as_of: Day | None = None,
     settings: RunSettings = RunSettings(),
     redo: bool = False,
@@ -50,14 +54,14 @@ def run_daily(
     """Take one day (default today) from its deliveries to published segments and monitoring points.
 
     A failed stage stops all later ones. Calling this again keeps the finished stages and does the rest;
-    `redo` does all of them again. Without `deliveries` the day must have been curated already.
+    `redo` does all of them again.
     """
-    _run(store, deliveries, DayRange.of(as_of), settings, redo)
+    _run(store, source, DayRange.of(as_of), settings, redo)
 
 
 def backfill(
     store: Store,
-    deliveries: Deliveries | None,
+    source: Source,
     first_day: Day,
     last_day: Day,
     settings: RunSettings = RunSettings(),
@@ -69,19 +73,20 @@ def backfill(
     The days of a chunk share their Spark jobs, and a stop loses at most one stage of one chunk.
     """
     for days in DayRange.of(first_day, last_day).chunks(chunk_days):
-        _run(store, deliveries, days, settings, redo)
+        _run(store, source, days, settings, redo)
+
 
+def _run(store: Store, source: Source, days: DayRange, settings: RunSettings, redo: bool) -> None:
+    def build_features(todo: DayRange) -> None:
+        if isinstance(source, Dataset):
+            store.features.write(delivered_features(source.raw_tables(FEATURE_TABLES), todo, settings.scope), todo)
+        else:
+            stages.build_features(store, todo, settings.scope)
 
-def _run(store: Store, deliveries: Deliveries | None, days: DayRange, settings: RunSettings, redo: bool) -> None:
     progress = _Progress(days, redo)
-    if deliveries is not None:
-        progress.catch_up("curate", lambda todo: stages.curate(store, deliveries, todo), stages.curated_days(store))
-    progress.catch_up(
-        "features",
-        lambda todo: stages.build_features(store, todo, settings.scope),
-        store.features.finished(),
-        stages.curated_days(store),
-    )
+    if isinstance(source, Deliveries):
+        progress.catch_up("curate", lambda todo: stages.curate(store, source, todo), stages.curated_days(store))
+    progress.catch_up("features", build_features, store.features.finished(), stages.curated_days(store))
     features = store.features.finished()
     progress.catch_up("score", lambda todo: stages.score(store, todo), store.scores.finished(), features)
     if settings.model_as_of is None:

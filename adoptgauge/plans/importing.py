@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from adoptgauge.days import DayRange
+from adoptgauge.days import ONE_DAY, DayRange
 from adoptgauge.frames import in_parallel, stack
 from adoptgauge.model.segment_model import model_rows, newest_model
 from adoptgauge.operators.features import FEATURE_TABLES
@@ -34,7 +34,15 @@ def import_curated(data: Dataset, store: Store, names: Iterable[str], days: DayR
     in_parallel(data.spark, [partial(curate_table, store, RAW_TABLES[name], data.raw(name), days) for name in names])
 
 
-def import_newest_model(data: Dataset, store: Store) -> date:
-    """Store the dataset's newest model, and return its day."""
-    (as_of,) = store.models.write(model_rows(data.spark, [newest_model(data.models())]))
-    return as_of
+def import_predecessors(data: Dataset, store: Store, day: date) -> date:
+    """Store what assigning `day` goes on from: the segments of the day before, and the newest model.
+
+    Returns the day of that model.
+    """
+    model = newest_model(data.models())
+    writes = [
+        lambda: store.models.write(model_rows(data.spark, [model]), DayRange.of(model.as_of)),
+        lambda: store.segments.write(data.segments(), DayRange.of(day - ONE_DAY)),
+    ]
+    in_parallel(data.spark, writes)
+    return model.as_of

@@ -20,7 +20,7 @@ from adoptgauge.days import ONE_DAY, DayRange
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import cached, in_parallel, small_frame, stack
 from adoptgauge.functions.text import is_present
-from adoptgauge.model.comparison import align_with_predecessors, best_matching
+from adoptgauge.model.comparison import align_with_predecessors, best_matching, label_tally
 from adoptgauge.model.geometry import locate, locate_by_day, model_inputs
 from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.segment_model import (
@@ -42,7 +42,7 @@ from adoptgauge.operators.scoring import with_score
 from adoptgauge.operators.segments import one_per_day
 from adoptgauge.schemas import DATE, DOUBLE, FEATURES, RAW_TABLES, TRAINING_RECORDS, RawTable, schema_of
 from adoptgauge.sources.deliveries import Deliveries, header_errors
-from adoptgauge.sources.files import replace_and_list_partitions
+from adoptgauge.sources.files import replace_partitions
 from adoptgauge.sources.store import ACCEPTED, QUARANTINED, Store
 
 # The score also honours a flag that other feature producers may add. Files without it give null.
@@ -63,10 +63,9 @@ def curate_table(store: Store, table: RawTable, delivered: DataFrame, days: DayR
     """
     outcome = F.when(is_present("customer_id"), ACCEPTED).otherwise(QUARANTINED)
     rows = curation.curate(delivered, table).where(days.covers()).withColumn("outcome", outcome)
-    with header_errors(table):
-        written = replace_and_list_partitions(rows, store.curated_root(table.name), ["outcome", "dt"])
-    for kind in (QUARANTINED, ACCEPTED):
-        store.curated(table.name, kind).finish([day for found, day in written if found == kind], days)
+    accepted, quarantined = store.curated(table.name), store.curated(table.name, QUARANTINED)
+    with accepted.replacing(days), quarantined.replacing(days), header_errors(table):
+        replace_partitions(rows, store.curated_root(table.name), ["outcome", "dt"])
 
 
 def build_features(store: Store, days: DayRange, scope: Scope = Scope.DELIVERY) -> None:
@@ -83,7 +82,7 @@ def build_features(store: Store, days: DayRange, scope: Scope = Scope.DELIVERY)
 def score(store: Store, days: DayRange) -> None:
     """Publish the score of every feature row."""
     features = replace(store.features, schema=SCORED_FEATURES).require(days)
-    store.scores.write(with_score(_with_rows(features, "features", days)), days)
+    store.scores.write(with_score(_with_rows(features, "features", days)), days, regroup=False)
 
 
 def train(store: Store, days: DayRange, training_days: int = DEFAULT_TRAINING_DAYS, seed: int = DEFAULT_SEED) -> None:
@@ -121,7 +120,7 @@ def assign(store: Store, days: DayRange, delta: float = DEFAULT_DELTA, model_as_
     )
     yesterday = one_per_day(store.segments.read([days.first - ONE_DAY]))
     store.assignments.write(damp(labelled, delta, carried=yesterday), days)
-    store.segments.write(store.assignments.require(days), days)
+    store.segments.write(store.assignments.require(days), days, regroup=False)
 
 
 def monitor(store: Store, days: DayRange) -> None:
@@ -181,7 +180,7 @@ def _keep_numbering(store: Store, fits: Sequence[Fit], days: DayRange) -> list[F
         published = one_per_day(store.segments.require([days.first - ONE_DAY]))
         located = locate(model_inputs(store.features.read([days.first]), "customer_id", "dt"), models[0])
         previous = published.selectExpr("customer_id", "segment AS previous_label")
-        matchings.append(best_matching(located.join(previous, "customer_id")))
+        matchings.append(best_matching(label_tally(located.join(previous, "customer_id"))))
     targets = {(row.as_of, row.segment): row.previous_segment for rows in matchings for row in rows.collect()}
 
     renumbered = []

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.days import DayRange
-from adoptgauge.frames import cached
+from adoptgauge.frames import cached, in_parallel
 from adoptgauge.functions.text import is_present
 from adoptgauge.operators import metrics, registers
 from adoptgauge.operators.alarms import DEFAULT_RULES, AlarmRule, alarm_states
-from adoptgauge.operators.curation import curate
-from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, customer_features
+from adoptgauge.operators.features import WINDOW_DAYS, delivered_features
 from adoptgauge.operators.restatement import late_records, restatement_report
 from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.operators.scoring import with_score
@@ -65,7 +65,7 @@ def merge_customers(store: Store, customers: DataFrame, statements: DataFrame) -
 
 def merge_trades(store: Store, trades: DataFrame) -> None:
     """Merge whole trade deliveries into the order register, and set aside the rows without an order id."""
-    trades_without_order(store).write(trades.where(~is_present("order_id")))
+    trades_without_order(store).write(trades.where(~is_present("order_id")), regroup=False)
     order_register(store).merge(registers.order_changes(trades))
 
 
@@ -98,10 +98,10 @@ def restate_day(store: Store, delivered: Mapping[str, DataFrame], day: date) ->
     """
     days = DayRange.of(day)
     published = store.scores.require(days)
+    found = in_parallel(store.spark, [partial(late_records, delivered[n], RAW_TABLES[n], day) for n in WINDOW_DAYS])
     with ExitStack() as keeping:
-        late = {n: keeping.enter_context(cached(late_records(delivered[n], RAW_TABLES[n], day))) for n in WINDOW_DAYS}
+        late = {name: keeping.enter_context(cached(rows)) for name, rows in zip(WINDOW_DAYS, found)}
         enlarged = {name: delivered[name].unionByName(rows) for name, rows in late.items()}
-        curated = {name: curate(enlarged.get(name, delivered[name]), RAW_TABLES[name]) for name in FEATURE_TABLES}
-        store.features.write(customer_features(curated, days), days)
+        store.features.write(delivered_features({**delivered, **enlarged}, days), days)
         store.restatements.write(restatement_report(published, with_score(store.features.require(days)), late), days)
     stages.score(store, days)

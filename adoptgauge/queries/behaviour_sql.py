@@ -90,3 +90,13 @@ SELECT day, count(*) FILTER (login_day = day) AS logins,
 FROM (SELECT DISTINCT login_day AS day FROM logins) JOIN logins ON login_day BETWEEN day - 29 AND day
 GROUP BY day
 """
+
+FAILURE_BURSTS = f"""
+SELECT customer_id, min(t) AS started, max(t) AS ended, count(*) AS failures,
+       count(*) FILTER (status = 'locked') AS lockouts
+FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY t) AS burst
+      FROM (SELECT *, t > lag(t) OVER (PARTITION BY customer_id ORDER BY t) + INTERVAL 10 MINUTE AS after_gap
+            FROM (SELECT DISTINCT customer_id, t, method, status FROM {timed('auth_events')}
+                  WHERE status IN ('denied', 'expired', 'locked'))))
+GROUP BY customer_id, burst HAVING failures >= 3
+"""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adoptgauge.days import Day, DayRange, parse_day
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
 from adoptgauge.operators.curation import curate, curate_timed
-from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, customer_features
 from adoptgauge.operators.periods import distinct_days, last_days
 from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.sources.dataset import Dataset
@@ -41,13 +40,6 @@ def timed(data: Dataset, name: str) -> DataFrame:
     return curate_timed(data.raw(name), RAW_TABLES[name])
 
 
-def features_of(data: Dataset, days: DayRange, scope: Scope = Scope.DELIVERY) -> DataFrame:
-    """The features of these days, straight from the raw tables."""
-    by_time = WINDOW_DAYS if scope == Scope.TRAILING else ()
-    tables = {name: (timed if name in by_time else curated)(data, name) for name in FEATURE_TABLES}
-    return customer_features(tables, days, scope)
-
-
 def training_window(data: Dataset, as_of: Day, n_days: int = DEFAULT_TRAINING_DAYS) -> tuple[DataFrame, DayRange]:
     """The stored feature rows of the latest `n_days` feature days up to `as_of`, and the span of these days."""
     days = last_days(distinct_days(data.features()), parse_day(as_of), n_days)

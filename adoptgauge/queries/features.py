@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.days import Day, DayRange
 from adoptgauge.operators import behaviour, sketches
-from adoptgauge.operators.features import FEATURE_TABLES, Scope
+from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
 from adoptgauge.operators.periods import day_span
 from adoptgauge.plans import stages
 from adoptgauge.plans.importing import import_curated
-from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, features_of, scratch_store
+from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, scratch_store
 from adoptgauge.sources.dataset import Dataset
 
 
@@ -27,15 +27,16 @@ def build_features(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) ->
 def rolling_features(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
     """Store one day's features over true trailing windows of 90 and 30 days of event time."""
     store, day = scratch_store(spark), DayRange.of(as_of)
-    store.features.write(features_of(Dataset(spark, folder), day, Scope.TRAILING), day)
+    delivered = Dataset(spark, folder).raw_tables(FEATURE_TABLES)
+    store.features.write(delivered_features(delivered, day, Scope.TRAILING), day)
     return store.features.read().drop("dt")
 
 
 def rolling_features_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Store the trailing-window features of every snapshot day, each from what was known on that day."""
-    data, store = Dataset(spark, folder), scratch_store(spark)
-    if days := day_span(data.raw("customers"), "ingest_date"):
-        store.features.write(features_of(data, days, Scope.TRAILING), days)
+    delivered, store = Dataset(spark, folder).raw_tables(FEATURE_TABLES), scratch_store(spark)
+    if days := day_span(delivered["customers"], "ingest_date"):
+        store.features.write(delivered_features(delivered, days, Scope.TRAILING), days)
     return store.features.read().drop("dt")
 
 

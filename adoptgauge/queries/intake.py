@@ -37,7 +37,8 @@ def curate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Store the five event tables as one typed activity table, partitioned by delivery day."""
     data, store = Dataset(spark, folder), scratch_store(spark)
-    store.activity.write(curation.activity_timeline({name: curated(data, name) for name in EVENT_TABLES}))
+    timeline = curation.activity_timeline({name: curated(data, name) for name in EVENT_TABLES})
+    store.activity.write(timeline, regroup=False)
     return store.activity.read()
 
 
@@ -62,6 +63,11 @@ def late_arrival_profile(spark: SparkSession, folder: str, backlog_day: Day = FI
     return quality.arrival_delays(Dataset(spark, folder).raw_tables(EVENT_TABLES), parse_day(backlog_day))
 
 
+def delivery_volume_check(spark: SparkSession, folder: str, n_days: int = 7, factor: float = 2.0) -> DataFrame:
+    """Flag deliveries that are missing or far off their usual size, before they turn into a score slump."""
+    return quality.delivery_volumes(Dataset(spark, folder).raw_tables(RAW_TABLES), n_days, factor)
+
+
 def approx_heavy_customers(spark: SparkSession, folder: str, percent: float = 1.0) -> DataFrame:
     """Find the ids that flood an event table, such as shared or automated accounts."""
     return sketches.heavy_customers(Dataset(spark, folder).raw_tables(EVENT_TABLES), percent)

@@ -1,6 +1,6 @@
 """The results of `intake`, stated in DuckDB SQL."""
 
-from adoptgauge.queries.common_sql import EVENT_TIMES, RAW_COLUMNS, instant, number, union_all
+from adoptgauge.queries.common_sql import EVENT_TIMES, RAW_COLUMNS, calendar, instant, number, union_all
 
 _DELIVERED_TIMES = union_all(
     f"""SELECT '{table}' AS table_name, ingest_date AS dt, customer_id, {table in EVENT_TIMES} AS is_event,
@@ -119,3 +119,16 @@ QUALIFY row_number() OVER (
     ORDER BY ingest_date DESC, t.notional DESC NULLS LAST, ts DESC NULLS LAST, customer_id DESC NULLS LAST,
              product DESC NULLS LAST, channel DESC NULLS LAST) = 1
 """
+
+DELIVERY_VOLUMES = f"""
+WITH sent AS MATERIALIZED (SELECT table_name, dt, count(*) AS n FROM ({_DELIVERED_TIMES}) GROUP BY ALL),
+expected AS (SELECT unnest({list(RAW_COLUMNS)}) AS table_name, day AS dt FROM {calendar('SELECT dt FROM sent')}),
+usual AS (
+    SELECT *, (SELECT CASE WHEN count(*) >= 3 THEN median(n) END FROM sent s
+               WHERE s.table_name = e.table_name AND s.dt BETWEEN e.dt - 7 AND e.dt - 1) AS usual_rows
+    FROM expected e)
+SELECT table_name, dt, coalesce(n, 0) AS n_rows, usual_rows,
+       CASE WHEN n IS NULL THEN 'missing' WHEN usual_rows IS NULL THEN 'unjudged'
+            WHEN n < usual_rows / 2 THEN 'low' WHEN n > usual_rows * 2 THEN 'high' ELSE 'ok' END AS status
+FROM usual LEFT JOIN sent USING (table_name, dt)
+"""

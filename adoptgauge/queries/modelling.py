@@ -40,8 +40,8 @@ def training_matrix(
 ) -> DataFrame:
     """The standardised vectors that the model trains on, read from only the window's day folders."""
     store = scratch_store(spark)
-    stored_days = store.features.write(Dataset(spark, folder).features())
-    window = store.features.require(last_days(stored_days, parse_day(as_of), n_days))
+    store.features.write(Dataset(spark, folder).features())
+    window = store.features.require(last_days(store.features.finished(), parse_day(as_of), n_days))
     inputs = model_inputs(window, "customer_id", "dt")
     scaler = scaling.fit_scaler(inputs)
     standardised = standardise(inputs, scaler.means, scaler.scales)

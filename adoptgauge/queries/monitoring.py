@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adoptgauge.days import Day, DayRange
 from adoptgauge.errors import MissingInputError
+from adoptgauge.model.comparison import aligned_churn
 from adoptgauge.operators import alarms, branches, drift, metrics, segments
 from adoptgauge.operators.periods import latest_day
 from adoptgauge.operators.score_reports import score_tally
@@ -60,6 +61,11 @@ def churn_series(spark: SparkSession, folder: str) -> DataFrame:
     return drift.segment_churn(drift.membership_tally(Dataset(spark, folder).segments())).drop("n_rows")
 
 
+def aligned_churn_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell real segment churn from a refit that only renumbered the segments and so raised a false alarm."""
+    return aligned_churn(Dataset(spark, folder).segments())
+
+
 def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Find which model features drifted from one day to the next."""
     drifted = alarms.PSI_HIGH.is_breached(F.col("psi")).alias("drifted")

@@ -1,6 +1,6 @@
 """The results of `monitoring`, stated in DuckDB SQL."""
 
-from adoptgauge.queries.common_sql import BRANCHES, calendar, feature_values, points, psi, score_values
+from adoptgauge.queries.common_sql import BRANCHES, DAILY_SEGMENTS, calendar, feature_values, points, psi, score_values
 
 LATEST_DAY_POINTS = f"""
 SELECT *, 'None' AS unit FROM {points('segment_history')} WHERE as_of = (SELECT max(dt) FROM segment_history)
@@ -91,3 +91,16 @@ FROM (SELECT day AS dt,
              (SELECT count(*) FROM compared c WHERE c.dt = day AND (f > 1 OR s > 1)) AS doubled
       FROM {calendar('SELECT dt FROM feature_history UNION SELECT dt FROM segment_history')})
 """
+
+ALIGNED_CHURN = f"""
+WITH pairs AS (
+    SELECT t.dt, t.segment, y.segment AS previous, unnest(range(256)) AS code
+    FROM {DAILY_SEGMENTS} t JOIN {DAILY_SEGMENTS} y ON y.customer_id = t.customer_id AND y.dt = t.dt - 1),
+numberings AS (
+    SELECT dt, [code // 64, code // 16 % 4, code // 4 % 4, code % 4] AS targets, count(*) AS customers,
+           avg((segment != previous)::INT) AS churn,
+           avg((CASE WHEN segment BETWEEN 0 AND 3 THEN targets[segment + 1] ELSE segment END != previous)::INT) AS left_over
+    FROM pairs WHERE list_unique(targets) = 4 GROUP BY dt, targets)
+SELECT dt, customers, churn, min(left_over) AS aligned_churn, min(left_over) < churn AS renumbered
+FROM numberings GROUP BY dt, customers, churn
+"""

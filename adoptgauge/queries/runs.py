@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptgauge.days import ONE_DAY, Day, DayRange
+from adoptgauge.days import Day, DayRange
 from adoptgauge.frames import in_parallel
-from adoptgauge.operators.features import FEATURE_TABLES, Scope
+from adoptgauge.operators.features import Scope
 from adoptgauge.operators.run_reports import run_overview, with_centroid
 from adoptgauge.plans import upkeep
 from adoptgauge.plans.daily import RunSettings, backfill, run_daily
-from adoptgauge.plans.importing import deliveries_through, import_curated, import_newest_model, land_deliveries
+from adoptgauge.plans.importing import deliveries_through, import_predecessors, land_deliveries
 from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, own_database, scratch_store
 from adoptgauge.sources.dataset import Dataset
 from adoptgauge.sources.deliveries import Deliveries
@@ -28,13 +28,8 @@ def daily_run(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataF
 def backfill_days(spark: SparkSession, folder: str, first_day: Day = FIRST_DAY, last_day: Day = LAST_DAY) -> DataFrame:
     """Catch up on a range of days with the newest model, each day from all rows delivered by then."""
     data, store, days = Dataset(spark, folder), scratch_store(spark), DayRange.of(first_day, last_day)
-    inputs = [
-        lambda: import_newest_model(data, store),
-        lambda: store.segments.write(data.segments(), DayRange.of(days.first - ONE_DAY)),
-        lambda: import_curated(data, store, FEATURE_TABLES, deliveries_through(data, days)),
-    ]
-    model_as_of, *_ = in_parallel(spark, inputs)
-    backfill(store, None, first_day, last_day, RunSettings(Scope.CUMULATIVE, model_as_of, database=None, monitor=False))
+    model_as_of = import_predecessors(data, store, days.first)
+    backfill(store, data, first_day, last_day, RunSettings(Scope.CUMULATIVE, model_as_of, database=None, monitor=False))
     return store.assignments.read().select("customer_id", "dt", "score", "new_label", "segment")
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.days import Day, DayRange
-from adoptgauge.operators import branches, score_reports, scoring
-from adoptgauge.operators.features import FEATURE_TABLES
+from adoptgauge.functions.score import PILLARS, Pillar
+from adoptgauge.operators import branches, restatement, score_reports, scoring
+from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
 from adoptgauge.operators.periods import on_latest_day
 from adoptgauge.plans import stages, upkeep
-from adoptgauge.queries.common import FIRST_DAY, curated, features_of, scratch_store
+from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, scratch_store
 from adoptgauge.sources.dataset import Dataset
 from adoptgauge.sources.store import Store
 
 
 def publish_scores(data: Dataset, store: Store, day: DayRange) -> None:
     """Store the features of a day's delivery, and publish their scores."""
-    store.features.write(features_of(data, day), day)
+    store.features.write(delivered_features(data.raw_tables(FEATURE_TABLES), day), day)
     stages.score(store, day)
 
 
@@ -35,6 +38,25 @@ def late_data_restatement(spark: SparkSession, folder: str, as_of: Day = FIRST_D
     return store.restatements.read().drop("dt")
 
 
+def scores_without_repeats(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
+    """Show how far resent rows, trade corrections and ticket updates distort each customer's score."""
+    delivered, day = Dataset(spark, folder).raw_tables(FEATURE_TABLES), DayRange.of(as_of)
+    clean = delivered_features(delivered | restatement.counted_once(delivered, day.last), day)
+    return restatement.score_inflation(delivered_features(delivered, day, Scope.CUMULATIVE), clean)
+
+
+def score_formula_comparison(
+    spark: SparkSession, folder: str, candidate: Sequence[Pillar] | None = None, band_width: int = 10
+) -> DataFrame:
+    """Try another formula on the latest features before adopting it.
+
+    The default candidate gives the points of signals that nobody delivers to the other signals of their pillar.
+    """
+    features = on_latest_day(Dataset(spark, folder).features())
+    pillars = candidate or [pillar.limited_to(features.columns) for pillar in PILLARS]
+    return scoring.compare_formulas(features, pillars, band_width)
+
+
 def rescore_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the score of every feature row under the current formula, beside the scores published at the time."""
     store = scratch_store(spark)

@@ -94,3 +94,52 @@ FROM (SELECT score, coalesce(home, 'unknown') AS branch, coalesce(joined, 'unkno
       WHERE dt = (SELECT max(dt) FROM segment_history))
 GROUP BY CUBE (branch, cohort)
 """
+
+FORMULA_COMPARISON = f"""
+SELECT band, count(*) AS n_rows, avg(score) AS mean_score, avg(candidate) AS mean_candidate,
+       count(*) FILTER (candidate >= band + 10) AS moved_up, count(*) FILTER (candidate < band) AS moved_down,
+       max(abs(candidate - score))::BIGINT AS largest_change
+FROM (SELECT {SCORE} AS score, (floor(score / 10) * 10)::BIGINT AS band,
+             {SCORE.replace(common.ENGAGEMENT, common.clamped('webinars_90d', 4))} AS candidate
+      FROM {common.LATEST_FEATURES})
+GROUP BY band
+"""
+
+
+def _counted_once(table: str, key: str = "NULL", winner: str = "ingest_date") -> str:
+    """One row per key as it stands, and one per distinct record without a key."""
+    known = f"(SELECT * FROM {table} WHERE ingest_date <= DATE '2024-03-14')"
+    return f"""(
+        SELECT DISTINCT * EXCLUDE (ingest_date) FROM {known} WHERE coalesce({key}, '') = ''
+        UNION ALL
+        SELECT * EXCLUDE (ingest_date) FROM {known} WHERE {key} != ''
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY ({winner}) DESC) = 1)"""
+
+
+def _texts(*columns: str) -> str:
+    """The columns as sort keys in which null is lowest."""
+    return ", ".join(f"coalesce('+' || {column}, '')" for column in columns)
+
+
+_ONCE = {
+    "channel_events": _counted_once("channel_events"),
+    "marketing": _counted_once("marketing"),
+    "trades": _counted_once(
+        "trades", "order_id", f"ingest_date, {_texts('notional', 'ts', 'customer_id', 'product', 'channel')}"
+    ),
+    "tickets": _counted_once(
+        "tickets",
+        "ticket_id",
+        "coalesce(resolved_via != '', false), ingest_date, "
+        + _texts("resolved_via", "resolve_secs", "opened_ts", "opened_via", "customer_id"),
+    ),
+}
+_LAST_DAY = "ingest_date = DATE '2024-03-14'"
+_SCORED = f"""SELECT customer_id, {SCORE} AS score,
+    app_logins_30d + webinars_90d + coalesce(trades_total_90d, 0) + coalesce(tickets_total_90d, 0) AS n"""
+
+SCORES_WITHOUT_REPEATS = f"""
+SELECT customer_id, sent.score, clean.score AS clean_score, sent.n - clean.n AS surplus_rows
+FROM ({_SCORED} FROM {common.features(_LAST_DAY, lambda time, window: 'e.ingest_date <= c.dt')}) sent
+JOIN ({_SCORED} FROM {common.features(_LAST_DAY, lambda time, window: 'true', _ONCE)}) clean USING (customer_id)
+"""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptgauge.days import ONE_DAY, Day, DayRange
+from adoptgauge.days import Day, DayRange
 from adoptgauge.frames import in_parallel
 from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.labelling import daily_labels
@@ -17,7 +17,7 @@ from adoptgauge.operators import hysteresis, registers, segments
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA
 from adoptgauge.operators.periods import latest_day, on_latest_day
 from adoptgauge.plans import stages, upkeep
-from adoptgauge.plans.importing import import_newest_model
+from adoptgauge.plans.importing import import_predecessors
 from adoptgauge.queries.common import FIRST_DAY, scratch_store
 from adoptgauge.queries.scores import publish_scores
 from adoptgauge.sources.dataset import Dataset
@@ -26,12 +26,8 @@ from adoptgauge.sources.dataset import Dataset
 def assign_segments(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, delta: float = DEFAULT_DELTA) -> DataFrame:
     """Publish a day's segments under the newest model, keeping yesterday's where the score barely moved."""
     data, store, day = Dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
-    inputs = [
-        lambda: import_newest_model(data, store),
-        lambda: store.segments.write(data.segments(), DayRange.of(day.first - ONE_DAY)),
-        lambda: publish_scores(data, store, day),
-    ]
-    model_as_of, *_ = in_parallel(spark, inputs)
+    inputs = [lambda: import_predecessors(data, store, day.first), lambda: publish_scores(data, store, day)]
+    model_as_of, _ = in_parallel(spark, inputs)
     stages.assign(store, day, delta, model_as_of)
     return store.assignments.read()
 
@@ -69,6 +65,11 @@ def segment_spells(spark: SparkSession, folder: str) -> DataFrame:
     return segments.spells(Dataset(spark, folder).segments())
 
 
+def segment_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate how long customers stay in each segment, which tells how long a segment is safe to act on."""
+    return segments.retention(Dataset(spark, folder).segments())
+
+
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each day's published segments by their mean features against the whole base."""
     data = Dataset(spark, folder)

@@ -54,3 +54,14 @@ FROM (SELECT *, avg(value) OVER (PARTITION BY dt, feature) AS day_mean
       FROM {common.feature_values('feature_history')} JOIN {DAILY_SEGMENTS} USING (customer_id, dt))
 GROUP BY dt, segment, feature
 """
+
+SEGMENT_RETENTION = f"""
+WITH stays AS MATERIALIZED (
+    SELECT s.segment, days, n.dt IS NOT NULL AS has_moved
+    FROM ({SEGMENT_SPELLS}) s LEFT JOIN {DAILY_SEGMENTS} n ON n.customer_id = s.customer_id AND n.dt = last_dt + 1),
+lengths AS (
+    SELECT l.segment, l.days, count(*) AS at_risk, count(*) FILTER (s.days = l.days AND has_moved) AS moved
+    FROM (SELECT DISTINCT segment, days FROM stays) l JOIN stays s ON s.segment = l.segment AND s.days >= l.days
+    GROUP BY ALL)
+SELECT *, product(1 - moved / at_risk) OVER (PARTITION BY segment ORDER BY days) AS retention FROM lengths
+"""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import small_frame, stack
 from adoptgauge.sources import files
+from adoptgauge.sources.files import ANY_DAY
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class DayTable:
 
     def finished(self) -> dict[date, int]:
         """The finished days in order, each with the time in milliseconds at which it was finished."""
-        markers = files.find(self.spark, f"{self.folder('????-??-??')}/{files.FINISHED_MARKER}")
+        markers = files.find(self.spark, f"{self.folder(ANY_DAY)}/{files.FINISHED_MARKER}")
         return dict(sorted((files.day_in_path(path, self.day_column), time) for path, time in markers.items()))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -53,46 +56,59 @@ class DayTable:
         """The rows of all days as their files appear. A day that is written again arrives again."""
         return files.file_stream(self.spark, self.root, self.schema, self.file_format)
 
-    def write(self, rows: DataFrame, days: DayRange | None = None) -> list[date]:
-        """Replace `days`, by default the days that occur in `rows`. Returns the days that got rows."""
+    def write(self, rows: DataFrame, days: DayRange | None = None, regroup: bool = True) -> None:
+        """Replace `days`, by default the days that occur in `rows`.
+
+        Rows of several days are shuffled by day, with large days split, or else every task would leave a
+        small file in every day. Turn `regroup` off for rows that come straight from day folders or deliveries.
+        """
         rows = rows.selectExpr(*self.schema.names)
         if days is not None:
             rows = rows.where(days.covers(self.day_column))
-        if days is None or len(days) > 1:
-            # Otherwise every task leaves a small file in every day. Rebalancing also splits a large day.
+        if regroup and (days is None or len(days) > 1):
             rows = rows.hint("rebalance", self.day_column)
-        partitions = files.replace_and_list_partitions(rows, self.root, [self.day_column], self.file_format)
-        written = [day for (day,) in partitions]
-        self.finish(written, days or ())
-        return written
-
-    def finish(self, written: Iterable[date], days: Iterable[date]) -> None:
-        """Mark `written` as finished, and the rest of `days` as finished without rows."""
-        written = set(written)
-        empty = set(days) - written
-        for day in empty:
-            if files.find(self.spark, f"{self.folder(day)}/[^_.]*"):
-                nothing = small_frame(self.spark, [], self.schema).drop(self.day_column)
-                options = files.write_options(self.file_format)
-                nothing.write.save(self.folder(day), self.file_format, "overwrite", **options)
+        with self.replacing(days):
+            files.replace_partitions(rows, self.root, [self.day_column], self.file_format)
+
+    @contextmanager
+    def replacing(self, days: DayRange | None = None) -> Iterator[None]:
+        """After a write inside this block, finish the days that it replaced, and the rest of `days` as empty.
+
+        A replaced folder has no marker. Nor has one that a stopped writer left, but that keeps its old files.
+        """
+        left_over = {day: self._contents(day) for day in self._unfinished(days)}
+        yield
+        written = {d for d in self._unfinished(days) if d not in left_over or self._contents(d) != left_over[d]}
+        empty = set(days or ()) - written
+        for day in filter(self._contents, empty):
+            nothing = small_frame(self.spark, [], self.schema).drop(self.day_column)
+            nothing.write.save(self.folder(day), self.file_format, "overwrite", **files.write_options(self.file_format))
         files.create_files(self.spark, [f"{self.folder(day)}/{files.FINISHED_MARKER}" for day in written | empty])
 
+    def _present(self) -> list[date]:
+        return sorted(files.day_in_path(path, self.day_column) for path in files.find(self.spark, self.folder(ANY_DAY)))
+
+    def _unfinished(self, days: DayRange | None) -> set[date]:
+        unfinished = set(self._present()) - self.finished().keys()
+        return unfinished if days is None else unfinished & set(days)
+
+    def _contents(self, day: date) -> set[str]:
+        return set(files.find(self.spark, f"{self.folder(day)}/[^_.]*"))
+
     def _load(self, days: list[date]) -> DataFrame:
         return self._scan(days, self.file_format)
 
     def _scan(self, days: list[date], file_format: str) -> DataFrame:
-        """Every file of that format below the days' folders, at any depth.
-
-        Partition discovery rejects folders that are nested unevenly, so the day is taken from the path.
-        """
-        if not days:
-            return small_frame(self.spark, [], self.schema)
+        """Every file of that format below the days' folders, at any depth."""
+        folders, only = [self.folder(day) for day in days], {"pathGlobFilter": f"*.{file_format}"}
+        if not days or not files.find(self.spark, self.folder("{" + ",".join(map(str, days)) + "}/*/*")):
+            return files.read_folders(self.spark, folders, self.schema, file_format, basePath=self.root, **only)
+        # Partition discovery rejects folders that are nested unevenly, so the day is cut out of each path.
         stored = StructType([field for field in self.schema if field.name != self.day_column])
         reader = self.spark.read.format(file_format).schema(stored).options(**files.read_options(file_format))
-        rows = reader.load([self.folder(day) for day in days], recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
-        in_path = f"date(left(substring_index(_metadata.file_path, '/{self.day_column}=', -1), 10))"
-        day = f"DATE'{days[0]}'" if len(days) == 1 else in_path
-        return rows.selectExpr(*[f"{day} AS {name}" if name == self.day_column else name for name in self.schema.names])
+        in_path = F.expr(f"date(left(substring_index(_metadata.file_path, '/{self.day_column}=', -1), 10))")
+        rows = reader.load(folders, recursiveFileLookup=True, **only)
+        return rows.withColumn(self.day_column, in_path).selectExpr(*self.schema.names)
 
 
 @dataclass(frozen=True)
@@ -106,8 +122,7 @@ class PublishedTable(DayTable):
 
     def discover(self) -> tuple[DataFrame, dict[date, str]]:
         """The rows and the format of every day folder, also of folders written without a marker."""
-        folders = files.find(self.spark, self.folder("????-??-??"))
-        return self._load_found(sorted(files.day_in_path(path, self.day_column) for path in folders))
+        return self._load_found(self._present())
 
     def _load(self, days: list[date]) -> DataFrame:
         return self._load_found(days)[0]

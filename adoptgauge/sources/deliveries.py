@@ -61,9 +61,9 @@ class Deliveries:
         """Deliver a table's rows of `days` from another source, such as an archive to be processed again."""
         base = f"{self.root}/{table.name}"
         rows = rows.where(days.covers("ingest_date")).selectExpr(*table.delivered.names)
-        landed = files.replace_and_list_partitions(rows.hint("rebalance", "ingest_date"), base, ["ingest_date"], "csv")
-        without_rows = set(days) - {day for (day,) in landed}
-        headers = [f"{base}/ingest_date={day}/header.csv" for day in without_rows]
+        files.replace_partitions(rows, base, ["ingest_date"], "csv")
+        landed = {files.day_in_path(path, "ingest_date") for path in files.find(self.spark, f"{base}/ingest_date=*")}
+        headers = [f"{base}/ingest_date={day}/header.csv" for day in set(days) - landed]
         files.create_files(self.spark, headers, ",".join(table.columns) + "\n")
 
     def _layouts(self, table: RawTable) -> list[tuple[str, str]]:

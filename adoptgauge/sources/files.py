@@ -7,13 +7,13 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adoptgauge.frames import small_frame
 
 FINISHED_MARKER = "_SUCCESS"
+ANY_DAY = "????-??-??"
 
 # RFC 4180 with a header. Text keeps its spaces and line breaks, and every file's header is checked.
 CSV_DIALECT = {
@@ -98,13 +98,3 @@ def replace_partitions(rows: DataFrame, root: str, columns: Sequence[str], file_
     """Replace the partitions that `rows` has rows for, and no others. A failed job replaces nothing."""
     options = {**write_options(file_format), "partitionOverwriteMode": "dynamic"}
     rows.write.save(root, file_format, "overwrite", list(columns), **options)
-
-
-def replace_and_list_partitions(
-    rows: DataFrame, root: str, columns: Sequence[str], file_format: str = "parquet"
-) -> list[tuple]:
-    """`replace_partitions`, returning the values of the written partitions as observed during the write."""
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(F.struct(*columns)).alias("partitions"))
-    replace_partitions(observed, root, columns, file_format)
-    return sorted(tuple(partition) for partition in written.get["partitions"])

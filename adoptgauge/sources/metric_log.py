@@ -35,7 +35,7 @@ class MetricLog:
 
     def finished(self) -> dict[tuple[date, str], int]:
         """Every finished emission as (day, id), with the time in milliseconds at which it was finished."""
-        markers = files.find(self.spark, f"{self._folder('????-??-??', '*')}/{files.FINISHED_MARKER}")
+        markers = files.find(self.spark, f"{self._folder(files.ANY_DAY, '*')}/{files.FINISHED_MARKER}")
         return {
             (files.day_in_path(path, "as_of"), path.split("/")[-2].removeprefix("emission=")): time
             for path, time in markers.items()

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from adoptgauge.frames import narrowed, without
 from adoptgauge.schemas import LONG
 from adoptgauge.sources import files
 
@@ -30,23 +28,15 @@ class BatchLog:
         numbered = rows.selectExpr(*self.schema.names, f"{batch_id} AS batch").hint("rebalance", self.day_column)
         files.replace_partitions(numbered, self.root, [self.day_column, "batch"])
 
+    def append_unseen(self, rows: DataFrame, batch_id: int, rows_per_day: Mapping[date, int]) -> None:
+        """Store those of a batch's distinct rows that no earlier batch holds. Only their own days are searched."""
+        rows = rows.selectExpr(*self.schema.names)
+        earlier = self.read(rows_per_day).where(f"batch < {batch_id}")
+        self.append(without(rows, narrowed(earlier, rows, sum(rows_per_day.values()))), batch_id)
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of these days (default all), each with the number of its `batch`."""
         stored = files.find(self.spark, f"{self.root}/{self.day_column}=*")
         folders = [path for path in stored if days is None or files.day_in_path(path, self.day_column) in days]
         schema = StructType([*self.schema, StructField("batch", LONG)])
         return files.read_folders(self.spark, folders, schema, basePath=self.root)
-
-
-def unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct, cached rows of a batch that are not among the distinct rows `seen`. Null equals null.
-
-    The history is first narrowed to the batch's rows. Spark knows the size of a cached batch, so it
-    does this without shuffling the history whenever the batch is small enough to broadcast.
-    """
-
-    def matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        equal = reduce(and_, [F.expr(f"l.{name} <=> r.{name}") for name in arrived.columns])
-        return left.alias("l").join(right.alias("r"), equal, how)
-
-    return matched(arrived, matched(seen, arrived, "left_semi"), "left_anti")

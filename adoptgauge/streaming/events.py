@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptgauge.days import DayRange
-from adoptgauge.frames import cached, in_parallel, stack
+from adoptgauge.frames import cached, in_parallel, narrowed, stack
 from adoptgauge.functions import codes
 from adoptgauge.functions.text import is_present, parse_time
-from adoptgauge.functions.times import utc_date, utc_hour
+from adoptgauge.functions.times import time_slot, utc_date, utc_hour
 from adoptgauge.operators.behaviour import logins, timed_events
 from adoptgauge.operators.curation import curate_timed
 from adoptgauge.operators.features import WINDOW_DAYS
-from adoptgauge.operators.intervals import VISITS, match_sign_ins, stitch_visits, visit_fragments
-from adoptgauge.operators.periods import distinct_days
+from adoptgauge.operators.intervals import match_sign_ins, span_fragments, stitch_spans
+from adoptgauge.operators.periods import rows_per_day
 from adoptgauge.schemas import BOOLEAN, DATE, LONG, RAW_TABLES, TEXT, TIMESTAMP, schema_of
-from adoptgauge.streaming.batch_log import BatchLog, unseen
+from adoptgauge.streaming.batch_log import BatchLog
 from adoptgauge.streaming.job import StreamJob, UpsertJob
 
 CHANNEL_EVENTS = RAW_TABLES["channel_events"]
@@ -38,20 +38,22 @@ class EventCuration(StreamJob):
             customer_id=TEXT, event_time=TIMESTAMP, channel=TEXT, event=TEXT, session_id=TEXT, event_date=DATE
         )
         self.events = BatchLog(spark, f"{self.folder}/events", curated, "event_date")
-        rejected = CHANNEL_EVENTS.delivered.add("reason", TEXT)
+        rejected = CHANNEL_EVENTS.delivered.add("reason", TEXT).add("copies", LONG)
         self.quarantine = BatchLog(spark, f"{self.folder}/quarantine", rejected, "ingest_date")
 
     def prepare(self, channel_events: DataFrame) -> DataFrame:
         reason = F.when(~is_present("customer_id"), "no_customer").when(F.isnull("event_time"), "invalid_time")
-        timed = channel_events.withColumn("event_time", parse_time("ts"))
-        return timed.withColumns({"event_date": utc_date("event_time"), "reason": reason})
+        judged = channel_events.withColumn("event_time", parse_time("ts")).withColumn("reason", reason)
+        # Only quarantined rows keep their time text and delivery day, so repeats of an event become equal rows.
+        return judged.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("ts", "ingest_date")})
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(batch.where("reason IS NULL").select(self.events.schema.names).distinct()) as good:
-            seen = self.events.read(distinct_days(good, "event_date")).where(f"batch < {batch_id}")
+        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as records:
+            events = records.where("reason IS NULL").withColumn("event_date", utc_date("event_time"))
+            sizes = rows_per_day(events, "event_date")
             writes = [
-                lambda: self.events.append(unseen(good, seen), batch_id),
-                lambda: self.quarantine.append(batch.where("reason IS NOT NULL"), batch_id),
+                lambda: self.events.append_unseen(events, batch_id, sizes),
+                lambda: self.quarantine.append(records.where("reason IS NOT NULL"), batch_id),
             ]
             in_parallel(self.spark, writes)
 
@@ -110,7 +112,7 @@ class Visits(UpsertJob):
     late event extends a visit or bridges two, without any old event being read again.
     """
 
-    schema = VISITS
+    schema = schema_of(customer_id=TEXT, started=TIMESTAMP, ended=TIMESTAMP, n_events=LONG, digital_events=LONG)
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = VISIT_GAP_SECONDS) -> None:
         super().__init__(spark, folder)
@@ -120,10 +122,10 @@ class Visits(UpsertJob):
         return timed_events(curate_timed(channel_events, CHANNEL_EVENTS)).select("customer_id", "ts", "channel")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return visit_fragments(batch, self.gap_seconds)
+        return span_fragments(batch, self.gap_seconds, digital_events=F.col("channel").isin(*codes.DIGITAL_CHANNELS))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return stitch_visits(rows, self.gap_seconds)
+        return stitch_spans(rows, self.gap_seconds)
 
 
 class SignInMatches(StreamJob):
@@ -151,17 +153,17 @@ class SignInMatches(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            reach = f"INTERVAL {self.within_seconds} SECONDS"
-            reached = _with_week(arrived.selectExpr(f"explode(array(ts - {reach}, ts, ts + {reach})) AS ts"), "ts")
-            weeks = distinct_days(reached, "week")
-            self.halves.append(unseen(arrived, self.halves.read(weeks).where(f"batch < {batch_id}")), batch_id)
-        halves = self.halves.read(weeks)
-        is_login, is_new = F.col("is_login"), F.col("batch") == batch_id
-        of_new_logins = match_sign_ins(halves.where(is_login & is_new), halves.where(~is_login), self.within_seconds)
-        of_old_logins = match_sign_ins(
-            halves.where(is_login & ~is_new), halves.where(~is_login & is_new), self.within_seconds
-        )
-        self.matches.append(_with_week(of_new_logins.union(of_old_logins), "login_time"), batch_id)
+            # A half's partners lie between its own time and one reach before (a login) or after (a check).
+            far_end = f"ts + INTERVAL {self.within_seconds} SECONDS * if(is_login, -1, 1)"
+            reached = _with_week(arrived.selectExpr("customer_id", f"explode(array(ts, {far_end})) AS ts"), "ts")
+            sizes = rows_per_day(reached, "week")
+            self.halves.append_unseen(arrived, batch_id, sizes)
+
+            slot = time_slot("ts", self.within_seconds).alias("slot")
+            stored = self.halves.read(sizes).select("*", slot, (F.col("batch") == batch_id).alias("is_new"))
+            nearby = narrowed(stored, reached.select("customer_id", slot), sum(sizes.values()))
+            pairs = match_sign_ins(nearby.where("is_login"), nearby.where("NOT is_login"), self.within_seconds)
+            self.matches.append(_with_week(pairs, "login_time"), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("week", "batch")

@@ -96,7 +96,7 @@ def _deliveries(dice: random.Random) -> dict[str, list[tuple]]:
             lambda: (who(), when(), pick(["webinar_attended", "webinar_booked", "mail_opened"]), pick(["W1", "W2", "", None])),
             DELIVERY_DAYS[:2],
         ),
-        "auth_events": events(400, lambda: (who(), when(), pick(["face", "password", None]), pick(["ok", "ok", "denied"]))),
+        "auth_events": events(400, lambda: (who(), when(), pick(["face", "password", None]), pick(["ok", "ok", "ok", "denied", "locked"]))),
     }
 
 

@@ -35,6 +35,7 @@ STATEMENTS = {
     intake.orphan_customer_ids: intake_sql.ORPHAN_IDS,
     intake.resent_rows_report: intake_sql.RESENT_ROWS,
     intake.late_arrival_profile: intake_sql.ARRIVAL_DELAYS,
+    intake.delivery_volume_check: intake_sql.DELIVERY_VOLUMES,
     intake.approx_heavy_customers: intake_sql.HEAVY_CUSTOMERS,
     intake.customer_master_upsert: intake_sql.CUSTOMER_MASTER,
     intake.customer_attribute_history: intake_sql.ATTRIBUTE_HISTORY,
@@ -49,10 +50,13 @@ STATEMENTS = {
     behaviour.trade_digital_share: behaviour_sql.TRADE_DIGITAL_SHARE,
     behaviour.ticket_resolution_routes: behaviour_sql.RESOLUTION_ROUTES,
     behaviour.webinar_login_uplift: behaviour_sql.WEBINAR_UPLIFT,
+    behaviour.sign_in_failure_bursts: behaviour_sql.FAILURE_BURSTS,
     scores.score_customers: scores_sql.CUSTOMER_SCORES,
     scores.late_data_restatement: scores_sql.RESTATED_SCORES,
+    scores.scores_without_repeats: scores_sql.SCORES_WITHOUT_REPEATS,
     scores.rescore_history: scores_sql.HISTORY_SCORES,
     scores.score_breakdown: scores_sql.SCORE_BREAKDOWN,
+    scores.score_formula_comparison: scores_sql.FORMULA_COMPARISON,
     scores.score_change_attribution: scores_sql.SCORE_CHANGE_ATTRIBUTION,
     scores.score_stats_series: scores_sql.SCORE_STATISTICS,
     scores.score_histogram: scores_sql.SCORE_HISTOGRAM,
@@ -72,6 +76,7 @@ STATEMENTS = {
     segments.current_segments_upsert: segments_sql.CURRENT_SEGMENTS,
     segments.segment_transitions: segments_sql.SEGMENT_TRANSITIONS,
     segments.segment_spells: segments_sql.SEGMENT_SPELLS,
+    segments.segment_retention: segments_sql.SEGMENT_RETENTION,
     segments.segment_profiles: segments_sql.SEGMENT_PROFILES,
     monitoring.monitor_metrics: monitoring_sql.LATEST_DAY_POINTS,
     monitoring.metrics_backfill_merge: monitoring_sql.MERGED_POINTS,
@@ -80,6 +85,7 @@ STATEMENTS = {
     monitoring.alarm_episodes: monitoring_sql.ALARM_EPISODES,
     monitoring.psi_series: monitoring_sql.SCORE_PSI,
     monitoring.churn_series: monitoring_sql.SEGMENT_CHURN,
+    monitoring.aligned_churn_series: monitoring_sql.ALIGNED_CHURN,
     monitoring.feature_drift_psi: monitoring_sql.FEATURE_PSI,
     monitoring.branch_drift_alarms: monitoring_sql.BRANCH_DRIFT,
     monitoring.history_completeness: monitoring_sql.HISTORY_COMPLETENESS,

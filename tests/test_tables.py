@@ -91,6 +91,15 @@ def test_an_unfinished_day_is_never_read(spark, store):
     assert rows_of(store.segments.read([march(1), march(2), march(3)])) == [("a", 1, 0, march(1))]
 
 
+def test_writing_other_days_does_not_finish_a_torn_one(spark, store):
+    for day in (2, 3, 4):
+        create_files(spark, [f"{store.segments.folder(march(day))}/part-0.csv"], "customer_id,score,segment\ntorn,4")
+    store.segments.write(segment_rows(spark, [("a", 1, 0, march(1)), ("b", 1, 0, march(3))]))
+    store.segments.write(segment_rows(spark, []), DayRange.of(march(4)))
+    assert list(store.segments.finished()) == [march(1), march(3), march(4)]
+    assert rows_of(store.segments.read()) == [("a", 1, 0, march(1)), ("b", 1, 0, march(3))]
+
+
 def test_a_failed_write_leaves_the_day_as_it_was(spark, store):
     store.segments.write(segment_rows(spark, [("a", 1, 0, march(1))]), FIRST)
     with pytest.raises(JOB_FAILED):
