@@ -4,41 +4,31 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from adoptgauge.days import DayRange, parse_day
-from adoptgauge.errors import AdoptgaugeError
+from adoptgauge.errors import AdoptgaugeError, InvalidSettingError
 from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
 from adoptgauge.operators.features import FEATURE_TABLES, Scope
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA
-from adoptgauge.plans import daily, live, stages, upkeep
-from adoptgauge.queries import TOPICS
+from adoptgauge.plans import daily, importing, live, stages, upkeep
+from adoptgauge.queries import ready_made_queries
 from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.session import build_session
 from adoptgauge.sources.catalog import Catalog
+from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 
 Arguments = argparse.Namespace
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of (spark, folder) in the query modules, by name."""
-    modules = [import_module(f"adoptgauge.queries.{topic}") for topic in TOPICS]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    }
-
-
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Take a day from its CSV deliveries to served segments and metrics, continuing where it stopped."""
     daily.run_daily(Store(spark, args.store), _deliveries(spark, args), args.as_of, _settings(args), args.redo)
@@ -116,18 +106,44 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     live.run_stream(site, args.job, args.every)
 
 
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Fill a store with the history of an earlier system, from an archive or from its day folders."""
+    if not (args.archive or args.features or args.segments):
+        raise InvalidSettingError("name what to import with --archive, --features or --segments")
+    store = Store(spark, args.store)
+    if args.archive:
+        importing.import_history(open_dataset(spark, args.archive), store)
+    if args.features:
+        importing.import_feature_folders(store, args.features.rstrip("/"))
+    if args.segments:
+        importing.import_segment_folders(store, args.segments.rstrip("/"), args.score_column)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query over a dataset folder, and show its first rows or store all of them."""
-    rows = ready_made_queries()[args.name](spark, args.data)
+    """Run a ready-made query over a store or an archive, and show its first rows or store all of them."""
+    query, settings = ready_made_queries()[args.name], dict(args.set)
+    known = list(inspect.signature(query).parameters)[2:]
+    if unknown := sorted(settings.keys() - known):
+        raise InvalidSettingError(f"{args.name} has no setting {unknown[0]}; it has: {', '.join(known) or 'none'}")
+    rows = query(spark, args.data, **settings)
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(truncate=False)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """Read NAME=VALUE. Numbers and lists are written as JSON; any other value is text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 _OPTIONS = {
     "--store": dict(required=True, help="the shared folder that holds all written tables"),
-    "--landing": dict(required=True, help="the folder in which the CSV deliveries arrive"),
+    "--landing": dict(help="the folder in which the CSV deliveries arrive (default: landing/ in the store)"),
     "--single-line": dict(action="store_true", help="no delivered field holds a line break, so files can be split"),
     "--as-of": dict(type=parse_day, help="the day, as YYYY-MM-DD (default: today in UTC)"),
     "--first-day": dict(type=parse_day, required=True, help="the first day, as YYYY-MM-DD"),
@@ -138,10 +154,15 @@ _OPTIONS = {
     "--delta": dict(type=float, default=DEFAULT_DELTA, help="the score move from which a segment may change"),
     "--model-as-of": dict(type=parse_day, help="assign with the model stored on this day, and fit none"),
     "--database": dict(default=daily.DEFAULT_DATABASE, help="the database of the served tables"),
+    "--archive": dict(help="a folder that holds features, segments, models and points as <name>.parquet"),
+    "--features": dict(help="a folder of dt=<day>/ folders with Parquet features"),
+    "--segments": dict(help="a folder of dt=<day>/ folders with CSV segments"),
+    "--score-column": dict(default="score", help="what the header of those CSV files calls the score"),
     "job": dict(choices=list(live.STREAMS), help="the streaming job"),
     "--every": dict(help="the trigger interval, such as '1 minute'"),
     "name": dict(choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s"),
-    "--data": dict(required=True, help="a folder that holds the tables as <name>.parquet"),
+    "--data": dict(required=True, help="a store, or an archive that holds the tables as <name>.parquet"),
+    "--set": dict(type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting of the query"),
     "--output": dict(help="a new folder for the result as Parquet"),
 }
 _DAY = ("--store", "--as-of")
@@ -161,7 +182,8 @@ _COMMANDS = {
     "registers": (_registers, _DELIVERED),
     "restate": (_restate, ("--first-day", *_DELIVERED)),
     "stream": (_stream, ("job", *_DELIVERED, "--every")),
-    "query": (_query, ("name", "--data", "--output")),
+    "import": (_import, ("--store", "--archive", "--features", "--segments", "--score-column")),
+    "query": (_query, ("name", "--data", "--set", "--output")),
 }
 
 
@@ -194,7 +216,8 @@ def _day(args: Arguments) -> DayRange:
 
 
 def _deliveries(spark: SparkSession, args: Arguments) -> Deliveries:
-    return Deliveries(spark, args.landing.rstrip("/"), line_breaks=not args.single_line)
+    root = args.landing or Store(spark, args.store).landing.root
+    return Deliveries(spark, root.rstrip("/"), line_breaks=not args.single_line)
 
 
 def _settings(args: Arguments) -> daily.RunSettings:

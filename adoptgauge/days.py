@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -68,3 +68,11 @@ class DayRange:
     def covers(self, column: str = "dt") -> Column:
         """A filter on literal days, which Spark can use to skip partitions and row groups."""
         return F.expr(f"{column} >= DATE'{self.first}' AND {column} <= DATE'{self.last}'")
+
+
+def unbroken_ranges(days: Iterable[date]) -> list[DayRange]:
+    """The longest runs of consecutive days among `days`, in order."""
+    present = set(days)
+    firsts = sorted(day for day in present if day - ONE_DAY not in present)
+    lasts = sorted(day for day in present if day + ONE_DAY not in present)
+    return [DayRange(first, last) for first, last in zip(firsts, lasts, strict=True)]

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,10 @@ Result = TypeVar("Result")
 MAX_BROADCAST_VALUES = 4_000_000
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Up to the number of places in this setting, Spark trims a ranking inside each task before it shuffles.
+TRIMMED_PLACES_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+RANKING_SALTS = 1_024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name; a column that a frame lacks is null in its rows."""
@@ -36,16 +40,36 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *al
     return winners.select(*keys, "winner.*", *winners.columns[len(keys) + 1 :])
 
 
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
+    """Per key, the first `places` of distinct rows in `order`, numbered from 1 as `place`.
+
+    No task receives a whole group. Where Spark would not trim the groups itself, they are ranked in
+    salted parts first, and only the best of each part meet.
+    """
+
+    def best(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= places)
+
+    if places > int(rows.sparkSession.conf.get(TRIMMED_PLACES_SETTING)):
+        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(RANKING_SALTS)))
+    return best(rows, *keys)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows held in Python. Through Arrow it needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a join side of at most `max_rows` fixed-width rows for broadcast. A larger one is left to a shuffle."""
+    return F.broadcast(rows) if max_rows * len(rows.columns) <= MAX_BROADCAST_VALUES else rows
+
+
 def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A `small_frame` to join with: broadcast while it is small, shuffled beyond that."""
-    frame = small_frame(spark, rows, schema)
-    return F.broadcast(frame) if len(rows) * len(schema) <= MAX_BROADCAST_VALUES else frame
+    return broadcast_if_small(small_frame(spark, rows, schema), len(rows))
 
 
 def narrowed(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:

@@ -6,6 +6,7 @@ operation. Every constant is a double literal, because SQL would read 0.4 as a d
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 Term = float | str
@@ -14,7 +15,9 @@ Term = float | str
 
 def sql(term: Term) -> str:
     """A term as SQL text. Constants keep all their bits."""
-    return term if isinstance(term, str) else f"{float(term)!r}D"
+    if isinstance(term, str):
+        return term
+    return f"{float(term)!r}D" if math.isfinite(term) else f"double('{term}')"
 
 
 def finite_or_zero(column: str) -> str:
@@ -38,3 +41,9 @@ def squared_distance(point: Iterable[Term], other: Iterable[Term]) -> str:
     """The squared Euclidean distance between two points."""
     gaps = [f"({sql(a)} - {sql(b)})" for a, b in zip(point, other, strict=True)]
     return weighted_sum(gaps, gaps)
+
+
+def by_position(index: str, terms: Iterable[Term]) -> str:
+    """The term whose position, counted from 0, is in the column `index`."""
+    branches = " ".join(f"WHEN {position} THEN {sql(term)}" for position, term in enumerate(terms))
+    return f"CASE {index} {branches} ELSE 0D END"

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 TIME_GRAMMAR = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)? *+\z"
 NUMBER_GRAMMAR = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# Nine in ten delivered times look like 2024-03-01T08:15:00Z.
+USUAL_TIME = r"\A2\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+
 
 def is_present(column: str) -> Column:
     """True for text that is neither null nor empty; never null."""
@@ -24,18 +27,25 @@ def non_empty(column: str) -> Column:
 
 
 def parse_time(column: str) -> Column:
-    """The instant in `YYYY-MM-DD[(T| )HH:MM:SS[.ffffff][Z|±HH:MM]]`. No zone means UTC, no clock midnight."""
+    """The instant in `YYYY-MM-DD[(T| )HH:MM:SS[.ffffff][Z|±HH:MM]]`. No zone means UTC, no clock midnight.
+
+    Looking up a zone is the costliest part of the cast, so in a UTC session the usual form skips it.
+    """
+    is_usual = f"current_timezone() IN ('UTC', 'Etc/UTC') AND {column} RLIKE r'{USUAL_TIME}'"
     text = f"trim({column})"
-    completed = f"""
+    with_zone = f"""
         CASE WHEN contains({column}, 'Z') THEN {column}
              WHEN length({text}) = 10 THEN concat({text}, 'T00:00:00Z')
              WHEN substr({text}, -6, 1) IN ('+', '-') THEN {column}
              ELSE concat({text}, 'Z') END"""
-    return F.expr(f"CASE WHEN {column} RLIKE r'{TIME_GRAMMAR}' THEN try_cast({completed} AS TIMESTAMP_LTZ) END")
+    return F.expr(
+        f"""CASE WHEN {is_usual} THEN try_cast(left({column}, 19) AS TIMESTAMP_LTZ)
+                 WHEN {column} RLIKE r'{TIME_GRAMMAR}' THEN try_cast({with_zone} AS TIMESTAMP_LTZ) END"""
+    )
 
 
 def parse_number(column: str) -> Column:
     """The finite double in ASCII decimal text with optional sign, point and exponent."""
-    number = f"try_cast({column} AS DOUBLE)"
-    is_valid = f"{column} RLIKE r'{NUMBER_GRAMMAR}' AND abs({number}) < double('Infinity')"
-    return F.expr(f"CASE WHEN {is_valid} THEN {number} END")
+    # The remainder by infinity keeps a finite number and turns an overflow into NaN, so the text is cast once.
+    finite = f"nanvl(try_cast({column} AS DOUBLE) % double('Infinity'), NULL)"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{NUMBER_GRAMMAR}' THEN {finite} END")

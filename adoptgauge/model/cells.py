@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptgauge.functions.numbers import sql, weighted_sum
+from adoptgauge.functions.numbers import by_position, weighted_sum
 from adoptgauge.model.geometry import POINT
 
 OUTERMOST_SHELL = 40
@@ -48,7 +48,7 @@ class Cells:
 
 def summarise(located: DataFrame, centres: Sequence[Sequence[float]], split_by_axis: bool = False) -> dict[int, Cells]:
     """The occupied cells of every `label` present, around the centre with that number. One pass."""
-    offsets = [f"{p} - {_choose('label', [centre[j] for centre in centres])} AS {p}" for j, p in enumerate(POINT)]
+    offsets = [f"{p} - {by_position('label', along)} AS {p}" for p, along in zip(POINT, zip(*centres))]
     centred = located.selectExpr("label", *offsets).selectExpr("*", f"{weighted_sum(POINT, POINT)} AS sq_radius")
     magnitudes = [f"abs({p})" for p in POINT]
     dominant = " ".join(f"WHEN {magnitude} THEN {j}" for j, magnitude in enumerate(magnitudes))
@@ -70,8 +70,3 @@ def summarise(located: DataFrame, centres: Sequence[Sequence[float]], split_by_a
         variances = np.maximum(rows["sq_radius"].to_numpy() - (means**2).sum(axis=1), 0.0)
         cells[int(label)] = Cells(rows["n"].to_numpy(float), means, variances)
     return cells
-
-
-def _choose(index: str, values: Sequence[float]) -> str:
-    branches = " ".join(f"WHEN {position} THEN {sql(value)}" for position, value in enumerate(values))
-    return f"CASE {index} {branches} ELSE 0D END"

@@ -44,16 +44,18 @@ class Clustering:
         """How far the next iteration would move a centroid at most."""
         return float(np.linalg.norm(self.means - self.centroids, axis=1).max())
 
-
-def assign_under_each(points: DataFrame, candidates: Mapping[int, np.ndarray]) -> DataFrame:
-    """Every point with its `label` and `sq_distance` under each set of centroids, keyed by `k`."""
-    return stack(nearest(points, centroids).selectExpr("*", f"{k} AS k") for k, centroids in candidates.items())
+    @property
+    def variances(self) -> np.ndarray:
+        """The mean squared distance of each cluster's points to their own mean."""
+        to_centroid = self.within_ss / np.maximum(self.counts, 1)
+        return np.maximum(to_centroid - ((self.means - self.centroids) ** 2).sum(axis=1), 0.0)
 
 
 def measure(points: DataFrame, candidates: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
     """Assign all points under each set of centroids, in one job."""
     sums = [F.expr(f"sum({name})") for name in ("sq_distance", *POINT)]
-    clusters = assign_under_each(points, candidates).groupBy("k", "label").agg(F.count("*"), *sums).collect()
+    assigned = stack(nearest(points, centroids).selectExpr("*", f"{k} AS k") for k, centroids in candidates.items())
+    clusters = assigned.groupBy("k", "label").agg(F.count("*"), *sums).collect()
     measured = {
         k: Clustering(centroids, np.zeros(len(centroids), np.int64), centroids.copy(), np.zeros(len(centroids)))
         for k, centroids in candidates.items()
@@ -89,7 +91,8 @@ def fit(points: DataFrame, cluster_counts: Sequence[int], seed: int = DEFAULT_SE
     for _ in range(MAX_PASSES):
         measured = measure(points, unsettled)
         fits |= measured
-        unsettled = {k: moved for k, fitted in measured.items() if (moved := _next_centroids(points, fitted)) is not None}
+        moves = {k: _next_centroids(points, clustering) for k, clustering in measured.items()}
+        unsettled = {k: centroids for k, centroids in moves.items() if centroids is not None}
         if not unsettled:
             break
     return fits

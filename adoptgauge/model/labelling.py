@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptgauge.frames import stack
+from adoptgauge.frames import stack, top_rows
 from adoptgauge.functions.text import is_present
 from adoptgauge.model import kmeans
 from adoptgauge.model.geometry import POINT, locate, locate_by_day, model_inputs, nearest, project
 from adoptgauge.model.segment_model import SegmentModel, models_in_force
-from adoptgauge.model.silhouette import euclidean_silhouette, squared_silhouette
+from adoptgauge.model.silhouette import daily_squared_silhouette, euclidean_silhouette
 from adoptgauge.operators.periods import distinct_days
 from adoptgauge.operators.scoring import with_score
 from adoptgauge.operators.segments import one_per_day
@@ -28,8 +28,9 @@ def relabel(features: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """Every row's point, label and distance under the model in force on its day; null before the first."""
     days = distinct_days(features)
     in_force = models_in_force(models, days)
+    point = f"array({', '.join(POINT)}) AS point"
     located = locate_by_day(model_inputs(features, "customer_id", "dt"), in_force).selectExpr(
-        "customer_id", "dt", "model_as_of", f"array({', '.join(POINT)}) AS point", "label", "sqrt(sq_distance) AS distance"
+        "customer_id", "dt", "model_as_of", point, "label", "sqrt(sq_distance) AS distance"
     )
     if too_early := [day for day in days if day not in in_force]:
         return stack([located, features.where(F.col("dt") <= too_early[-1]).select("customer_id", "dt")])
@@ -44,8 +45,7 @@ def outliers(features: DataFrame, model: SegmentModel, places: int) -> DataFrame
         .agg(F.expr("max(struct(sqrt(sq_distance) AS distance, -label AS preference)) AS worst"))
         .selectExpr("customer_id", "worst.distance", "-worst.preference AS segment")
     )
-    ranking = Window.partitionBy("segment").orderBy(F.desc("distance"), "customer_id")
-    ranked = furthest.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = top_rows(furthest, ["segment"], [F.desc("distance"), "customer_id"], places)
     return ranked.select("segment", "place", "customer_id", "distance")
 
 
@@ -58,4 +58,4 @@ def model_silhouette(features: DataFrame, model: SegmentModel) -> DataFrame:
 
 def daily_silhouette(features: DataFrame, model: SegmentModel) -> DataFrame:
     """The exact squared-distance silhouette of a model's labels, for each day on its own."""
-    return squared_silhouette(locate(model_inputs(features, "dt"), model), "dt", len(model.centroids))
+    return daily_squared_silhouette(locate(model_inputs(features, "dt"), model), len(model.centroids))

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptgauge.functions.numbers import squared_distance
+from adoptgauge.frames import stack
+from adoptgauge.functions.numbers import Term, by_position, sql, squared_distance
 from adoptgauge.model.cells import Cells, summarise
-from adoptgauge.model.geometry import POINT, with_numbers
+from adoptgauge.model.geometry import POINT, nearest, with_numbers
+from adoptgauge.model.kmeans import Clustering
+from adoptgauge.schemas import DATE, schema_of
 
 ALL_SEGMENTS = -1
 SINGLE_LABEL_SILHOUETTE = -1.0
@@ -30,6 +33,18 @@ CELLS_PER_LABEL = 96
 CROSSWISE_SHARE = 1 - 1 / len(POINT)
 
 
+class Group(NamedTuple):
+    """The points of one label: their number, their variance summed over the axes, and their mean."""
+
+    size: Term
+    variance: Term
+    mean: Sequence[Term]
+
+
+# A label without points is out of everybody's reach.
+NO_POINTS = Group(0.0, math.inf, [0.0] * len(POINT))
+
+
 def euclidean_silhouette(located: DataFrame, label_means: Sequence[Sequence[float]]) -> DataFrame:
     """The mean silhouette per `segment`, and over all points as segment -1.
 
@@ -87,35 +102,62 @@ def _silhouette_sums(summaries: dict[int, tuple[np.ndarray, ...]]):
     return task
 
 
-def squared_silhouette(located: DataFrame, key: str, n_labels: int) -> DataFrame:
-    """The exact mean silhouette under squared distances for each `key`, such as a day or a candidate fit.
+def daily_squared_silhouette(located: DataFrame, n_labels: int) -> DataFrame:
+    """The exact mean silhouette under squared distances, for each `dt` on its own.
 
-    The mean squared distance from a point to a group is its squared distance to the group's mean plus
-    the group's variance. One pass finds these per key and label, and a second scores every point.
+    One pass finds each day's groups, and a second measures every point against those of its day.
     """
+    labels = range(n_labels)
     variance = " + ".join(f"var_pop({p})" for p in POINT)
     moments = [F.expr(moment) for moment in ("double(count(*))", variance, *(f"avg({p})" for p in POINT))]
-    absent = (0.0, math.inf, *[0.0] * len(POINT))
-    groups = defaultdict(lambda: [absent] * n_labels)
-    for value, label, *numbers in located.groupBy(key, "label").agg(*moments).collect():
-        groups[value][label] = numbers
-
-    labels = range(n_labels)
-    names = [f"{name}_{i}" for i in labels for name in ("n", "variance", *POINT)]
-    values = [(value, *chain(*numbers)) for value, numbers in groups.items()]
-    reaches = [f"{squared_distance(POINT, [f'{p}_{i}' for p in POINT])} + variance_{i} AS reach_{i}" for i in labels]
-    own = " ".join(f"WHEN {i} THEN try_divide(reach_{i} * n_{i}, n_{i} - 1)" for i in labels)
-    others = ", ".join(f"if(label != {i} AND n_{i} > 0, reach_{i}, NULL)" for i in labels)
-    scored = (
-        with_numbers(located, located.select(key).schema, names, values)
-        .selectExpr(key, "label", "sq_distance", *[f"n_{i}" for i in labels], *reaches)
-        .selectExpr("*", f"CASE label {own} END AS a", f"least({others}) AS b")
+    days = defaultdict(lambda: [NO_POINTS] * n_labels)
+    for day, label, size, spread, *mean in located.groupBy("dt", "label").agg(*moments).collect():
+        days[day][label] = Group(size, spread, mean)
+
+    in_columns = [Group(f"size_{i}", f"variance_{i}", [f"mean_{i}_{p}" for p in POINT]) for i in labels]
+    values = [(day, *_numbers(groups)) for day, groups in days.items()]
+    joined = with_numbers(located, schema_of(dt=DATE), _numbers(in_columns), values)
+    n_present = " + ".join(f"int({group.size} > 0)" for group in in_columns)
+    return (
+        _squared_silhouettes(joined, in_columns, "dt", "sq_distance", f"{n_present} AS n_labels")
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("n_labels").alias("n_labels"),
+            F.avg("silhouette").alias("silhouette"),
+            F.avg("sq_distance").alias("mean_sq_distance"),
+        )
     )
-    present = f"max({' + '.join(f'int(n_{i} > 0)' for i in labels)})"
-    mean = "avg(coalesce(try_divide(b - a, greatest(a, b)), 0D))"
-    return scored.groupBy(key).agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"{present} AS n_labels"),
-        F.expr(f"if({present} > 1, {mean}, {SINGLE_LABEL_SILHOUETTE}D) AS silhouette"),
-        F.avg("sq_distance").alias("mean_sq_distance"),
+
+
+def fitted_squared_silhouettes(points: DataFrame, fits: Mapping[int, Clustering]) -> dict[int, float]:
+    """The exact mean silhouette under squared distances of each fit. A fit knows its groups, so one job does."""
+    scored = []
+    for k, fit in fits.items():
+        groups = [Group(n, *moments) if n else NO_POINTS for n, *moments in zip(fit.counts, fit.variances, fit.means)]
+        scored.append(_squared_silhouettes(nearest(points, fit.centroids), groups, f"{k} AS k"))
+    return dict(stack(scored).groupBy("k").avg("silhouette").collect())
+
+
+def _squared_silhouettes(located: DataFrame, groups: Sequence[Group], *keep: str) -> DataFrame:
+    """The `keep` columns and each point's `silhouette`, given the group of every label.
+
+    The mean squared distance from a point to a group is its squared distance to the group's mean plus
+    the group's variance. That is called the point's reach to the group here.
+    """
+    reaches = [f"reach_{label}" for label in range(len(groups))]
+    measured = located.selectExpr(
+        *keep,
+        "label",
+        f"{by_position('label', [group.size for group in groups])} AS own_size",
+        *[f"{squared_distance(POINT, g.mean)} + {sql(g.variance)} AS {reach}" for g, reach in zip(groups, reaches)],
     )
+    a = f"try_divide({by_position('label', reaches)} * own_size, own_size - 1)"
+    b = "least(" + ", ".join(f"if(label = {i}, {sql(math.inf)}, {reach})" for i, reach in enumerate(reaches)) + ")"
+    silhouette = f"""CASE WHEN b = {sql(math.inf)} THEN {sql(SINGLE_LABEL_SILHOUETTE)}
+                          ELSE coalesce(try_divide(b - a, greatest(a, b)), 0D) END"""
+    return measured.selectExpr("*", f"{a} AS a", f"{b} AS b").selectExpr("*", f"{silhouette} AS silhouette")
+
+
+def _numbers(groups: Sequence[Group]) -> list[Term]:
+    return [number for group in groups for number in (group.size, group.variance, *group.mean)]

@@ -16,7 +16,7 @@ from adoptgauge.model import kmeans
 from adoptgauge.model.geometry import POINT, model_inputs, nearest, project
 from adoptgauge.model.scaling import fit_scaler, principal_components, standardised_covariance
 from adoptgauge.model.segment_model import N_COMPONENTS, N_SEGMENTS, SegmentModel
-from adoptgauge.model.silhouette import ALL_SEGMENTS, euclidean_silhouette, squared_silhouette
+from adoptgauge.model.silhouette import ALL_SEGMENTS, euclidean_silhouette, fitted_squared_silhouettes
 from adoptgauge.schemas import BOOLEAN, DOUBLE, INT, LONG, MATRIX, VECTOR, schema_of
 
 DEFAULT_TRAINING_DAYS = 90
@@ -75,8 +75,7 @@ def compare_segment_counts(features: DataFrame, counts: Sequence[int], seed: int
     """Cluster once per number of segments, and choose the one with the best squared-distance silhouette."""
     with _principal_points(features, None) as (_, points):
         fits = kmeans.fit(points, counts, seed)
-        located = kmeans.assign_under_each(points, {k: fit.centroids for k, fit in fits.items()})
-        silhouettes = {row.k: row.silhouette for row in squared_silhouette(located, "k", max(counts)).collect()}
+        silhouettes = fitted_squared_silhouettes(points, fits)
     best = max(sorted(counts), key=silhouettes.get)
     rows = [(k, fits[k].centroids.tolist(), float(fits[k].within_ss.sum()), silhouettes[k], k == best) for k in counts]
     return small_frame(features.sparkSession, rows, SEGMENT_COUNTS)

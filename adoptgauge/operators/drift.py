@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adoptgauge.frames import lookup_frame
 from adoptgauge.functions.bins import OUTSIDE, bin_of, bin_range
 from adoptgauge.functions.numbers import finite_or_zero, sql
 from adoptgauge.functions.text import is_present
@@ -34,15 +35,18 @@ def feature_psi(features: DataFrame) -> DataFrame:
     second counts into bins; only those counts are shuffled.
     """
     values = features.selectExpr("dt", *[f"{finite_or_zero(name)} AS {name}" for name in MODEL_FEATURES])
-    lows, highs = zip(*(bin_range(f"min({name})", f"max({name})") for name in MODEL_FEATURES), strict=True)
-    ranges = values.groupBy(F.date_add("dt", 1).alias("dt")).agg(
-        F.expr(f"array({', '.join(lows)}) AS lows"), F.expr(f"array({', '.join(highs)}) AS highs")
-    )
-    # `ranges` has one row per calendar day, however many customers there are.
-    ranged = in_both_roles(values).join(F.broadcast(ranges), "dt")
-    cells = ", ".join(f"'{name}', {name}, lows[{i}], highs[{i}]" for i, name in enumerate(MODEL_FEATURES))
+    edges = [
+        F.expr(f"{edge} AS {side}_{name}")
+        for name in MODEL_FEATURES
+        for side, edge in zip(("low", "high"), bin_range(f"min({name})", f"max({name})"))
+    ]
+    # This has one row per calendar day, however many customers there are.
+    ranges = values.groupBy(F.date_add("dt", 1).alias("dt")).agg(*edges)
+    ranged = in_both_roles(values).join(lookup_frame(features.sparkSession, ranges.collect(), ranges.schema), "dt")
+    cells = ", ".join(f"{number}, {name}, low_{name}, high_{name}" for number, name in enumerate(MODEL_FEATURES))
     unpivoted = f"stack({len(MODEL_FEATURES)}, {cells}) AS (feature, value, low, high)"
-    return _psi(ranged.selectExpr("dt", "is_baseline", "1 AS n", unpivoted), "feature")
+    numbered = _psi(ranged.selectExpr("dt", "is_baseline", "1 AS n", unpivoted), "feature")
+    return numbered.withColumn("feature", F.lit(list(MODEL_FEATURES))[F.col("feature")])
 
 
 def _psi(ranged: DataFrame, *keys: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,15 @@ OVERVIEW_METRICS = {
 }
 
 
-def with_centroid(assignments: DataFrame, models: DataFrame) -> DataFrame:
-    """Assignments with the centroid of their `new_label` under the model fitted on their own day."""
-    joined = assignments.join(models.selectExpr("as_of AS dt", "centroids"), "dt")
-    return joined.selectExpr("customer_id", "score", "new_label", "centroids[new_label] AS centroid", "segment", "dt")
+def with_centroid(assignments: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+    """One day's assignments with the centroid that their `new_label` stands for."""
+    centroid = F.lit([list(position) for position in centroids])[F.col("new_label")].alias("centroid")
+    return assignments.select("customer_id", "score", "new_label", centroid, "segment", "dt")
 
 
-def run_overview(assignments: DataFrame, training_records: DataFrame, points: DataFrame, states: DataFrame) -> DataFrame:
+def run_overview(
+    assignments: DataFrame, training_records: DataFrame, points: DataFrame, states: DataFrame
+) -> DataFrame:
     """One row per assigned day: customers, how many the damping held back, model quality, metrics, alarms."""
     assigned = assignments.groupBy("dt").agg(
         F.count("*").alias("customers"), F.expr("count_if(segment != new_label) AS held")
@@ -30,8 +34,9 @@ def run_overview(assignments: DataFrame, training_records: DataFrame, points: Da
     trained = training_records.groupBy(F.col("as_of").alias("dt")).agg(
         F.sum("n_rows").alias("training_rows"), F.max("silhouette").alias("silhouette")
     )
+    values = {column: F.when(F.col("name") == name, F.col("value")) for column, name in OVERVIEW_METRICS.items()}
     measured = points.groupBy(F.col("as_of").alias("dt")).agg(
-        *[F.avg(F.when(F.col("name") == name, F.col("value"))).alias(column) for column, name in OVERVIEW_METRICS.items()]
+        *[F.avg(value).alias(column) for column, value in values.items()]
     )
     # A day has one state per alarm rule, so the list is as short as the rules.
     firing = F.sort_array(F.collect_list(F.when(F.col("state") == FIRING, F.col("alarm"))))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adoptgauge.frames import broadcast_if_small, top_rows
 from adoptgauge.functions.bins import N_BINS, bin_edge, bin_of, bin_range
 from adoptgauge.operators.periods import with_day_before
 from adoptgauge.operators.segments import one_per_day
@@ -68,7 +69,7 @@ def percentile_ranks(segments: DataFrame) -> DataFrame:
     placed = score_tally(scored).withColumns(
         {"total": F.sum("n").over(day), "below": F.sum("n").over(day.orderBy("score")) - F.col("n")}
     )
-    return scored.join(placed, ["dt", "score"]).selectExpr(
+    return scored.join(broadcast_if_small(placed, _max_tally_rows(segments)), ["dt", "score"]).selectExpr(
         "customer_id",
         "dt",
         "score",
@@ -78,17 +79,20 @@ def percentile_ranks(segments: DataFrame) -> DataFrame:
     )
 
 
-def top_movers(segments: DataFrame, places: int) -> DataFrame:
-    """Per day, the largest score gains and losses since the day before.
+def _max_tally_rows(segments: DataFrame) -> int:
+    """A bound on the size of the score tally: the span of the days times the span of the scores."""
+    spans = segments.selectExpr("datediff(max(dt), min(dt))", "bigint(max(score)) - min(score)")
+    days, scores = (1 + (span or 0) for span in spans.collect()[0])
+    return days * scores
+
 
-    Spark keeps only `places` rows per day and direction in every task before it shuffles for the ranking.
-    """
+def top_movers(segments: DataFrame, places: int) -> DataFrame:
+    """Per day, the largest score gains and losses since the day before."""
     moves = (
         with_day_before(one_per_day(segments), "score")
         .withColumn("change", F.expr("bigint(score) - previous_score"))
         .where("change != 0")
         .withColumn("direction", F.expr("if(change > 0, 'up', 'down')"))
     )
-    ranking = Window.partitionBy("dt", "direction").orderBy(F.abs("change").desc(), "customer_id")
-    ranked = moves.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = top_rows(moves, ["dt", "direction"], [F.abs("change").desc(), "customer_id"], places)
     return ranked.select("dt", "direction", "place", "customer_id", "previous_score", "score", "change")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptgauge.days import DayRange
-from adoptgauge.frames import small_frame, stack
+from adoptgauge.frames import small_frame, stack, top_rows
 from adoptgauge.functions.numbers import finite_or_zero
 from adoptgauge.functions.text import is_present, non_empty
 from adoptgauge.operators.periods import calendar, with_day_before
@@ -122,14 +122,12 @@ def review_sample(segments: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to `size` customers from each segment of one day, with the weights that undo the equal sizes.
 
     Customers are drawn by a seeded hash of their id, so the sample does not depend on the row order.
-    Spark keeps only `size` rows per segment in every task before it shuffles for the ranking.
     """
     customers = one_per_day(segments)
-    lottery = Window.partitionBy("segment").orderBy(F.xxhash64(F.lit(seed), "customer_id"), "customer_id")
-    drawn = customers.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= size)
+    drawn = top_rows(customers, ["segment"], [F.xxhash64(F.lit(seed), "customer_id"), "customer_id"], size)
     sizes = customers.groupBy("segment").agg(F.count("*").alias("segment_size"))
-    weight = F.col("segment_size") / F.least("segment_size", F.lit(size))
-    return drawn.join(sizes, "segment").select("customer_id", "segment", "score", "segment_size", weight.alias("weight"))
+    weight = (F.col("segment_size") / F.least("segment_size", F.lit(size))).alias("weight")
+    return drawn.join(sizes, "segment").select("customer_id", "segment", "score", "segment_size", weight)
 
 
 def completeness(features: DataFrame, segments: DataFrame) -> DataFrame:
@@ -162,10 +160,11 @@ def completeness(features: DataFrame, segments: DataFrame) -> DataFrame:
 def folder_inventory(segments: DataFrame, formats: Mapping[date, str]) -> DataFrame:
     """Per calendar day of a published folder: the format that was loaded, or 'none', and what it held."""
     days = DayRange(min(formats), max(formats)) if formats else ()
-    found = [(day, formats.get(day, "none")) for day in days]
+    listing = [(day, formats.get(day, "none")) for day in days]
+    found = small_frame(segments.sparkSession, listing, schema_of(dt=DATE, format=TEXT))
     loaded = segments.groupBy("dt").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(non_empty("customer_id")).alias("customers"),
         F.sum("score").alias("score_sum"),
     )
-    return small_frame(segments.sparkSession, found, schema_of(dt=DATE, format=TEXT)).join(loaded, "dt", "left").fillna(0)
+    return found.join(loaded, "dt", "left").fillna(0)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptgauge.errors import InvalidSettingError
-from adoptgauge.frames import stack
+from adoptgauge.frames import broadcast_if_small, stack
 from adoptgauge.functions.numbers import finite_or_zero
 from adoptgauge.functions.text import is_present
 from adoptgauge.functions.times import utc_date
@@ -68,15 +69,17 @@ def heavy_customers(delivered: Mapping[str, DataFrame], percent: float) -> DataF
     """
     if not MIN_HEAVY_PERCENT <= percent <= 100:
         raise InvalidSettingError(f"the share must lie between {MIN_HEAVY_PERCENT} and 100 percent, not {percent}")
+    support = percent / 100 / 2
+    max_candidates = len(delivered) * math.ceil(1 / support)
     candidates = stack(
         rows.where(is_present("customer_id"))
-        .freqItems(["customer_id"], percent / 200)
+        .freqItems(["customer_id"], support)
         .selectExpr(f"'{name}' AS table_name", "explode(customer_id_freqItems) AS customer_id")
         for name, rows in delivered.items()
     ).withColumn("candidate", F.col("customer_id"))
     counted = (
         customer_mentions(delivered)
-        .join(F.broadcast(candidates), ["table_name", "customer_id"], "left")
+        .join(broadcast_if_small(candidates, max_candidates), ["table_name", "customer_id"], "left")
         .groupBy("table_name", F.col("candidate").alias("customer_id"))
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("table_rows", F.sum("estimated_rows").over(Window.partitionBy("table_name")))

@@ -10,13 +10,45 @@ from adoptgauge.days import ONE_DAY, DayRange
 from adoptgauge.frames import in_parallel, stack
 from adoptgauge.model.segment_model import model_rows, newest_model
 from adoptgauge.operators.features import FEATURE_TABLES
-from adoptgauge.operators.periods import day_span
+from adoptgauge.operators.periods import day_span, distinct_days
 from adoptgauge.plans.stages import curate_table
-from adoptgauge.schemas import RAW_TABLES
+from adoptgauge.schemas import DATE, DOUBLE, FEATURES, INT, RAW_TABLES, TEXT, schema_of
 from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.day_table import DayTable
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 
+IMPORTED_EMISSION = "imported"
+
+
+def import_history(data: Dataset, store: Store) -> None:
+    """Copy a dataset's features, segments, models and monitoring points into a store, for its runs to go on from.
+
+    Importing again replaces the same days and points.
+    """
+
+    def import_points() -> None:
+        if days := distinct_days(data.metric_points(), "as_of"):
+            store.metrics.append_stamped(data.metric_points(), dict.fromkeys(days, IMPORTED_EMISSION))
+
+    tables = [(store.features, data.features()), (store.segments, data.segments()), (store.models, data.models())]
+    in_parallel(data.spark, [import_points, *(partial(table.write, rows) for table, rows in tables)])
+
+
+def import_feature_folders(store: Store, root: str) -> None:
+    """Copy Parquet features that another tool wrote as `<root>/dt=<day>/` into a store."""
+    store.features.write(DayTable(store.spark, root, FEATURES).read_present(), regroup=False)
+
+
+def import_segment_folders(store: Store, root: str, score_column: str = "score") -> None:
+    """Copy CSV segments that another tool published as `<root>/dt=<day>/` into a store.
+
+    Their score may have another name, and may be written with a fraction, as in 63.0.
+    """
+    schema = schema_of(customer_id=TEXT, **{score_column: DOUBLE}, segment=INT, dt=DATE)
+    rows = DayTable(store.spark, root, schema, file_format="csv").read_present()
+    store.segments.write(rows.withColumn("score", rows[score_column].try_cast("int")), regroup=False)
+
 
 def deliveries_through(data: Dataset, days: DayRange) -> DayRange:
     """`days` and all earlier delivery days, whose rows still count for cumulative or trailing features."""
@@ -26,7 +58,8 @@ def deliveries_through(data: Dataset, days: DayRange) -> DayRange:
 
 def land_deliveries(data: Dataset, deliveries: Deliveries, days: DayRange) -> None:
     """Write the seven raw tables' rows of these days as CSV deliveries."""
-    in_parallel(data.spark, [partial(deliveries.land, table, data.raw(name), days) for name, table in RAW_TABLES.items()])
+    landings = [partial(deliveries.land, table, data.raw(name), days) for name, table in RAW_TABLES.items()]
+    in_parallel(data.spark, landings)
 
 
 def import_curated(data: Dataset, store: Store, names: Iterable[str], days: DayRange) -> None:

@@ -7,7 +7,7 @@ replaces its own days and no others.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -20,17 +20,9 @@ from adoptgauge.days import ONE_DAY, DayRange
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import cached, in_parallel, small_frame, stack
 from adoptgauge.functions.text import is_present
-from adoptgauge.model.comparison import align_with_predecessors, best_matching, label_tally
 from adoptgauge.model.geometry import locate, locate_by_day, model_inputs
 from adoptgauge.model.kmeans import DEFAULT_SEED
-from adoptgauge.model.segment_model import (
-    N_SEGMENTS,
-    SegmentModel,
-    load_models,
-    model_rows,
-    models_in_force,
-    newest_model,
-)
+from adoptgauge.model.segment_model import SegmentModel, load_models, model_rows, models_in_force, newest_model
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS, Fit, fit_model
 from adoptgauge.operators import curation
 from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, customer_features
@@ -40,6 +32,7 @@ from adoptgauge.operators.periods import distinct_days, last_days
 from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.operators.scoring import with_score
 from adoptgauge.operators.segments import one_per_day
+from adoptgauge.plans.numbering import keep_numbering
 from adoptgauge.schemas import DATE, DOUBLE, FEATURES, RAW_TABLES, TRAINING_RECORDS, RawTable, schema_of
 from adoptgauge.sources.deliveries import Deliveries, header_errors
 from adoptgauge.sources.files import replace_partitions
@@ -48,6 +41,9 @@ from adoptgauge.sources.store import ACCEPTED, QUARANTINED, Store
 # The score also honours a flag that other feature producers may add. Files without it give null.
 SCORED_FEATURES = StructType([*FEATURES, StructField("alerts_enabled_flag", DOUBLE)])
 
+# Each fit caches its window while it runs, so a backfill runs only so many side by side.
+FITS_AT_ONCE = 4
+
 
 def curate(store: Store, deliveries: Deliveries, days: DayRange) -> None:
     """Curate the seven CSV deliveries of each day. Nothing is written unless all of them are there."""
@@ -92,7 +88,7 @@ def train(store: Store, days: DayRange, training_days: int = DEFAULT_TRAINING_DA
     def fit(day: date) -> Fit:
         return fit_model(store.features.require(last_days(present, day, training_days)), day, seed)
 
-    fits = _keep_numbering(store, in_parallel(store.spark, [partial(fit, day) for day in days], at_once=4), days)
+    fits = keep_numbering(store, in_parallel(store.spark, [partial(fit, day) for day in days], FITS_AT_ONCE))
     records = small_frame(store.spark, [record for fit in fits for record in fit.records()], TRAINING_RECORDS)
     store.training_records.write(records, days)
     store.models.write(model_rows(store.spark, [fit.model for fit in fits]), days)
@@ -164,28 +160,3 @@ def _models_for(store: Store, days: DayRange) -> Mapping[date, SegmentModel]:
     if not stored:
         raise MissingInputError(f"there is no segment model on or before {days.first}")
     return models_in_force(load_models(store.models.read(DayRange(stored[-1], days.last))), days)
-
-
-def _keep_numbering(store: Store, fits: Sequence[Fit], days: DayRange) -> list[Fit]:
-    """Number each fit's segments like those of the model before it, so that hysteresis and churn mean something.
-
-    The very first model of a store is matched with the segments published the day before, if any.
-    """
-    earlier = [day for day in store.models.finished() if day < days.first][-1:]
-    models = [*(load_models(store.models.require(earlier)) if earlier else []), *(fit.model for fit in fits)]
-    matchings = []
-    if len(models) > 1:
-        matchings.append(align_with_predecessors(store.features.read(days), models))
-    if not earlier and days.first - ONE_DAY in store.segments.finished():
-        published = one_per_day(store.segments.require([days.first - ONE_DAY]))
-        located = locate(model_inputs(store.features.read([days.first]), "customer_id", "dt"), models[0])
-        previous = published.selectExpr("customer_id", "segment AS previous_label")
-        matchings.append(best_matching(label_tally(located.join(previous, "customer_id"))))
-    targets = {(row.as_of, row.segment): row.previous_segment for rows in matchings for row in rows.collect()}
-
-    renumbered = []
-    numbers = list(range(N_SEGMENTS))
-    for fit in fits:
-        numbers = [numbers[targets.get((fit.model.as_of, label), label)] for label in range(N_SEGMENTS)]
-        renumbered.append(fit.renumbered(numbers))
-    return renumbered

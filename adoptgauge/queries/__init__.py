@@ -1,18 +1,38 @@
-"""Ready-made queries over a dataset folder. Each takes (spark, folder) and returns a DataFrame.
+"""Ready-made queries over a store or an archive. Each takes (spark, folder) and returns a DataFrame.
 
-Queries that write tables do so in a store of their own inside the shared checkpoint folder. Next to
-each module lies a `_sql` module that states the same results in plain DuckDB SQL, for the tests.
+They never change that folder: those that write tables do so in a store of their own inside the shared
+checkpoint folder. Next to each module lies a `_sql` module that states the same results in plain DuckDB
+SQL, for the tests.
 """
 
-TOPICS = (
-    "intake",
-    "features",
-    "behaviour",
-    "scores",
-    "modelling",
-    "segments",
-    "monitoring",
-    "runs",
-    "serving",
-    "streams",
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from adoptgauge.queries import (
+    behaviour,
+    features,
+    intake,
+    modelling,
+    monitoring,
+    runs,
+    scores,
+    segments,
+    serving,
+    streams,
 )
+
+TOPICS = (intake, features, behaviour, scores, modelling, segments, monitoring, runs, serving, streams)
+
+
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of (spark, folder) in the query modules, by name."""
+    return {
+        name: function
+        for module in TOPICS
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }

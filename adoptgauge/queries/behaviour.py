@@ -7,48 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from adoptgauge.days import Day, parse_day
 from adoptgauge.operators import behaviour, intervals, registers, service, sketches
 from adoptgauge.queries.common import LAST_DAY, curated, timed
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise every session: when, how long, on which channel, with how many logins and orders."""
-    return behaviour.session_summary(timed(Dataset(spark, folder), "channel_events"))
+    return behaviour.session_summary(timed(open_dataset(spark, folder), "channel_events"))
 
 
 def customer_recency(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
     """Find the customers whose digital activity has stopped, which counts over long windows hide."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     events, trades = timed(data, "channel_events"), timed(data, "trades")
     return behaviour.recency(curated(data, "customers"), events, trades, parse_day(as_of))
 
 
 def channel_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Count how customers' main channel moves from one month to the next."""
-    return behaviour.channel_migration(timed(Dataset(spark, folder), "channel_events"))
+    return behaviour.channel_migration(timed(open_dataset(spark, folder), "channel_events"))
 
 
 def trade_digital_share(spark: SparkSession, folder: str) -> DataFrame:
     """Report the digital share of trading by month and product, with subtotals."""
-    return service.trade_digital_share(curated(Dataset(spark, folder), "trades"))
+    return service.trade_digital_share(curated(open_dataset(spark, folder), "trades"))
 
 
 def ticket_resolution_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Compare ticket volumes and resolution times between digital and assisted routes."""
-    tickets = registers.combine_tickets(registers.ticket_changes(Dataset(spark, folder).raw("tickets")))
+    tickets = registers.combine_tickets(registers.ticket_changes(open_dataset(spark, folder).raw("tickets")))
     return service.resolution_routes(registers.current_tickets(tickets))
 
 
 def webinar_login_uplift(spark: SparkSession, folder: str, n_days: int = 14) -> DataFrame:
     """Compare attendees' logins in the days before and after each webinar."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return intervals.webinar_uplift(timed(data, "marketing"), timed(data, "channel_events"), n_days)
 
 
 def sign_in_failure_bursts(spark: SparkSession, folder: str, gap_seconds: int = 600, min_failures: int = 3) -> DataFrame:
     """List bursts of failed sign-ins, which keep customers from the logins that their score counts."""
-    return intervals.failure_bursts(timed(Dataset(spark, folder), "auth_events"), gap_seconds, min_failures)
+    return intervals.failure_bursts(timed(open_dataset(spark, folder), "auth_events"), gap_seconds, min_failures)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the daily, weekly and monthly active customers of every day from their logins."""
-    return sketches.active_customers(timed(Dataset(spark, folder), "channel_events"))
+    return sketches.active_customers(timed(open_dataset(spark, folder), "channel_events"))

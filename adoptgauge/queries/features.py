@@ -13,13 +13,13 @@ from adoptgauge.operators.periods import day_span
 from adoptgauge.plans import stages
 from adoptgauge.plans.importing import import_curated
 from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, scratch_store
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 
 
 def build_features(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """Curate one day's delivery and store the features that it gives, whatever its event times."""
     store, day = scratch_store(spark), DayRange.of(as_of)
-    import_curated(Dataset(spark, folder), store, FEATURE_TABLES, day)
+    import_curated(open_dataset(spark, folder), store, FEATURE_TABLES, day)
     stages.build_features(store, day)
     return store.features.read().drop("dt")
 
@@ -27,14 +27,14 @@ def build_features(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) ->
 def rolling_features(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
     """Store one day's features over true trailing windows of 90 and 30 days of event time."""
     store, day = scratch_store(spark), DayRange.of(as_of)
-    delivered = Dataset(spark, folder).raw_tables(FEATURE_TABLES)
+    delivered = open_dataset(spark, folder).raw_tables(FEATURE_TABLES)
     store.features.write(delivered_features(delivered, day, Scope.TRAILING), day)
     return store.features.read().drop("dt")
 
 
 def rolling_features_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Store the trailing-window features of every snapshot day, each from what was known on that day."""
-    delivered, store = Dataset(spark, folder).raw_tables(FEATURE_TABLES), scratch_store(spark)
+    delivered, store = open_dataset(spark, folder).raw_tables(FEATURE_TABLES), scratch_store(spark)
     if days := day_span(delivered["customers"], "ingest_date"):
         store.features.write(delivered_features(delivered, days, Scope.TRAILING), days)
     return store.features.read().drop("dt")
@@ -42,11 +42,11 @@ def rolling_features_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def auth_features(spark: SparkSession, folder: str) -> DataFrame:
     """Describe how, and how successfully, each customer signs in."""
-    return behaviour.auth_features(curated(Dataset(spark, folder), "auth_events"))
+    return behaviour.auth_features(curated(open_dataset(spark, folder), "auth_events"))
 
 
 def approx_feature_quantiles(
     spark: SparkSession, folder: str, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimate daily quantiles of the model features, to hold the score's caps against reality."""
-    return sketches.feature_quantiles(Dataset(spark, folder).features(), percents)
+    return sketches.feature_quantiles(open_dataset(spark, folder).features(), percents)

@@ -16,27 +16,25 @@ from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.importing import land_deliveries
 from adoptgauge.queries.common import FIRST_DAY, curated, scratch_store
 from adoptgauge.schemas import EVENT_TABLES, RAW_TABLES
-from adoptgauge.sources.dataset import Dataset
-from adoptgauge.sources.deliveries import Deliveries
+from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.sources.store import QUARANTINED
 
 
 def curate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivery as CSV, curate it to Parquet, and report per table and day what was stored."""
-    data, store = Dataset(spark, folder), scratch_store(spark)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
     days = day_span(stack(data.raw(name).select("ingest_date") for name in RAW_TABLES), "ingest_date")
     if days is None:
         raise MissingInputError(f"{folder} holds no deliveries")
-    deliveries = Deliveries(spark, store.path("landing"))
-    land_deliveries(data, deliveries, days)
-    stages.curate(store, deliveries, days)
+    land_deliveries(data, store.landing, days)
+    stages.curate(store, store.landing, days)
     accepted = {name: store.curated(name).read() for name in RAW_TABLES}
     return curation.curation_report(accepted, {name: store.curated(name, QUARANTINED).read() for name in RAW_TABLES})
 
 
 def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Store the five event tables as one typed activity table, partitioned by delivery day."""
-    data, store = Dataset(spark, folder), scratch_store(spark)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
     timeline = curation.activity_timeline({name: curated(data, name) for name in EVENT_TABLES})
     store.activity.write(timeline, regroup=False)
     return store.activity.read()
@@ -44,38 +42,38 @@ def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the missing, invalid and padded values of every raw column."""
-    return quality.column_profile(Dataset(spark, folder).raw_tables(RAW_TABLES))
+    return quality.column_profile(open_dataset(spark, folder).raw_tables(RAW_TABLES))
 
 
 def orphan_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     """List the ids in statements and events that belong to no customer."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return quality.orphan_ids(data.raw("customers"), data.raw_tables(["statements", *EVENT_TABLES]))
 
 
 def resent_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Split each event delivery into new records, records sent before, and extra copies."""
-    return quality.resent_rows(Dataset(spark, folder).raw_tables(EVENT_TABLES))
+    return quality.resent_rows(open_dataset(spark, folder).raw_tables(EVENT_TABLES))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str, backlog_day: Day = FIRST_DAY) -> DataFrame:
     """Show how many days late each source's rows arrive, which tells how far back to restate."""
-    return quality.arrival_delays(Dataset(spark, folder).raw_tables(EVENT_TABLES), parse_day(backlog_day))
+    return quality.arrival_delays(open_dataset(spark, folder).raw_tables(EVENT_TABLES), parse_day(backlog_day))
 
 
 def delivery_volume_check(spark: SparkSession, folder: str, n_days: int = 7, factor: float = 2.0) -> DataFrame:
     """Flag deliveries that are missing or far off their usual size, before they turn into a score slump."""
-    return quality.delivery_volumes(Dataset(spark, folder).raw_tables(RAW_TABLES), n_days, factor)
+    return quality.delivery_volumes(open_dataset(spark, folder).raw_tables(RAW_TABLES), n_days, factor)
 
 
 def approx_heavy_customers(spark: SparkSession, folder: str, percent: float = 1.0) -> DataFrame:
     """Find the ids that flood an event table, such as shared or automated accounts."""
-    return sketches.heavy_customers(Dataset(spark, folder).raw_tables(EVENT_TABLES), percent)
+    return sketches.heavy_customers(open_dataset(spark, folder).raw_tables(EVENT_TABLES), percent)
 
 
 def customer_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Build the customer register from the earlier snapshots, then merge the latest one into it."""
-    data, store = Dataset(spark, folder), scratch_store(spark)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
     customers, statements = data.raw("customers"), data.raw("statements")
     latest = latest_day(customers, "ingest_date")
     is_earlier = F.col("ingest_date") < (latest or date.max)
@@ -86,13 +84,13 @@ def customer_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily snapshots as validity periods of each customer's branch and advice flag."""
-    versions = registers.attribute_history(Dataset(spark, folder).raw("customers"))
+    versions = registers.attribute_history(open_dataset(spark, folder).raw("customers"))
     return scratch_store(spark).save_report("customer_versions", versions)
 
 
 def trade_corrections_merge(spark: SparkSession, folder: str, backlog_day: Day = FIRST_DAY) -> DataFrame:
     """Build the order register from the backlog, then merge the later deliveries and their corrections."""
-    trades, store = Dataset(spark, folder).raw("trades"), scratch_store(spark)
+    trades, store = open_dataset(spark, folder).raw("trades"), scratch_store(spark)
     is_backlog = F.col("ingest_date") <= parse_day(backlog_day)
     for delivery in (is_backlog, ~is_backlog):
         upkeep.merge_trades(store, trades.where(delivery))

@@ -18,7 +18,7 @@ from adoptgauge.operators.periods import last_days, on_latest_day
 from adoptgauge.plans import stages
 from adoptgauge.queries.common import FIRST_DAY, scratch_store, training_window
 from adoptgauge.schemas import DATE, DOUBLE, INT, LONG, MODEL_FEATURES, TEXT, VECTOR, schema_of
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 
 SCALER_REPORT = schema_of(feature=TEXT, position=INT, n_rows=LONG, first_dt=DATE, last_dt=DATE, mean=DOUBLE, scale=DOUBLE)
 CORRELATION_REPORT = schema_of(feature_a=TEXT, feature_b=TEXT, covariance=DOUBLE, correlation=DOUBLE)
@@ -30,7 +30,7 @@ def train_segment_model(
 ) -> DataFrame:
     """Fit and store the model on the latest feature days, and return its training record."""
     store = scratch_store(spark)
-    store.features.write(Dataset(spark, folder).features())
+    store.features.write(open_dataset(spark, folder).features())
     stages.train(store, DayRange.of(as_of), n_days)
     return store.training_records.read().drop("as_of")
 
@@ -40,7 +40,7 @@ def training_matrix(
 ) -> DataFrame:
     """The standardised vectors that the model trains on, read from only the window's day folders."""
     store = scratch_store(spark)
-    store.features.write(Dataset(spark, folder).features())
+    store.features.write(open_dataset(spark, folder).features())
     window = store.features.require(last_days(store.features.finished(), parse_day(as_of), n_days))
     inputs = model_inputs(window, "customer_id", "dt")
     scaler = scaling.fit_scaler(inputs)
@@ -50,7 +50,7 @@ def training_matrix(
 
 def scaler_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """The mean and the population standard deviation of each model feature over the training window."""
-    window, days = training_window(Dataset(spark, folder), as_of)
+    window, days = training_window(open_dataset(spark, folder), as_of)
     scaler = scaling.fit_scaler(model_inputs(window))
     rows = [
         (name, i, scaler.n_rows, days.first, days.last, scaler.means[i], scaler.scales[i])
@@ -61,7 +61,7 @@ def scaler_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> Data
 
 def feature_correlation(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """The covariance and correlation of every two model features, which shows redundant ones."""
-    inputs = model_inputs(training_window(Dataset(spark, folder), as_of)[0])
+    inputs = model_inputs(training_window(open_dataset(spark, folder), as_of)[0])
     scaler = scaling.fit_scaler(inputs)
     matrix = scaling.standardised_covariance(inputs, scaler).tolist()
     rows = []
@@ -73,7 +73,7 @@ def feature_correlation(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY
 
 def pca_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """The six principal components of the standardised features, and the variance that each explains."""
-    inputs = model_inputs(training_window(Dataset(spark, folder), as_of)[0])
+    inputs = model_inputs(training_window(open_dataset(spark, folder), as_of)[0])
     fitted = scaling.principal_components(scaling.standardised_covariance(inputs, scaling.fit_scaler(inputs)))
     rows = [
         (number, variance, variance / fitted.total_variance if fitted.total_variance else None, loadings)
@@ -84,7 +84,7 @@ def pca_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFra
 
 def kmeans_warm_start(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, iterations: int = 20) -> DataFrame:
     """Refresh the newest model's centroids on the training window, and store it as a new version."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     model = newest_model(data.models())
     version = max(parse_day(as_of), model.as_of + ONE_DAY)
     refreshed, report = training.refresh_centroids(training_window(data, as_of)[0], model, version, iterations)
@@ -96,55 +96,55 @@ def choose_segment_count(
     spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, counts: Sequence[int] = (2, 3, 4, 5, 6, 7, 8)
 ) -> DataFrame:
     """Fit several numbers of segments and compare them, to check that four is still the right one."""
-    return training.compare_segment_counts(training_window(Dataset(spark, folder), as_of)[0], counts)
+    return training.compare_segment_counts(training_window(open_dataset(spark, folder), as_of)[0], counts)
 
 
 def silhouette_estimate(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """The newest model's Euclidean silhouette over the training window, per segment and overall."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return labelling.model_silhouette(training_window(data, as_of)[0], newest_model(data.models()))
 
 
 def silhouette_squared_series(spark: SparkSession, folder: str) -> DataFrame:
     """Track day by day how well the newest model separates customers."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return labelling.daily_silhouette(data.features(), newest_model(data.models()))
 
 
 def relabel_history(spark: SparkSession, folder: str) -> DataFrame:
     """Project and label every stored feature row under the model that was in force on its day."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return labelling.relabel(data.features(), load_models(data.models()))
 
 
 def align_segment_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Match each stored model's segment numbers with those of the model before it."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return comparison.align_with_predecessors(data.features(), load_models(data.models()))
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how differently older models group the latest customers, which tells how often to refit."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return comparison.agreement_with_newest(on_latest_day(data.features()), load_models(data.models()))
 
 
 def segment_outliers(spark: SparkSession, folder: str, places: int = 20) -> DataFrame:
     """List the latest customers who fit their segment worst."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return labelling.outliers(on_latest_day(data.features()), newest_model(data.models()), places)
 
 
 def segment_rules(spark: SparkSession, folder: str, max_conditions: int = 4) -> DataFrame:
     """Learn a few readable feature rules that reproduce the newest model's segments."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return rules.learn_rules(on_latest_day(data.features()), newest_model(data.models()), max_conditions)
 
 
 def robo_advice_propensity(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Store how likely each of the latest customers is to use automated advice, and how good that estimate is."""
     store = scratch_store(spark)
-    features = on_latest_day(Dataset(spark, folder).features())
+    features = on_latest_day(open_dataset(spark, folder).features())
     scored = store.save_report("advice_propensity", propensity.advice_propensity(features, seed))
     store.save_report("advice_propensity_quality", propensity.held_out_quality(scored))
     return scored

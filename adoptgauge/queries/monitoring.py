@@ -13,12 +13,12 @@ from adoptgauge.operators.periods import latest_day
 from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.queries.common import FIRST_DAY, curated, scratch_store
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 
 
 def monitor_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Emit the latest published day's points: score level and spread, sizes, drift, churn and completion."""
-    published, store = Dataset(spark, folder).segments(), scratch_store(spark)
+    published, store = open_dataset(spark, folder).segments(), scratch_store(spark)
     latest = latest_day(published)
     if latest is None:
         raise MissingInputError(f"{folder} holds no published segments")
@@ -30,7 +30,7 @@ def monitor_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the points of every published day and merge them with the emitted ones, one value each."""
-    data, store = Dataset(spark, folder), scratch_store(spark)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
     upkeep.merge_emitted_points(store, data.metric_points())
     upkeep.recompute_points(store, data.segments())
     return metrics.merged_points(upkeep.point_register(store).read())
@@ -38,48 +38,48 @@ def metrics_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_series(spark: SparkSession, folder: str, n_days: int = 7) -> DataFrame:
     """The dashboard's series: the daily mean and standard deviation of the score over the last days."""
-    return metrics.dashboard_series(Dataset(spark, folder).metric_points(), n_days)
+    return metrics.dashboard_series(open_dataset(spark, folder).metric_points(), n_days)
 
 
 def evaluate_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """Store for every day whether the completion, drift and churn alarms fire."""
-    return upkeep.record_alarms(scratch_store(spark), Dataset(spark, folder).metric_points())
+    return upkeep.record_alarms(scratch_store(spark), open_dataset(spark, folder).metric_points())
 
 
 def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Group consecutive firing days into incidents, one for each notification."""
-    return alarms.alarm_episodes(alarms.alarm_states(Dataset(spark, folder).metric_points()))
+    return alarms.alarm_episodes(alarms.alarm_states(open_dataset(spark, folder).metric_points()))
 
 
 def psi_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's score drift against the day before, as the population stability index."""
-    return drift.score_psi(score_tally(Dataset(spark, folder).segments()))
+    return drift.score_psi(score_tally(open_dataset(spark, folder).segments()))
 
 
 def churn_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's segment churn against the day before, and how many customers came and went."""
-    return drift.segment_churn(drift.membership_tally(Dataset(spark, folder).segments())).drop("n_rows")
+    return drift.segment_churn(drift.membership_tally(open_dataset(spark, folder).segments())).drop("n_rows")
 
 
 def aligned_churn_series(spark: SparkSession, folder: str) -> DataFrame:
     """Tell real segment churn from a refit that only renumbered the segments and so raised a false alarm."""
-    return aligned_churn(Dataset(spark, folder).segments())
+    return aligned_churn(open_dataset(spark, folder).segments())
 
 
 def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Find which model features drifted from one day to the next."""
     drifted = alarms.PSI_HIGH.is_breached(F.col("psi")).alias("drifted")
-    return drift.feature_psi(Dataset(spark, folder).features()).select("dt", "feature", "n_outside", "psi", drifted)
+    return drift.feature_psi(open_dataset(spark, folder).features()).select("dt", "feature", "n_outside", "psi", drifted)
 
 
 def branch_drift_alarms(spark: SparkSession, folder: str, snapshot_day: Day = FIRST_DAY) -> DataFrame:
     """Apply the drift and churn alarms to each branch, to catch trouble that the overall figures hide."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     snapshot = curated(data, "customers").where(DayRange.of(snapshot_day).covers())
     return branches.branch_drift(data.segments(), snapshot)
 
 
 def history_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the stored days for missing runs, customers lost between stages, and doubled rows."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return segments.completeness(data.features(), data.segments())

@@ -4,54 +4,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptgauge.days import Day, DayRange
+from adoptgauge.days import Day, DayRange, unbroken_ranges
 from adoptgauge.frames import in_parallel
+from adoptgauge.model.segment_model import newest_model
 from adoptgauge.operators.features import Scope
+from adoptgauge.operators.periods import distinct_days
 from adoptgauge.operators.run_reports import run_overview, with_centroid
-from adoptgauge.plans import upkeep
+from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.daily import RunSettings, backfill, run_daily
 from adoptgauge.plans.importing import deliveries_through, import_predecessors, land_deliveries
 from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, own_database, scratch_store
-from adoptgauge.sources.dataset import Dataset
-from adoptgauge.sources.deliveries import Deliveries
+from adoptgauge.sources.dataset import Dataset, open_dataset
 from adoptgauge.sources.store import Store
 
 
 def daily_run(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """Run one day from CSV files to served segments and metrics; return each customer's assignment."""
     day = DayRange.of(as_of)
-    store, deliveries = _store_with_history(Dataset(spark, folder), day)
-    run_daily(store, deliveries, as_of, RunSettings(database=own_database(store)))
-    return with_centroid(store.assignments.require(day), store.models.require(day))
+    store = _store_with_history(open_dataset(spark, folder), day)
+    run_daily(store, store.landing, as_of, RunSettings(database=own_database(store)))
+    return with_centroid(store.assignments.require(day), newest_model(store.models.require(day)).centroids)
 
 
 def backfill_days(spark: SparkSession, folder: str, first_day: Day = FIRST_DAY, last_day: Day = LAST_DAY) -> DataFrame:
     """Catch up on a range of days with the newest model, each day from all rows delivered by then."""
-    data, store, days = Dataset(spark, folder), scratch_store(spark), DayRange.of(first_day, last_day)
+    data, store, days = open_dataset(spark, folder), scratch_store(spark), DayRange.of(first_day, last_day)
     model_as_of = import_predecessors(data, store, days.first)
     backfill(store, data, first_day, last_day, RunSettings(Scope.CUMULATIVE, model_as_of, database=None, monitor=False))
     return store.assignments.read().select("customer_id", "dt", "score", "new_label", "segment")
 
 
 def backfill_with_refit(spark: SparkSession, folder: str, last_day: Day = LAST_DAY) -> DataFrame:
-    """Run every delivered day in full, with a new model each day; return each day's figures and alarms."""
-    data = Dataset(spark, folder)
+    """Run every delivered day in full, with a new model each day; return each day's figures and alarms.
+
+    A day without a customer snapshot has no run, but the events that came on it count from the next one.
+    """
+    data = open_dataset(spark, folder)
     days = deliveries_through(data, DayRange.of(last_day))
-    store, deliveries = _store_with_history(data, days)
-    backfill(store, deliveries, days.first, days.last, RunSettings(Scope.CUMULATIVE, database=own_database(store)))
+    store = _store_with_history(data, days)
+    stages.curate(store, store.landing, days)
+    settings = RunSettings(Scope.CUMULATIVE, database=own_database(store))
+    for stretch in unbroken_ranges(distinct_days(store.curated("customers").read())):
+        backfill(store, None, stretch.first, stretch.last, settings)
     points = store.metrics.read()
     states = upkeep.record_alarms(store, data.metric_points().unionByName(points))
     return run_overview(store.assignments.read(), store.training_records.read(), points, states)
 
 
-def _store_with_history(data: Dataset, days: DayRange) -> tuple[Store, Deliveries]:
-    """A store that holds the dataset's features and segments, and a landing folder with the days' CSV files."""
+def _store_with_history(data: Dataset, days: DayRange) -> Store:
+    """A store that holds the dataset's features and segments, and has the days' CSV files in its landing folder."""
     store = scratch_store(data.spark)
-    deliveries = Deliveries(data.spark, store.path("landing"))
     imports = [
         lambda: store.features.write(data.features()),
         lambda: store.segments.write(data.segments()),
-        lambda: land_deliveries(data, deliveries, days),
+        lambda: land_deliveries(data, store.landing, days),
     ]
     in_parallel(data.spark, imports)
-    return store, deliveries
+    return store

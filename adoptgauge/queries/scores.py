@@ -13,7 +13,7 @@ from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_featu
 from adoptgauge.operators.periods import on_latest_day
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, scratch_store
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import Dataset, open_dataset
 from adoptgauge.sources.store import Store
 
 
@@ -26,13 +26,13 @@ def publish_scores(data: Dataset, store: Store, day: DayRange) -> None:
 def score_customers(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """Publish every customer's digital adoption score for a day, and return the published rows."""
     store = scratch_store(spark)
-    publish_scores(Dataset(spark, folder), store, DayRange.of(as_of))
+    publish_scores(open_dataset(spark, folder), store, DayRange.of(as_of))
     return store.scores.read().drop("dt")
 
 
 def late_data_restatement(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
     """Publish a day's scores, restate them with the rows that came late, and show both."""
-    data, store, day = Dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
+    data, store, day = open_dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
     publish_scores(data, store, day)
     upkeep.restate_day(store, data.raw_tables(FEATURE_TABLES), day.first)
     return store.restatements.read().drop("dt")
@@ -40,7 +40,7 @@ def late_data_restatement(spark: SparkSession, folder: str, as_of: Day = FIRST_D
 
 def scores_without_repeats(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
     """Show how far resent rows, trade corrections and ticket updates distort each customer's score."""
-    delivered, day = Dataset(spark, folder).raw_tables(FEATURE_TABLES), DayRange.of(as_of)
+    delivered, day = open_dataset(spark, folder).raw_tables(FEATURE_TABLES), DayRange.of(as_of)
     clean = delivered_features(delivered | restatement.counted_once(delivered, day.last), day)
     return restatement.score_inflation(delivered_features(delivered, day, Scope.CUMULATIVE), clean)
 
@@ -52,7 +52,7 @@ def score_formula_comparison(
 
     The default candidate gives the points of signals that nobody delivers to the other signals of their pillar.
     """
-    features = on_latest_day(Dataset(spark, folder).features())
+    features = on_latest_day(open_dataset(spark, folder).features())
     pillars = candidate or [pillar.limited_to(features.columns) for pillar in PILLARS]
     return scoring.compare_formulas(features, pillars, band_width)
 
@@ -60,42 +60,42 @@ def score_formula_comparison(
 def rescore_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the score of every feature row under the current formula, beside the scores published at the time."""
     store = scratch_store(spark)
-    store.rescored.write(scoring.with_score(Dataset(spark, folder).features()))
+    store.rescored.write(scoring.with_score(open_dataset(spark, folder).features()))
     return store.rescored.read()
 
 
 def score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Explain the latest scores by their four pillars, and name the one with most room to grow."""
-    return scoring.score_breakdown(on_latest_day(Dataset(spark, folder).features()))
+    return scoring.score_breakdown(on_latest_day(open_dataset(spark, folder).features()))
 
 
 def score_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trace each day's move in the mean score to the pillars."""
-    return scoring.score_change_attribution(Dataset(spark, folder).features())
+    return scoring.score_change_attribution(open_dataset(spark, folder).features())
 
 
 def score_stats_series(spark: SparkSession, folder: str) -> DataFrame:
     """Report the level and the spread of the published scores for every day."""
-    return score_reports.score_statistics(score_reports.score_tally(Dataset(spark, folder).segments()))
+    return score_reports.score_statistics(score_reports.score_tally(open_dataset(spark, folder).segments()))
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Show each day's published scores in ten equal-width bins."""
-    return score_reports.score_histogram(score_reports.score_tally(Dataset(spark, folder).segments()))
+    return score_reports.score_histogram(score_reports.score_tally(open_dataset(spark, folder).segments()))
 
 
 def score_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Place each published score within the whole customer base of its day."""
-    return score_reports.percentile_ranks(Dataset(spark, folder).segments())
+    return score_reports.percentile_ranks(open_dataset(spark, folder).segments())
 
 
 def top_score_movers(spark: SparkSession, folder: str, places: int = 20) -> DataFrame:
     """List each day's largest score gains and losses."""
-    return score_reports.top_movers(Dataset(spark, folder).segments(), places)
+    return score_reports.top_movers(open_dataset(spark, folder).segments(), places)
 
 
 def score_by_branch_cohort(spark: SparkSession, folder: str, snapshot_day: Day = FIRST_DAY) -> DataFrame:
     """Compare the latest published scores across branches and onboarding years, with subtotals."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     snapshot = curated(data, "customers").where(DayRange.of(snapshot_day).covers())
     return branches.score_by_branch_cohort(on_latest_day(data.segments()), snapshot)

@@ -20,12 +20,12 @@ from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.importing import import_predecessors
 from adoptgauge.queries.common import FIRST_DAY, scratch_store
 from adoptgauge.queries.scores import publish_scores
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 
 
 def assign_segments(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, delta: float = DEFAULT_DELTA) -> DataFrame:
     """Publish a day's segments under the newest model, keeping yesterday's where the score barely moved."""
-    data, store, day = Dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
+    data, store, day = open_dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
     inputs = [lambda: import_predecessors(data, store, day.first), lambda: publish_scores(data, store, day)]
     model_as_of, _ = in_parallel(spark, inputs)
     stages.assign(store, day, delta, model_as_of)
@@ -34,20 +34,20 @@ def assign_segments(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, de
 
 def hysteresis_replay(spark: SparkSession, folder: str, delta: float = DEFAULT_DELTA) -> DataFrame:
     """Assign all stored feature days again under the newest model, each damped by the day before."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     damped = hysteresis.damp(daily_labels(data.features(), newest_model(data.models())), delta)
     return damped.selectExpr("customer_id", "dt", "score", "new_label", "segment", "segment != new_label AS held")
 
 
 def hysteresis_delta_sweep(spark: SparkSession, folder: str, deltas: Sequence[int] = (0, 2, 5, 10, 15, 20)) -> DataFrame:
     """Show how the damping trades segment churn against customers held in an outdated segment."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return hysteresis.delta_sweep(daily_labels(data.features(), newest_model(data.models())), deltas)
 
 
 def current_segments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Build the lookup table of latest segments from the earlier days, then merge the latest day into it."""
-    published, store = Dataset(spark, folder).segments(), scratch_store(spark)
+    published, store = open_dataset(spark, folder).segments(), scratch_store(spark)
     latest = latest_day(published)
     is_earlier = F.col("dt") < (latest or date.max)
     for days in (is_earlier, ~is_earlier):
@@ -57,25 +57,25 @@ def current_segments_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Break each day's churn down into flows between segments."""
-    return segments.transitions(Dataset(spark, folder).segments())
+    return segments.transitions(open_dataset(spark, folder).segments())
 
 
 def segment_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Turn daily segments into unbroken stays per customer, and mark one-day flip-flops."""
-    return segments.spells(Dataset(spark, folder).segments())
+    return segments.spells(open_dataset(spark, folder).segments())
 
 
 def segment_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how long customers stay in each segment, which tells how long a segment is safe to act on."""
-    return segments.retention(Dataset(spark, folder).segments())
+    return segments.retention(open_dataset(spark, folder).segments())
 
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each day's published segments by their mean features against the whole base."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     return segments.profiles(data.segments(), data.features())
 
 
 def segment_review_sample(spark: SparkSession, folder: str, size: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random sample of equal size from each of the latest segments."""
-    return segments.review_sample(on_latest_day(Dataset(spark, folder).segments()), size, seed)
+    return segments.review_sample(on_latest_day(open_dataset(spark, folder).segments()), size, seed)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.queries.common import own_database, scratch_store
 from adoptgauge.sources.catalog import Catalog
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 
 
 def serve_scores_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the stored scores as CSV, serve them as a table, and report their distribution per day."""
     store = scratch_store(spark)
-    store.scores.write(Dataset(spark, folder).segments().selectExpr("*", "string(dt) AS asof_date"))
+    store.scores.write(open_dataset(spark, folder).segments().selectExpr("*", "string(dt) AS asof_date"))
     catalog = Catalog(store, own_database(store))
     catalog.serve_scores()
     return spark.sql(
@@ -53,7 +53,7 @@ def segments_preview(spark: SparkSession, folder: str, n_rows: int = 10) -> Data
 
 def _served_segments(spark: SparkSession, folder: str) -> Catalog:
     store = scratch_store(spark)
-    store.segments.write(Dataset(spark, folder).segments())
+    store.segments.write(open_dataset(spark, folder).segments())
     catalog = Catalog(store, own_database(store))
     catalog.serve_segments()
     return catalog

@@ -1,10 +1,13 @@
 """The streaming jobs, fed with a dataset's rows in the order in which they arrived.
 
-`waves` is the number of times that the job is started; the results do not depend on it.
+`waves` is the number of times that the job is started; the results do not depend on it. All rows are fed,
+but not the id columns that a job never reads, which make up much of a table's size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,25 +16,28 @@ from adoptgauge.functions.times import utc_date
 from adoptgauge.model.segment_model import newest_model, oldest_model
 from adoptgauge.operators.features import WINDOW_DAYS
 from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import Dataset, open_dataset
 from adoptgauge.sources.scratch import scratch_folder
 from adoptgauge.streaming.customers import LiveScores, TicketRegister
 from adoptgauge.streaming.events import ChannelActivity, EventCuration, SignInMatches, TrailingLogins, Visits
+from adoptgauge.streaming.job import StreamJob
 from adoptgauge.streaming.monitoring import AlarmStates
 from adoptgauge.streaming.replay import DEFAULT_WAVES, replay
 from adoptgauge.streaming.segments import CentroidUpdates, SegmentAssignment
 
+RECORD_IDS = ("session_id", "order_id", "ticket_id", "campaign_id")
+
 
 def stream_curate_events(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Curate channel events as their CSV files land, writing each event once."""
     job = EventCuration(spark, scratch_folder(spark, "event_curation"))
-    return replay(job, [Dataset(spark, folder).raw("channel_events")], F.col("ingest_date"), waves, "csv")
+    return replay(job, [open_dataset(spark, folder).raw("channel_events")], F.col("ingest_date"), waves, "csv")
 
 
 def stream_channel_activity(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Keep hourly counts of events and logins per channel."""
     job = ChannelActivity(spark, scratch_folder(spark, "channel_activity"))
-    return replay(job, [Dataset(spark, folder).raw("channel_events")], F.col("ingest_date"), waves)
+    return _replay_events(job, open_dataset(spark, folder), ["channel_events"], waves)
 
 
 def stream_trailing_logins(
@@ -39,47 +45,47 @@ def stream_trailing_logins(
 ) -> DataFrame:
     """Keep every customer's trailing 30-day login count for a range of days, late logins included."""
     job = TrailingLogins(spark, scratch_folder(spark, "trailing_logins"), DayRange.of(first_day, last_day))
-    return replay(job, [Dataset(spark, folder).raw("channel_events")], F.col("ingest_date"), waves)
+    return _replay_events(job, open_dataset(spark, folder), ["channel_events"], waves)
 
 
 def stream_visit_sessions(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Group each customer's events into visits by inactivity, across channels and session ids."""
     job = Visits(spark, scratch_folder(spark, "visits"))
-    return replay(job, [Dataset(spark, folder).raw("channel_events")], F.col("ingest_date"), waves)
+    return _replay_events(job, open_dataset(spark, folder), ["channel_events"], waves)
 
 
 def stream_login_auth_match(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Link logins to the successful sign-in checks in the minute before them."""
-    data, job = Dataset(spark, folder), SignInMatches(spark, scratch_folder(spark, "sign_in_matches"))
-    return replay(job, [data.raw("channel_events"), data.raw("auth_events")], F.col("ingest_date"), waves)
+    job = SignInMatches(spark, scratch_folder(spark, "sign_in_matches"))
+    return _replay_events(job, open_dataset(spark, folder), ["channel_events", "auth_events"], waves)
 
 
 def stream_customer_scores(
     spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES, snapshot_day: Day = LAST_DAY
 ) -> DataFrame:
     """Update the scores of a snapshot's customers as logins, trades, tickets and webinars arrive."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     lookups = curated(data, "customers"), curated(data, "statements")
     job = LiveScores(spark, scratch_folder(spark, "live_scores"), *lookups, DayRange.of(snapshot_day))
-    return replay(job, [data.raw(name) for name in WINDOW_DAYS], F.col("ingest_date"), waves)
+    return _replay_events(job, data, WINDOW_DAYS, waves)
 
 
 def stream_ticket_upsert(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Keep one current row per support ticket as openings and resolutions arrive."""
     job = TicketRegister(spark, scratch_folder(spark, "tickets"))
-    return replay(job, [Dataset(spark, folder).raw("tickets")], F.col("ingest_date"), waves)
+    return replay(job, [open_dataset(spark, folder).raw("tickets")], F.col("ingest_date"), waves)
 
 
 def stream_segment_assignment(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Keep every customer's damped segment under the newest model as feature days arrive."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     job = SegmentAssignment(spark, scratch_folder(spark, "segment_assignment"), newest_model(data.models()))
     return replay(job, [data.features()], F.col("dt"), waves)
 
 
 def stream_centroid_updates(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Let the oldest model's centroids learn from each arriving feature day instead of refitting."""
-    data = Dataset(spark, folder)
+    data = open_dataset(spark, folder)
     job = CentroidUpdates(spark, scratch_folder(spark, "centroid_updates"), oldest_model(data.models()))
     return replay(job, [data.features()], F.col("dt"), waves)
 
@@ -87,4 +93,8 @@ def stream_centroid_updates(spark: SparkSession, folder: str, waves: int = DEFAU
 def stream_alarm_states(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Keep the alarms' daily states current as monitoring points arrive, reruns included."""
     job = AlarmStates(spark, scratch_folder(spark, "alarm_states"))
-    return replay(job, [Dataset(spark, folder).metric_points()], utc_date("emitted_at"), waves)
+    return replay(job, [open_dataset(spark, folder).metric_points()], utc_date("emitted_at"), waves)
+
+
+def _replay_events(job: StreamJob, data: Dataset, names: Iterable[str], waves: int) -> DataFrame:
+    return replay(job, [data.raw(name).drop(*RECORD_IDS) for name in names], F.col("ingest_date"), waves)

@@ -1,30 +1,69 @@
-"""A folder that holds whole tables as `<name>.parquet`, such as an export or an archive."""
+"""Whole tables to report on: the seven raw tables over all deliveries, and the state that runs have left."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adoptgauge import schemas
+from adoptgauge.errors import MissingInputError
+from adoptgauge.sources import files
+from adoptgauge.sources.store import Store
 
 
-@dataclass(frozen=True)
-class Dataset:
-    """The seven raw tables over all deliveries, and the state that earlier runs left."""
+def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The tables in a folder, which is either an archive or a store."""
+    folder = str(folder).rstrip("/")
+    if files.exists(spark, f"{folder}/*.parquet"):
+        return Archive(spark, folder)
+    if files.exists(spark, folder):
+        return StoredRuns(Store(spark, folder))
+    raise MissingInputError(f"there is no folder {folder}")
+
+
+class Dataset(ABC):
+    """What the ready-made queries read. A filter on the day column reaches the files in either layout."""
 
     spark: SparkSession
-    folder: str
 
+    @abstractmethod
     def raw(self, name: str) -> DataFrame:
         """A raw table as it was delivered: text, and the `ingest_date`."""
-        return self._read(name, schemas.RAW_TABLES[name].delivered)
 
     def raw_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several raw tables by name."""
         return {name: self.raw(name) for name in names}
 
+    @abstractmethod
+    def features(self) -> DataFrame:
+        """The feature rows of all days."""
+
+    @abstractmethod
+    def segments(self) -> DataFrame:
+        """The published scores and segments of all days."""
+
+    @abstractmethod
+    def models(self) -> DataFrame:
+        """One row per stored model."""
+
+    @abstractmethod
+    def metric_points(self) -> DataFrame:
+        """The monitoring points of all runs."""
+
+
+class Archive(Dataset):
+    """A folder that holds each table whole as `<name>.parquet`, such as an export from another system."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def raw(self, name: str) -> DataFrame:
+        return self._read(name, schemas.RAW_TABLES[name].delivered)
+
     def features(self) -> DataFrame:
         return self._read("feature_history", schemas.FEATURES)
 
@@ -39,3 +78,26 @@ class Dataset:
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+
+class StoredRuns(Dataset):
+    """The finished days of a store, and the deliveries in its own landing folder."""
+
+    def __init__(self, store: Store) -> None:
+        self.spark = store.spark
+        self.store = store
+
+    def raw(self, name: str) -> DataFrame:
+        return self.store.landing.read_all(schemas.RAW_TABLES[name])
+
+    def features(self) -> DataFrame:
+        return self.store.features.read()
+
+    def segments(self) -> DataFrame:
+        return self.store.segments.read()
+
+    def models(self) -> DataFrame:
+        return self.store.models.read()
+
+    def metric_points(self) -> DataFrame:
+        return self.store.metrics.read()

@@ -40,6 +40,10 @@ class DayTable:
         markers = files.find(self.spark, f"{self.folder(ANY_DAY)}/{files.FINISHED_MARKER}")
         return dict(sorted((files.day_in_path(path, self.day_column), time) for path, time in markers.items()))
 
+    def present(self) -> list[date]:
+        """The days that have a folder, finished or not, in order."""
+        return files.days_below(self.spark, self.root, self.day_column)
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of these days (default all). A missing or unfinished day has no rows."""
         finished = self.finished()
@@ -52,6 +56,10 @@ class DayTable:
             raise MissingInputError(f"{self.root} has no finished day {', '.join(map(str, missing))}")
         return self._load(wanted)
 
+    def read_present(self) -> DataFrame:
+        """The rows of every day folder, for tables written by tools that set no finished markers."""
+        return self._load(self.present())
+
     def stream(self) -> DataFrame:
         """The rows of all days as their files appear. A day that is written again arrives again."""
         return files.file_stream(self.spark, self.root, self.schema, self.file_format)
@@ -85,11 +93,8 @@ class DayTable:
             nothing.write.save(self.folder(day), self.file_format, "overwrite", **files.write_options(self.file_format))
         files.create_files(self.spark, [f"{self.folder(day)}/{files.FINISHED_MARKER}" for day in written | empty])
 
-    def _present(self) -> list[date]:
-        return sorted(files.day_in_path(path, self.day_column) for path in files.find(self.spark, self.folder(ANY_DAY)))
-
     def _unfinished(self, days: DayRange | None) -> set[date]:
-        unfinished = set(self._present()) - self.finished().keys()
+        unfinished = set(self.present()) - self.finished().keys()
         return unfinished if days is None else unfinished & set(days)
 
     def _contents(self, day: date) -> set[str]:
@@ -101,7 +106,8 @@ class DayTable:
     def _scan(self, days: list[date], file_format: str) -> DataFrame:
         """Every file of that format below the days' folders, at any depth."""
         folders, only = [self.folder(day) for day in days], {"pathGlobFilter": f"*.{file_format}"}
-        if not days or not files.find(self.spark, self.folder("{" + ",".join(map(str, days)) + "}/*/*")):
+        any_of_them = self.folder("{" + ",".join(map(str, days)) + "}")
+        if not days or not files.exists(self.spark, f"{any_of_them}/*/*"):
             return files.read_folders(self.spark, folders, self.schema, file_format, basePath=self.root, **only)
         # Partition discovery rejects folders that are nested unevenly, so the day is cut out of each path.
         stored = StructType([field for field in self.schema if field.name != self.day_column])
@@ -121,8 +127,8 @@ class PublishedTable(DayTable):
     file_format: str = "csv"
 
     def discover(self) -> tuple[DataFrame, dict[date, str]]:
-        """The rows and the format of every day folder, also of folders written without a marker."""
-        return self._load_found(self._present())
+        """The rows of `read_present`, and the format in which each day was found."""
+        return self._load_found(self.present())
 
     def _load(self, days: list[date]) -> DataFrame:
         return self._load_found(days)[0]

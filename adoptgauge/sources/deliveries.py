@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import DeliveryError
-from adoptgauge.frames import stack
+from adoptgauge.frames import small_frame, stack
 from adoptgauge.schemas import RawTable
 from adoptgauge.sources import files
 
@@ -35,24 +35,21 @@ class Deliveries:
 
     def read(self, table: RawTable, days: Iterable[date]) -> DataFrame:
         """A table's rows of these days, all as text. Even a day without rows must have sent its header."""
-        missing = set(days)
-        parts = []
-        for base, pattern in self._layouts(table):
-            folders = {day: f"{base}/ingest_date={day}" for day in sorted(missing)}
-            sent = [day for day, folder in folders.items() if files.find(self.spark, f"{folder}/{pattern}", 1)]
-            if sent:
-                paths, options = [folders[day] for day in sent], self._options(base, pattern)
-                parts.append(files.read_folders(self.spark, paths, table.delivered, "csv", **options))
-                missing -= set(sent)
+        rows, missing = self._read(table, days)
         if missing:
             listed = ", ".join(map(str, sorted(missing)))
             raise DeliveryError(f"no {table.name} file was delivered to {self.root} on {listed}")
-        return stack(parts)
+        return rows
+
+    def read_all(self, table: RawTable) -> DataFrame:
+        """A table's rows of every day on which it was delivered."""
+        days = [day for base, _ in self._layouts(table) for day in files.days_below(self.spark, base, "ingest_date")]
+        return self._read(table, days)[0]
 
     def stream(self, table: RawTable) -> DataFrame:
         """A table's rows as its files land, in the layout of its deliveries so far."""
         for base, pattern in self._layouts(table):
-            if files.find(self.spark, f"{base}/ingest_date=*/{pattern}"):
+            if files.exists(self.spark, f"{base}/ingest_date=*/{pattern}"):
                 options = self._options(base, pattern)
                 return files.file_stream(self.spark, f"{base}/ingest_date=*", table.delivered, "csv", **options)
         raise DeliveryError(f"no {table.name} file was delivered to {self.root} yet")
@@ -62,10 +59,23 @@ class Deliveries:
         base = f"{self.root}/{table.name}"
         rows = rows.where(days.covers("ingest_date")).selectExpr(*table.delivered.names)
         files.replace_partitions(rows, base, ["ingest_date"], "csv")
-        landed = {files.day_in_path(path, "ingest_date") for path in files.find(self.spark, f"{base}/ingest_date=*")}
+        landed = set(files.days_below(self.spark, base, "ingest_date"))
         headers = [f"{base}/ingest_date={day}/header.csv" for day in set(days) - landed]
         files.create_files(self.spark, headers, ",".join(table.columns) + "\n")
 
+    def _read(self, table: RawTable, days: Iterable[date]) -> tuple[DataFrame, set[date]]:
+        """The rows of those of the days that were delivered, and the days that were not."""
+        missing = set(days)
+        parts = []
+        for base, pattern in self._layouts(table):
+            folders = {day: f"{base}/ingest_date={day}" for day in sorted(missing)}
+            sent = [day for day, path in folders.items() if files.exists(self.spark, f"{path}/{pattern}", min_bytes=1)]
+            if sent:
+                paths, options = [folders[day] for day in sent], self._options(base, pattern)
+                parts.append(files.read_folders(self.spark, paths, table.delivered, "csv", **options))
+                missing -= set(sent)
+        return stack(parts or [small_frame(self.spark, [], table.delivered)]), missing
+
     def _layouts(self, table: RawTable) -> list[tuple[str, str]]:
         """For each layout, the folder that holds the day folders and the pattern of the table's files."""
         return [(f"{self.root}/{table.name}", "*.csv"), (self.root, f"{table.name}.csv")]

@@ -45,14 +45,24 @@ def _hadoop_path(spark: SparkSession, path: str):
     return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def find(spark: SparkSession, pattern: str, min_bytes: int = 0) -> dict[str, int]:
-    """The paths that match a glob pattern, each with its modification time in milliseconds."""
+def _matches(spark: SparkSession, pattern: str) -> Iterable:
     located, file_system = _hadoop_path(spark, pattern)
-    return {
-        status.getPath().toString(): status.getModificationTime()
-        for status in file_system.globStatus(located) or ()
-        if not min_bytes or status.getLen() >= min_bytes
-    }
+    return file_system.globStatus(located) or ()
+
+
+def find(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The paths that match a glob pattern, each with its modification time in milliseconds."""
+    return {status.getPath().toString(): status.getModificationTime() for status in _matches(spark, pattern)}
+
+
+def exists(spark: SparkSession, pattern: str, min_bytes: int = 0) -> bool:
+    """Whether anything of at least that size matches a glob pattern."""
+    return any(status.getLen() >= min_bytes for status in _matches(spark, pattern))
+
+
+def days_below(spark: SparkSession, root: str, column: str) -> list[date]:
+    """The days of the folders named `<root>/<column>=YYYY-MM-DD`, in order."""
+    return sorted(day_in_path(path, column) for path in find(spark, f"{root}/{column}={ANY_DAY}"))
 
 
 def create_files(spark: SparkSession, paths: Iterable[str], text: str = "") -> None:

@@ -26,9 +26,12 @@ class MetricLog:
 
     def append(self, points: DataFrame, emissions: Mapping[date, str]) -> None:
         """Stamp points (as_of, name, value, unit, dims) with the time and store them under their day's id."""
+        self.append_stamped(points.withColumn("emitted_at", F.current_timestamp()), emissions)
+
+    def append_stamped(self, points: DataFrame, emissions: Mapping[date, str]) -> None:
+        """`append` for points that have their `emitted_at` already."""
         ids = ", ".join(f"DATE'{day}', '{emission}'" for day, emission in emissions.items())
-        stamped = points.withColumns({"emitted_at": F.current_timestamp(), "emission": F.expr(f"map({ids})[as_of]")})
-        rows = stamped.selectExpr(*METRIC_POINTS.names, "emission").hint("rebalance", "as_of")
+        rows = points.selectExpr(*METRIC_POINTS.names, f"map({ids})[as_of] AS emission").hint("rebalance", "as_of")
         files.replace_partitions(rows, self.root, ["as_of", "emission"])
         markers = [f"{self._folder(day, emission)}/{files.FINISHED_MARKER}" for day, emission in emissions.items()]
         files.create_files(self.spark, markers)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge import schemas
 from adoptgauge.sources.day_table import DayTable, PublishedTable
+from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.metric_log import MetricLog
 
 ACCEPTED = "accepted"
@@ -18,6 +19,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landing = Deliveries(spark, self.path("landing"))
         self.activity = DayTable(spark, self.path("activity"), schemas.ACTIVITY)
         self.features = DayTable(spark, self.path("features"), schemas.FEATURES)
         self.scores = PublishedTable(spark, self.path("scores"), schemas.SCORES)

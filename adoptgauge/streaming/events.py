@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,15 @@ AUTH_EVENTS = RAW_TABLES["auth_events"]
 VISIT_GAP_SECONDS = 30 * 60
 SIGN_IN_SECONDS = 60
 
+# Events outside these days are filed with the nearer end, so broken clocks cannot scatter a table over folders.
+FIRST_FILED_DAY = date(2000, 1, 1)
+LAST_FILED_DAY = date(2099, 12, 31)
+
 
 class EventCuration(StreamJob):
     """Writes each distinct channel event once, and quarantines rows without a customer or a valid time.
 
-    A repeat has the same event day as its original, so it is looked for only among that day's rows.
+    Events are filed by the week in which they happened, so a repeat is looked for only in its own week.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -37,7 +43,7 @@ class EventCuration(StreamJob):
         curated = schema_of(
             customer_id=TEXT, event_time=TIMESTAMP, channel=TEXT, event=TEXT, session_id=TEXT, event_date=DATE
         )
-        self.events = BatchLog(spark, f"{self.folder}/events", curated, "event_date")
+        self.events = BatchLog(spark, f"{self.folder}/events", curated.add("week", DATE), "week")
         rejected = CHANNEL_EVENTS.delivered.add("reason", TEXT).add("copies", LONG)
         self.quarantine = BatchLog(spark, f"{self.folder}/quarantine", rejected, "ingest_date")
 
@@ -49,8 +55,9 @@ class EventCuration(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as records:
-            events = records.where("reason IS NULL").withColumn("event_date", utc_date("event_time"))
-            sizes = rows_per_day(events, "event_date")
+            accepted = records.where("reason IS NULL").withColumn("event_date", utc_date("event_time"))
+            events = _with_week(accepted, "event_time")
+            sizes = rows_per_day(events, "week")
             writes = [
                 lambda: self.events.append_unseen(events, batch_id, sizes),
                 lambda: self.quarantine.append(records.where("reason IS NOT NULL"), batch_id),
@@ -58,7 +65,7 @@ class EventCuration(StreamJob):
             in_parallel(self.spark, writes)
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("batch")
+        return self.events.read().drop("week", "batch")
 
 
 class ChannelActivity(UpsertJob):
@@ -170,4 +177,6 @@ class SignInMatches(StreamJob):
 
 
 def _with_week(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("week", F.trunc(utc_date(time), "week"))
+    """Add `week`, the Monday under which a row with that instant is filed."""
+    filed_day = F.least(F.greatest(utc_date(time), F.lit(FIRST_FILED_DAY)), F.lit(LAST_FILED_DAY))
+    return rows.withColumn("week", F.trunc(filed_day, "week"))

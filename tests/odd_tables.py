@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +22,19 @@ from adoptgauge import schemas
 
 HOT_CUSTOMER = "0042"
 CUSTOMERS = [HOT_CUSTOMER, "42", " 42", "a,b", 'say "hi"', "#7", "é", "é", "\U0001f600", "￮", "null"]
+CUSTOMERS += ["two\nlines", "two\r\nlines", "return\r", "\ttab", " ", "back\\slash\\", "\ufeffmark"]
 CUSTOMERS += [f"K{number:02d}" for number in range(25)]
 STRANGERS = [None, "", "k01", "K01 ", "ghost"]
 
 DELIVERY_DAYS = [date(2024, 3, day) for day in (1, 2, 3, 5, 13, 14)]
 HISTORY_DAYS = [date(2024, 2, day) for day in (18, 19, 20, 22, 23, 26, 27, 28, 29)]
 
-BAD_TIMES = [None, "", " ", "2024", "2024-02-30", "2024-03-01T24:00:00", "2024-03-01T10:00", "01/03/2024", "\t2024-03-01"]
-ODD_TIMES = ["1970-01-01T00:00:00Z", "1969-12-31 23:59:59.5", " 2024-02-29 ", "2024-03-02T00:30:00+01:00", "2031-01-01"]
-AMOUNTS = ["100", "2500.75", " 12 ", "-40", "1e3", ".5", "7.", "0", "3e9", None, "", "NaN", "1e999", "1,000", "１２", "5d"]
+BAD_TIMES = [None, "", " ", "2024", "2024-02-30", "2024-03-01T24:00:00", "2024-03-01T10:00", "01/03/2024"]
+BAD_TIMES += ["\t2024-03-01", "2023-02-29T10:00:00Z", "2024-03-01T23:59:60Z"]
+ODD_TIMES = ["1970-01-01T00:00:00Z", "1969-12-31 23:59:59.5", " 2024-02-29 ", "2024-03-02T00:30:00+01:00"]
+ODD_TIMES += ["2031-01-01", "0001-01-01", "1582-10-10T12:00:00Z", "9999-12-31T23:59:59Z"]
+AMOUNTS = ["100", "2500.75", " 12 ", "-40", "1e3", ".5", "7.", "0", "3e9"]
+AMOUNTS += [None, "", "NaN", "1e999", "1,000", "１２", "5d"]
 FLAGS = ["0", "0", "0", "1", "1", "1.0", "2", "Y", "NaN", None]
 CHANNELS = ["app", "app", "web", "web", "counter", "hotline", "App", "app ", None]
 ROUTES = ["app", "web", "chat", "letter", "counter", "CHAT", 'rang, then "wrote"', None]
@@ -77,7 +81,8 @@ def _deliveries(dice: random.Random) -> dict[str, list[tuple]]:
         return rows + [(*again[:-1], pick([again[-1], pick(days)])) for again in dice.sample(rows, count // 5)]
 
     def snapshots(row) -> list[tuple]:
-        copies = [(name, day) for day in DELIVERY_DAYS for name in CUSTOMERS + [None, ""] for _ in range(pick([0, 1, 1, 1, 2]))]
+        listed = [(name, day) for day in DELIVERY_DAYS for name in CUSTOMERS + [None, ""]]
+        copies = [entry for entry in listed for _ in range(pick([0, 1, 1, 1, 2]))]
         return [(name, *row(), day) for name, day in copies + [(HOT_CUSTOMER, day) for day in DELIVERY_DAYS]]
 
     def key(prefix: str) -> str | None:
@@ -85,18 +90,17 @@ def _deliveries(dice: random.Random) -> dict[str, list[tuple]]:
 
     joined = ["2019-05-01", "2021-12-31T23:30:00-01:00", "2023-01-01", "soon", None]
     happenings = ["login", "login", "login", "place_order", "logout", "Login", None]
+    branches, products = ["B1", "B1", "B2", "b1", "", None], ["fund", "bond", None]
+    reactions, campaigns = ["webinar_attended", "webinar_booked", "mail_opened"], ["W1", "W2", "", None]
+    methods, outcomes = ["face", "password", None], ["ok", "ok", "ok", "denied", "locked"]
     return {
-        "customers": snapshots(lambda: (pick(FLAGS), pick(joined), pick(["B1", "B1", "B2", "b1", "", None]), pick(FLAGS))),
+        "customers": snapshots(lambda: (pick(FLAGS), pick(joined), pick(branches), pick(FLAGS))),
         "statements": snapshots(lambda: (pick(["electronic", "postal", "Electronic", None]),)),
         "channel_events": events(900, lambda: (who(), when(), pick(CHANNELS), pick(happenings), key("S"))),
-        "trades": events(300, lambda: (who(), when(), key("O"), pick(["fund", "bond", None]), pick(AMOUNTS), pick(CHANNELS))),
+        "trades": events(300, lambda: (who(), when(), key("O"), pick(products), pick(AMOUNTS), pick(CHANNELS))),
         "tickets": events(120, lambda: (key("T"), who(), when(), pick(ROUTES), pick(ROUTES), pick(AMOUNTS))),
-        "marketing": events(
-            150,
-            lambda: (who(), when(), pick(["webinar_attended", "webinar_booked", "mail_opened"]), pick(["W1", "W2", "", None])),
-            DELIVERY_DAYS[:2],
-        ),
-        "auth_events": events(400, lambda: (who(), when(), pick(["face", "password", None]), pick(["ok", "ok", "ok", "denied", "locked"]))),
+        "marketing": events(150, lambda: (who(), when(), pick(reactions), pick(campaigns)), DELIVERY_DAYS[:2]),
+        "auth_events": events(400, lambda: (who(), when(), pick(methods), pick(outcomes))),
     }
 
 
@@ -151,11 +155,12 @@ def _metric_points(dice: random.Random) -> list[tuple]:
         "Score_StdDev": [12.0],
         "psi_score": [5.0],
     }
-    dims = [[]] * 5 + [[{"name": "env", "value": "trial"}], [{"name": "segment", "value": None}, {"name": None, "value": "x"}]]
+    with_nulls = [{"name": "segment", "value": None}, {"name": None, "value": "x"}]
+    dims = [[]] * 5 + [[{"name": "env", "value": "trial"}], with_nulls]
     rows = []
     for day in HISTORY_DAYS[:-1]:
         for name, choices in values.items():
             for _ in range(dice.randrange(4)):
-                emitted = datetime(day.year, day.month, day.day, 20, tzinfo=UTC) + timedelta(days=dice.choice([0, 0, 6]))
+                emitted = datetime.combine(day, time(20), UTC) + timedelta(days=dice.choice([0, 0, 6]))
                 rows.append((day, emitted, name, dice.choice(choices), "None", dice.choice(dims)))
     return rows

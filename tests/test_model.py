@@ -17,7 +17,7 @@ from adoptgauge.model.segment_model import load_models, model_rows, newest_model
 from adoptgauge.plans import stages
 from adoptgauge.queries import modelling
 from adoptgauge.schemas import MODEL_FEATURES
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 from tests import brute_force as brute
 from tests.compare import rows_of
 from tests.rows import LOGIN_MODEL, feature_rows, march
@@ -67,7 +67,7 @@ def test_a_trained_model_is_as_good_as_the_best_of_ten_fits(spark, dataset):
 
 
 def test_a_fit_does_not_depend_on_the_partitioning(spark, odd):
-    features = Dataset(spark, odd).features()
+    features = open_dataset(spark, odd).features()
     one, other = (training.fit_model(rows, march(1)) for rows in (features, features.repartition(5, "webinars_90d")))
     assert one.n_rows == other.n_rows
     assert np.allclose(one.model.centroids, other.model.centroids)

@@ -12,7 +12,7 @@ from adoptgauge.model.geometry import POINT, model_inputs, project
 from adoptgauge.model.online import Centroids, learn_by_day
 from adoptgauge.model.segment_model import oldest_model
 from adoptgauge.queries import streams
-from adoptgauge.sources.dataset import Dataset
+from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.streaming.events import EventCuration, SignInMatches, Visits
 from adoptgauge.streaming.job import StreamJob
 from adoptgauge.streaming.monitoring import DriftWarnings
@@ -81,7 +81,7 @@ def test_centroids_learn_every_day_once_and_in_order(spark, dataset, stops):
 
 
 def test_days_learn_the_same_whether_or_not_they_share_a_job(spark, odd):
-    data = Dataset(spark, odd)
+    data = open_dataset(spark, odd)
     model = oldest_model(data.models())
     points = project(model_inputs(data.features(), "dt"), model).select("dt", *POINT)
     start = Centroids(np.array(model.centroids), np.zeros(4, np.int64))
