@@ -51,7 +51,7 @@ def project(inputs: DataFrame, model: SegmentModel) -> DataFrame:
 def nearest(points: DataFrame, centroids: Sequence[Sequence[Term]], *keep: str) -> DataFrame:
     """The `keep` columns, the point, the `label` of the nearest centroid (ties lowest) and its `sq_distance`."""
     distances = [squared_distance(POINT, centroid) for centroid in centroids]
-    return _with_least(points, [*keep, *POINT], distances, "label", "sq_distance")
+    return with_least(points, [*keep, *POINT], distances, "label", "sq_distance")
 
 
 def locate(inputs: DataFrame, model: SegmentModel) -> DataFrame:
@@ -72,7 +72,7 @@ def label_by_day(inputs: DataFrame, models: Mapping[date, SegmentModel], name: s
     weights = [[f"weight_{label}_{i}" for i in range(len(terms))] for label in range(N_SEGMENTS)]
     rows = [(day, *np.vstack(model.decision_rule()).T.ravel().tolist()) for day, model in models.items()]
     joined = with_numbers(inputs, schema_of(dt=DATE), list(chain(*weights)), rows)
-    return _with_least(joined, inputs.columns, [weighted_sum(row, terms) for row in weights], name, "cost").drop("cost")
+    return with_least(joined, inputs.columns, [weighted_sum(row, terms) for row in weights], name, "cost").drop("cost")
 
 
 def with_numbers(rows: DataFrame, head: StructType, names: Sequence[str], values: Sequence[Sequence]) -> DataFrame:
@@ -81,7 +81,7 @@ def with_numbers(rows: DataFrame, head: StructType, names: Sequence[str], values
     return rows.join(lookup_frame(rows.sparkSession, values, schema), head.names[0])
 
 
-def _with_least(rows: DataFrame, keep: Sequence[str], costs: Sequence[str], position: str, least: str) -> DataFrame:
+def with_least(rows: DataFrame, keep: Sequence[str], costs: Sequence[str], position: str, least: str) -> DataFrame:
     """The `keep` columns, the position of the least of `costs` (the first on ties), and that cost."""
     names = [f"cost_{i}" for i in range(len(costs))]
     first = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(names[:-1]))

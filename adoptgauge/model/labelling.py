@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.frames import stack, top_rows
+from adoptgauge.functions.numbers import by_position, sql, squared_distance
 from adoptgauge.functions.text import is_present
 from adoptgauge.model import kmeans
-from adoptgauge.model.geometry import POINT, locate, locate_by_day, model_inputs, nearest, project
+from adoptgauge.model.geometry import POINT, locate, locate_by_day, model_inputs, nearest, project, with_least
 from adoptgauge.model.segment_model import SegmentModel, models_in_force
 from adoptgauge.model.silhouette import daily_squared_silhouette, euclidean_silhouette
 from adoptgauge.operators.periods import distinct_days
@@ -49,6 +51,25 @@ def outliers(features: DataFrame, model: SegmentModel, places: int) -> DataFrame
     return ranked.select("segment", "place", "customer_id", "distance")
 
 
+def borders(features: DataFrame, model: SegmentModel, margin: float) -> DataFrame:
+    """Per segment and the `neighbour` whose border is closest: its rows, and those within `margin` of that border.
+
+    The border of two segments is the plane midway between their centroids. A point's distance to it is
+    the difference of its squared distances to the two, over twice the distance between them.
+    """
+    distances = []
+    for centroid in model.centroids:
+        apart = by_position("label", [math.dist(centroid, own) for own in model.centroids])
+        beyond = f"{squared_distance(POINT, centroid)} - sq_distance"
+        distances.append(f"coalesce(try_divide({beyond}, 2 * {apart}), {sql(math.inf)})")
+    closest = with_least(locate(model_inputs(features), model), ["label"], distances, "neighbour", "distance")
+    return closest.groupBy(F.col("label").alias("segment"), "neighbour").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("distance") < margin).alias("n_borderline"),
+        F.avg("distance").alias("mean_distance"),
+    )
+
+
 def model_silhouette(features: DataFrame, model: SegmentModel) -> DataFrame:
     """The Euclidean silhouette of a model's labels, per segment and overall."""
     points = project(model_inputs(features), model)

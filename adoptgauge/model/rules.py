@@ -19,6 +19,7 @@ from adoptgauge.model.segment_model import SegmentModel
 from adoptgauge.schemas import MODEL_FEATURES
 
 THRESHOLDS_PER_FEATURE = 128
+CONDITIONS_TYPE = "array<struct<feature: string, op: string, threshold: double>>"
 
 
 class Condition(NamedTuple):
@@ -50,7 +51,7 @@ def learn_rules(features: DataFrame, model: SegmentModel, max_conditions: int, s
         .agg(F.count("*").alias("n"))
         .groupBy("rule_id")
         .agg(
-            F.expr(f"CAST({conditions} AS array<struct<feature: string, op: string, threshold: double>>) AS conditions"),
+            F.expr(f"CAST({conditions} AS {CONDITIONS_TYPE}) AS conditions"),
             F.expr("min(struct(-n, label)).label AS segment"),
             F.sum("n").alias("n_rows"),
             F.max("n").alias("n_correct"),

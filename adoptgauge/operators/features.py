@@ -19,6 +19,7 @@ from adoptgauge.functions import codes
 from adoptgauge.functions.text import is_present, parse_number
 from adoptgauge.functions.times import midnight, utc_date
 from adoptgauge.operators.curation import curate, curate_timed
+from adoptgauge.operators.periods import spread_over_days
 from adoptgauge.schemas import FEATURES, RAW_TABLES
 
 
@@ -132,10 +133,7 @@ def customer_features(curated: Mapping[str, DataFrame], days: DayRange, scope: S
     if len(days) == 1 or scope == Scope.DELIVERY:
         daily = spans.withColumnRenamed("first_day", "dt")
     else:
-        # Rows that count for the same days are added up first, which leaves any customer only a few. These
-        # are brought together before they are spread over their days, so the copies are never shuffled.
-        spans = spans.groupBy("customer_id", "first_day", "last_day").agg(*counter_sums(spans))
-        daily = spans.repartition("customer_id").withColumn("dt", F.explode(F.sequence("first_day", "last_day")))
+        daily = spread_over_days(spans.groupBy("customer_id", "first_day", "last_day").agg(*counter_sums(spans)))
     totals = daily.groupBy("customer_id", "dt").agg(*counter_sums(daily))
     return features_from_totals(roster.join(totals, ["customer_id", "dt"], "left")).selectExpr(*FEATURES.names)
 

@@ -27,9 +27,8 @@ def damp(labelled: DataFrame, delta: float = DEFAULT_DELTA, carried: DataFrame |
     if carried is not None:
         rows = rows.union(carried.selectExpr("customer_id", "dt", "score", "segment", "true"))
     damped = _with_moves(rows).withColumn("segment", _final_segment(delta)).withColumn("switched", _switched("segment"))
-    is_new = """CASE WHEN NOT is_carried THEN true
-                     WHEN days_since IS NULL THEN false
-                     ELSE raise_error(concat('a day on or before ', string(dt), ' came after that day was assigned')) END"""
+    too_late = "raise_error(concat('a day on or before ', string(dt), ' came after that day was assigned'))"
+    is_new = f"CASE WHEN NOT is_carried THEN true WHEN days_since IS NULL THEN false ELSE {too_late} END"
     return damped.where(is_new).select("customer_id", "dt", "score", "new_label", "segment", "switched")
 
 

@@ -71,3 +71,12 @@ def in_both_roles(rows: DataFrame) -> DataFrame:
     """
     doubled = rows.withColumn("is_baseline", F.expr("explode(array(false, true))"))
     return doubled.withColumn("dt", F.expr("date_add(dt, int(is_baseline))"))
+
+
+def spread_over_days(spans: DataFrame, column: str = "dt") -> DataFrame:
+    """Of one row per customer, `first_day` and `last_day`, a copy for each day from the first to the last.
+
+    A customer's rows are brought together first, so that grouping the copies by customer and day needs
+    no shuffle. The calendar bounds how many rows that is.
+    """
+    return spans.repartition("customer_id").withColumn(column, F.explode(F.sequence("first_day", "last_day")))

@@ -56,8 +56,7 @@ def column_profile(delivered: Mapping[str, DataFrame]) -> DataFrame:
 
 def customer_mentions(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """One row (table_name, customer_id, ingest_date) for each delivered row that names a customer."""
-    parts = (rows.selectExpr(f"'{name}' AS table_name", "customer_id", "ingest_date") for name, rows in delivered.items())
-    return stack(parts).where(is_present("customer_id"))
+    return _of_all_tables(delivered, "customer_id", "ingest_date").where(is_present("customer_id"))
 
 
 def orphan_ids(customers: DataFrame, delivered: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,7 +76,7 @@ def orphan_ids(customers: DataFrame, delivered: Mapping[str, DataFrame]) -> Data
 
 def resent_rows(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """Split each delivery into new records, records sent before, and extra copies within it."""
-    arrived = _arrivals(delivered)
+    arrived = _of_all_tables(delivered, "ingest_date AS dt")
     days = distinct_days(arrived)
     schedules = stack(
         _sending_schedules(rows, RAW_TABLES[name], days).withColumn("table_name", F.lit(name))
@@ -96,8 +95,9 @@ def resent_rows(delivered: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _arrivals(delivered: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(rows.selectExpr(f"'{name}' AS table_name", "ingest_date AS dt") for name, rows in delivered.items())
+def _of_all_tables(delivered: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """Columns that the tables have in common, beside the `table_name` of each row."""
+    return stack(rows.selectExpr(f"'{name}' AS table_name", *columns) for name, rows in delivered.items())
 
 
 def _sending_schedules(rows: DataFrame, table: RawTable, days: Sequence[date]) -> DataFrame:
@@ -122,12 +122,12 @@ def delivery_volumes(delivered: Mapping[str, DataFrame], n_days: int, factor: fl
     A delivery is 'low' or 'high' when it is off by more than `factor`, and 'missing' without rows. The
     median keeps a backlog or one bad day from setting the norm; with fewer than three days it is 'unjudged'.
     """
-    tally = _arrivals(delivered).groupBy("table_name", "dt").agg(F.count("*").alias("n_rows"))
+    arrived = _of_all_tables(delivered, "ingest_date AS dt")
+    tally = arrived.groupBy("table_name", "dt").agg(F.count("*").alias("n_rows"))
     expected = calendar(tally).withColumn("table_name", F.explode(F.lit(list(delivered))))
     before = Window.partitionBy("table_name").orderBy("dt").rowsBetween(-n_days, -1)
-    daily = expected.join(tally, ["table_name", "dt"], "left").withColumn(
-        "usual_rows", F.when(F.count("n_rows").over(before) >= MIN_DAYS_FOR_NORM, F.percentile("n_rows", 0.5).over(before))
-    )
+    norm = F.when(F.count("n_rows").over(before) >= MIN_DAYS_FOR_NORM, F.percentile("n_rows", 0.5).over(before))
+    daily = expected.join(tally, ["table_name", "dt"], "left").withColumn("usual_rows", norm)
     rows, usual = F.col("n_rows"), F.col("usual_rows")
     status = (
         F.when(rows.isNull(), "missing")

@@ -33,6 +33,16 @@ def score_breakdown(features: DataFrame) -> DataFrame:
 def compare_formulas(features: DataFrame, candidate: Sequence[Pillar], band_width: int) -> DataFrame:
     """Per band of current scores: how the rows would score under other pillars, and how many change band."""
     scored = with_score(features).withColumn("candidate", adoption_score(features.columns, candidate))
+    return _band_moves(scored, band_width)
+
+
+def compare_features(features: DataFrame, candidate: DataFrame, band_width: int) -> DataFrame:
+    """`compare_formulas` for the same formula on other features. Both have one row per customer and day."""
+    candidates = with_score(candidate).selectExpr("customer_id", "dt", "score AS candidate")
+    return _band_moves(with_score(features).join(candidates, ["customer_id", "dt"]), band_width)
+
+
+def _band_moves(scored: DataFrame, band_width: int) -> DataFrame:
     band, candidate_band = (F.floor(F.col(name) / band_width) * band_width for name in ("score", "candidate"))
     return scored.groupBy(band.alias("band")).agg(
         F.count("*").alias("n_rows"),

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from adoptgauge.days import ONE_DAY, Day, DayRange
 from adoptgauge.model.kmeans import DEFAULT_SEED
@@ -83,35 +84,30 @@ def _run(store: Store, source: Source, days: DayRange, settings: RunSettings, re
         else:
             stages.build_features(store, todo, settings.scope)
 
+    curate = partial(stages.curate, store, source)
+    score = partial(stages.score, store)
+    train = partial(stages.train, store, training_days=settings.training_days, seed=settings.seed)
+    assign = partial(stages.assign, store, delta=settings.delta, model_as_of=settings.model_as_of)
+    monitor = partial(stages.monitor, store)
+
     progress = _Progress(days, redo)
     if isinstance(source, Deliveries):
-        progress.catch_up("curate", lambda todo: stages.curate(store, source, todo), stages.curated_days(store))
-    progress.catch_up("features", build_features, store.features.finished(), stages.curated_days(store))
-    features = store.features.finished()
-    progress.catch_up("score", lambda todo: stages.score(store, todo), store.scores.finished(), features)
+        progress.catch_up("curate", curate, stages.curated_at(store, days))
+    progress.catch_up("features", build_features, store.features.finished_at(days), stages.curated_at(store, days))
+    features = store.features.finished_at(days)
+    progress.catch_up("score", score, store.scores.finished_at(days), features)
     if settings.model_as_of is None:
-        progress.catch_up(
-            "train",
-            lambda todo: stages.train(store, todo, settings.training_days, settings.seed),
-            store.models.finished(),
-            features,
-        )
-    published = store.segments.finished()
-    progress.catch_up(
-        "assign",
-        lambda todo: stages.assign(store, todo, settings.delta, settings.model_as_of),
-        published,
-        store.scores.finished(),
-        store.models.finished(),
-        store.assignments.finished(),
-        {days.first: published.get(days.first - ONE_DAY, 0)},
-    )
+        progress.catch_up("train", train, store.models.finished_at(days), features)
+    published = store.segments.finished_at(days.with_day_before())
+    day_before = {days.first: published.get(days.first - ONE_DAY, 0)}
+    same_day = [table.finished_at(days) for table in (store.scores, store.models, store.assignments)]
+    progress.catch_up("assign", assign, published, day_before, *same_day)
     if settings.database is not None:
         catalog = Catalog(store, settings.database)
         catalog.serve_scores()
         catalog.serve_segments()
     if settings.monitor:
-        progress.catch_up("monitor", lambda todo: stages.monitor(store, todo), stages.monitored_days(store))
+        progress.catch_up("monitor", monitor, stages.monitored_at(store, days))
 
 
 class _Progress:

@@ -42,7 +42,7 @@ def _counterparts(store: Store, models: Sequence[SegmentModel]) -> dict[tuple[da
     matchings = []
     if len(lineage) > 1:
         matchings.append(align_with_predecessors(store.features.read(model.as_of for model in models), lineage))
-    if not earlier and first_day - ONE_DAY in store.segments.finished():
+    if not earlier and store.segments.finished([first_day - ONE_DAY]):
         matchings.append(_match_with_published(store, models[0]))
     return {(row.as_of, row.segment): row.previous_segment for rows in matchings for row in rows.collect()}
 

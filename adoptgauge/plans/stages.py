@@ -121,7 +121,7 @@ def assign(store: Store, days: DayRange, delta: float = DEFAULT_DELTA, model_as_
 
 def monitor(store: Store, days: DayRange) -> None:
     """Append each day's monitoring points, and only when they are stored its completion point."""
-    published = store.segments.finished()
+    published = store.segments.finished_at(days)
     segments = store.segments.read(days.with_day_before())
     with cached(score_tally(segments, "segment")) as tally:
         if empty := sorted(set(days) - set(distinct_days(tally))):
@@ -132,17 +132,17 @@ def monitor(store: Store, days: DayRange) -> None:
     store.metrics.append(completion_points(completed), {day: _completion_id(published[day]) for day in days})
 
 
-def monitored_days(store: Store) -> dict[date, int]:
-    """The days whose segments, as now published, have their completion point, and when they got it."""
-    emitted = store.metrics.finished()
-    wanted = {day: (day, _completion_id(time)) for day, time in store.segments.finished().items()}
+def monitored_at(store: Store, days: DayRange) -> dict[date, int]:
+    """Those of `days` whose segments, as now published, have their completion point, and when they got it."""
+    emitted = store.metrics.finished_at(days)
+    wanted = {day: (day, _completion_id(time)) for day, time in store.segments.finished_at(days).items()}
     return {day: emitted[emission] for day, emission in wanted.items() if emission in emitted}
 
 
-def curated_days(store: Store) -> dict[date, int]:
-    """The days on which all seven tables are curated, and when the last of them was."""
-    tables = [store.curated(name).finished() for name in RAW_TABLES]
-    return {day: max(table[day] for table in tables) for day in tables[0] if all(day in table for table in tables)}
+def curated_at(store: Store, days: DayRange) -> dict[date, int]:
+    """Those of `days` on which all seven tables are curated, and when the last of them was."""
+    tables = [store.curated(name).finished_at(days) for name in RAW_TABLES]
+    return {day: max(table[day] for table in tables) for day in days if all(day in table for table in tables)}
 
 
 def _completion_id(published_at: int) -> str:

@@ -44,7 +44,9 @@ def webinar_login_uplift(spark: SparkSession, folder: str, n_days: int = 14) ->
     return intervals.webinar_uplift(timed(data, "marketing"), timed(data, "channel_events"), n_days)
 
 
-def sign_in_failure_bursts(spark: SparkSession, folder: str, gap_seconds: int = 600, min_failures: int = 3) -> DataFrame:
+def sign_in_failure_bursts(
+    spark: SparkSession, folder: str, gap_seconds: int = 600, min_failures: int = 3
+) -> DataFrame:
     """List bursts of failed sign-ins, which keep customers from the logins that their score counts."""
     return intervals.failure_bursts(timed(open_dataset(spark, folder), "auth_events"), gap_seconds, min_failures)
 

@@ -146,6 +146,15 @@ def in_delivery(time: str, window: int) -> str:
     return "e.ingest_date = c.dt"
 
 
+def delivered_by_then(time: str, window: int) -> str:
+    return "e.ingest_date <= c.dt"
+
+
+def in_trailing_window(time: str, window: int) -> str:
+    return f"e.ingest_date <= c.dt AND {time}::DATE BETWEEN c.dt - {window - 1} AND c.dt"
+
+
+IS_LAST_DAY = "ingest_date = DATE '2024-03-14'"
 FIRST_DAY_FEATURES = features("ingest_date = DATE '2024-03-01'", in_delivery)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.days import Day, DayRange
 from adoptgauge.operators import behaviour, sketches
+from adoptgauge.operators.feature_audit import audit_features
 from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
 from adoptgauge.operators.periods import day_span
 from adoptgauge.plans import stages
@@ -45,6 +46,11 @@ def auth_features(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.auth_features(curated(open_dataset(spark, folder), "auth_events"))
 
 
+def feature_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each day's stored feature rows that contradict themselves, before they are scored or trained on."""
+    return audit_features(open_dataset(spark, folder).features())
+
+
 def approx_feature_quantiles(
     spark: SparkSession, folder: str, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:

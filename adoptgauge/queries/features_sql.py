@@ -1,17 +1,17 @@
 """The results of `features`, stated in DuckDB SQL."""
 
-from adoptgauge.queries.common_sql import FIRST_DAY_FEATURES, features, instant
-
-
-def _in_trailing_window(time: str, window: int) -> str:
-    return f"e.ingest_date <= c.dt AND {time}::DATE BETWEEN c.dt - {window - 1} AND c.dt"
-
-
-_LAST_DAY = "ingest_date = DATE '2024-03-14'"
+from adoptgauge.queries.common_sql import (
+    FIRST_DAY_FEATURES,
+    IS_LAST_DAY,
+    features,
+    in_trailing_window,
+    instant,
+    union_all,
+)
 
 DELIVERY_FEATURES = f"SELECT * EXCLUDE (dt) FROM {FIRST_DAY_FEATURES}"
-TRAILING_FEATURES = f"SELECT * EXCLUDE (dt) FROM {features(_LAST_DAY, _in_trailing_window)}"
-TRAILING_FEATURES_OF_ALL_DAYS = f"SELECT * EXCLUDE (dt) FROM {features('true', _in_trailing_window)}"
+TRAILING_FEATURES = f"SELECT * EXCLUDE (dt) FROM {features(IS_LAST_DAY, in_trailing_window)}"
+TRAILING_FEATURES_OF_ALL_DAYS = f"SELECT * EXCLUDE (dt) FROM {features('true', in_trailing_window)}"
 
 AUTH_FEATURES = f"""
 SELECT customer_id, count(*) AS attempts, count(*) FILTER (status = 'ok') AS successes,
@@ -22,3 +22,27 @@ SELECT customer_id, count(*) AS attempts, count(*) FILTER (status = 'ok') AS suc
 FROM (SELECT *, count(*) OVER (PARTITION BY customer_id, method) AS uses FROM auth_events)
 WHERE customer_id != '' GROUP BY customer_id
 """
+
+
+def _share_adds_up(share: str, part: str, total: str) -> str:
+    return f"""coalesce({part}, 0) BETWEEN 0 AND coalesce({total}, 0)
+               AND abs({share} - CASE WHEN {total} > 0 THEN coalesce({part}, 0) / {total} ELSE 0 END) <= 1e-9"""
+
+
+_SOUND_ROW = {
+    "has_customer": "customer_id != ''",
+    "stamped_with_its_day": "asof_date = dt::VARCHAR",
+    "flags_are_0_or_1": "robo_advice_flag IN (0, 1) AND e_statement_flag IN (0, 1)",
+    "counts_not_negative": "app_logins_30d >= 0 AND webinars_90d >= 0",
+    "mean_amount_finite": "isfinite(coalesce(avg_notional_90d, 0))",
+    "trade_share_adds_up": _share_adds_up("pct_trades_digital_90d", "trades_digital_90d", "trades_total_90d"),
+    "ticket_share_adds_up": _share_adds_up(
+        "pct_tickets_resolved_digital_90d", "tickets_resolved_digital_90d", "tickets_total_90d"
+    ),
+}
+
+BROKEN_FEATURE_RULES = union_all(
+    f"""SELECT dt, '{rule}' AS rule, count(*) AS n_rows, count(*) - count(*) FILTER ({holds}) AS n_broken
+        FROM feature_history GROUP BY dt"""
+    for rule, holds in _SOUND_ROW.items()
+)

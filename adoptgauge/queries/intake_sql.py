@@ -4,7 +4,8 @@ from adoptgauge.queries.common_sql import EVENT_TIMES, RAW_COLUMNS, calendar, in
 
 _DELIVERED_TIMES = union_all(
     f"""SELECT '{table}' AS table_name, ingest_date AS dt, customer_id, {table in EVENT_TIMES} AS is_event,
-               {instant(EVENT_TIMES[table]) if table in EVENT_TIMES else 'NULL::TIMESTAMP'} AS event_time FROM {table}"""
+               {instant(EVENT_TIMES[table]) if table in EVENT_TIMES else 'NULL::TIMESTAMP'} AS event_time
+        FROM {table}"""
     for table in RAW_COLUMNS
 )
 

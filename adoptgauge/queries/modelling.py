@@ -20,7 +20,9 @@ from adoptgauge.queries.common import FIRST_DAY, scratch_store, training_window
 from adoptgauge.schemas import DATE, DOUBLE, INT, LONG, MODEL_FEATURES, TEXT, VECTOR, schema_of
 from adoptgauge.sources.dataset import open_dataset
 
-SCALER_REPORT = schema_of(feature=TEXT, position=INT, n_rows=LONG, first_dt=DATE, last_dt=DATE, mean=DOUBLE, scale=DOUBLE)
+SCALER_REPORT = schema_of(
+    feature=TEXT, position=INT, n_rows=LONG, first_dt=DATE, last_dt=DATE, mean=DOUBLE, scale=DOUBLE
+)
 CORRELATION_REPORT = schema_of(feature_a=TEXT, feature_b=TEXT, covariance=DOUBLE, correlation=DOUBLE)
 COMPONENT_REPORT = schema_of(component=INT, variance=DOUBLE, variance_ratio=DOUBLE, loadings=VECTOR)
 
@@ -135,6 +137,12 @@ def segment_outliers(spark: SparkSession, folder: str, places: int = 20) -> Data
     return labelling.outliers(on_latest_day(data.features()), newest_model(data.models()), places)
 
 
+def segment_borders(spark: SparkSession, folder: str, margin: float = 0.1) -> DataFrame:
+    """Count the latest rows so close to another segment that a small change flips them, which hysteresis damps."""
+    data = open_dataset(spark, folder)
+    return labelling.borders(on_latest_day(data.features()), newest_model(data.models()), margin)
+
+
 def segment_rules(spark: SparkSession, folder: str, max_conditions: int = 4) -> DataFrame:
     """Learn a few readable feature rules that reproduce the newest model's segments."""
     data = open_dataset(spark, folder)

@@ -90,3 +90,17 @@ SELECT dt, count(*) AS n_rows, count(DISTINCT label)::INT AS n_labels,
        avg(distance ** 2) AS mean_sq_distance
 FROM points LEFT JOIN sides USING (row_id) GROUP BY dt
 """
+
+SEGMENT_BORDERS = f"""
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, point, label, as_of FROM {located(LATEST_FEATURES)}),
+rivals AS (
+    SELECT n, point, label, centroids[label + 1] AS own, unnest(centroids) AS other, unnest(range(4))::INT AS neighbour
+    FROM numbered JOIN segment_models USING (as_of)),
+closest AS (
+    SELECT label, neighbour,
+           (list_distance(point, other) ** 2 - list_distance(point, own) ** 2) / 2 / list_distance(own, other) AS gap
+    FROM rivals WHERE neighbour != label QUALIFY row_number() OVER (PARTITION BY n ORDER BY gap, neighbour) = 1)
+SELECT label AS segment, neighbour, count(*) AS n_rows, count(*) FILTER (gap < 0.1) AS n_borderline,
+       avg(gap) AS mean_distance
+FROM closest GROUP BY ALL
+"""

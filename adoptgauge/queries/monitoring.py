@@ -69,7 +69,8 @@ def aligned_churn_series(spark: SparkSession, folder: str) -> DataFrame:
 def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Find which model features drifted from one day to the next."""
     drifted = alarms.PSI_HIGH.is_breached(F.col("psi")).alias("drifted")
-    return drift.feature_psi(open_dataset(spark, folder).features()).select("dt", "feature", "n_outside", "psi", drifted)
+    measured = drift.feature_psi(open_dataset(spark, folder).features())
+    return measured.select("dt", "feature", "n_outside", "psi", drifted)
 
 
 def branch_drift_alarms(spark: SparkSession, folder: str, snapshot_day: Day = FIRST_DAY) -> DataFrame:

@@ -99,7 +99,8 @@ WITH pairs AS (
 numberings AS (
     SELECT dt, [code // 64, code // 16 % 4, code // 4 % 4, code % 4] AS targets, count(*) AS customers,
            avg((segment != previous)::INT) AS churn,
-           avg((CASE WHEN segment BETWEEN 0 AND 3 THEN targets[segment + 1] ELSE segment END != previous)::INT) AS left_over
+           avg((CASE WHEN segment BETWEEN 0 AND 3 THEN targets[segment + 1] ELSE segment END != previous)::INT)
+               AS left_over
     FROM pairs WHERE list_unique(targets) = 4 GROUP BY dt, targets)
 SELECT dt, customers, churn, min(left_over) AS aligned_churn, min(left_over) < churn AS renumbered
 FROM numberings GROUP BY dt, customers, churn

@@ -1,9 +1,7 @@
 """The results of `runs` that do not depend on a fit, stated in DuckDB SQL."""
 
-from adoptgauge.queries.common_sql import assigned_after_history, features
+from adoptgauge.queries.common_sql import assigned_after_history, delivered_by_then, features
 
-_CUMULATIVE_FEATURES = features(
-    "ingest_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-14'", lambda time, window: "e.ingest_date <= c.dt"
-)
+_CUMULATIVE_FEATURES = features("ingest_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-14'", delivered_by_then)
 
 BACKFILLED_ASSIGNMENTS = f"SELECT * FROM {assigned_after_history(_CUMULATIVE_FEATURES)}"

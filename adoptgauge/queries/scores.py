@@ -57,6 +57,13 @@ def score_formula_comparison(
     return scoring.compare_formulas(features, pillars, band_width)
 
 
+def score_window_comparison(spark: SparkSession, folder: str, as_of: Day = LAST_DAY, band_width: int = 10) -> DataFrame:
+    """Show how a day's scores would move from counting all delivered events to true trailing windows."""
+    delivered, day = open_dataset(spark, folder).raw_tables(FEATURE_TABLES), DayRange.of(as_of)
+    all_events, windowed = (delivered_features(delivered, day, scope) for scope in (Scope.CUMULATIVE, Scope.TRAILING))
+    return scoring.compare_features(all_events, windowed, band_width)
+
+
 def rescore_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the score of every feature row under the current formula, beside the scores published at the time."""
     store = scratch_store(spark)

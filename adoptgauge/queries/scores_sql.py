@@ -1,7 +1,7 @@
 """The results of `scores`, stated in DuckDB SQL."""
 
 from adoptgauge.queries import common_sql as common
-from adoptgauge.queries.common_sql import DAILY_SEGMENTS, FIRST_DAY_FEATURES, SCORE, union_all
+from adoptgauge.queries.common_sql import DAILY_SEGMENTS, FIRST_DAY_FEATURES, IS_LAST_DAY, SCORE, union_all
 
 CUSTOMER_SCORES = f"SELECT customer_id, asof_date, {SCORE} AS score FROM {FIRST_DAY_FEATURES}"
 HISTORY_SCORES = f"SELECT customer_id, asof_date, {SCORE} AS score, dt FROM feature_history"
@@ -95,15 +95,26 @@ FROM (SELECT score, coalesce(home, 'unknown') AS branch, coalesce(joined, 'unkno
 GROUP BY CUBE (branch, cohort)
 """
 
-FORMULA_COMPARISON = f"""
-SELECT band, count(*) AS n_rows, avg(score) AS mean_score, avg(candidate) AS mean_candidate,
-       count(*) FILTER (candidate >= band + 10) AS moved_up, count(*) FILTER (candidate < band) AS moved_down,
-       max(abs(candidate - score))::BIGINT AS largest_change
-FROM (SELECT {SCORE} AS score, (floor(score / 10) * 10)::BIGINT AS band,
-             {SCORE.replace(common.ENGAGEMENT, common.clamped('webinars_90d', 4))} AS candidate
-      FROM {common.LATEST_FEATURES})
-GROUP BY band
-"""
+
+def _band_moves(scored: str) -> str:
+    """Per band of ten points, how rows (score, candidate) move."""
+    return f"""
+        SELECT band, count(*) AS n_rows, avg(score) AS mean_score, avg(candidate) AS mean_candidate,
+               count(*) FILTER (candidate >= band + 10) AS moved_up, count(*) FILTER (candidate < band) AS moved_down,
+               max(abs(candidate - score))::BIGINT AS largest_change
+        FROM (SELECT *, (floor(score / 10) * 10)::BIGINT AS band FROM ({scored})) GROUP BY band"""
+
+
+FORMULA_COMPARISON = _band_moves(
+    f"""SELECT {SCORE} AS score, {SCORE.replace(common.ENGAGEMENT, common.clamped('webinars_90d', 4))} AS candidate
+        FROM {common.LATEST_FEATURES}"""
+)
+
+WINDOW_COMPARISON = _band_moves(
+    f"""FROM (SELECT customer_id, {SCORE} AS score FROM {common.features(IS_LAST_DAY, common.delivered_by_then)})
+        JOIN (SELECT customer_id, {SCORE} AS candidate FROM {common.features(IS_LAST_DAY, common.in_trailing_window)})
+        USING (customer_id)"""
+)
 
 
 def _counted_once(table: str, key: str = "NULL", winner: str = "ingest_date") -> str:
@@ -134,12 +145,11 @@ _ONCE = {
         + _texts("resolved_via", "resolve_secs", "opened_ts", "opened_via", "customer_id"),
     ),
 }
-_LAST_DAY = "ingest_date = DATE '2024-03-14'"
 _SCORED = f"""SELECT customer_id, {SCORE} AS score,
     app_logins_30d + webinars_90d + coalesce(trades_total_90d, 0) + coalesce(tickets_total_90d, 0) AS n"""
 
 SCORES_WITHOUT_REPEATS = f"""
 SELECT customer_id, sent.score, clean.score AS clean_score, sent.n - clean.n AS surplus_rows
-FROM ({_SCORED} FROM {common.features(_LAST_DAY, lambda time, window: 'e.ingest_date <= c.dt')}) sent
-JOIN ({_SCORED} FROM {common.features(_LAST_DAY, lambda time, window: 'true', _ONCE)}) clean USING (customer_id)
+FROM ({_SCORED} FROM {common.features(IS_LAST_DAY, common.delivered_by_then)}) sent
+JOIN ({_SCORED} FROM {common.features(IS_LAST_DAY, lambda time, window: 'true', _ONCE)}) clean USING (customer_id)
 """

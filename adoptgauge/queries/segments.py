@@ -23,7 +23,9 @@ from adoptgauge.queries.scores import publish_scores
 from adoptgauge.sources.dataset import open_dataset
 
 
-def assign_segments(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, delta: float = DEFAULT_DELTA) -> DataFrame:
+def assign_segments(
+    spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, delta: float = DEFAULT_DELTA
+) -> DataFrame:
     """Publish a day's segments under the newest model, keeping yesterday's where the score barely moved."""
     data, store, day = open_dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
     inputs = [lambda: import_predecessors(data, store, day.first), lambda: publish_scores(data, store, day)]
@@ -39,7 +41,9 @@ def hysteresis_replay(spark: SparkSession, folder: str, delta: float = DEFAULT_D
     return damped.selectExpr("customer_id", "dt", "score", "new_label", "segment", "segment != new_label AS held")
 
 
-def hysteresis_delta_sweep(spark: SparkSession, folder: str, deltas: Sequence[int] = (0, 2, 5, 10, 15, 20)) -> DataFrame:
+def hysteresis_delta_sweep(
+    spark: SparkSession, folder: str, deltas: Sequence[int] = (0, 2, 5, 10, 15, 20)
+) -> DataFrame:
     """Show how the damping trades segment churn against customers held in an outdated segment."""
     data = open_dataset(spark, folder)
     return hysteresis.delta_sweep(daily_labels(data.features(), newest_model(data.models())), deltas)

@@ -1,6 +1,6 @@
 """The Spark session of the command line.
 
-The library gives the same results in any session; these settings only make it faster.
+The library gives the same results in any session; these settings only make it faster and leaner.
 """
 
 from __future__ import annotations
@@ -17,10 +17,25 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run compiles more plans than the 100 that Spark keeps, and a backfill or a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session here adds classes of its own, so all can share one class loader and its compiled plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streams keep counters per customer, which belong on disk and not on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing a folder is cheaper than starting a job to do it, and pauses do no harm.
+LOCAL_TUNING = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(app_name: str = "adoptgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, sizing and checkpoint folder come from spark-submit."""
@@ -30,4 +45,4 @@ def build_session(app_name: str = "adoptgauge", settings: Mapping[str, str] | No
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with as many shuffle partitions as cores."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session(settings={**sizing, **(settings or {})})
+    return build_session(settings={**sizing, **LOCAL_TUNING, **(settings or {})})

@@ -15,7 +15,6 @@ from adoptgauge.days import DayRange
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import small_frame, stack
 from adoptgauge.sources import files
-from adoptgauge.sources.files import ANY_DAY
 
 
 @dataclass(frozen=True)
@@ -35,30 +34,36 @@ class DayTable:
     def folder(self, day: date | str) -> str:
         return f"{self.root}/{self.day_column}={day}"
 
-    def finished(self) -> dict[date, int]:
-        """The finished days in order, each with the time in milliseconds at which it was finished."""
-        markers = files.find(self.spark, f"{self.folder(ANY_DAY)}/{files.FINISHED_MARKER}")
-        return dict(sorted((files.day_in_path(path, self.day_column), time) for path, time in markers.items()))
+    def present(self, days: Iterable[date] | None = None) -> list[date]:
+        """Those of `days` (default any) that have a folder, finished or not, in order."""
+        return files.days_below(self.spark, self.root, self.day_column, days)
 
-    def present(self) -> list[date]:
-        """The days that have a folder, finished or not, in order."""
-        return files.days_below(self.spark, self.root, self.day_column)
+    def finished(self, days: Iterable[date] | None = None) -> list[date]:
+        """Those of `days` (default any) that are finished, in order."""
+        markers = files.find(self.spark, self._marker(files.any_of(days)))
+        return sorted(files.day_in_path(path, self.day_column) for path in markers)
+
+    def finished_at(self, days: Iterable[date]) -> dict[date, int]:
+        """Those of `days` that are finished, each with the time in milliseconds at which it was."""
+        markers = files.modification_times(self.spark, self._marker(files.any_of(days)))
+        return {files.day_in_path(path, self.day_column): time for path, time in markers.items()}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of these days (default all). A missing or unfinished day has no rows."""
-        finished = self.finished()
-        return self._load([day for day in (finished if days is None else days) if day in finished])
+        return self._load(self.finished(days))
 
     def require(self, days: Iterable[date]) -> DataFrame:
         """The rows of these days, all of which must be finished."""
-        wanted = sorted(set(days))
-        if missing := sorted(set(wanted) - self.finished().keys()):
+        wanted = set(days)
+        if missing := sorted(wanted.difference(self.finished(wanted))):
             raise MissingInputError(f"{self.root} has no finished day {', '.join(map(str, missing))}")
-        return self._load(wanted)
+        return self._load(sorted(wanted))
 
     def read_present(self) -> DataFrame:
         """The rows of every day folder, for tables written by tools that set no finished markers."""
-        return self._load(self.present())
+        if not (days := self.present()):
+            raise MissingInputError(f"{self.root} has no day folders")
+        return self._load(days)
 
     def stream(self) -> DataFrame:
         """The rows of all days as their files appear. A day that is written again arrives again."""
@@ -88,14 +93,17 @@ class DayTable:
         yield
         written = {d for d in self._unfinished(days) if d not in left_over or self._contents(d) != left_over[d]}
         empty = set(days or ()) - written
-        for day in filter(self._contents, empty):
+        for day in filter(self._contents, self.present(empty) if empty else ()):
             nothing = small_frame(self.spark, [], self.schema).drop(self.day_column)
             nothing.write.save(self.folder(day), self.file_format, "overwrite", **files.write_options(self.file_format))
-        files.create_files(self.spark, [f"{self.folder(day)}/{files.FINISHED_MARKER}" for day in written | empty])
+        files.create_files(self.spark, [self._marker(day) for day in written | empty])
+
+    def _marker(self, day: date | str) -> str:
+        return f"{self.folder(day)}/{files.FINISHED_MARKER}"
 
     def _unfinished(self, days: DayRange | None) -> set[date]:
-        unfinished = set(self.present()) - self.finished().keys()
-        return unfinished if days is None else unfinished & set(days)
+        present = self.present(days)
+        return set(present).difference(self.finished(days)) if present else set()
 
     def _contents(self, day: date) -> set[str]:
         return set(files.find(self.spark, f"{self.folder(day)}/[^_.]*"))
@@ -106,8 +114,7 @@ class DayTable:
     def _scan(self, days: list[date], file_format: str) -> DataFrame:
         """Every file of that format below the days' folders, at any depth."""
         folders, only = [self.folder(day) for day in days], {"pathGlobFilter": f"*.{file_format}"}
-        any_of_them = self.folder("{" + ",".join(map(str, days)) + "}")
-        if not days or not files.exists(self.spark, f"{any_of_them}/*/*"):
+        if not days or not files.exists(self.spark, f"{self.folder(files.any_of(days))}/*/*"):
             return files.read_folders(self.spark, folders, self.schema, file_format, basePath=self.root, **only)
         # Partition discovery rejects folders that are nested unevenly, so the day is cut out of each path.
         stored = StructType([field for field in self.schema if field.name != self.day_column])
@@ -127,7 +134,7 @@ class PublishedTable(DayTable):
     file_format: str = "csv"
 
     def discover(self) -> tuple[DataFrame, dict[date, str]]:
-        """The rows of `read_present`, and the format in which each day was found."""
+        """The rows and the format of every day folder, also of folders written without a marker."""
         return self._load_found(self.present())
 
     def _load(self, days: list[date]) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import date
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,8 @@ from adoptgauge.frames import small_frame
 
 FINISHED_MARKER = "_SUCCESS"
 ANY_DAY = "????-??-??"
+HADOOP_PATH = "org.apache.hadoop.fs.Path"
+FILES_AT_ONCE = 8
 
 # RFC 4180 with a header. Text keeps its spaces and line breaks, and every file's header is checked.
 CSV_DIALECT = {
@@ -39,18 +43,20 @@ def write_options(file_format: str) -> dict[str, str]:
     return {**CSV_DIALECT, "maxRecordsPerFile": str(CSV_ROWS_PER_FILE)} if file_format == "csv" else {}
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop path object for a path, and its file system."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
+def any_of(days: Iterable[date] | None) -> str:
+    """A glob pattern for these days, or for any day."""
+    return ANY_DAY if days is None else "{" + ",".join(map(str, days)) + "}"
 
 
-def _matches(spark: SparkSession, pattern: str) -> Iterable:
-    located, file_system = _hadoop_path(spark, pattern)
-    return file_system.globStatus(located) or ()
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern. They leave the JVM as one text, not with one call each."""
+    if not (matches := _matches(spark, pattern)):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n").split("\n")
 
 
-def find(spark: SparkSession, pattern: str) -> dict[str, int]:
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The paths that match a glob pattern, each with its modification time in milliseconds."""
     return {status.getPath().toString(): status.getModificationTime() for status in _matches(spark, pattern)}
 
@@ -60,23 +66,29 @@ def exists(spark: SparkSession, pattern: str, min_bytes: int = 0) -> bool:
     return any(status.getLen() >= min_bytes for status in _matches(spark, pattern))
 
 
-def days_below(spark: SparkSession, root: str, column: str) -> list[date]:
-    """The days of the folders named `<root>/<column>=YYYY-MM-DD`, in order."""
-    return sorted(day_in_path(path, column) for path in find(spark, f"{root}/{column}={ANY_DAY}"))
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    path = _java(spark, HADOOP_PATH)(folder)
+    return _file_system(spark, path).getContentSummary(path).getLength()
 
 
-def create_files(spark: SparkSession, paths: Iterable[str], text: str = "") -> None:
-    """Create small files that all hold the same text, along with their folders."""
+def days_below(spark: SparkSession, root: str, column: str, days: Iterable[date] | None = None) -> list[date]:
+    """Those of `days` (default any) that have a folder `<root>/<column>=YYYY-MM-DD`, in order."""
+    return sorted(day_in_path(path, column) for path in find(spark, f"{root}/{column}={any_of(days)}"))
+
+
+def create_files(spark: SparkSession, paths: Sequence[str], text: str = "") -> None:
+    """Create small files on one file system that all hold the same text, along with their folders."""
+    if not paths:
+        return
+    path_class = _java(spark, HADOOP_PATH)
+    file_system = _file_system(spark, path_class(paths[0]))
 
     def create(path: str) -> None:
-        located, file_system = _hadoop_path(spark, path)
-        stream = file_system.create(located, True)
-        try:
+        with closing(file_system.create(path_class(path), True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
         list(pool.map(create, paths))
 
 
@@ -108,3 +120,17 @@ def replace_partitions(rows: DataFrame, root: str, columns: Sequence[str], file_
     """Replace the partitions that `rows` has rows for, and no others. A failed job replaces nothing."""
     options = {**write_options(file_format), "partitionOverwriteMode": "dynamic"}
     rows.write.save(root, file_format, "overwrite", list(columns), **options)
+
+
+# PySpark has no file system API, so these three reach for Hadoop's in the session's JVM.
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    path = _java(spark, HADOOP_PATH)(pattern)
+    return _file_system(spark, path).globStatus(path) or ()

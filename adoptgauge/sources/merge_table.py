@@ -2,75 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adoptgauge.sources import files
 
+DEFAULT_MAX_CHANGES = 16
+
+# A folder is not written again together with newer ones while it is more than so many times their size.
+REWRITE_RATIO = 2
+
+
+class Part(NamedTuple):
+    """A folder that holds the combined rows of the merges numbered `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
 
 @dataclass(frozen=True)
 class MergeTable:
-    """Numbered folders, each holding either the whole table or the changes of one merge.
+    """Folders named `<first>-<last>` after the merges whose rows they hold.
 
     `combine` reduces rows of the table's schema to one row per key, and must not depend on how the
     rows are ordered or grouped. A merge only ever adds a folder, so a stopped merge leaves the table
-    as it was, and it costs as much as its changes rather than the whole table. Reads combine the
-    newest whole folder with the changes after it; after `max_changes` of those, the next merge writes
-    the table whole again. Use 0 where most keys change in every merge.
+    as it was, and it costs as much as its changes rather than the whole table. Reads combine the oldest
+    folder with at most `max_changes` later ones; to keep to that, a merge takes the latest folders in
+    with its own rows. Use 0 where most keys change in every merge: the table is then always one folder.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
-    max_changes: int = 16
+    max_changes: int = DEFAULT_MAX_CHANGES
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        live = _live(self._finished())
-        rows = files.read_folders(self.spark, live, self.schema)
-        return self._combined(rows) if len(live) > 1 else rows
+        live = self._live()
+        return self._combined(self._rows(live)) if len(live) > 1 else self._rows(live)
 
     def version(self) -> int:
         """The number of the last finished merge, counted from 0; -1 before the first."""
-        return max(self._finished(), default=-1)
+        return max((part.last for part in self._finished()), default=-1)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Merge rows in. A `version` that the table has reached already is skipped, and gives False."""
-        finished = self._finished()
-        current = max(finished, default=-1)
+        live = self._live()
+        current = live[-1].last if live else -1
         if version is None:
             version = current + 1
         if version <= current:
             return False
-        live = _live(finished)
-        rows = changes.selectExpr(*self.schema.names)
-        whole = not live or len(live) > self.max_changes
-        if whole and live:
-            rows = rows.unionByName(files.read_folders(self.spark, live, self.schema))
-        folder = f"{self.root}/{version:09d}-{'whole' if whole else 'changes'}"
+        rows, first = changes.selectExpr(*self.schema.names), version
+        if taken := self._to_take_in(live):
+            rows, first = rows.unionByName(self._rows(taken)), taken[0].first
+        folder = f"{self.root}/{first:09d}-{version:09d}"
         self._combined(rows).write.parquet(folder, mode="overwrite")
         files.create_files(self.spark, [f"{folder}/{files.FINISHED_MARKER}"])
         return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. Running readers may, so they are left to a retention job."""
-        finished = self._finished()
-        return sorted(set(finished.values()) - set(_live(finished)))
+        return sorted(part.folder for part in set(self._finished()) - set(self._live()))
+
+    def _to_take_in(self, live: list[Part]) -> list[Part]:
+        """The latest parts, when there are too many. A long history is spared until they rival it in size."""
+        if len(live) <= self.max_changes:
+            return []
+        sizes = [files.total_bytes(self.spark, part.folder) for part in live]
+        kept = self.max_changes // 2
+        while kept and sizes[kept - 1] <= REWRITE_RATIO * sum(sizes[kept:]):
+            kept -= 1
+        return live[kept:]
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        return files.read_folders(self.spark, [part.folder for part in parts], self.schema)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows).to(self.schema)
 
-    def _finished(self) -> dict[int, str]:
-        markers = files.find(self.spark, f"{self.root}/*-{{whole,changes}}/{files.FINISHED_MARKER}")
-        names = sorted(marker.split("/")[-2] for marker in markers)
-        return {int(name.split("-")[0]): f"{self.root}/{name}" for name in names}
-
+    def _finished(self) -> list[Part]:
+        names = [path.split("/")[-2] for path in files.find(self.spark, f"{self.root}/*-*/{files.FINISHED_MARKER}")]
+        return [Part(*map(int, name.split("-")), f"{self.root}/{name}") for name in names]
 
-def _live(finished: dict[int, str]) -> list[str]:
-    """The newest whole folder and every folder after it."""
-    start = max((version for version, folder in finished.items() if folder.endswith("-whole")), default=0)
-    return [folder for version, folder in finished.items() if version >= start]
+    def _live(self) -> list[Part]:
+        """The parts that no later one has taken in, oldest first."""
+        live: list[Part] = []
+        for part in sorted(self._finished(), key=lambda part: part.last):
+            live = [*(earlier for earlier in live if earlier.last < part.first), part]
+        return live

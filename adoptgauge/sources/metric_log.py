@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,27 +31,27 @@ class MetricLog:
     def append_stamped(self, points: DataFrame, emissions: Mapping[date, str]) -> None:
         """`append` for points that have their `emitted_at` already."""
         ids = ", ".join(f"DATE'{day}', '{emission}'" for day, emission in emissions.items())
-        rows = points.selectExpr(*METRIC_POINTS.names, f"map({ids})[as_of] AS emission").hint("rebalance", "as_of")
+        rows = points.selectExpr(*METRIC_POINTS.names, f"map({ids})[as_of] AS emission")
+        if len(emissions) > 1:
+            rows = rows.hint("rebalance", "as_of")
         files.replace_partitions(rows, self.root, ["as_of", "emission"])
-        markers = [f"{self._folder(day, emission)}/{files.FINISHED_MARKER}" for day, emission in emissions.items()]
-        files.create_files(self.spark, markers)
+        files.create_files(self.spark, [self._marker(day, emission) for day, emission in emissions.items()])
 
-    def finished(self) -> dict[tuple[date, str], int]:
-        """Every finished emission as (day, id), with the time in milliseconds at which it was finished."""
-        markers = files.find(self.spark, f"{self._folder(files.ANY_DAY, '*')}/{files.FINISHED_MARKER}")
+    def finished_at(self, days: Iterable[date]) -> dict[tuple[date, str], int]:
+        """The finished emissions of these days as (day, id), each with the time in milliseconds at which it was."""
         return {
             (files.day_in_path(path, "as_of"), path.split("/")[-2].removeprefix("emission=")): time
-            for path, time in markers.items()
+            for path, time in files.modification_times(self.spark, self._marker(files.any_of(days), "*")).items()
         }
 
     def read(self) -> DataFrame:
         """The points of all finished emissions."""
-        folders = [self._folder(day, emission) for day, emission in self.finished()]
+        folders = [path.rsplit("/", 1)[0] for path in files.find(self.spark, self._marker(files.ANY_DAY, "*"))]
         return files.read_folders(self.spark, folders, METRIC_POINTS, basePath=self.root)
 
     def stream(self) -> DataFrame:
         """The points as their files appear."""
         return files.file_stream(self.spark, self.root, METRIC_POINTS)
 
-    def _folder(self, day: date | str, emission: str) -> str:
-        return f"{self.root}/as_of={day}/emission={emission}"
+    def _marker(self, day: date | str, emission: str) -> str:
+        return f"{self.root}/as_of={day}/emission={emission}/{files.FINISHED_MARKER}"

@@ -36,7 +36,7 @@ class BatchLog:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of these days (default all), each with the number of its `batch`."""
-        stored = files.days_below(self.spark, self.root, self.day_column)
-        folders = [f"{self.root}/{self.day_column}={day}" for day in stored if days is None or day in days]
+        stored = files.days_below(self.spark, self.root, self.day_column, days)
+        folders = [f"{self.root}/{self.day_column}={day}" for day in stored]
         schema = StructType([*self.schema, StructField("batch", LONG)])
         return files.read_folders(self.spark, folders, schema, basePath=self.root)

@@ -16,7 +16,7 @@ from adoptgauge.operators.behaviour import logins, timed_events
 from adoptgauge.operators.curation import curate_timed
 from adoptgauge.operators.features import WINDOW_DAYS
 from adoptgauge.operators.intervals import match_sign_ins, span_fragments, stitch_spans
-from adoptgauge.operators.periods import rows_per_day
+from adoptgauge.operators.periods import rows_per_day, spread_over_days
 from adoptgauge.schemas import BOOLEAN, DATE, LONG, RAW_TABLES, TEXT, TIMESTAMP, schema_of
 from adoptgauge.streaming.batch_log import BatchLog
 from adoptgauge.streaming.job import StreamJob, UpsertJob
@@ -88,9 +88,11 @@ class ChannelActivity(UpsertJob):
 
 
 class TrailingLogins(UpsertJob):
-    """Each customer's logins in the 30 days that end with each of `days`. A late login corrects them all."""
+    """Each customer's logins in the 30 days that end with each of `days`. A late login corrects them all.
+
+    Customers times days would outgrow a state store, so each batch adds its own counts to the table's.
+    """
 
-    output_mode = "update"
     schema = schema_of(customer_id=TEXT, day=DATE, app_logins_30d=LONG)
 
     def __init__(self, spark: SparkSession, folder: str, days: DayRange) -> None:
@@ -98,18 +100,20 @@ class TrailingLogins(UpsertJob):
         self.days = days
 
     def prepare(self, channel_events: DataFrame) -> DataFrame:
+        return logins(curate_timed(channel_events, CHANNEL_EVENTS)).select("customer_id", "ts")
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         first = F.greatest(utc_date("ts"), F.lit(self.days.first))
         last = F.least(F.date_add(utc_date("ts"), WINDOW_DAYS["channel_events"] - 1), F.lit(self.days.last))
         return (
-            logins(curate_timed(channel_events, CHANNEL_EVENTS))
-            .where(first <= last)
-            .select("customer_id", F.explode(F.sequence(first, last)).alias("day"))
-            .groupBy("customer_id", "day")
+            batch.where(first <= last)
+            .groupBy("customer_id", first.alias("first_day"), last.alias("last_day"))
             .agg(F.count("*").alias("app_logins_30d"))
+            .transform(spread_over_days, "day")
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id", "day").agg(F.max("app_logins_30d").alias("app_logins_30d"))
+        return rows.groupBy("customer_id", "day").agg(F.sum("app_logins_30d").alias("app_logins_30d"))
 
 
 class Visits(UpsertJob):

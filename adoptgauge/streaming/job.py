@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from adoptgauge.sources.merge_table import MergeTable
+from adoptgauge.sources.merge_table import DEFAULT_MAX_CHANGES, MergeTable
 
 
 class StreamJob(ABC):
@@ -48,10 +48,11 @@ class UpsertJob(StreamJob):
     """A job that merges each batch into one keyed table. Version 0 is left for rows that precede the stream."""
 
     schema: StructType
+    max_changes = DEFAULT_MAX_CHANGES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{self.folder}/table", self.schema, self.combine)
+        self.table = MergeTable(spark, f"{self.folder}/table", self.schema, self.combine, self.max_changes)
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:

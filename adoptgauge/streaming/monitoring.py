@@ -113,5 +113,5 @@ class DriftWarnings(UpsertJob):
             .when(warned, "withdrawn")
             .otherwise("clear")
         )
-        first_warning = (F.col("warning.n_rows").alias("rows_at_warning"), F.col("warning.value").alias("value_at_warning"))
+        first_warning = (F.expr("warning.n_rows AS rows_at_warning"), F.expr("warning.value AS value_at_warning"))
         return self.table.read().select("dt", "alarm", status.alias("status"), "n_rows", "value", *first_warning)

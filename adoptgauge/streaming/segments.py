@@ -25,8 +25,17 @@ class SegmentAssignment(UpsertJob):
     """
 
     schema = schema_of(
-        customer_id=TEXT, last_dt=DATE, score=INT, new_label=INT, segment=INT, days_seen=LONG, switches=LONG, days_held=LONG
+        customer_id=TEXT,
+        last_dt=DATE,
+        score=INT,
+        new_label=INT,
+        segment=INT,
+        days_seen=LONG,
+        switches=LONG,
+        days_held=LONG,
     )
+    # Every day touches nearly all customers.
+    max_changes = 0
 
     def __init__(self, spark: SparkSession, folder: str, model: SegmentModel, delta: float = DEFAULT_DELTA) -> None:
         super().__init__(spark, folder)

@@ -12,15 +12,28 @@ from adoptgauge.session import local_session
 from adoptgauge.sources.store import Store
 from tests.odd_tables import write_odd_tables
 
+# The tests read task metrics from the event log. These events repeat whole plans and are left out of it.
+BULKY_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Its time zone is far from UTC on purpose: no result may depend on it."""
+    """Its time zone is far from UTC on purpose, as no result may depend on it, and it refuses cross joins."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
     }
     session = local_session(os.cpu_count() or 2, settings)
     session.sparkContext.setLogLevel("OFF")

@@ -19,7 +19,7 @@ def deliver_day(landing, day: int) -> None:
         landing,
         march(day),
         customers=[f"{name},1,2020-01-01,B1,{number % 2}" for number, name in enumerate(names)],
-        channel_events=[f"{name},{march(day)}T0{i}:00:30,app,login,S" for n, name in enumerate(names) for i in range(n)],
+        channel_events=[f"K{n},{march(day)}T0{hour}:00:30,app,login,S" for n in range(8) for hour in range(n)],
         auth_events=[f"K1,{march(day)}T00:00:00,face,ok"],
         trades=[f"K1,{march(day)},O{day},fund,100,web"],
         tickets=[f"T1,K1,{march(day)},app,chat,60"],
@@ -29,14 +29,15 @@ def deliver_day(landing, day: int) -> None:
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory) -> Site:
     """A store in which the first day was run stage by stage, and the second as a whole."""
-    landing, store = tmp_path_factory.mktemp("landing"), tmp_path_factory.mktemp("store")
+    store = tmp_path_factory.mktemp("store")
+    landing = store / "landing"
     stored, delivered = ["--store", str(store)], ["--landing", str(landing)]
     for day in (1, 2):
         deliver_day(landing, day)
     assert main(["curate", *stored, *delivered, "--as-of", "2024-03-01"]) == 0
     for stage in ("features", "score", "train", "assign", "monitor"):
         assert main([stage, *stored, "--as-of", "2024-03-01"]) == 0
-    assert main(["run", *stored, *delivered, "--as-of", "2024-03-02", "--database", "from_cli"]) == 0
+    assert main(["run", *stored, "--as-of", "2024-03-02", "--database", "from_cli"]) == 0
     return Site(Store(spark, str(store)), Deliveries(spark, str(landing)), march(1))
 
 
@@ -78,3 +79,12 @@ def test_a_failure_is_a_message_and_a_status(site, capsys):
 def test_a_query_is_stored(spark, odd, tmp_path):
     assert main(["query", "psi_series", "--data", odd, "--output", str(tmp_path / "psi")]) == 0
     assert "psi" in spark.read.parquet(str(tmp_path / "psi")).columns
+
+
+def test_a_query_reads_a_store_and_takes_settings(spark, site, tmp_path, capsys):
+    query = ["query", "customer_recency", "--data", site.store.root]
+    assert main([*query, "--set", "as_of=2024-03-02", "--output", str(tmp_path / "recency")]) == 0
+    statuses = spark.read.parquet(str(tmp_path / "recency")).groupBy("status").count()
+    assert rows_of(statuses) == [("active", 7), ("never", 1)]
+    assert main([*query, "--set", "places=3"]) == 1
+    assert "has no setting places; it has: as_of" in capsys.readouterr().err

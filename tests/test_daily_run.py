@@ -126,8 +126,8 @@ def test_the_delta_is_a_setting(store, deliveries):
 def test_a_failed_stage_stops_the_later_ones(store, deliveries):
     with pytest.raises(MissingInputError, match="at least 6 feature rows"):
         run_daily(store, deliveries, march(1), RunSettings(database=None))
-    assert list(store.scores.finished()) == [march(1)]
-    assert not store.segments.finished() and not store.metrics.finished()
+    assert store.scores.finished() == [march(1)]
+    assert not store.segments.finished() and store.metrics.read().isEmpty()
 
 
 def test_assigning_needs_a_model_that_is_not_from_the_future(spark, store, tmp_path):

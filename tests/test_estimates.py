@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adoptgauge.operators.segments import review_sample
 from adoptgauge.operators.sketches import active_customers
 from adoptgauge.queries import behaviour, features, segments
-from adoptgauge.queries.behaviour_sql import timed
+from adoptgauge.queries.behaviour_sql import EXACT_ACTIVE_CUSTOMERS
 from adoptgauge.queries.common_sql import DAILY_SEGMENTS
 from adoptgauge.schemas import MODEL_FEATURES
 from tests import brute_force as brute
@@ -21,13 +21,11 @@ from tests.rows import march, segment_rows
 
 def test_active_customers_are_close_to_the_exact_counts(spark, dataset):
     with connect(dataset) as sql:
-        logins = sql.execute(f"SELECT customer_id, t::DATE FROM {timed('channel_events')} WHERE event = 'login'").fetchall()
-    result = behaviour.approx_active_customers(spark, dataset).collect()
-    assert {row.day: row.logins for row in result} == Counter(day for _, day in logins)
-    for row in result:
-        for window in (1, 7, 30):
-            exact = len({customer for customer, day in logins if 0 <= (row.day - day).days < window})
-            assert row[f"active_{window}d"] == pytest.approx(exact, rel=0.03, abs=1)
+        exact = sorted(sql.execute(EXACT_ACTIVE_CUSTOMERS).fetchall())
+    result = sorted(rows_of(behaviour.approx_active_customers(spark, dataset)))
+    assert [row[:2] for row in result] == [row[:2] for row in exact]
+    for estimated, counted in zip(result, exact):
+        assert estimated[2:] == pytest.approx(counted[2:], rel=0.03, abs=1)
 
 
 def test_active_customers_stay_close_beyond_the_sketch_size(spark):
@@ -50,7 +48,8 @@ def test_quantiles_are_values_of_their_day_close_to_their_rank(spark, dataset):
 
 
 def test_a_sample_takes_equally_many_customers_from_each_segment(spark, dataset):
-    latest = f"SELECT customer_id, segment, score FROM {DAILY_SEGMENTS} WHERE dt = (SELECT max(dt) FROM segment_history)"
+    latest = f"""SELECT customer_id, segment, score FROM {DAILY_SEGMENTS}
+                 WHERE dt = (SELECT max(dt) FROM segment_history)"""
     with connect(dataset) as sql:
         customers = sql.execute(latest).fetchall()
     sizes = Counter(segment for _, segment, _ in customers)

@@ -191,8 +191,8 @@ def test_held_out_propensities_rank_as_well_as_cross_validated_regression(spark,
 
 def test_a_propensity_never_learns_from_its_own_customer(spark):
     def propensity_of_first(flag: float) -> float:
-        rows = [{"customer_id": f"K{i}", "app_logins_30d": i % 7, "robo_advice_flag": float(i % 3 == 0)} for i in range(30)]
-        rows[0]["robo_advice_flag"] = flag
+        flags = [flag, *(float(i % 3 == 0) for i in range(1, 30))]
+        rows = [{"customer_id": f"K{i}", "app_logins_30d": i % 7, "robo_advice_flag": flags[i]} for i in range(30)]
         return propensity.advice_propensity(feature_rows(spark, rows)).where("customer_id = 'K0'").first().propensity
 
     assert propensity_of_first(0.0) == pytest.approx(propensity_of_first(1.0))

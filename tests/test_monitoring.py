@@ -43,7 +43,8 @@ def test_only_a_scored_row_of_yesterday_is_carried(spark, score, day, expected):
 
 def test_conflicting_rows_keep_the_highest_score_then_the_lowest_segment(spark):
     least, greatest = -(2**31), 2**31 - 1
-    pairs = {"a": [(5, 2), (5, 1), (4, 0), (None, 0)], "b": [(None, 3), (None, 2)], "c": [(least, greatest), (None, least)]}
+    pairs = {"a": [(5, 2), (5, 1), (4, 0), (None, 0)], "b": [(None, 3), (None, 2)]}
+    pairs["c"] = [(least, greatest), (None, least)]
     rows = segment_rows(spark, [(name, *pair, march(1)) for name, rows in pairs.items() for pair in rows])
     assert rows_of(one_per_day(rows).drop("dt")) == [("a", 5, 1), ("b", None, 2), ("c", least, greatest)]
 

@@ -44,6 +44,7 @@ STATEMENTS = {
     features.rolling_features: features_sql.TRAILING_FEATURES,
     features.rolling_features_backfill: features_sql.TRAILING_FEATURES_OF_ALL_DAYS,
     features.auth_features: features_sql.AUTH_FEATURES,
+    features.feature_consistency_audit: features_sql.BROKEN_FEATURE_RULES,
     behaviour.session_summary: behaviour_sql.SESSION_SUMMARY,
     behaviour.customer_recency: behaviour_sql.CUSTOMER_RECENCY,
     behaviour.channel_migration: behaviour_sql.CHANNEL_MIGRATION,
@@ -57,6 +58,7 @@ STATEMENTS = {
     scores.rescore_history: scores_sql.HISTORY_SCORES,
     scores.score_breakdown: scores_sql.SCORE_BREAKDOWN,
     scores.score_formula_comparison: scores_sql.FORMULA_COMPARISON,
+    scores.score_window_comparison: scores_sql.WINDOW_COMPARISON,
     scores.score_change_attribution: scores_sql.SCORE_CHANGE_ATTRIBUTION,
     scores.score_stats_series: scores_sql.SCORE_STATISTICS,
     scores.score_histogram: scores_sql.SCORE_HISTOGRAM,
@@ -70,6 +72,7 @@ STATEMENTS = {
     modelling.align_segment_ids: modelling_sql.SEGMENT_ALIGNMENT,
     modelling.model_agreement: modelling_sql.MODEL_AGREEMENT,
     modelling.segment_outliers: modelling_sql.SEGMENT_OUTLIERS,
+    modelling.segment_borders: modelling_sql.SEGMENT_BORDERS,
     segments.assign_segments: segments_sql.ASSIGNED_SEGMENTS,
     segments.hysteresis_replay: segments_sql.HYSTERESIS_REPLAY,
     segments.hysteresis_delta_sweep: segments_sql.DELTA_SWEEP,

@@ -63,10 +63,10 @@ def test_the_score_equals_plain_arithmetic_with_halves_going_to_even(spark):
     grid = list(product([0.0, 0.125, 1 / 3, 1.0], range(0, 33, 3), [0.0, 1.0], [0.0, 1.0, 2.0], range(6), [0.0, 0.25]))
     names = ["pct_trades_digital_90d", "app_logins_30d", "e_statement_flag", "robo_advice_flag", "webinars_90d"]
     rows = [dict(zip([*names, "pct_tickets_resolved_digital_90d"], values)) for values in grid]
-    exact = [
-        100 * (0.4 * (0.5 * share + 0.5 * min(n / 30, 1)) + 0.3 * (0.6 * e + 0.4 * r) + 0.2 * (0.5 * min(w / 4, 1)) + 0.1 * t)
-        for share, n, e, r, w, t in grid
-    ]
+    exact = []
+    for share, logins, statement, robo, webinars, service in grid:
+        channel, products = 0.5 * share + 0.5 * min(logins / 30, 1), 0.6 * statement + 0.4 * robo
+        exact.append(100 * (0.4 * channel + 0.3 * products + 0.2 * (0.5 * min(webinars / 4, 1)) + 0.1 * service))
     assert sum(value % 1 == 0.5 for value in exact) > 100
     assert scores_of(spark, *rows) == [round(value) for value in exact]
 

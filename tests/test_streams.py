@@ -94,7 +94,8 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
     feed(job, [events(spark, "2024-03-01T10:00:00", "2024-03-01T11:00:00", "2024-03-01T11:30:00.000001")])
     assert job.result().count() == 3
     feed(job, [events(spark, "2024-03-01T10:30:00")])
-    assert rows_of(job.result().where("n_events > 1")) == [("a", datetime(2024, 3, 1, 10), datetime(2024, 3, 1, 11), 3, 3)]
+    joined = ("a", datetime(2024, 3, 1, 10), datetime(2024, 3, 1, 11), 3, 3)
+    assert rows_of(job.result().where("n_events > 1")) == [joined]
 
 
 def test_a_check_finds_its_login_of_the_next_week_in_an_earlier_batch(spark, tmp_path):
@@ -111,7 +112,8 @@ def test_two_spellings_of_an_instant_are_one_event_and_bad_rows_say_why(spark, t
     feed(job, [events(spark, "2024-03-01T23:30:00Z", "soon")], "csv")
     feed(job, [events(spark, "2024-03-02 00:30:00+01:00").union(events(spark, "2024-03-01", customer=None))], "csv")
     assert rows_of(job.result()) == [("a", datetime(2024, 3, 1, 23, 30), "app", "login", "S", march(1))]
-    assert rows_of(job.quarantine.read().select("ts", "reason")) == [("2024-03-01", "no_customer"), ("soon", "invalid_time")]
+    reasons = job.quarantine.read().select("ts", "reason")
+    assert rows_of(reasons) == [("2024-03-01", "no_customer"), ("soon", "invalid_time")]
 
 
 def test_a_feature_day_that_comes_out_of_order_fails_its_batch(spark, tmp_path):

@@ -16,7 +16,7 @@ from adoptgauge.errors import DeliveryError, InvalidSettingError
 from adoptgauge.operators import registers
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.queries.common import own_database, scratch_store
-from adoptgauge.schemas import RAW_TABLES
+from adoptgauge.schemas import LONG, RAW_TABLES, TEXT, schema_of
 from adoptgauge.sources.catalog import Catalog
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.files import create_files
@@ -74,7 +74,7 @@ def test_a_wrong_header_fails_clearly(spark, store, tmp_path, header):
     (tmp_path / f"ingest_date={march(1)}" / "statements.csv").write_text(f"{header}\nb,postal\n")
     with pytest.raises(DeliveryError, match="statements must have the header customer_id,delivery_mode"):
         stages.curate(store, Deliveries(spark, str(tmp_path)), FIRST)
-    assert not stages.curated_days(store)
+    assert not stages.curated_at(store, FIRST)
 
 
 def test_landed_text_comes_back_unchanged(spark, tmp_path):
@@ -87,7 +87,7 @@ def test_landed_text_comes_back_unchanged(spark, tmp_path):
 def test_an_unfinished_day_is_never_read(spark, store):
     store.segments.write(segment_rows(spark, [("a", 1, 0, march(1))]))
     create_files(spark, [f"{store.segments.folder(march(2))}/part-0.csv"], "customer_id,score,segment\ntorn,4")
-    assert list(store.segments.finished()) == [march(1)]
+    assert store.segments.finished() == [march(1)]
     assert rows_of(store.segments.read([march(1), march(2), march(3)])) == [("a", 1, 0, march(1))]
 
 
@@ -96,7 +96,7 @@ def test_writing_other_days_does_not_finish_a_torn_one(spark, store):
         create_files(spark, [f"{store.segments.folder(march(day))}/part-0.csv"], "customer_id,score,segment\ntorn,4")
     store.segments.write(segment_rows(spark, [("a", 1, 0, march(1)), ("b", 1, 0, march(3))]))
     store.segments.write(segment_rows(spark, []), DayRange.of(march(4)))
-    assert list(store.segments.finished()) == [march(1), march(3), march(4)]
+    assert store.segments.finished() == [march(1), march(3), march(4)]
     assert rows_of(store.segments.read()) == [("a", 1, 0, march(1)), ("b", 1, 0, march(3))]
 
 
@@ -127,6 +127,21 @@ def test_merges_may_repeat_and_come_in_any_order(spark, tmp_path, max_changes):
     assert len(table.superseded_folders()) == (3 if max_changes else 4)
 
 
+def test_small_merges_never_write_a_long_history_again(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def counts(n_keys: int):
+        return spark.range(n_keys).selectExpr("md5(string(id)) AS key", "1L AS n")
+
+    table = MergeTable(spark, str(tmp_path), schema_of(key=TEXT, n=LONG), add_up, max_changes=2)
+    for n_keys in (5_000, 1, 1, 1, 2, 2):
+        table.merge(counts(n_keys))
+    assert dict(rows_of(table.read().groupBy("n").count())) == {6: 1, 3: 1, 1: 4_998}
+    assert len(table.superseded_folders()) == 4
+    assert [folder.name for folder in tmp_path.glob("000000000-*")] == ["000000000-000000000"]
+
+
 def test_a_stopped_merge_leaves_the_previous_table_readable(spark, store):
     upkeep.merge_segments(store, segment_rows(spark, [("a", 1, 0, march(1))]))
     later = segment_rows(spark, [("a", 2, 1, march(2)), ("b", 3, 1, march(2))])

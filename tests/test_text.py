@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, date, datetime
 
 import pytest
 
-from adoptgauge.days import DayRange, parse_day
+from adoptgauge.days import DayRange, parse_day, unbroken_ranges
 from adoptgauge.errors import InvalidSettingError
 from adoptgauge.frames import small_frame
 from adoptgauge.functions.text import parse_number, parse_time
 from adoptgauge.functions.times import utc_date, utc_hour
 from adoptgauge.schemas import TEXT, schema_of
 from tests.compare import rows_of
+from tests.rows import march, settings
 
 TIMES = {
     "2024-03-01": datetime(2024, 3, 1),
     "  2024-02-29 23:59:59  ": datetime(2024, 2, 29, 23, 59, 59),
     "2024-03-01T10:00:00Z": datetime(2024, 3, 1, 10),
+    "2024-07-01T10:00:00Z": datetime(2024, 7, 1, 10),
     "2024-03-01T10:00:00.5": datetime(2024, 3, 1, 10, 0, 0, 500_000),
     "2024-03-01T10:00:00.000001Z": datetime(2024, 3, 1, 10, 0, 0, 1),
     "2024-03-01T00:15:00+05:30": datetime(2024, 2, 29, 18, 45),
@@ -29,12 +32,14 @@ TIMES = {
 NOT_TIMES = [
     *("", " ", "2024", "2024-03", "2024-3-1", "20240301", "now", "0000-01-01", "２０２４-03-01"),
     *("2023-02-29", "2024-13-01", "2024-03-01T24:00:00", "2024-03-01T10:60:00", "2024-03-01T23:59:60"),
+    *("2023-02-29T10:00:00Z", "2024-03-01T24:00:00Z", "2024-03-01T23:59:60Z", "2024-03-01T10:00:00Z\n"),
     *("2024-03-01T", "2024-03-01Z", "2024-03-01T10:00", "2024-03-01t10:00:00", "2024-03-01T10:00:00."),
     *("2024-03-01T10:00:00.1234567", "2024-03-01T10:00:00+0530", "2024-03-01T10:00:00 UTC", "2024-03-01T10:00:00z"),
     *("2024-03-01T10:00:00+05:60", "2024-03-01T10:00:00+25:00", "\t2024-03-01", "2024-03-01\n", "2024-03-01 "),
 ]
-NUMBERS = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0, "1E-2": 0.01, "007": 7.0}
-NOT_NUMBERS = ["", ".", "-", "e3", "1e", "NaN", "Infinity", "1e999", "1,000", "1 000", "0x1p3", "5d", "５", "\t1", "1\n"]
+NUMBERS = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0, "1E-2": 0.01, "007": 7.0, "1e308": 1e308}
+NOT_NUMBERS = ["", ".", "-", "e3", "1e", "NaN", "Infinity", "1e999", "-1e999"]
+NOT_NUMBERS += ["1,000", "1 000", "0x1p3", "5d", "５", "\t1", "1\n"]
 
 
 def read_each(spark, texts, reader) -> dict:
@@ -42,11 +47,17 @@ def read_each(spark, texts, reader) -> dict:
     return dict(rows_of(rows.select("text", reader("text"))))
 
 
-def test_valid_time_text_gives_its_utc_instant(spark):
+@pytest.fixture(params=["UTC", "Europe/London", "Pacific/Chatham"])
+def any_zone(spark, request) -> Iterator[None]:
+    with settings(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
+
+
+def test_valid_time_text_gives_its_utc_instant(spark, any_zone):
     assert read_each(spark, TIMES, parse_time) == TIMES
 
 
-def test_any_other_time_text_is_null(spark):
+def test_any_other_time_text_is_null(spark, any_zone):
     assert read_each(spark, [*NOT_TIMES, None], parse_time) == dict.fromkeys([*NOT_TIMES, None])
 
 
@@ -76,3 +87,8 @@ def test_a_range_of_days_crosses_the_leap_day():
     assert [len(chunk) for chunk in days.chunks(3)] == [3, 1]
     with pytest.raises(InvalidSettingError):
         DayRange.of("2024-03-02", "2024-03-01")
+
+
+def test_gaps_split_days_into_ranges():
+    ranges = unbroken_ranges(march(day) for day in (9, 1, 2, 5, 2, 8))
+    assert [(days.first.day, days.last.day) for days in ranges] == [(1, 2), (5, 5), (8, 9)]

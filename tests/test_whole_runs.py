@@ -43,3 +43,8 @@ def test_a_backfill_with_refits_reports_every_day(spark, sample):
     assert all(0 < day.silhouette < 1 and day.training_rows > day.customers for day in overview)
     # The refits keep their numbering, so after the first day hardly anybody changes segment.
     assert all(day.churn < 0.05 and day.alarms == "" for day in overview[1:])
+
+
+def test_a_backfill_with_refits_goes_on_after_a_day_without_deliveries(spark, odd):
+    overview = runs.backfill_with_refit(spark, odd, last_day="2024-03-05").orderBy("dt").collect()
+    assert [(day.dt.day, day.churn is not None) for day in overview] == [(1, True), (2, True), (3, True), (5, False)]
