@@ -15,7 +15,7 @@ from adoptgauge.days import DayRange, parse_day
 from adoptgauge.errors import AdoptgaugeError, InvalidSettingError
 from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
-from adoptgauge.operators.features import FEATURE_TABLES, Scope
+from adoptgauge.operators.features import Scope
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA
 from adoptgauge.plans import daily, importing, live, stages, upkeep
 from adoptgauge.queries import ready_made_queries
@@ -95,14 +95,13 @@ def _registers(spark: SparkSession, args: Arguments) -> None:
 
 def _restate(spark: SparkSession, args: Arguments) -> None:
     """Replace the features and scores of --first-day, adding its rows that came late, up to --as-of."""
-    deliveries, days = _deliveries(spark, args), DayRange.of(args.first_day, _day(args).last)
-    delivered = {name: deliveries.read(RAW_TABLES[name], days) for name in FEATURE_TABLES}
-    upkeep.restate_day(Store(spark, args.store), delivered, days.first)
+    store, days = Store(spark, args.store), DayRange.of(args.first_day, _day(args).last)
+    upkeep.restate_from_landing(store, _deliveries(spark, args), days, args.scope)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over what has arrived, or keep it running with --every."""
-    site = live.Site(Store(spark, args.store), _deliveries(spark, args), _day(args).last)
+    site = live.Site(Store(spark, args.store), _deliveries(spark, args), _day(args).last, args.max_batch_bytes)
     live.run_stream(site, args.job, args.every)
 
 
@@ -160,6 +159,7 @@ _OPTIONS = {
     "--score-column": dict(default="score", help="what the header of those CSV files calls the score"),
     "job": dict(choices=list(live.STREAMS), help="the streaming job"),
     "--every": dict(help="the trigger interval, such as '1 minute'"),
+    "--max-batch-bytes": dict(type=int, help="how much of a delivered table one batch may take"),
     "name": dict(choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s"),
     "--data": dict(required=True, help="a store, or an archive that holds the tables as <name>.parquet"),
     "--set": dict(type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting of the query"),
@@ -180,8 +180,8 @@ _COMMANDS = {
     "serve": (_serve, ("--store", "--database")),
     "alarms": (_alarms, _DAY),
     "registers": (_registers, _DELIVERED),
-    "restate": (_restate, ("--first-day", *_DELIVERED)),
-    "stream": (_stream, ("job", *_DELIVERED, "--every")),
+    "restate": (_restate, ("--first-day", *_DELIVERED, "--scope")),
+    "stream": (_stream, ("job", *_DELIVERED, "--every", "--max-batch-bytes")),
     "import": (_import, ("--store", "--archive", "--features", "--segments", "--score-column")),
     "query": (_query, ("name", "--data", "--set", "--output")),
 }

@@ -13,18 +13,19 @@ from adoptgauge.frames import narrowed, stack
 from adoptgauge.functions.text import is_present, parse_time
 from adoptgauge.functions.times import midnight
 from adoptgauge.operators import registers
-from adoptgauge.operators.features import WINDOW_DAYS
+from adoptgauge.operators.features import WINDOW_DAYS, Scope
 from adoptgauge.operators.scoring import with_score
 from adoptgauge.schemas import RAW_TABLES, RawTable
 
 
-def late_records(delivered: DataFrame, table: RawTable, day: date) -> DataFrame:
-    """The records that happened by the end of `day` but were not in its delivery and came later.
+def late_records(delivered: DataFrame, table: RawTable, day: date, scope: Scope = Scope.DELIVERY) -> DataFrame:
+    """The records that happened by the end of `day` but came later, and were in no delivery that counted for it.
 
     Records compare as raw text. Each comes once, dated as if it had been delivered on `day`.
     Grouping does the work of an anti-join here, because it also collapses floods of equal rows.
     """
-    on_time, happened = F.col("ingest_date") == day, parse_time(table.time_column) < midnight(day + ONE_DAY)
+    on_time = F.col("ingest_date") == day if scope == Scope.DELIVERY else F.col("ingest_date") <= day
+    happened = parse_time(table.time_column) < midnight(day + ONE_DAY)
     overdue = delivered.where((F.col("ingest_date") > day) & is_present("customer_id") & happened)
     lookalikes = narrowed(delivered.where(on_time), overdue.select(*table.columns), overdue.count())
     first_sent = overdue.union(lookalikes).groupBy(*table.columns).agg(F.min("ingest_date").alias("ingest_date"))

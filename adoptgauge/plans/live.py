@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from adoptgauge.days import DayRange
 from adoptgauge.model.segment_model import SegmentModel, newest_model
 from adoptgauge.operators.features import WINDOW_DAYS
 from adoptgauge.schemas import RAW_TABLES
+from adoptgauge.sources import files
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 from adoptgauge.streaming.customers import LiveScores, TicketRegister
@@ -26,21 +27,25 @@ Connected = tuple[StreamJob, list[DataFrame]]
 
 @dataclass(frozen=True)
 class Site:
-    """Where a stream finds its inputs. `as_of` picks its snapshot or model, and must stay the same on restarts."""
+    """Where a stream finds its inputs. `as_of` picks its snapshot, its model or its first day."""
 
     store: Store
     deliveries: Deliveries
     as_of: date
+    max_batch_bytes: int | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
 
     def delivered(self, *names: str) -> list[DataFrame]:
-        return [self.deliveries.stream(RAW_TABLES[name]) for name in names]
+        """One stream for each of these raw tables."""
+        return [self.deliveries.stream(RAW_TABLES[name], self.max_batch_bytes) for name in names]
 
     def model(self) -> SegmentModel:
-        return newest_model(self.store.models.read(day for day in self.store.models.finished() if day <= self.as_of))
+        """The model in force on `as_of`."""
+        stored = [day for day in self.store.models.finished() if day <= self.as_of]
+        return newest_model(self.store.models.read(stored[-1:]))
 
 
 def _event_curation(site: Site, folder: str) -> Connected:
@@ -106,7 +111,14 @@ STREAMS: dict[str, Callable[[Site, str], Connected]] = {
 
 
 def run_stream(site: Site, name: str, every: str | None = None) -> StreamJob:
-    """Run one of `STREAMS` in the store's `streams/<name>` folder: over what has arrived, or on `every` interval."""
-    job, streams = STREAMS[name](site, site.store.path(f"streams/{name}"))
+    """Run one of `STREAMS` in the store's `streams/<name>` folder: over what has arrived, or on `every` interval.
+
+    Its tables rest on the `as_of` of its first start, so that day is recorded and holds for every restart.
+    """
+    folder = site.store.path(f"streams/{name}")
+    if recorded := files.days_below(site.spark, folder, "as_of"):
+        site = replace(site, as_of=recorded[0])
+    job, streams = STREAMS[name](site, folder)
+    files.create_files(site.spark, [f"{folder}/as_of={site.as_of}/{files.FINISHED_MARKER}"])
     job.start(*streams, every=every).awaitTermination()
     return job

@@ -65,16 +65,18 @@ def curate_table(store: Store, table: RawTable, delivered: DataFrame, days: DayR
 
 
 def build_features(store: Store, days: DayRange, scope: Scope = Scope.DELIVERY) -> None:
-    """Write each day's features. Earlier deliveries are only read where the scope reaches back to them."""
-    curated = {}
-    for name in FEATURE_TABLES:
-        table = store.curated(name)
-        reaches_back = scope != Scope.DELIVERY and name in WINDOW_DAYS
-        earlier = [day for day in table.finished() if day < days.first] if reaches_back else []
-        curated[name] = table.require([*earlier, *days])
+    """Write each day's features from the curated tables."""
+    curated = {name: store.curated(name).require(days_in_scope(store, name, days, scope)) for name in FEATURE_TABLES}
     store.features.write(customer_features(curated, days, scope), days)
 
 
+def days_in_scope(store: Store, name: str, days: DayRange, scope: Scope) -> list[date]:
+    """A table's delivery days that count for the features of `days`. Only events reach back, if the scope does."""
+    if scope == Scope.DELIVERY or name not in WINDOW_DAYS:
+        return list(days)
+    return [*(day for day in store.curated(name).finished() if day < days.first), *days]
+
+
 def score(store: Store, days: DayRange) -> None:
     """Publish the score of every feature row."""
     features = replace(store.features, schema=SCORED_FEATURES).require(days)

@@ -15,13 +15,14 @@ from adoptgauge.frames import cached, in_parallel
 from adoptgauge.functions.text import is_present
 from adoptgauge.operators import metrics, registers
 from adoptgauge.operators.alarms import DEFAULT_RULES, AlarmRule, alarm_states
-from adoptgauge.operators.features import WINDOW_DAYS, delivered_features
+from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, delivered_features
 from adoptgauge.operators.restatement import late_records, restatement_report
 from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.operators.scoring import with_score
 from adoptgauge.plans import stages
 from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.sources.day_table import DayTable
+from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.merge_table import MergeTable
 from adoptgauge.sources.store import Store
 
@@ -90,18 +91,29 @@ def record_alarms(
     return store.save_report("alarms", alarm_states(points, rules, through))
 
 
-def restate_day(store: Store, delivered: Mapping[str, DataFrame], day: date) -> None:
+def restate_day(store: Store, delivered: Mapping[str, DataFrame], day: date, scope: Scope = Scope.DELIVERY) -> None:
     """Add a published day's late records to its delivery, and replace its features and scores.
 
-    `delivered` holds the raw rows from that day on. The old and new scores go to `store.restatements`.
+    `scope` is the one that the day was run with. `delivered` holds the raw rows that it reaches and the
+    later ones. The old and new scores go to `store.restatements`.
     The next run of that day notices the newer scores and assigns its segments again.
     """
     days = DayRange.of(day)
     published = store.scores.require(days)
-    found = in_parallel(store.spark, [partial(late_records, delivered[n], RAW_TABLES[n], day) for n in WINDOW_DAYS])
+    searches = [partial(late_records, delivered[name], RAW_TABLES[name], day, scope) for name in WINDOW_DAYS]
+    found = in_parallel(store.spark, searches)
     with ExitStack() as keeping:
         late = {name: keeping.enter_context(cached(rows)) for name, rows in zip(WINDOW_DAYS, found)}
         enlarged = {name: delivered[name].unionByName(rows) for name, rows in late.items()}
-        store.features.write(delivered_features({**delivered, **enlarged}, days), days)
+        store.features.write(delivered_features({**delivered, **enlarged}, days, scope), days)
         store.restatements.write(restatement_report(published, with_score(store.features.require(days)), late), days)
     stages.score(store, days)
+
+
+def restate_from_landing(store: Store, deliveries: Deliveries, days: DayRange, scope: Scope = Scope.DELIVERY) -> None:
+    """`restate_day` for the first of `days`, with the deliveries up to the last. All must still be there."""
+    delivered = {
+        name: deliveries.read(RAW_TABLES[name], stages.days_in_scope(store, name, days, scope))
+        for name in FEATURE_TABLES
+    }
+    restate_day(store, delivered, days.first, scope)

@@ -47,7 +47,7 @@ SELECT ['month_product', 'month', 'product', 'all'][grouping(month, product) + 1
        count(DISTINCT nullif(customer_id, '')) AS customers
 FROM (SELECT customer_id, product, strftime({instant('ts')}, '%Y-%m') AS month, {number('notional')} AS amount,
              channel IN ('web', 'app') AS digital FROM trades)
-GROUP BY CUBE (month, product)
+GROUP BY CUBE (month, product) HAVING count(*) > 0
 """
 
 

@@ -92,7 +92,7 @@ SELECT ['branch_cohort', 'branch', 'cohort', 'all'][grouping(branch, cohort) + 1
 FROM (SELECT score, coalesce(home, 'unknown') AS branch, coalesce(joined, 'unknown') AS cohort
       FROM {DAILY_SEGMENTS} LEFT JOIN {common.BRANCHES} USING (customer_id)
       WHERE dt = (SELECT max(dt) FROM segment_history))
-GROUP BY CUBE (branch, cohort)
+GROUP BY CUBE (branch, cohort) HAVING count(*) > 0
 """
 
 

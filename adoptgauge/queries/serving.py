@@ -40,15 +40,7 @@ def serve_segments_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def segments_preview(spark: SparkSession, folder: str, n_rows: int = 10) -> DataFrame:
     """The first rows of the segments view, newest day first: the quick look after a run."""
-    return spark.sql(
-        f"""
-        SELECT customer_id, score, segment, dt
-        FROM {_served_segments(spark, folder).segments_view}
-        WHERE customer_id IS NOT NULL
-        ORDER BY dt DESC, customer_id, score DESC NULLS LAST, segment
-        LIMIT {n_rows:d}
-        """
-    )
+    return _served_segments(spark, folder).preview_segments(n_rows)
 
 
 def _served_segments(spark: SparkSession, folder: str) -> Catalog:

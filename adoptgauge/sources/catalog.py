@@ -52,6 +52,19 @@ class Catalog:
         """Store the whole view as typed Parquet, for BI tools that import their data, and return it."""
         return self.store.save_report("segments_extract", self.store.spark.table(self.segments_view))
 
+    def preview_segments(self, n_rows: int) -> DataFrame:
+        """The view's first rows that name a customer, newest day first. Days that cannot be among them are not read."""
+        spark, days = self.store.spark, self.store.segments.finished()
+        named = f"SELECT * FROM {self.segments_view} WHERE customer_id IS NOT NULL"
+        n_days = 1
+        while n_days < len(days):
+            recent = f"{named} AND dt >= '{days[-n_days]}'"
+            if len(spark.sql(recent).take(n_rows)) == n_rows:
+                named = recent
+                break
+            n_days *= 2
+        return spark.sql(f"{named} ORDER BY dt DESC, customer_id, score DESC NULLS LAST, segment LIMIT {n_rows:d}")
+
     def _serve(self, name: str, table: DayTable) -> None:
         spark = self.store.spark
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema if f.name != "dt")

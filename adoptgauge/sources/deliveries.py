@@ -46,11 +46,15 @@ class Deliveries:
         days = [day for base, _ in self._layouts(table) for day in files.days_below(self.spark, base, "ingest_date")]
         return self._read(table, days)[0]
 
-    def stream(self, table: RawTable) -> DataFrame:
-        """A table's rows as its files land, in the layout of its deliveries so far."""
+    def stream(self, table: RawTable, max_batch_bytes: int | None = None) -> DataFrame:
+        """A table's rows as its files land, in the layout of its deliveries so far.
+
+        With `max_batch_bytes` a backlog comes in several batches, so a failure loses only the last of them.
+        """
+        bound = {"maxBytesPerTrigger": str(max_batch_bytes)} if max_batch_bytes else {}
         for base, pattern in self._layouts(table):
             if files.exists(self.spark, f"{base}/ingest_date=*/{pattern}"):
-                options = self._options(base, pattern)
+                options = self._options(base, pattern) | bound
                 return files.file_stream(self.spark, f"{base}/ingest_date=*", table.delivered, "csv", **options)
         raise DeliveryError(f"no {table.name} file was delivered to {self.root} yet")
 

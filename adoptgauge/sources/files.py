@@ -111,7 +111,7 @@ def read_folders(
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The files that arrive below a folder, oldest first. `maxBytesPerTrigger` bounds a batch."""
+    """The files that arrive below a folder, oldest first."""
     reader = spark.readStream.format(file_format).schema(schema)
     return reader.options(**{**read_options(file_format), **options}).load(folder).selectExpr(*schema.names)
 

@@ -24,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Its time zone is far from UTC on purpose, as no result may depend on it, and it refuses cross joins."""
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.crossJoin.enabled": "false",

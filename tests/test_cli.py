@@ -69,6 +69,16 @@ def test_every_stream_runs_on_a_store(site, name):
     assert not run_stream(site, name).result().isEmpty()
 
 
+def test_a_stream_restarted_on_a_later_day_keeps_its_first_day(spark, store, tmp_path):
+    deliveries = Deliveries(spark, str(tmp_path / "landing"))
+    for landed, today in (([1], 1), ([2, 3], 3)):
+        for day in landed:
+            deliver(tmp_path / "landing", march(day), channel_events=["K1,2024-03-01,app,login,S"])
+        job = run_stream(Site(store, deliveries, march(today), max_batch_bytes=1), "trailing_logins")
+    assert rows_of(job.result().where("day = DATE'2024-03-01'")) == [("K1", march(1), 3)]
+    assert job.table.version() == 3
+
+
 def test_a_failure_is_a_message_and_a_status(site, capsys):
     assert main(["run", *places(site), "--as-of", "2024-03-09"]) == 1
     assert "no customers file was delivered" in capsys.readouterr().err

@@ -9,7 +9,7 @@ import pytest
 from adoptgauge.days import DayRange
 from adoptgauge.errors import InvalidSettingError, MissingInputError
 from adoptgauge.model.segment_model import model_rows
-from adoptgauge.operators.features import FEATURE_TABLES
+from adoptgauge.operators.features import FEATURE_TABLES, Scope
 from adoptgauge.operators.metrics import point_listing
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.daily import RunSettings, backfill, run_daily
@@ -118,6 +118,16 @@ def test_restated_scores_reach_the_segments_with_the_next_run(store, deliveries,
     assert ("slow", 8, 1) in published(store, 1)
 
 
+def test_a_restatement_keeps_the_earlier_deliveries_of_its_scope(store, deliveries, tmp_path):
+    backfill(store, deliveries, march(1), march(2), replace(SETTINGS, scope=Scope.TRAILING, monitor=False))
+    resent_from_first_day, too_old = "slow,2024-03-01T08:00:00Z,app,login,S0", "slow,2024-01-01,web,login,S"
+    late = [f"slow,2024-02-2{day},web,login,S" for day in range(3)]
+    deliver(tmp_path / "landing", march(3), channel_events=[resent_from_first_day, too_old, *late])
+    upkeep.restate_from_landing(store, deliveries, DayRange(march(2), march(3)), Scope.TRAILING)
+    logins = store.features.read([march(2)]).select("customer_id", "app_logins_30d")
+    assert rows_of(logins) == [("fast", 3 + 18), ("slow", 3 + 12 + 3)]
+
+
 def test_the_delta_is_a_setting(store, deliveries):
     backfill(store, deliveries, march(1), march(2), replace(SETTINGS, delta=6, monitor=False))
     assert published(store, 2) == [("fast", 12, 2), ("slow", 8, 1)]

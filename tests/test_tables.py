@@ -174,6 +174,17 @@ def test_a_later_day_is_served_after_a_refresh(spark):
     assert set(rows_of(extract)) == {*first_day, ("a", None, 1, "2024-03-02")}
 
 
+def test_a_preview_reaches_back_only_as_far_as_it_must(spark):
+    store = scratch_store(spark)
+    catalog = Catalog(store, own_database(store))
+    store.segments.write(segment_rows(spark, [(name, day, 0, march(day)) for day in range(1, 7) for name in ("a", "")]))
+    catalog.serve_segments()
+    assert [row.score for row in catalog.preview_segments(10).collect()] == [6, 5, 4, 3, 2, 1]
+    create_files(spark, [f"{store.segments.folder(march(1))}/unreadable.csv"], "not,the,header\n1,2,3")
+    catalog.serve_segments()
+    assert [row.score for row in catalog.preview_segments(3).collect()] == [6, 5, 4]
+
+
 def test_a_database_name_cannot_carry_sql(store):
     with pytest.raises(InvalidSettingError):
         Catalog(store, "a; DROP TABLE b")
