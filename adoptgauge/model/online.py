@@ -17,7 +17,7 @@ from adoptgauge.operators.periods import rows_per_day
 from adoptgauge.schemas import DATE, schema_of
 
 # Below this many rows a job costs more to start than to run, so smaller days share their jobs.
-ROWS_PER_JOB = 2_000_000
+ROWS_PER_JOB = 500_000
 
 
 @dataclass(frozen=True)

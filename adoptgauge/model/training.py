@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from adoptgauge.days import DayRange
 from adoptgauge.errors import MissingInputError
-from adoptgauge.frames import cached, small_frame
+from adoptgauge.frames import cached, in_parallel, small_frame
 from adoptgauge.model import kmeans
 from adoptgauge.model.geometry import POINT, model_inputs, nearest, project
 from adoptgauge.model.scaling import fit_scaler, principal_components, standardised_covariance
@@ -48,12 +49,15 @@ class Fit:
 
 def fit_model(features: DataFrame, as_of: date, seed: int = kmeans.DEFAULT_SEED) -> Fit:
     """Fit scaler, components and centroids on all given feature rows."""
-    with _principal_points(features, as_of) as (projection, points):
-        clusters = kmeans.fit(points, [N_SEGMENTS], seed)[N_SEGMENTS]
-        silhouettes = euclidean_silhouette(nearest(points, clusters.centroids), clusters.means).collect()
-    overall = next(row.silhouette for row in silhouettes if row.segment == ALL_SEGMENTS)
-    model = replace(projection, centroids=clusters.centroids.tolist())
-    return Fit(model, clusters.counts.tolist(), clusters.within_ss.tolist(), overall)
+    with cached(model_inputs(features)) as inputs:
+        return _fit(inputs, as_of, seed)
+
+
+def fit_models(features: DataFrame, windows: Mapping[date, DayRange], seed: int = kmeans.DEFAULT_SEED) -> list[Fit]:
+    """`fit_model` for each day on the rows of its window. The windows overlap, so they share one cached read."""
+    with cached(model_inputs(features, "dt")) as inputs:
+        fits = [partial(_fit, inputs.where(window.covers()), as_of, seed) for as_of, window in windows.items()]
+        return in_parallel(features.sparkSession, fits)
 
 
 def refresh_centroids(
@@ -73,7 +77,8 @@ def refresh_centroids(
 
 def compare_segment_counts(features: DataFrame, counts: Sequence[int], seed: int = kmeans.DEFAULT_SEED) -> DataFrame:
     """Cluster once per number of segments, and choose the one with the best squared-distance silhouette."""
-    with _principal_points(features, None) as (_, points):
+    with cached(model_inputs(features)) as inputs:
+        points = project(inputs, _projection(inputs)).select(*POINT)
         fits = kmeans.fit(points, counts, seed)
         silhouettes = fitted_squared_silhouettes(points, fits)
     best = max(sorted(counts), key=silhouettes.get)
@@ -81,13 +86,20 @@ def compare_segment_counts(features: DataFrame, counts: Sequence[int], seed: int
     return small_frame(features.sparkSession, rows, SEGMENT_COUNTS)
 
 
-@contextmanager
-def _principal_points(features: DataFrame, as_of: date | None) -> Iterator[tuple[SegmentModel, DataFrame]]:
-    """A model that still lacks its centroids, and the rows' points under it. The files are read once."""
-    with cached(model_inputs(features)) as inputs:
-        scaler = fit_scaler(inputs)
-        if scaler.n_rows < N_COMPONENTS:
-            raise MissingInputError(f"training needs at least {N_COMPONENTS} feature rows, not {scaler.n_rows}")
-        components = principal_components(standardised_covariance(inputs, scaler))
-        projection = SegmentModel(as_of, scaler.means, scaler.scales, components.loadings, centroids=[])
-        yield projection, project(inputs, projection).select(*POINT)
+def _fit(inputs: DataFrame, as_of: date, seed: int) -> Fit:
+    projection = _projection(inputs)
+    points = project(inputs, projection).select(*POINT)
+    clusters = kmeans.fit(points, [N_SEGMENTS], seed)[N_SEGMENTS]
+    silhouettes = euclidean_silhouette(nearest(points, clusters.centroids), clusters.means).collect()
+    overall = next(row.silhouette for row in silhouettes if row.segment == ALL_SEGMENTS)
+    model = replace(projection, as_of=as_of, centroids=clusters.centroids.tolist())
+    return Fit(model, clusters.counts.tolist(), clusters.within_ss.tolist(), overall)
+
+
+def _projection(inputs: DataFrame) -> SegmentModel:
+    """The scaler and the components of model inputs, as a model that still lacks its day and its centroids."""
+    scaler = fit_scaler(inputs)
+    if scaler.n_rows < N_COMPONENTS:
+        raise MissingInputError(f"training needs at least {N_COMPONENTS} feature rows, not {scaler.n_rows}")
+    components = principal_components(standardised_covariance(inputs, scaler))
+    return SegmentModel(None, scaler.means, scaler.scales, components.loadings, centroids=[])

@@ -38,14 +38,14 @@ def on_latest_day(rows: DataFrame, column: str = "dt") -> DataFrame:
     return rows.where(F.col(column) == F.lit(latest_day(rows, column)))
 
 
-def last_days(present: Iterable[date], as_of: date, count: int) -> list[date]:
-    """The latest `count` of the days present that are not after `as_of`. Gaps use up no place."""
+def last_days(present: Iterable[date], as_of: date, count: int) -> DayRange:
+    """The span of the latest `count` of the days present that are not after `as_of`. Gaps use up no place."""
     if count < 1:
         raise InvalidSettingError(f"a window needs at least one day, not {count}")
     days = sorted(day for day in present if day <= as_of)[-count:]
     if not days:
         raise MissingInputError(f"there is no day on or before {as_of}")
-    return days
+    return DayRange(days[0], days[-1])
 
 
 def calendar(rows: DataFrame, column: str = "dt") -> DataFrame:

@@ -23,7 +23,7 @@ from adoptgauge.functions.text import is_present
 from adoptgauge.model.geometry import locate, locate_by_day, model_inputs
 from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.segment_model import SegmentModel, load_models, model_rows, models_in_force, newest_model
-from adoptgauge.model.training import DEFAULT_TRAINING_DAYS, Fit, fit_model
+from adoptgauge.model.training import DEFAULT_TRAINING_DAYS, fit_models
 from adoptgauge.operators import curation
 from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, customer_features
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA, damp
@@ -41,9 +41,6 @@ from adoptgauge.sources.store import ACCEPTED, QUARANTINED, Store
 # The score also honours a flag that other feature producers may add. Files without it give null.
 SCORED_FEATURES = StructType([*FEATURES, StructField("alerts_enabled_flag", DOUBLE)])
 
-# Each fit caches its window while it runs, so a backfill runs only so many side by side.
-FITS_AT_ONCE = 4
-
 
 def curate(store: Store, deliveries: Deliveries, days: DayRange) -> None:
     """Curate the seven CSV deliveries of each day. Nothing is written unless all of them are there."""
@@ -86,11 +83,9 @@ def score(store: Store, days: DayRange) -> None:
 def train(store: Store, days: DayRange, training_days: int = DEFAULT_TRAINING_DAYS, seed: int = DEFAULT_SEED) -> None:
     """Fit and store a model for each day on the latest `training_days` feature days up to it."""
     present = store.features.finished()
-
-    def fit(day: date) -> Fit:
-        return fit_model(store.features.require(last_days(present, day, training_days)), day, seed)
-
-    fits = keep_numbering(store, in_parallel(store.spark, [partial(fit, day) for day in days], FITS_AT_ONCE))
+    windows = {day: last_days(present, day, training_days) for day in days}
+    features = store.features.read(DayRange(windows[days.first].first, days.last))
+    fits = keep_numbering(store, fit_models(features, windows, seed))
     records = small_frame(store.spark, [record for fit in fits for record in fit.records()], TRAINING_RECORDS)
     store.training_records.write(records, days)
     store.models.write(model_rows(store.spark, [fit.model for fit in fits]), days)

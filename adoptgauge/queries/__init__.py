@@ -29,10 +29,12 @@ TOPICS = (intake, features, behaviour, scores, modelling, segments, monitoring,
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of (spark, folder) in the query modules, by name."""
+    """The public functions of (spark, folder) that the query modules define, by name."""
     return {
         name: function
         for module in TOPICS
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }

@@ -42,6 +42,5 @@ def timed(data: Dataset, name: str) -> DataFrame:
 
 def training_window(data: Dataset, as_of: Day, n_days: int = DEFAULT_TRAINING_DAYS) -> tuple[DataFrame, DayRange]:
     """The stored feature rows of the latest `n_days` feature days up to `as_of`, and the span of these days."""
-    days = last_days(distinct_days(data.features()), parse_day(as_of), n_days)
-    span = DayRange(days[0], days[-1])
+    span = last_days(distinct_days(data.features()), parse_day(as_of), n_days)
     return data.features().where(span.covers()), span

@@ -26,6 +26,7 @@ FEATURE_NAMES = [
 
 
 def union_all(statements) -> str:
+    """The rows of all statements."""
     return "\nUNION ALL\n".join(statements)
 
 
@@ -50,10 +51,12 @@ def number(text: str) -> str:
 
 
 def finite(column: str) -> str:
+    """The column as a double, with null, NaN and infinity as 0."""
     return f"(CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE ELSE 0e0 END)"
 
 
 def clamped(column: str, cap: int = 1) -> str:
+    """The column as a share of `cap`, from 0 to 1."""
     return f"greatest(0e0, least(1e0, {finite(column)} / {cap}))"
 
 
@@ -143,14 +146,17 @@ def features(days: str, counts, tables: dict[str, str] | None = None) -> str:
 
 
 def in_delivery(time: str, window: int) -> str:
+    """For `features`: an event counts on the day of its delivery."""
     return "e.ingest_date = c.dt"
 
 
 def delivered_by_then(time: str, window: int) -> str:
+    """For `features`: an event counts from the day of its delivery on."""
     return "e.ingest_date <= c.dt"
 
 
 def in_trailing_window(time: str, window: int) -> str:
+    """For `features`: a delivered event counts while its own time lies in the window."""
     return f"e.ingest_date <= c.dt AND {time}::DATE BETWEEN c.dt - {window - 1} AND c.dt"
 
 
@@ -222,6 +228,7 @@ def psi(values: str) -> str:
 
 
 def score_values(segments: str, part: str = "0") -> str:
+    """Published scores as the rows (part, dt, value) that `bins` and `psi` take."""
     return f"(SELECT {part} AS part, dt, score::DOUBLE AS value FROM {segments} WHERE score IS NOT NULL)"
 
 

@@ -43,7 +43,7 @@ def training_matrix(
     """The standardised vectors that the model trains on, read from only the window's day folders."""
     store = scratch_store(spark)
     store.features.write(open_dataset(spark, folder).features())
-    window = store.features.require(last_days(store.features.finished(), parse_day(as_of), n_days))
+    window = store.features.read(last_days(store.features.finished(), parse_day(as_of), n_days))
     inputs = model_inputs(window, "customer_id", "dt")
     scaler = scaling.fit_scaler(inputs)
     standardised = standardise(inputs, scaler.means, scaler.scales)

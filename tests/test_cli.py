@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from adoptgauge.cli import main
 from adoptgauge.plans import upkeep
 from adoptgauge.plans.live import STREAMS, Site, run_stream
+from adoptgauge.queries import ready_made_queries
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 from tests.compare import rows_of
@@ -98,3 +101,8 @@ def test_a_query_reads_a_store_and_takes_settings(spark, site, tmp_path, capsys)
     assert rows_of(statuses) == [("active", 7), ("never", 1)]
     assert main([*query, "--set", "places=3"]) == 1
     assert "has no setting places; it has: as_of" in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in listing] == []

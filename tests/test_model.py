@@ -151,6 +151,12 @@ def test_a_lone_point_has_silhouette_zero_and_a_single_label_minus_one(spark):
     assert rows_of(lone) == [(-1, 3, pytest.approx(2 / 3)), (0, 2, pytest.approx(1.0)), (3, 1, 0.0)]
 
 
+def test_the_silhouette_survives_absurdly_large_coordinates(spark):
+    stretched = replace(LOGIN_MODEL, scales=[1e-20] * 7, centroids=np.array(LOGIN_MODEL.centroids) * 1e20)
+    result = labelling.model_silhouette(logins(spark, [0, 0, 30]), stretched)
+    assert rows_of(result) == [(-1, 3, pytest.approx(2 / 3)), (0, 2, pytest.approx(1.0)), (3, 1, 0.0)]
+
+
 def test_a_point_midway_between_centroids_gets_the_lower_label(spark):
     located = locate(model_inputs(logins(spark, [5, 15, 25, 26])), LOGIN_MODEL)
     assert sorted(row.label for row in located.collect()) == [0, 1, 2, 3]
