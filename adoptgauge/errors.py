@@ -14,4 +14,8 @@ class MissingInputError(AdoptgaugeError):
 
 
 class DeliveryError(AdoptgaugeError):
-    """A raw delivery is absent or does not have the agreed header."""
+    """Files from a sender or another system are absent, or not in the agreed form."""
+
+
+class UnsettledFitError(AdoptgaugeError):
+    """A clustering was still moving after its last pass, so it is not fit to be stored."""

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptgauge.errors import InvalidSettingError
+from adoptgauge.errors import InvalidSettingError, UnsettledFitError
 from adoptgauge.frames import stack
 from adoptgauge.model.cells import Cells, summarise
 from adoptgauge.model.geometry import POINT, nearest
@@ -94,8 +94,8 @@ def fit(points: DataFrame, cluster_counts: Sequence[int], seed: int = DEFAULT_SE
         moves = {k: _next_centroids(points, clustering) for k, clustering in measured.items()}
         unsettled = {k: centroids for k, centroids in moves.items() if centroids is not None}
         if not unsettled:
-            break
-    return fits
+            return fits
+    raise UnsettledFitError(f"{min(unsettled)} clusters did not settle in {MAX_PASSES} passes; try another seed")
 
 
 def _next_centroids(points: DataFrame, clustering: Clustering) -> np.ndarray | None:

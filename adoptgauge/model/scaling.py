@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from adoptgauge.errors import MissingInputError
+from adoptgauge.functions.numbers import sql
 from adoptgauge.model.geometry import STANDARDISED, standardise
 from adoptgauge.model.segment_model import N_COMPONENTS
 from adoptgauge.schemas import MODEL_FEATURES
@@ -37,19 +39,25 @@ class Components:
 
 
 def fit_scaler(inputs: DataFrame) -> Scaler:
-    """Fit the standardiser in one pass over model inputs.
+    """Fit the standardiser on model inputs: one pass for their extremes, and one for their moments.
 
-    A feature is constant when its extremes are equal; its computed deviation need not be exactly 0.
+    Moments are taken in a unit near each feature's greatest magnitude, so no square overflows. The unit is a power
+    of two, which costs no precision. A feature is constant when its extremes are equal.
     """
-    moments = [f"array(avg({name}), stddev_pop({name}), min({name}), max({name}))" for name in MODEL_FEATURES]
-    n_rows, *features = inputs.selectExpr("count(*)", *moments).collect()[0]
+    n_rows, *extremes = inputs.selectExpr("count(*)", *[f"array(min({n}), max({n}))" for n in MODEL_FEATURES]).first()
     if n_rows == 0:
         raise MissingInputError("there are no feature rows to fit on")
+    units = [math.ldexp(0.5, math.frexp(max(-least, greatest))[1]) for least, greatest in extremes]
+    moments = [
+        f"array(avg({name} / {unit}) * {unit}, stddev_pop({name} / {unit}) * {unit})"
+        for name, unit in zip(MODEL_FEATURES, map(sql, units), strict=True)
+    ]
+    features = list(zip(extremes, inputs.selectExpr(*moments).first(), strict=True))
     return Scaler(
         n_rows,
-        means=[least if least == greatest else mean for mean, _, least, greatest in features],
-        scales=[1.0 if least == greatest else deviation or 1.0 for _, deviation, least, greatest in features],
-        constant=[least == greatest for _, _, least, greatest in features],
+        means=[least if least == greatest else mean for (least, greatest), (mean, _) in features],
+        scales=[1.0 if least == greatest else deviation or 1.0 for (least, greatest), (_, deviation) in features],
+        constant=[least == greatest for least, greatest in extremes],
     )
 
 

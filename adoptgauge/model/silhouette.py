@@ -29,9 +29,6 @@ SINGLE_LABEL_SILHOUETTE = -1.0
 
 CELLS_PER_LABEL = 96
 
-# Single precision is twice as fast and keeps three digits of a mean distance, but larger coordinates overflow it.
-SINGLE_PRECISION_EXTENT = 1e15
-
 # Only scatter across the line of sight lengthens the mean distance to a cell: five of the six axes.
 CROSSWISE_SHARE = 1 - 1 / len(POINT)
 
@@ -76,20 +73,17 @@ def _silhouette_sums(summaries: dict[int, tuple[np.ndarray, ...]]):
     """The task function. It refers to nothing in this package, so workers need not have it installed."""
     labels = np.array(sorted(summaries), np.int32)
     sizes = np.array([summaries[label][-1].sum() for label in labels])
-    extent = max(np.abs(centre).max() + np.sqrt(terms[-1].max()) for centre, terms, _ in summaries.values())
-    precision = np.float32 if extent < SINGLE_PRECISION_EXTENT else np.float64
     block_rows = 512
 
     def distance_sums(points: np.ndarray, label: int) -> np.ndarray:
         centre, terms, counts = summaries[label]
         offsets = points - centre
         extended = np.column_stack([offsets, np.einsum("ij,ij->i", offsets, offsets), np.ones(len(points))])
-        extended, terms, counts = (numbers.astype(precision) for numbers in (extended, terms, counts))
-        sums = []
+        weights, sums = counts.astype(float), []
         for start in range(0, len(points), block_rows):
             squares = extended[start : start + block_rows] @ terms
-            sums.append(np.sqrt(np.abs(squares, out=squares), out=squares) @ counts)
-        return np.concatenate(sums, dtype=float)
+            sums.append(np.sqrt(np.abs(squares, out=squares), out=squares) @ weights)
+        return np.concatenate(sums)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
