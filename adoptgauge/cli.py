@@ -17,7 +17,7 @@ from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
 from adoptgauge.operators.features import Scope
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA
-from adoptgauge.plans import daily, importing, live, stages, upkeep
+from adoptgauge.plans import daily, erasure, importing, live, stages, upkeep
 from adoptgauge.queries import ready_made_queries
 from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.session import build_session
@@ -107,17 +107,34 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Fill a store with the history of an earlier system, from an archive or from its day folders."""
-    if not (args.archive or args.features or args.segments):
-        raise InvalidSettingError("name what to import with --archive, --features or --segments")
+    if not (args.archive or args.curated or args.features or args.scores or args.segments):
+        raise InvalidSettingError("name what to import with --archive, --curated, --features, --scores or --segments")
     store = Store(spark, args.store)
     if args.archive:
         importing.import_history(open_dataset(spark, args.archive), store)
+    if args.curated:
+        importing.import_curated_folders(store, args.curated.rstrip("/"))
     if args.features:
         importing.import_feature_folders(store, args.features.rstrip("/"))
+    if args.scores:
+        importing.import_score_folders(store, args.scores.rstrip("/"), args.score_column, args.database)
     if args.segments:
         importing.import_segment_folders(store, args.segments.rstrip("/"), args.score_column)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Store a published day's segments as inserts, updates and deletes for other systems."""
+    store = Store(spark, args.store)
+    store.segments.require(_day(args))
+    upkeep.export_changes(store, _day(args))
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove the listed customers from every stored day, and show how many rows each table lost."""
+    record = erasure.erase_customers(Store(spark, args.store), spark.read.parquet(args.ids))
+    record.groupBy("table_name").sum("rows_erased").show()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a store or an archive, and show its first rows or store all of them."""
     query, settings = ready_made_queries()[args.name], dict(args.set)
@@ -143,7 +160,6 @@ def _setting(text: str) -> tuple[str, object]:
 _OPTIONS = {
     "--store": dict(required=True, help="the shared folder that holds all written tables"),
     "--landing": dict(help="the folder in which the CSV deliveries arrive (default: landing/ in the store)"),
-    "--single-line": dict(action="store_true", help="no delivered field holds a line break, so files can be split"),
     "--as-of": dict(type=parse_day, help="the day, as YYYY-MM-DD (default: today in UTC)"),
     "--first-day": dict(type=parse_day, required=True, help="the first day, as YYYY-MM-DD"),
     "--redo": dict(action="store_true", help="run finished stages again too"),
@@ -154,9 +170,12 @@ _OPTIONS = {
     "--model-as-of": dict(type=parse_day, help="assign with the model stored on this day, and fit none"),
     "--database": dict(default=daily.DEFAULT_DATABASE, help="the database of the served tables"),
     "--archive": dict(help="a folder that holds features, segments, models and points as <name>.parquet"),
+    "--curated": dict(help="a folder of dt=<day>/<table>/ folders with curated Parquet tables"),
     "--features": dict(help="a folder of dt=<day>/ folders with Parquet features"),
+    "--scores": dict(help="a folder of dt=<day>/ folders with CSV scores"),
     "--segments": dict(help="a folder of dt=<day>/ folders with CSV segments"),
     "--score-column": dict(default="score", help="what the header of those CSV files calls the score"),
+    "--ids": dict(required=True, help="a Parquet table with the column customer_id"),
     "job": dict(choices=list(live.STREAMS), help="the streaming job"),
     "--every": dict(help="the trigger interval, such as '1 minute'"),
     "--max-batch-bytes": dict(type=int, help="how much of a delivered table one batch may take"),
@@ -166,8 +185,9 @@ _OPTIONS = {
     "--output": dict(help="a new folder for the result as Parquet"),
 }
 _DAY = ("--store", "--as-of")
-_DELIVERED = (*_DAY, "--landing", "--single-line")
+_DELIVERED = (*_DAY, "--landing")
 _RUN = (*_DELIVERED, "--redo", "--scope", "--training-days", "--seed", "--delta", "--model-as-of", "--database")
+_IMPORTED = ("--archive", "--curated", "--features", "--scores", "--segments")
 _COMMANDS = {
     "run": (_run, _RUN),
     "backfill": (_backfill, ("--first-day", *_RUN)),
@@ -182,7 +202,9 @@ _COMMANDS = {
     "registers": (_registers, _DELIVERED),
     "restate": (_restate, ("--first-day", *_DELIVERED, "--scope")),
     "stream": (_stream, ("job", *_DELIVERED, "--every", "--max-batch-bytes")),
-    "import": (_import, ("--store", "--archive", "--features", "--segments", "--score-column")),
+    "import": (_import, ("--store", *_IMPORTED, "--score-column", "--database")),
+    "export": (_export, _DAY),
+    "erase": (_erase, ("--store", "--ids")),
     "query": (_query, ("name", "--data", "--set", "--output")),
 }
 
@@ -217,7 +239,7 @@ def _day(args: Arguments) -> DayRange:
 
 def _deliveries(spark: SparkSession, args: Arguments) -> Deliveries:
     root = args.landing or Store(spark, args.store).landing.root
-    return Deliveries(spark, root.rstrip("/"), line_breaks=not args.single_line)
+    return Deliveries(spark, root.rstrip("/"))
 
 
 def _settings(args: Arguments) -> daily.RunSettings:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,6 +72,11 @@ class DayRange:
         return F.expr(f"{column} >= DATE'{self.first}' AND {column} <= DATE'{self.last}'")
 
 
+def on_days(days: Iterable[date], column: str = "dt") -> Column:
+    """A filter like `DayRange.covers` for any days, gaps allowed."""
+    return reduce(operator.or_, (stretch.covers(column) for stretch in unbroken_ranges(days)), F.lit(False))
+
+
 def unbroken_ranges(days: Iterable[date]) -> list[DayRange]:
     """The longest runs of consecutive days among `days`, in order."""
     present = set(days)

@@ -84,12 +84,6 @@ def narrowed(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     return rows.join(F.broadcast(keys.select(hashed.alias("wanted"))), hashed == F.col("wanted"), "left_semi")
 
 
-def without(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The `rows` that equal none of `others` in their columns; null equals null."""
-    equal = F.expr(" AND ".join(f"mine.{name} <=> other.{name}" for name in rows.columns))
-    return rows.alias("mine").join(others.alias("other"), equal, "left_anti")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are read several times. The lineage stays, so lost blocks are computed again."""

@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from itertools import accumulate, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adoptgauge.days import DayRange
-from adoptgauge.model.geometry import POINT, nearest, with_numbers
-from adoptgauge.operators.periods import rows_per_day
-from adoptgauge.schemas import DATE, schema_of
-
-# Below this many rows a job costs more to start than to run, so smaller days share their jobs.
-ROWS_PER_JOB = 500_000
+from adoptgauge.model.kmeans import refine
 
 
 @dataclass(frozen=True)
@@ -27,53 +17,9 @@ class Centroids:
     positions: np.ndarray
     weights: np.ndarray
 
-    def after(self, counts: np.ndarray, sums: np.ndarray) -> Centroids:
-        """The running means after each centroid got `counts` more points that add up to `sums`."""
-        weights = self.weights + counts
-        moved = (self.weights[:, None] * self.positions + sums) / np.maximum(weights, 1)[:, None]
-        return Centroids(np.where(counts[:, None] > 0, moved, self.positions), weights)
-
-
-def learn_by_day(points: DataFrame, start: Centroids, rows_per_job: int = ROWS_PER_JOB) -> dict[date, Centroids]:
-    """The centroids after each `dt` of points, exactly as if the days were learned one after another.
-
-    A large day takes one job. Small days share jobs: all are assigned under a guess of the centroids
-    that they start from, the days whose guess proves right are done, and the rest are tried again
-    under the improved guess. The first open day is always right, so this never takes more jobs than days.
-    """
-    sizes = rows_per_day(points)
-    learned: dict[date, Centroids] = {}
-    guesses: dict[date, np.ndarray] = {}
-    current = start
-    while open_days := _leading_days({day: n for day, n in sizes.items() if day not in learned}, rows_per_job):
-        tried = {day: guesses.get(day, current.positions) for day in open_days} | {open_days[0]: current.positions}
-        totals = _assign(points, tried)
-        outlook, exact = current, True
-        for day in open_days:
-            exact = exact and np.allclose(tried[day], outlook.positions, rtol=1e-13, atol=1e-15)
-            guesses[day] = outlook.positions
-            outlook = outlook.after(*totals[day])
-            if exact:
-                learned[day] = current = outlook
-    return learned
-
-
-def _leading_days(sizes: Mapping[date, int], max_rows: int) -> list[date]:
-    """The first day, and as many of the following ones as fit into `max_rows` with it."""
-    fitting = sum(total <= max_rows for total in accumulate(sizes.values()))
-    return list(sizes)[: max(fitting, 1)]
-
-
-def _assign(points: DataFrame, centroids: Mapping[date, np.ndarray]) -> dict[date, Sequence[np.ndarray]]:
-    """Per day, the number and the sum of its points that are nearest to each of that day's centroids."""
-    k = len(next(iter(centroids.values())))
-    columns = [[f"centroid_{label}_{p}" for p in POINT] for label in range(k)]
-    values = [(day, *positions.ravel().tolist()) for day, positions in centroids.items()]
-    wanted = points.where(DayRange(min(centroids), max(centroids)).covers())
-    assigned = nearest(with_numbers(wanted, schema_of(dt=DATE), list(chain(*columns)), values), columns, "dt")
-    sums = assigned.groupBy("dt", "label").agg(F.count("*"), *[F.expr(f"sum({p})") for p in POINT])
-    totals = {day: (np.zeros(k, np.int64), np.zeros((k, len(POINT)))) for day in centroids}
-    for day, label, count, *total in sums.collect():
-        totals[day][0][label] = count
-        totals[day][1][label] = total
-    return totals
+    def after(self, points: DataFrame) -> Centroids:
+        """The running means once each centroid has taken in the points nearest to it. This is one aggregation."""
+        batch = refine(points, self.positions, iterations=0)
+        weights = self.weights + batch.counts
+        shares = batch.counts / np.maximum(weights, 1)
+        return Centroids(self.positions + shares[:, None] * (batch.means - self.positions), weights)

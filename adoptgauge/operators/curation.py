@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adoptgauge.frames import stack
 from adoptgauge.functions.text import is_present, parse_number, parse_time
-from adoptgauge.schemas import RAW_TABLES, RawTable
+from adoptgauge.schemas import MALFORMED_LINE, RAW_TABLES, RawTable
 
 # Which column of each event table gives the timeline's kind, via, ref_id and amount.
 TIMELINE_SOURCES = {
@@ -36,6 +36,14 @@ def curate_timed(delivered: DataFrame, table: RawTable) -> DataFrame:
     return curate(delivered, table).withColumn(table.time_column, F.expr(f"explode(array({table.time_column}))"))
 
 
+def with_reason(rows: DataFrame) -> DataFrame:
+    """Add the `reason` to turn a row away, null for a sound one. Rows that came in no file have no malformed line."""
+    if MALFORMED_LINE not in rows.columns:
+        rows = rows.withColumn(MALFORMED_LINE, F.lit(None).cast("string"))
+    reason = F.when(F.col(MALFORMED_LINE).isNotNull(), "malformed").when(~is_present("customer_id"), "no_customer")
+    return rows.withColumn("reason", reason)
+
+
 def curation_report(accepted: Mapping[str, DataFrame], quarantined: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and delivery day: the rows kept and turned away, and the span of the kept event times."""
     parts = []

@@ -8,6 +8,7 @@ serve a single day, many days at once, restatements and the stream.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,8 @@ class Scope(StrEnum):
 
 # How many days each event table looks back under `Scope.TRAILING`.
 WINDOW_DAYS = {"channel_events": 30, "trades": 90, "tickets": 90, "marketing": 90}
-FEATURE_TABLES = ("customers", "statements", *WINDOW_DAYS)
+SNAPSHOT_TABLES = ("customers", "statements")
+FEATURE_TABLES = (*SNAPSHOT_TABLES, *WINDOW_DAYS)
 
 COUNTERS = (
     "electronic_statements",
@@ -123,13 +125,52 @@ def features_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_features(curated: Mapping[str, DataFrame], days: DayRange, scope: Scope = Scope.DELIVERY) -> DataFrame:
-    """One feature row per customer of each day's snapshot, from what had been delivered by that day."""
-    roster = customer_roster(curated["customers"].where(days.covers()))
-    spans = stack(
-        contributions(name, _with_span(name, curated[name], days, Scope(scope)), "first_day", "last_day")
-        for name in _COUNTED
-    )
+def customer_features(
+    curated: Mapping[str, DataFrame], days: DayRange, scope: Scope = Scope.DELIVERY, late: DataFrame | None = None
+) -> DataFrame:
+    """One feature row per customer of each day's snapshot, from what had been delivered by that day.
+
+    `late` holds `event_counts` that a restatement has added to their `dt`, and to no other day.
+    """
+    spans = [_spans_of_rows(name, curated[name], days, Scope(scope)) for name in _COUNTED]
+    return _features(curated["customers"], spans, days, scope, late)
+
+
+def delivered_features(
+    delivered: Mapping[str, DataFrame], days: DayRange, scope: Scope = Scope.DELIVERY, late: DataFrame | None = None
+) -> DataFrame:
+    """`customer_features` straight from raw tables, which are curated as they are read."""
+    by_time = WINDOW_DAYS if scope == Scope.TRAILING else ()
+    curated = {n: (curate_timed if n in by_time else curate)(delivered[n], RAW_TABLES[n]) for n in FEATURE_TABLES}
+    return customer_features(curated, days, scope, late)
+
+
+def event_counts(curated: Mapping[str, DataFrame]) -> DataFrame:
+    """The curated event tables as counters per customer, delivery and trailing window. Every scope can sum these."""
+    parts = []
+    for name, n_days in WINDOW_DAYS.items():
+        rows = curated[name].withColumn("happened", utc_date(RAW_TABLES[name].time_column))
+        windowed = rows.withColumn("expires", F.date_add("happened", n_days - 1))
+        parts.append(contributions(name, windowed, "dt", "happened", "expires"))
+    counted = stack(parts)
+    return counted.groupBy("customer_id", "dt", "happened", "expires").agg(*counter_sums(counted))
+
+
+def counted_features(
+    snapshots: Mapping[str, DataFrame], counts: DataFrame, days: DayRange, scope: Scope, late: DataFrame | None = None
+) -> DataFrame:
+    """`customer_features` from the curated snapshots and stored `event_counts`, without reading any event."""
+    statements = _spans_of_rows("statements", snapshots["statements"], days, scope)
+    events = _spans_of_counts(counts, days, scope, own_day_only=scope == Scope.DELIVERY)
+    return _features(snapshots["customers"], [statements, events], days, scope, late)
+
+
+def _features(
+    customers: DataFrame, parts: list[DataFrame], days: DayRange, scope: Scope, late: DataFrame | None
+) -> DataFrame:
+    """The features from contributions that each count from their `first_day` to their `last_day`."""
+    roster = customer_roster(customers.where(days.covers()))
+    spans = stack(parts if late is None else [*parts, _spans_of_counts(late, days, scope, own_day_only=True)])
     if len(days) == 1 or scope == Scope.DELIVERY:
         daily = spans.withColumnRenamed("first_day", "dt")
     else:
@@ -138,11 +179,18 @@ def customer_features(curated: Mapping[str, DataFrame], days: DayRange, scope: S
     return features_from_totals(roster.join(totals, ["customer_id", "dt"], "left")).selectExpr(*FEATURES.names)
 
 
-def delivered_features(delivered: Mapping[str, DataFrame], days: DayRange, scope: Scope = Scope.DELIVERY) -> DataFrame:
-    """`customer_features` straight from raw tables, which are curated as they are read."""
-    by_time = WINDOW_DAYS if scope == Scope.TRAILING else ()
-    curated = {n: (curate_timed if n in by_time else curate)(delivered[n], RAW_TABLES[n]) for n in FEATURE_TABLES}
-    return customer_features(curated, days, scope)
+def _spans_of_counts(counts: DataFrame, days: DayRange, scope: Scope, own_day_only: bool) -> DataFrame:
+    firsts, lasts = [F.lit(days.first), "dt"], [F.lit(days.last), "dt" if own_day_only else F.lit(date.max)]
+    if scope == Scope.TRAILING:
+        # This filter reaches the scan, where the files' own statistics rule out counts that have expired.
+        counts = counts.where((F.col("expires") >= days.first) & (F.col("happened") <= days.last))
+        firsts, lasts = [*firsts, "happened"], [*lasts, "expires"]
+    spans = counts.withColumns({"first_day": F.greatest(*firsts), "last_day": F.least(*lasts)})
+    return spans.where("first_day <= last_day").drop("dt", "happened", "expires")
+
+
+def _spans_of_rows(name: str, curated: DataFrame, days: DayRange, scope: Scope) -> DataFrame:
+    return contributions(name, _with_span(name, curated, days, scope), "first_day", "last_day")
 
 
 def _with_span(name: str, curated: DataFrame, days: DayRange, scope: Scope) -> DataFrame:

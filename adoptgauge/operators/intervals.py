@@ -113,15 +113,14 @@ def match_sign_ins(login_times: DataFrame, checks: DataFrame, within_seconds: in
     """Pair logins (customer_id, ts) with the checks (customer_id, ts, method) at most so long before them.
 
     Such a check lies in the login's own slot or in the one before, which makes this an equi-join.
-    Both sides also have a flag `is_new`, and only pairs with a new half are returned.
+    It works on streams as it does on tables.
     """
     slot = time_slot("ts", within_seconds)
-    left = login_times.withColumn("slot", slot).withColumnsRenamed({"ts": "login_time", "is_new": "new_login"})
+    left = login_times.withColumn("slot", slot).withColumnRenamed("ts", "login_time")
     right = checks.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("ts", "auth_time")
     delay = F.unix_micros("login_time") - F.unix_micros("auth_time")
     return (
-        left.select("customer_id", "slot", "login_time", "new_login")
-        .join(right, ["customer_id", "slot"])
-        .where(delay.between(0, within_seconds * MICROS) & F.expr("new_login OR is_new"))
+        left.join(right, ["customer_id", "slot"])
+        .where(delay.between(0, within_seconds * MICROS))
         .select("customer_id", "login_time", "auth_time", "method")
     )

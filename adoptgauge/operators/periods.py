@@ -17,11 +17,6 @@ def distinct_days(rows: DataFrame, column: str = "dt") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def rows_per_day(rows: DataFrame, column: str = "dt") -> dict[date, int]:
-    """The days that occur, in order, each with its number of rows."""
-    return dict(sorted(rows.groupBy(column).count().collect()))
-
-
 def latest_day(rows: DataFrame, column: str = "dt") -> date | None:
     """The greatest day, or None without rows."""
     return rows.agg(F.max(column)).collect()[0][0]

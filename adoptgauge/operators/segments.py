@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptgauge.days import DayRange
-from adoptgauge.frames import small_frame, stack, top_rows
+from adoptgauge.frames import lookup_frame, small_frame, stack, top_rows
 from adoptgauge.functions.numbers import finite_or_zero
 from adoptgauge.functions.text import is_present, non_empty
-from adoptgauge.operators.periods import calendar, with_day_before
-from adoptgauge.schemas import DATE, MODEL_FEATURES, TEXT, schema_of
+from adoptgauge.operators.periods import calendar, distinct_days, with_day_before
+from adoptgauge.schemas import BOOLEAN, DATE, MODEL_FEATURES, SEGMENT_CHANGES, TEXT, schema_of
 
 _MAX_INT = 2**31 - 1
 _LOW_BITS = 2**32 - 1
@@ -60,8 +61,8 @@ def spells(segments: DataFrame) -> DataFrame:
 def retention(segments: DataFrame) -> DataFrame:
     """Per segment and length of stay, the Kaplan-Meier estimate of the share that stays longer than that.
 
-    Only a move to another segment on the next day ends a stay. One that runs into a gap or the last day
-    counts as at risk for as long as it was seen.
+    Only a move to another segment on the next day ends a stay. One that runs into a gap or the last day says
+    nothing about the step after its last day, so it is `at_risk` only at the lengths before that.
     """
     next_start = F.lead("first_dt").over(Window.partitionBy("customer_id").orderBy("first_dt"))
     tally = (
@@ -71,13 +72,34 @@ def retention(segments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("stays"), F.count_if("has_moved").alias("moved"))
     )
     by_segment = Window.partitionBy("segment")
+    longer = F.sum("stays").over(by_segment.orderBy(F.desc("days"))) - F.col("stays")
+    hazard = F.coalesce(F.try_divide("moved", "at_risk"), F.lit(0.0))
     return (
-        tally.withColumn("at_risk", F.sum("stays").over(by_segment.orderBy(F.desc("days"))))
-        .withColumn("retention", F.product(1 - F.col("moved") / F.col("at_risk")).over(by_segment.orderBy("days")))
+        tally.withColumn("at_risk", longer + F.col("moved"))
+        .withColumn("retention", F.product(1 - hazard).over(by_segment.orderBy("days")))
         .select("segment", "days", "at_risk", "moved", "retention")
     )
 
 
+def daily_changes(segments: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn each day with customers into the next such day.
+
+    Each row stands once on its own day and once on the next, so one grouping compares the two.
+    """
+    days = distinct_days(segments.where(is_present("customer_id")))
+    roles = [(day, day, before, True) for before, day in pairwise([None, *days])]
+    roles += [(before, day, before, False) for before, day in pairwise(days)]
+    steps = lookup_frame(segments.sparkSession, roles, schema_of(own=DATE, dt=DATE, previous_dt=DATE, is_now=BOOLEAN))
+    sides = one_per_day(segments).withColumnRenamed("dt", "own").join(steps, "own")
+    compared = sides.groupBy("dt", "previous_dt", "customer_id").agg(
+        F.expr("CASE WHEN every(is_now) THEN 'insert' WHEN any(is_now) THEN 'update' ELSE 'delete' END AS action"),
+        *[F.expr(f"max(if(is_now, {name}, NULL)) AS {name}") for name in ("score", "segment")],
+        *[F.expr(f"max(if(is_now, NULL, {name})) AS previous_{name}") for name in ("score", "segment")],
+    )
+    differs = "action != 'update' OR NOT (score <=> previous_score AND segment <=> previous_segment)"
+    return compared.where(differs).select(*SEGMENT_CHANGES.names)
+
+
 def _stays(segments: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("customer_id", "segment").orderBy("dt")
     # Consecutive days in a segment share the difference between their date and their position.

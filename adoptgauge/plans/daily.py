@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -25,6 +25,9 @@ DEFAULT_CHUNK_DAYS = 14
 Source = Deliveries | Dataset | None
 """Where a run's rows come from: CSV deliveries to curate, an archive to read as it is, or days curated already."""
 
+Times = Mapping[date, int]
+"""When each day of a table was finished, in milliseconds."""
+
 log = logging.getLogger(__name__)
 
 
@@ -57,7 +60,7 @@ def run_daily(
     A failed stage stops all later ones. Calling this again keeps the finished stages and does the rest;
     `redo` does all of them again.
     """
-    _run(store, source, DayRange.of(as_of), settings, redo)
+    _run(store, source, DayRange.of(as_of), settings, _Progress(redo))
 
 
 def backfill(
@@ -73,59 +76,89 @@ def backfill(
 
     The days of a chunk share their Spark jobs, and a stop loses at most one stage of one chunk.
     """
+    progress = _Progress(redo)
     for days in DayRange.of(first_day, last_day).chunks(chunk_days):
-        _run(store, source, days, settings, redo)
+        _run(store, source, days, settings, progress)
 
 
-def _run(store: Store, source: Source, days: DayRange, settings: RunSettings, redo: bool) -> None:
+def _run(store: Store, source: Source, days: DayRange, settings: RunSettings, progress: _Progress) -> None:
     def build_features(todo: DayRange) -> None:
         if isinstance(source, Dataset):
-            store.features.write(delivered_features(source.raw_tables(FEATURE_TABLES), todo, settings.scope), todo)
+            delivered, late = source.raw_tables(FEATURE_TABLES), stages.late_counts(store, todo)
+            store.features.write(delivered_features(delivered, todo, settings.scope, late), todo)
         else:
             stages.build_features(store, todo, settings.scope)
 
-    curate = partial(stages.curate, store, source)
-    score = partial(stages.score, store)
     train = partial(stages.train, store, training_days=settings.training_days, seed=settings.seed)
     assign = partial(stages.assign, store, delta=settings.delta, model_as_of=settings.model_as_of)
-    monitor = partial(stages.monitor, store)
+    catch_up = partial(progress.catch_up, days)
 
-    progress = _Progress(days, redo)
     if isinstance(source, Deliveries):
-        progress.catch_up("curate", curate, stages.curated_at(store, days))
-    progress.catch_up("features", build_features, store.features.finished_at(days), stages.curated_at(store, days))
-    features = store.features.finished_at(days)
-    progress.catch_up("score", score, store.scores.finished_at(days), features)
+        catch_up("curate", partial(stages.curate, store, source), stages.curated_at(store, days))
+    catch_up("features", build_features, store.features.finished_at(days), *_feature_inputs(store, days, settings))
+    catch_up("score", partial(stages.score, store), store.scores.finished_at(days), store.features.finished_at(days))
     if settings.model_as_of is None:
-        progress.catch_up("train", train, store.models.finished_at(days), features)
-    published = store.segments.finished_at(days.with_day_before())
-    day_before = {days.first: published.get(days.first - ONE_DAY, 0)}
-    same_day = [table.finished_at(days) for table in (store.scores, store.models, store.assignments)]
-    progress.catch_up("assign", assign, published, day_before, *same_day)
+        catch_up("train", train, store.models.finished_at(days), *_model_inputs(store, days, settings))
+    catch_up("assign", assign, store.segments.finished_at(days), *_segment_inputs(store, days, settings))
     if settings.database is not None:
         catalog = Catalog(store, settings.database)
         catalog.serve_scores()
         catalog.serve_segments()
     if settings.monitor:
-        progress.catch_up("monitor", monitor, stages.monitored_at(store, days))
+        catch_up("monitor", partial(stages.monitor, store), stages.monitored_at(store, days))
+
+
+def _feature_inputs(store: Store, days: DayRange, settings: RunSettings) -> Iterator[Times]:
+    """A day's features rest on its delivery, its late rows, and every earlier delivery that its scope reaches."""
+    yield stages.curated_at(store, days)
+    yield store.late_counts.finished_at(days)
+    if settings.scope != Scope.DELIVERY:
+        curated = stages.events_curated_at(store)
+        yield {day: max(_up_to(curated, day), default=0) for day in days}
+
+
+def _model_inputs(store: Store, days: DayRange, settings: RunSettings) -> Iterator[Times]:
+    """A day's model rests on its whole training window, and takes its numbering from the model before it."""
+    models = store.models.finished_at()
+    if fitted := [day for day in days if day in models]:
+        features = store.features.finished_at()
+        yield {day: max(_up_to(features, day)[-settings.training_days :], default=0) for day in fitted}
+        yield {day: max(_up_to(models, day - ONE_DAY)[-1:], default=0) for day in fitted}
+
+
+def _segment_inputs(store: Store, days: DayRange, settings: RunSettings) -> Iterator[Times]:
+    """A day's segments rest on its scores, its assignments, its model and the segments of the day before."""
+    yield store.scores.finished_at(days)
+    yield store.assignments.finished_at(days)
+    models = store.models.finished_at({settings.model_as_of or day for day in days})
+    yield {day: models.get(settings.model_as_of or day, 0) for day in days}
+    yield {day + ONE_DAY: time for day, time in store.segments.finished_at(days.with_day_before()).items()}
+
+
+def _up_to(times: Times, last_day: date) -> list[int]:
+    return [time for day, time in sorted(times.items()) if day <= last_day]
 
 
 class _Progress:
-    """Decides from the stored days' finishing times how much of each stage is left to do."""
+    """Decides from the stored days' finishing times how much of each stage is left to do.
+
+    It lasts for a whole backfill, so what one chunk has redone is redone in the later ones too.
+    """
 
-    def __init__(self, days: DayRange, redo: bool) -> None:
-        self.days = days
-        self.redo_from = days.first if redo else date.max
+    def __init__(self, redo: bool) -> None:
+        self.redo_from: dict[str, date] = {}
+        self.requested = date.min if redo else date.max
 
     def catch_up(
-        self, stage: str, run: Callable[[DayRange], None], output: Mapping[date, int], *inputs: Mapping[date, int]
+        self, days: DayRange, stage: str, run: Callable[[DayRange], None], output: Times, *inputs: Times
     ) -> None:
         """Run a stage from its first day that is unfinished, older than an input, or redone upstream."""
-        stale = [day for day in self.days if output.get(day, -1) < max([0, *(times.get(day, 0) for times in inputs)])]
-        self.redo_from = min([self.redo_from, *stale])
-        if self.redo_from > self.days.last:
-            log.info("%s: %s is finished already", stage, self.days)
+        stale = [day for day in days if output.get(day, -1) < max([0, *(times.get(day, 0) for times in inputs)])]
+        self.redo_from[stage] = min([self.redo_from.get(stage, self.requested), *stale])
+        first = min(list(self.redo_from.values())[: list(self.redo_from).index(stage) + 1])
+        if first > days.last:
+            log.info("%s: %s is finished already", stage, days)
             return
-        todo = DayRange(self.redo_from, self.days.last)
+        todo = DayRange(max(first, days.first), days.last)
         log.info("%s: running %s", stage, todo)
         run(todo)

@@ -6,16 +6,22 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
 from adoptgauge.days import ONE_DAY, DayRange
-from adoptgauge.frames import in_parallel, stack
+from adoptgauge.errors import DeliveryError, MissingInputError
+from adoptgauge.frames import in_parallel, small_frame, stack
 from adoptgauge.model.segment_model import model_rows, newest_model
 from adoptgauge.operators.features import FEATURE_TABLES
 from adoptgauge.operators.periods import day_span, distinct_days
-from adoptgauge.plans.stages import curate_table
-from adoptgauge.schemas import DATE, DOUBLE, FEATURES, INT, RAW_TABLES, TEXT, schema_of
+from adoptgauge.plans.stages import curate_table, store_curated
+from adoptgauge.schemas import DOUBLE, FEATURES, RAW_TABLES, RawTable
+from adoptgauge.sources import files
+from adoptgauge.sources.catalog import Catalog
 from adoptgauge.sources.dataset import Dataset
 from adoptgauge.sources.day_table import DayTable
-from adoptgauge.sources.deliveries import Deliveries
+from adoptgauge.sources.deliveries import Deliveries, format_errors
 from adoptgauge.sources.store import Store
 
 IMPORTED_EMISSION = "imported"
@@ -45,9 +51,27 @@ def import_segment_folders(store: Store, root: str, score_column: str = "score")
 
     Their score may have another name, and may be written with a fraction, as in 63.0.
     """
-    schema = schema_of(customer_id=TEXT, **{score_column: DOUBLE}, segment=INT, dt=DATE)
-    rows = DayTable(store.spark, root, schema, file_format="csv").read_present()
-    store.segments.write(rows.withColumn("score", rows[score_column].try_cast("int")), regroup=False)
+    _import_published(store.segments, root, score_column)
+
+
+def import_score_folders(store: Store, root: str, score_column: str = "score", database: str | None = None) -> None:
+    """`import_segment_folders` for published scores, which are then served in `database`, if one is named."""
+    _import_published(store.scores, root, score_column)
+    if database is not None:
+        Catalog(store, database).serve_scores()
+
+
+def import_curated_folders(store: Store, root: str) -> None:
+    """Take over the Parquet tables that another tool curated as `<root>/dt=<day>/<table>/`.
+
+    Rows without a customer are quarantined, and a table without a folder has no rows on that day. Nothing is
+    written unless every folder has all of its table's columns.
+    """
+    if not (days := files.days_below(store.spark, root, "dt")):
+        raise MissingInputError(f"{root} has no day folders")
+    tables = list(RAW_TABLES.values())
+    found = in_parallel(store.spark, [partial(_curated_elsewhere, store.spark, root, table) for table in tables])
+    in_parallel(store.spark, [partial(store_curated, store, *pair, days) for pair in zip(tables, found, strict=True)])
 
 
 def deliveries_through(data: Dataset, days: DayRange) -> DayRange:
@@ -79,3 +103,20 @@ def import_predecessors(data: Dataset, store: Store, day: date) -> date:
     ]
     in_parallel(data.spark, writes)
     return model.as_of
+
+
+def _import_published(table: DayTable, root: str, score_column: str) -> None:
+    schema = StructType([StructField(score_column, DOUBLE) if own.name == "score" else own for own in table.schema])
+    old = DayTable(table.spark, root, schema, file_format="csv")
+    rows = old.read_present()
+    with format_errors(root, schema.names[:-1]):
+        table.write(rows.withColumn("score", rows[score_column].try_cast("int")), old.present(), regroup=False)
+
+
+def _curated_elsewhere(spark: SparkSession, root: str, table: RawTable) -> DataFrame:
+    if not (folders := files.find(spark, f"{root}/dt={files.ANY_DAY}/{table.name}")):
+        return small_frame(spark, [], table.curated)
+    for folder in folders:
+        if lacking := set(table.columns).difference(spark.read.parquet(folder).columns):
+            raise DeliveryError(f"{folder} lacks the column {', '.join(sorted(lacking))}")
+    return spark.read.schema(table.curated).parquet(*folders).withColumn("dt", files.day_of_file("dt"))

@@ -17,12 +17,13 @@ from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 from adoptgauge.streaming.customers import LiveScores, TicketRegister
 from adoptgauge.streaming.events import ChannelActivity, EventCuration, SignInMatches, TrailingLogins, Visits
+from adoptgauge.streaming.following import Published, follow
 from adoptgauge.streaming.job import StreamJob
 from adoptgauge.streaming.monitoring import AlarmStates, DriftWarnings
 from adoptgauge.streaming.segments import CentroidUpdates, SegmentAssignment
 
-Connected = tuple[StreamJob, list[DataFrame]]
-"""A job, and the streams to start it with."""
+Connected = tuple[StreamJob, list[DataFrame] | Published]
+"""A job, and the streams to start it with or the table that it follows."""
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,9 @@ class Site:
     def spark(self) -> SparkSession:
         return self.store.spark
 
-    def delivered(self, *names: str) -> list[DataFrame]:
+    def delivered(self, *names: str, malformed: bool = False) -> list[DataFrame]:
         """One stream for each of these raw tables."""
-        return [self.deliveries.stream(RAW_TABLES[name], self.max_batch_bytes) for name in names]
+        return [self.deliveries.stream(RAW_TABLES[name], self.max_batch_bytes, malformed) for name in names]
 
     def model(self) -> SegmentModel:
         """The model in force on `as_of`."""
@@ -49,7 +50,7 @@ class Site:
 
 
 def _event_curation(site: Site, folder: str) -> Connected:
-    return EventCuration(site.spark, folder), site.delivered("channel_events")
+    return EventCuration(site.spark, folder), site.delivered("channel_events", malformed=True)
 
 
 def _channel_activity(site: Site, folder: str) -> Connected:
@@ -80,19 +81,19 @@ def _tickets(site: Site, folder: str) -> Connected:
 
 
 def _segment_assignment(site: Site, folder: str) -> Connected:
-    return SegmentAssignment(site.spark, folder, site.model()), [site.store.features.stream()]
+    return SegmentAssignment(site.spark, folder, site.model()), site.store.features
 
 
 def _centroid_updates(site: Site, folder: str) -> Connected:
-    return CentroidUpdates(site.spark, folder, site.model()), [site.store.features.stream()]
+    return CentroidUpdates(site.spark, folder, site.model()), site.store.features
 
 
 def _alarm_states(site: Site, folder: str) -> Connected:
-    return AlarmStates(site.spark, folder), [site.store.metrics.stream()]
+    return AlarmStates(site.spark, folder), site.store.metrics
 
 
 def _drift_warnings(site: Site, folder: str) -> Connected:
-    return DriftWarnings(site.spark, folder), [site.store.segments.stream()]
+    return DriftWarnings(site.spark, folder), site.store.segments
 
 
 STREAMS: dict[str, Callable[[Site, str], Connected]] = {
@@ -118,7 +119,10 @@ def run_stream(site: Site, name: str, every: str | None = None) -> StreamJob:
     folder = site.store.path(f"streams/{name}")
     if recorded := files.days_below(site.spark, folder, "as_of"):
         site = replace(site, as_of=recorded[0])
-    job, streams = STREAMS[name](site, folder)
+    job, source = STREAMS[name](site, folder)
     files.create_files(site.spark, [f"{folder}/as_of={site.as_of}/{files.FINISHED_MARKER}"])
-    job.start(*streams, every=every).awaitTermination()
+    if isinstance(source, list):
+        job.start(*source, every=every).awaitTermination()
+    else:
+        follow(job, source, every)
     return job

@@ -7,7 +7,7 @@ replaces its own days and no others.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from adoptgauge.days import ONE_DAY, DayRange
+from adoptgauge.days import ONE_DAY, DayRange, on_days
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import cached, in_parallel, small_frame, stack
 from adoptgauge.functions.text import is_present
@@ -25,7 +25,14 @@ from adoptgauge.model.kmeans import DEFAULT_SEED
 from adoptgauge.model.segment_model import SegmentModel, load_models, model_rows, models_in_force, newest_model
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS, fit_models
 from adoptgauge.operators import curation
-from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, customer_features
+from adoptgauge.operators.features import (
+    SNAPSHOT_TABLES,
+    WINDOW_DAYS,
+    Scope,
+    counted_features,
+    customer_features,
+    event_counts,
+)
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA, damp
 from adoptgauge.operators.metrics import completion_points, monitoring_points
 from adoptgauge.operators.periods import distinct_days, last_days
@@ -34,7 +41,7 @@ from adoptgauge.operators.scoring import with_score
 from adoptgauge.operators.segments import one_per_day
 from adoptgauge.plans.numbering import keep_numbering
 from adoptgauge.schemas import DATE, DOUBLE, FEATURES, RAW_TABLES, TRAINING_RECORDS, RawTable, schema_of
-from adoptgauge.sources.deliveries import Deliveries, header_errors
+from adoptgauge.sources.deliveries import Deliveries, format_errors
 from adoptgauge.sources.files import replace_partitions
 from adoptgauge.sources.store import ACCEPTED, QUARANTINED, Store
 
@@ -45,33 +52,41 @@ SCORED_FEATURES = StructType([*FEATURES, StructField("alerts_enabled_flag", DOUB
 def curate(store: Store, deliveries: Deliveries, days: DayRange) -> None:
     """Curate the seven CSV deliveries of each day. Nothing is written unless all of them are there."""
     tables = list(RAW_TABLES.values())
-    delivered = in_parallel(store.spark, [partial(deliveries.read, table, days) for table in tables])
+    delivered = in_parallel(store.spark, [partial(deliveries.read, table, days, malformed=True) for table in tables])
     in_parallel(store.spark, [partial(curate_table, store, *pair, days) for pair in zip(tables, delivered)])
 
 
 def curate_table(store: Store, table: RawTable, delivered: DataFrame, days: DayRange) -> None:
-    """Store one table's delivered rows as curated, or as quarantined if they name no customer.
+    """Curate one table's delivered rows, and store them."""
+    with format_errors(table.name, table.columns):
+        store_curated(store, table, curation.curate(delivered, table), days)
 
-    Both go out in one write without a shuffle, so the delivery is read and parsed once.
+
+def store_curated(store: Store, table: RawTable, curated: DataFrame, days: Collection[date]) -> None:
+    """Store typed rows as accepted, or as quarantined if they are malformed or name no customer.
+
+    Both go out in one write without a shuffle, so a delivery is read and parsed once.
     """
-    outcome = F.when(is_present("customer_id"), ACCEPTED).otherwise(QUARANTINED)
-    rows = curation.curate(delivered, table).where(days.covers()).withColumn("outcome", outcome)
-    accepted, quarantined = store.curated(table.name), store.curated(table.name, QUARANTINED)
-    with accepted.replacing(days), quarantined.replacing(days), header_errors(table):
+    outcome = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
+    rows = curation.with_reason(curated.where(on_days(days))).withColumn("outcome", outcome)
+    with store.curated(table.name).replacing(days), store.curated(table.name, QUARANTINED).replacing(days):
         replace_partitions(rows, store.curated_root(table.name), ["outcome", "dt"])
 
 
 def build_features(store: Store, days: DayRange, scope: Scope = Scope.DELIVERY) -> None:
-    """Write each day's features from the curated tables."""
-    curated = {name: store.curated(name).require(days_in_scope(store, name, days, scope)) for name in FEATURE_TABLES}
-    store.features.write(customer_features(curated, days, scope), days)
+    """Write each day's features. A scope that reaches back sums stored counts, and opens no old event file."""
+    snapshots, late = _curated(store, SNAPSHOT_TABLES, days), late_counts(store, days)
+    if scope == Scope.DELIVERY:
+        features = customer_features(snapshots | _curated(store, WINDOW_DAYS, days), days, scope, late)
+    else:
+        features = counted_features(snapshots, _counts_through(store, days), days, scope, late)
+    store.features.write(features, days)
 
 
-def days_in_scope(store: Store, name: str, days: DayRange, scope: Scope) -> list[date]:
-    """A table's delivery days that count for the features of `days`. Only events reach back, if the scope does."""
-    if scope == Scope.DELIVERY or name not in WINDOW_DAYS:
-        return list(days)
-    return [*(day for day in store.curated(name).finished() if day < days.first), *days]
+def late_counts(store: Store, days: DayRange) -> DataFrame | None:
+    """What restatements have added to these days, if anything."""
+    restated = store.late_counts.finished(days)
+    return store.late_counts.require(restated) if restated else None
 
 
 def score(store: Store, days: DayRange) -> None:
@@ -131,7 +146,7 @@ def monitor(store: Store, days: DayRange) -> None:
 
 def monitored_at(store: Store, days: DayRange) -> dict[date, int]:
     """Those of `days` whose segments, as now published, have their completion point, and when they got it."""
-    emitted = store.metrics.finished_at(days)
+    emitted = store.metrics.emissions(days)
     wanted = {day: (day, _completion_id(time)) for day, time in store.segments.finished_at(days).items()}
     return {day: emitted[emission] for day, emission in wanted.items() if emission in emitted}
 
@@ -142,6 +157,24 @@ def curated_at(store: Store, days: DayRange) -> dict[date, int]:
     return {day: max(table[day] for table in tables) for day in days if all(day in table for table in tables)}
 
 
+def events_curated_at(store: Store) -> dict[date, int]:
+    """Every day with curated events, and when the last of their tables was curated."""
+    return dict(sorted(pair for name in WINDOW_DAYS for pair in store.curated(name).finished_at().items()))
+
+
+def _curated(store: Store, names: Iterable[str], days: Collection[date]) -> dict[str, DataFrame]:
+    return {name: store.curated(name).require(days) for name in names}
+
+
+def _counts_through(store: Store, days: DayRange) -> DataFrame:
+    """The event counts of `days` and all earlier deliveries. A delivery is counted once after each curation."""
+    curated, counted = events_curated_at(store), store.event_counts.finished_at()
+    delivered = {*days, *(day for day in curated if day < days.first)}
+    if stale := [day for day in delivered if counted.get(day, -1) < curated.get(day, 0)]:
+        store.event_counts.write(event_counts(_curated(store, WINDOW_DAYS, stale)), stale)
+    return store.event_counts.require(delivered)
+
+
 def _completion_id(published_at: int) -> str:
     return f"{published_at}-completed"
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from adoptgauge.frames import cached, in_parallel
 from adoptgauge.functions.text import is_present
 from adoptgauge.operators import metrics, registers
 from adoptgauge.operators.alarms import DEFAULT_RULES, AlarmRule, alarm_states
-from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, delivered_features
+from adoptgauge.operators.curation import curate
+from adoptgauge.operators.features import FEATURE_TABLES, WINDOW_DAYS, Scope, delivered_features, event_counts
 from adoptgauge.operators.restatement import late_records, restatement_report
 from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.operators.scoring import with_score
+from adoptgauge.operators.segments import daily_changes
 from adoptgauge.plans import stages
 from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.sources.day_table import DayTable
@@ -95,25 +98,40 @@ def restate_day(store: Store, delivered: Mapping[str, DataFrame], day: date, sco
     """Add a published day's late records to its delivery, and replace its features and scores.
 
     `scope` is the one that the day was run with. `delivered` holds the raw rows that it reaches and the
-    later ones. The old and new scores go to `store.restatements`.
+    later ones. The late records are stored as counts, so they stay when the day's features are built again.
+    The score that was published first and the new one go to `store.restatements`, however often this is run.
     The next run of that day notices the newer scores and assigns its segments again.
     """
     days = DayRange.of(day)
-    published = store.scores.require(days)
+    if store.restatements.finished(days):
+        published = store.restatements.require(days).withColumnRenamed("published_score", "score")
+    else:
+        published = store.scores.require(days)
     searches = [partial(late_records, delivered[name], RAW_TABLES[name], day, scope) for name in WINDOW_DAYS]
     found = in_parallel(store.spark, searches)
     with ExitStack() as keeping:
         late = {name: keeping.enter_context(cached(rows)) for name, rows in zip(WINDOW_DAYS, found)}
-        enlarged = {name: delivered[name].unionByName(rows) for name, rows in late.items()}
-        store.features.write(delivered_features({**delivered, **enlarged}, days, scope), days)
+        store.late_counts.write(event_counts({name: curate(late[name], RAW_TABLES[name]) for name in late}), days)
+        store.features.write(delivered_features(delivered, days, scope, store.late_counts.require(days)), days)
         store.restatements.write(restatement_report(published, with_score(store.features.require(days)), late), days)
     stages.score(store, days)
 
 
 def restate_from_landing(store: Store, deliveries: Deliveries, days: DayRange, scope: Scope = Scope.DELIVERY) -> None:
     """`restate_day` for the first of `days`, with the deliveries up to the last. All must still be there."""
-    delivered = {
-        name: deliveries.read(RAW_TABLES[name], stages.days_in_scope(store, name, days, scope))
-        for name in FEATURE_TABLES
-    }
-    restate_day(store, delivered, days.first, scope)
+
+    def delivered(name: str) -> DataFrame:
+        curated = store.curated(name).finished() if scope != Scope.DELIVERY and name in WINDOW_DAYS else []
+        return deliveries.read(RAW_TABLES[name], [*(day for day in curated if day < days.first), *days])
+
+    restate_day(store, {name: delivered(name) for name in FEATURE_TABLES}, days.first, scope)
+
+
+def export_changes(store: Store, days: DayRange | None = None) -> None:
+    """Store the published ones of `days` (default all) as changes since the last earlier day that had customers."""
+    published = store.segments.finished()
+    if not (exported := [day for day in published if days is None or days.first <= day <= days.last]):
+        return
+    earlier = (day for day in reversed(published) if day < exported[0])
+    baseline = (day for day in earlier if not store.segments.require([day]).where(is_present("customer_id")).isEmpty())
+    store.segment_changes.write(daily_changes(store.segments.require([*islice(baseline, 1), *exported])), exported)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptgauge.days import Day, parse_day
+from adoptgauge.days import Day
 from adoptgauge.operators import behaviour, intervals, registers, service, sketches
-from adoptgauge.queries.common import LAST_DAY, curated, timed
+from adoptgauge.queries.common import closing_day, curated, timed
 from adoptgauge.sources.dataset import open_dataset
 
 
@@ -15,11 +15,11 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.session_summary(timed(open_dataset(spark, folder), "channel_events"))
 
 
-def customer_recency(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
+def customer_recency(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Find the customers whose digital activity has stopped, which counts over long windows hide."""
     data = open_dataset(spark, folder)
     events, trades = timed(data, "channel_events"), timed(data, "trades")
-    return behaviour.recency(curated(data, "customers"), events, trades, parse_day(as_of))
+    return behaviour.recency(curated(data, "customers"), events, trades, closing_day(data, as_of))
 
 
 def channel_migration(spark: SparkSession, folder: str) -> DataFrame:

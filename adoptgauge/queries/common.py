@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptgauge.days import Day, DayRange, parse_day
+from adoptgauge.errors import MissingInputError
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
 from adoptgauge.operators.curation import curate, curate_timed
-from adoptgauge.operators.periods import distinct_days, last_days
+from adoptgauge.operators.periods import day_span, distinct_days, last_days
 from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.sources.dataset import Dataset
 from adoptgauge.sources.scratch import scratch_folder
 from adoptgauge.sources.store import Store
 
-# The reporting period that the queries default to. Its first delivery carries the backlog of events.
-FIRST_DAY = date(2024, 3, 1)
-LAST_DAY = date(2024, 3, 14)
+# A scheduler may fix the days that queries default to, as 'YYYY-MM-DD' or 'YYYY-MM-DD/YYYY-MM-DD'.
+PERIOD_VARIABLE = "ADOPTGAUGE_PERIOD"
+
+
+def opening_day(data: Dataset, day: Day | None) -> date:
+    """`day`, else the first day of the set period, else the day of the latest customer snapshot."""
+    return parse_day(day or _set_period()[0] or _snapshot_days(data).last)
+
+
+def closing_day(data: Dataset, day: Day | None) -> date:
+    """`day`, else the last day of the set period, else the day of the latest customer snapshot."""
+    return parse_day(day or _set_period()[-1] or _snapshot_days(data).last)
+
+
+def first_delivery_day(data: Dataset, day: Day | None) -> date:
+    """`day`, else the first day of the set period, else the day of the first snapshot, which brings the backlog."""
+    return parse_day(day or _set_period()[0] or _snapshot_days(data).first)
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -40,7 +56,17 @@ def timed(data: Dataset, name: str) -> DataFrame:
     return curate_timed(data.raw(name), RAW_TABLES[name])
 
 
-def training_window(data: Dataset, as_of: Day, n_days: int = DEFAULT_TRAINING_DAYS) -> tuple[DataFrame, DayRange]:
-    """The stored feature rows of the latest `n_days` feature days up to `as_of`, and the span of these days."""
-    span = last_days(distinct_days(data.features()), parse_day(as_of), n_days)
+def training_window(data: Dataset, as_of: Day | None) -> tuple[DataFrame, DayRange]:
+    """The stored feature rows of the training days up to `opening_day`, and the span of these days."""
+    span = last_days(distinct_days(data.features()), opening_day(data, as_of), DEFAULT_TRAINING_DAYS)
     return data.features().where(span.covers()), span
+
+
+def _set_period() -> list[str]:
+    return os.environ.get(PERIOD_VARIABLE, "").split("/")
+
+
+def _snapshot_days(data: Dataset) -> DayRange:
+    if (days := day_span(data.raw("customers"), "ingest_date")) is None:
+        raise MissingInputError("there is no customer snapshot to take the day from; name the day")
+    return days

@@ -13,23 +13,24 @@ from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_featu
 from adoptgauge.operators.periods import day_span
 from adoptgauge.plans import stages
 from adoptgauge.plans.importing import import_curated
-from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, scratch_store
+from adoptgauge.queries.common import closing_day, curated, opening_day, scratch_store
 from adoptgauge.sources.dataset import open_dataset
 
 
-def build_features(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def build_features(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Curate one day's delivery and store the features that it gives, whatever its event times."""
-    store, day = scratch_store(spark), DayRange.of(as_of)
-    import_curated(open_dataset(spark, folder), store, FEATURE_TABLES, day)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    day = DayRange.of(opening_day(data, as_of))
+    import_curated(data, store, FEATURE_TABLES, day)
     stages.build_features(store, day)
     return store.features.read().drop("dt")
 
 
-def rolling_features(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
+def rolling_features(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Store one day's features over true trailing windows of 90 and 30 days of event time."""
-    store, day = scratch_store(spark), DayRange.of(as_of)
-    delivered = open_dataset(spark, folder).raw_tables(FEATURE_TABLES)
-    store.features.write(delivered_features(delivered, day, Scope.TRAILING), day)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    day = DayRange.of(closing_day(data, as_of))
+    store.features.write(delivered_features(data.raw_tables(FEATURE_TABLES), day, Scope.TRAILING), day)
     return store.features.read().drop("dt")
 
 

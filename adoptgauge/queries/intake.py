@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptgauge.days import Day, parse_day
+from adoptgauge.days import Day
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import stack
 from adoptgauge.operators import curation, quality, registers, sketches
 from adoptgauge.operators.periods import day_span, latest_day
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.importing import land_deliveries
-from adoptgauge.queries.common import FIRST_DAY, curated, scratch_store
+from adoptgauge.queries.common import curated, first_delivery_day, scratch_store
 from adoptgauge.schemas import EVENT_TABLES, RAW_TABLES
 from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.sources.store import QUARANTINED
@@ -56,9 +56,10 @@ def resent_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.resent_rows(open_dataset(spark, folder).raw_tables(EVENT_TABLES))
 
 
-def late_arrival_profile(spark: SparkSession, folder: str, backlog_day: Day = FIRST_DAY) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, folder: str, backlog_day: Day | None = None) -> DataFrame:
     """Show how many days late each source's rows arrive, which tells how far back to restate."""
-    return quality.arrival_delays(open_dataset(spark, folder).raw_tables(EVENT_TABLES), parse_day(backlog_day))
+    data = open_dataset(spark, folder)
+    return quality.arrival_delays(data.raw_tables(EVENT_TABLES), first_delivery_day(data, backlog_day))
 
 
 def delivery_volume_check(spark: SparkSession, folder: str, n_days: int = 7, factor: float = 2.0) -> DataFrame:
@@ -88,10 +89,10 @@ def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return scratch_store(spark).save_report("customer_versions", versions)
 
 
-def trade_corrections_merge(spark: SparkSession, folder: str, backlog_day: Day = FIRST_DAY) -> DataFrame:
+def trade_corrections_merge(spark: SparkSession, folder: str, backlog_day: Day | None = None) -> DataFrame:
     """Build the order register from the backlog, then merge the later deliveries and their corrections."""
-    trades, store = open_dataset(spark, folder).raw("trades"), scratch_store(spark)
-    is_backlog = F.col("ingest_date") <= parse_day(backlog_day)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    is_backlog = F.col("ingest_date") <= first_delivery_day(data, backlog_day)
     for delivery in (is_backlog, ~is_backlog):
-        upkeep.merge_trades(store, trades.where(delivery))
+        upkeep.merge_trades(store, data.raw("trades").where(delivery))
     return registers.current_orders(upkeep.order_register(store).read())

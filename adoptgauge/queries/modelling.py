@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptgauge.days import ONE_DAY, Day, DayRange, parse_day
+from adoptgauge.days import ONE_DAY, Day, DayRange
 from adoptgauge.frames import small_frame
 from adoptgauge.model import comparison, labelling, propensity, rules, scaling, training
 from adoptgauge.model.geometry import STANDARDISED, model_inputs, standardise
@@ -16,7 +16,7 @@ from adoptgauge.model.segment_model import load_models, model_rows, newest_model
 from adoptgauge.model.training import DEFAULT_TRAINING_DAYS
 from adoptgauge.operators.periods import last_days, on_latest_day
 from adoptgauge.plans import stages
-from adoptgauge.queries.common import FIRST_DAY, scratch_store, training_window
+from adoptgauge.queries.common import opening_day, scratch_store, training_window
 from adoptgauge.schemas import DATE, DOUBLE, INT, LONG, MODEL_FEATURES, TEXT, VECTOR, schema_of
 from adoptgauge.sources.dataset import open_dataset
 
@@ -28,29 +28,29 @@ COMPONENT_REPORT = schema_of(component=INT, variance=DOUBLE, variance_ratio=DOUB
 
 
 def train_segment_model(
-    spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, n_days: int = DEFAULT_TRAINING_DAYS
+    spark: SparkSession, folder: str, as_of: Day | None = None, n_days: int = DEFAULT_TRAINING_DAYS
 ) -> DataFrame:
     """Fit and store the model on the latest feature days, and return its training record."""
-    store = scratch_store(spark)
-    store.features.write(open_dataset(spark, folder).features())
-    stages.train(store, DayRange.of(as_of), n_days)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    store.features.write(data.features())
+    stages.train(store, DayRange.of(opening_day(data, as_of)), n_days)
     return store.training_records.read().drop("as_of")
 
 
 def training_matrix(
-    spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, n_days: int = DEFAULT_TRAINING_DAYS
+    spark: SparkSession, folder: str, as_of: Day | None = None, n_days: int = DEFAULT_TRAINING_DAYS
 ) -> DataFrame:
     """The standardised vectors that the model trains on, read from only the window's day folders."""
-    store = scratch_store(spark)
-    store.features.write(open_dataset(spark, folder).features())
-    window = store.features.read(last_days(store.features.finished(), parse_day(as_of), n_days))
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    store.features.write(data.features())
+    window = store.features.read(last_days(store.features.finished(), opening_day(data, as_of), n_days))
     inputs = model_inputs(window, "customer_id", "dt")
     scaler = scaling.fit_scaler(inputs)
     standardised = standardise(inputs, scaler.means, scaler.scales)
     return standardised.selectExpr("customer_id", "dt", f"array({', '.join(STANDARDISED)}) AS z")
 
 
-def scaler_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def scaler_fit(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """The mean and the population standard deviation of each model feature over the training window."""
     window, days = training_window(open_dataset(spark, folder), as_of)
     scaler = scaling.fit_scaler(model_inputs(window))
@@ -61,7 +61,7 @@ def scaler_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> Data
     return small_frame(spark, rows, SCALER_REPORT)
 
 
-def feature_correlation(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def feature_correlation(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """The covariance and correlation of every two model features, which shows redundant ones."""
     inputs = model_inputs(training_window(open_dataset(spark, folder), as_of)[0])
     scaler = scaling.fit_scaler(inputs)
@@ -73,7 +73,7 @@ def feature_correlation(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY
     return small_frame(spark, rows, CORRELATION_REPORT)
 
 
-def pca_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def pca_fit(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """The six principal components of the standardised features, and the variance that each explains."""
     inputs = model_inputs(training_window(open_dataset(spark, folder), as_of)[0])
     fitted = scaling.principal_components(scaling.standardised_covariance(inputs, scaling.fit_scaler(inputs)))
@@ -84,24 +84,24 @@ def pca_fit(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFra
     return small_frame(spark, rows, COMPONENT_REPORT)
 
 
-def kmeans_warm_start(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, iterations: int = 20) -> DataFrame:
+def kmeans_warm_start(spark: SparkSession, folder: str, as_of: Day | None = None, iterations: int = 20) -> DataFrame:
     """Refresh the newest model's centroids on the training window, and store it as a new version."""
     data = open_dataset(spark, folder)
     model = newest_model(data.models())
-    version = max(parse_day(as_of), model.as_of + ONE_DAY)
+    version = max(opening_day(data, as_of), model.as_of + ONE_DAY)
     refreshed, report = training.refresh_centroids(training_window(data, as_of)[0], model, version, iterations)
     scratch_store(spark).models.write(model_rows(spark, [model, refreshed]))
     return report
 
 
 def choose_segment_count(
-    spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, counts: Sequence[int] = (2, 3, 4, 5, 6, 7, 8)
+    spark: SparkSession, folder: str, as_of: Day | None = None, counts: Sequence[int] = (2, 3, 4, 5, 6, 7, 8)
 ) -> DataFrame:
     """Fit several numbers of segments and compare them, to check that four is still the right one."""
     return training.compare_segment_counts(training_window(open_dataset(spark, folder), as_of)[0], counts)
 
 
-def silhouette_estimate(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def silhouette_estimate(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """The newest model's Euclidean silhouette over the training window, per segment and overall."""
     data = open_dataset(spark, folder)
     return labelling.model_silhouette(training_window(data, as_of)[0], newest_model(data.models()))

@@ -12,7 +12,7 @@ from adoptgauge.operators import alarms, branches, drift, metrics, segments
 from adoptgauge.operators.periods import latest_day
 from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.plans import stages, upkeep
-from adoptgauge.queries.common import FIRST_DAY, curated, scratch_store
+from adoptgauge.queries.common import curated, opening_day, scratch_store
 from adoptgauge.sources.dataset import open_dataset
 
 
@@ -73,10 +73,10 @@ def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select("dt", "feature", "n_outside", "psi", drifted)
 
 
-def branch_drift_alarms(spark: SparkSession, folder: str, snapshot_day: Day = FIRST_DAY) -> DataFrame:
+def branch_drift_alarms(spark: SparkSession, folder: str, snapshot_day: Day | None = None) -> DataFrame:
     """Apply the drift and churn alarms to each branch, to catch trouble that the overall figures hide."""
     data = open_dataset(spark, folder)
-    snapshot = curated(data, "customers").where(DayRange.of(snapshot_day).covers())
+    snapshot = curated(data, "customers").where(DayRange.of(opening_day(data, snapshot_day)).covers())
     return branches.branch_drift(data.segments(), snapshot)
 
 

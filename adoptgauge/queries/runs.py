@@ -13,34 +13,38 @@ from adoptgauge.operators.run_reports import run_overview, with_centroid
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.daily import RunSettings, backfill, run_daily
 from adoptgauge.plans.importing import deliveries_through, import_predecessors, land_deliveries
-from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, own_database, scratch_store
+from adoptgauge.queries.common import closing_day, first_delivery_day, opening_day, own_database, scratch_store
 from adoptgauge.sources.dataset import Dataset, open_dataset
 from adoptgauge.sources.store import Store
 
 
-def daily_run(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Run one day from CSV files to served segments and metrics; return each customer's assignment."""
-    day = DayRange.of(as_of)
-    store = _store_with_history(open_dataset(spark, folder), day)
-    run_daily(store, store.landing, as_of, RunSettings(database=own_database(store)))
+    data = open_dataset(spark, folder)
+    day = DayRange.of(opening_day(data, as_of))
+    store = _store_with_history(data, day)
+    run_daily(store, store.landing, day.first, RunSettings(database=own_database(store)))
     return with_centroid(store.assignments.require(day), newest_model(store.models.require(day)).centroids)
 
 
-def backfill_days(spark: SparkSession, folder: str, first_day: Day = FIRST_DAY, last_day: Day = LAST_DAY) -> DataFrame:
+def backfill_days(
+    spark: SparkSession, folder: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Catch up on a range of days with the newest model, each day from all rows delivered by then."""
-    data, store, days = open_dataset(spark, folder), scratch_store(spark), DayRange.of(first_day, last_day)
-    model_as_of = import_predecessors(data, store, days.first)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    first_day, last_day = first_delivery_day(data, first_day), closing_day(data, last_day)
+    model_as_of = import_predecessors(data, store, first_day)
     backfill(store, data, first_day, last_day, RunSettings(Scope.CUMULATIVE, model_as_of, database=None, monitor=False))
     return store.assignments.read().select("customer_id", "dt", "score", "new_label", "segment")
 
 
-def backfill_with_refit(spark: SparkSession, folder: str, last_day: Day = LAST_DAY) -> DataFrame:
+def backfill_with_refit(spark: SparkSession, folder: str, last_day: Day | None = None) -> DataFrame:
     """Run every delivered day in full, with a new model each day; return each day's figures and alarms.
 
     A day without a customer snapshot has no run, but the events that came on it count from the next one.
     """
     data = open_dataset(spark, folder)
-    days = deliveries_through(data, DayRange.of(last_day))
+    days = deliveries_through(data, DayRange.of(closing_day(data, last_day)))
     store = _store_with_history(data, days)
     stages.curate(store, store.landing, days)
     settings = RunSettings(Scope.CUMULATIVE, database=own_database(store))

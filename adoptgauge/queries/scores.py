@@ -12,7 +12,7 @@ from adoptgauge.operators import branches, restatement, score_reports, scoring
 from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
 from adoptgauge.operators.periods import on_latest_day
 from adoptgauge.plans import stages, upkeep
-from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated, scratch_store
+from adoptgauge.queries.common import closing_day, curated, opening_day, scratch_store
 from adoptgauge.sources.dataset import Dataset, open_dataset
 from adoptgauge.sources.store import Store
 
@@ -23,24 +23,26 @@ def publish_scores(data: Dataset, store: Store, day: DayRange) -> None:
     stages.score(store, day)
 
 
-def score_customers(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def score_customers(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Publish every customer's digital adoption score for a day, and return the published rows."""
-    store = scratch_store(spark)
-    publish_scores(open_dataset(spark, folder), store, DayRange.of(as_of))
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    publish_scores(data, store, DayRange.of(opening_day(data, as_of)))
     return store.scores.read().drop("dt")
 
 
-def late_data_restatement(spark: SparkSession, folder: str, as_of: Day = FIRST_DAY) -> DataFrame:
+def late_data_restatement(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Publish a day's scores, restate them with the rows that came late, and show both."""
-    data, store, day = open_dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    day = DayRange.of(opening_day(data, as_of))
     publish_scores(data, store, day)
     upkeep.restate_day(store, data.raw_tables(FEATURE_TABLES), day.first)
     return store.restatements.read().drop("dt")
 
 
-def scores_without_repeats(spark: SparkSession, folder: str, as_of: Day = LAST_DAY) -> DataFrame:
+def scores_without_repeats(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """Show how far resent rows, trade corrections and ticket updates distort each customer's score."""
-    delivered, day = open_dataset(spark, folder).raw_tables(FEATURE_TABLES), DayRange.of(as_of)
+    data = open_dataset(spark, folder)
+    delivered, day = data.raw_tables(FEATURE_TABLES), DayRange.of(closing_day(data, as_of))
     clean = delivered_features(delivered | restatement.counted_once(delivered, day.last), day)
     return restatement.score_inflation(delivered_features(delivered, day, Scope.CUMULATIVE), clean)
 
@@ -57,9 +59,12 @@ def score_formula_comparison(
     return scoring.compare_formulas(features, pillars, band_width)
 
 
-def score_window_comparison(spark: SparkSession, folder: str, as_of: Day = LAST_DAY, band_width: int = 10) -> DataFrame:
+def score_window_comparison(
+    spark: SparkSession, folder: str, as_of: Day | None = None, band_width: int = 10
+) -> DataFrame:
     """Show how a day's scores would move from counting all delivered events to true trailing windows."""
-    delivered, day = open_dataset(spark, folder).raw_tables(FEATURE_TABLES), DayRange.of(as_of)
+    data = open_dataset(spark, folder)
+    delivered, day = data.raw_tables(FEATURE_TABLES), DayRange.of(closing_day(data, as_of))
     all_events, windowed = (delivered_features(delivered, day, scope) for scope in (Scope.CUMULATIVE, Scope.TRAILING))
     return scoring.compare_features(all_events, windowed, band_width)
 
@@ -101,8 +106,8 @@ def top_score_movers(spark: SparkSession, folder: str, places: int = 20) -> Data
     return score_reports.top_movers(open_dataset(spark, folder).segments(), places)
 
 
-def score_by_branch_cohort(spark: SparkSession, folder: str, snapshot_day: Day = FIRST_DAY) -> DataFrame:
+def score_by_branch_cohort(spark: SparkSession, folder: str, snapshot_day: Day | None = None) -> DataFrame:
     """Compare the latest published scores across branches and onboarding years, with subtotals."""
     data = open_dataset(spark, folder)
-    snapshot = curated(data, "customers").where(DayRange.of(snapshot_day).covers())
+    snapshot = curated(data, "customers").where(DayRange.of(opening_day(data, snapshot_day)).covers())
     return branches.score_by_branch_cohort(on_latest_day(data.segments()), snapshot)

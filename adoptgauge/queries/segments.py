@@ -18,16 +18,17 @@ from adoptgauge.operators.hysteresis import DEFAULT_DELTA
 from adoptgauge.operators.periods import latest_day, on_latest_day
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.importing import import_predecessors
-from adoptgauge.queries.common import FIRST_DAY, scratch_store
+from adoptgauge.queries.common import opening_day, scratch_store
 from adoptgauge.queries.scores import publish_scores
 from adoptgauge.sources.dataset import open_dataset
 
 
 def assign_segments(
-    spark: SparkSession, folder: str, as_of: Day = FIRST_DAY, delta: float = DEFAULT_DELTA
+    spark: SparkSession, folder: str, as_of: Day | None = None, delta: float = DEFAULT_DELTA
 ) -> DataFrame:
     """Publish a day's segments under the newest model, keeping yesterday's where the score barely moved."""
-    data, store, day = open_dataset(spark, folder), scratch_store(spark), DayRange.of(as_of)
+    data, store = open_dataset(spark, folder), scratch_store(spark)
+    day = DayRange.of(opening_day(data, as_of))
     inputs = [lambda: import_predecessors(data, store, day.first), lambda: publish_scores(data, store, day)]
     model_as_of, _ = in_parallel(spark, inputs)
     stages.assign(store, day, delta, model_as_of)
@@ -59,6 +60,13 @@ def current_segments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return registers.current_segments(upkeep.segment_register(store).read(), latest)
 
 
+def export_segment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each published day as inserts, updates and deletes, so that other systems need no full reload."""
+    store = scratch_store(spark)
+    store.segment_changes.write(segments.daily_changes(open_dataset(spark, folder).segments()))
+    return store.segment_changes.read()
+
+
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Break each day's churn down into flows between segments."""
     return segments.transitions(open_dataset(spark, folder).segments())

@@ -60,8 +60,20 @@ WITH stays AS MATERIALIZED (
     SELECT s.segment, days, n.dt IS NOT NULL AS has_moved
     FROM ({SEGMENT_SPELLS}) s LEFT JOIN {DAILY_SEGMENTS} n ON n.customer_id = s.customer_id AND n.dt = last_dt + 1),
 lengths AS (
-    SELECT l.segment, l.days, count(*) AS at_risk, count(*) FILTER (s.days = l.days AND has_moved) AS moved
+    SELECT l.segment, l.days, count(*) FILTER (s.days > l.days OR has_moved) AS at_risk,
+           count(*) FILTER (s.days = l.days AND has_moved) AS moved
     FROM (SELECT DISTINCT segment, days FROM stays) l JOIN stays s ON s.segment = l.segment AND s.days >= l.days
     GROUP BY ALL)
-SELECT *, product(1 - moved / at_risk) OVER (PARTITION BY segment ORDER BY days) AS retention FROM lengths
+SELECT *, product(1 - moved / greatest(at_risk, 1)) OVER (PARTITION BY segment ORDER BY days) AS retention FROM lengths
+"""
+
+SEGMENT_CHANGES = f"""
+WITH kept AS MATERIALIZED {DAILY_SEGMENTS},
+steps AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS previous_dt FROM (SELECT DISTINCT dt FROM kept)),
+earlier AS (SELECT s.dt, customer_id, score, segment FROM steps s JOIN kept k ON k.dt = s.previous_dt)
+SELECT dt, customer_id,
+       CASE WHEN e.dt IS NULL THEN 'insert' WHEN k.dt IS NULL THEN 'delete' ELSE 'update' END AS action,
+       k.score, k.segment, previous_dt, e.score AS previous_score, e.segment AS previous_segment
+FROM kept k FULL JOIN earlier e USING (dt, customer_id) JOIN steps USING (dt)
+WHERE action != 'update' OR k.score IS DISTINCT FROM e.score OR k.segment IS DISTINCT FROM e.segment
 """

@@ -15,13 +15,13 @@ from adoptgauge.days import Day, DayRange
 from adoptgauge.functions.times import utc_date
 from adoptgauge.model.segment_model import newest_model, oldest_model
 from adoptgauge.operators.features import WINDOW_DAYS
-from adoptgauge.queries.common import FIRST_DAY, LAST_DAY, curated
+from adoptgauge.queries.common import closing_day, curated, first_delivery_day
 from adoptgauge.sources.dataset import Dataset, open_dataset
 from adoptgauge.sources.scratch import scratch_folder
 from adoptgauge.streaming.customers import LiveScores, TicketRegister
 from adoptgauge.streaming.events import ChannelActivity, EventCuration, SignInMatches, TrailingLogins, Visits
 from adoptgauge.streaming.job import StreamJob
-from adoptgauge.streaming.monitoring import AlarmStates
+from adoptgauge.streaming.monitoring import AlarmStates, DriftWarnings
 from adoptgauge.streaming.replay import DEFAULT_WAVES, replay
 from adoptgauge.streaming.segments import CentroidUpdates, SegmentAssignment
 
@@ -41,11 +41,17 @@ def stream_channel_activity(spark: SparkSession, folder: str, waves: int = DEFAU
 
 
 def stream_trailing_logins(
-    spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES, first_day: Day = FIRST_DAY, last_day: Day = LAST_DAY
+    spark: SparkSession,
+    folder: str,
+    waves: int = DEFAULT_WAVES,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
     """Keep every customer's trailing 30-day login count for a range of days, late logins included."""
-    job = TrailingLogins(spark, scratch_folder(spark, "trailing_logins"), DayRange.of(first_day, last_day))
-    return _replay_events(job, open_dataset(spark, folder), ["channel_events"], waves)
+    data = open_dataset(spark, folder)
+    days = DayRange(first_delivery_day(data, first_day), closing_day(data, last_day))
+    job = TrailingLogins(spark, scratch_folder(spark, "trailing_logins"), days)
+    return _replay_events(job, data, ["channel_events"], waves)
 
 
 def stream_visit_sessions(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
@@ -61,12 +67,13 @@ def stream_login_auth_match(spark: SparkSession, folder: str, waves: int = DEFAU
 
 
 def stream_customer_scores(
-    spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES, snapshot_day: Day = LAST_DAY
+    spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES, snapshot_day: Day | None = None
 ) -> DataFrame:
     """Update the scores of a snapshot's customers as logins, trades, tickets and webinars arrive."""
     data = open_dataset(spark, folder)
     lookups = curated(data, "customers"), curated(data, "statements")
-    job = LiveScores(spark, scratch_folder(spark, "live_scores"), *lookups, DayRange.of(snapshot_day))
+    snapshot = DayRange.of(closing_day(data, snapshot_day))
+    job = LiveScores(spark, scratch_folder(spark, "live_scores"), *lookups, snapshot)
     return _replay_events(job, data, WINDOW_DAYS, waves)
 
 
@@ -96,5 +103,11 @@ def stream_alarm_states(spark: SparkSession, folder: str, waves: int = DEFAULT_W
     return replay(job, [open_dataset(spark, folder).metric_points()], utc_date("emitted_at"), waves)
 
 
+def stream_part_warnings(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
+    """Warn of drift or churn as the files of a day's segments arrive, and withdraw what the full day refutes."""
+    job = DriftWarnings(spark, scratch_folder(spark, "drift_warnings"))
+    return replay(job, [open_dataset(spark, folder).segment_parts()], F.col("dt"), waves)
+
+
 def _replay_events(job: StreamJob, data: Dataset, names: Iterable[str], waves: int) -> DataFrame:
     return replay(job, [data.raw(name).drop(*RECORD_IDS) for name in names], F.col("ingest_date"), waves)

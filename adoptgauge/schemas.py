@@ -19,6 +19,9 @@ TIMESTAMP = T.TimestampType()
 VECTOR = T.ArrayType(DOUBLE)
 MATRIX = T.ArrayType(VECTOR)
 
+# The column that holds a delivered line whose number of fields is not that of its header.
+MALFORMED_LINE = "malformed_line"
+
 
 def schema_of(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
@@ -43,6 +46,11 @@ class RawTable:
         """The same columns with the event time as an instant, partitioned by delivery day."""
         return schema_of(**{name: TIMESTAMP if name == self.time_column else TEXT for name in self.columns}, dt=DATE)
 
+    @property
+    def quarantined(self) -> T.StructType:
+        """A curated row with the `reason` why it was turned away, and its whole line if that was malformed."""
+        return self.curated.add("reason", TEXT).add(MALFORMED_LINE, TEXT)
+
 
 RAW_TABLES = {
     table.name: table
@@ -69,6 +77,22 @@ EVENT_TABLES = tuple(name for name, table in RAW_TABLES.items() if table.time_co
 TIME_TEXT_COLUMNS = ("ts", "opened_ts", "onboard_date")
 NUMBER_TEXT_COLUMNS = ("notional", "resolve_secs", "kyc_completed_digital", "has_robo_advice")
 
+# What a delivery's events add to a customer's features, by the first and last day of their trailing window.
+EVENT_COUNTS = schema_of(
+    customer_id=TEXT,
+    happened=DATE,
+    expires=DATE,
+    logins=LONG,
+    trades=LONG,
+    digital_trades=LONG,
+    notional_sum=DOUBLE,
+    notional_count=LONG,
+    tickets=LONG,
+    digital_tickets=LONG,
+    webinars=LONG,
+    dt=DATE,
+)
+
 FEATURES = schema_of(
     customer_id=TEXT,
     has_robo_advice=TEXT,
@@ -102,6 +126,17 @@ SCORES = schema_of(customer_id=TEXT, asof_date=TEXT, score=INT, dt=DATE)
 RESTATEMENTS = schema_of(customer_id=TEXT, published_score=INT, restated_score=INT, late_rows=LONG, dt=DATE)
 ASSIGNMENTS = schema_of(customer_id=TEXT, score=INT, new_label=INT, segment=INT, dt=DATE)
 SEGMENTS = schema_of(customer_id=TEXT, score=INT, segment=INT, dt=DATE)
+SEGMENT_PARTS = schema_of(customer_id=TEXT, score=INT, segment=INT, dt=DATE, part_no=INT, n_parts=INT)
+SEGMENT_CHANGES = schema_of(
+    dt=DATE,
+    customer_id=TEXT,
+    action=TEXT,
+    score=INT,
+    segment=INT,
+    previous_dt=DATE,
+    previous_score=INT,
+    previous_segment=INT,
+)
 
 MODELS = schema_of(as_of=DATE, means=VECTOR, scales=VECTOR, components=MATRIX, centroids=MATRIX)
 TRAINING_RECORDS = schema_of(

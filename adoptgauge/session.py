@@ -5,10 +5,19 @@ The library gives the same results in any session; these settings only make it f
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What streams remember of customers and events belongs on disk, and not on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,11 +32,7 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No session here adds classes of its own, so all can share one class loader and its compiled plans.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Streams keep counters per customer, which belong on disk and not on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # Spark describes every plan again after each of its stages; the long form takes noticeable time.
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
@@ -50,3 +55,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, with as many shuffle partitions as cores."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(settings={**sizing, **LOCAL_TUNING, **(settings or {})})
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

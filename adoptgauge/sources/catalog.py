@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from adoptgauge.errors import InvalidSettingError
 from adoptgauge.sources.day_table import DayTable
-from adoptgauge.sources.files import CSV_DIALECT
+from adoptgauge.sources.files import CSV_DIALECT, qualified
 from adoptgauge.sources.store import Store
 
 
@@ -74,6 +74,9 @@ class Catalog:
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}, dt string) USING csv OPTIONS ({options}) "
             f"PARTITIONED BY (dt) LOCATION {_quoted(table.root)}"
         )
+        served = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}["Location"]
+        if qualified(spark, served) != qualified(spark, table.root):
+            raise InvalidSettingError(f"{name} already serves {served}; give this store a database of its own")
         # Days are added by name, because recovering partitions would also pick up half-written folders.
         if partitions := " ".join(f"PARTITION (dt = '{day}')" for day in table.finished()):
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")

@@ -45,6 +45,10 @@ class Dataset(ABC):
     def segments(self) -> DataFrame:
         """The published scores and segments of all days."""
 
+    @abstractmethod
+    def segment_parts(self) -> DataFrame:
+        """Published segments with the number of the file that each row came in, and how many its day has."""
+
     @abstractmethod
     def models(self) -> DataFrame:
         """One row per stored model."""
@@ -70,6 +74,9 @@ class Archive(Dataset):
     def segments(self) -> DataFrame:
         return self._read("segment_history", schemas.SEGMENTS)
 
+    def segment_parts(self) -> DataFrame:
+        return self._read("segment_parts", schemas.SEGMENT_PARTS)
+
     def models(self) -> DataFrame:
         return self._read("segment_models", schemas.MODELS)
 
@@ -96,6 +103,9 @@ class StoredRuns(Dataset):
     def segments(self) -> DataFrame:
         return self.store.segments.read()
 
+    def segment_parts(self) -> DataFrame:
+        return self.segments().selectExpr("*", "1 AS part_no", "1 AS n_parts")
+
     def models(self) -> DataFrame:
         return self.store.models.read()
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adoptgauge.days import DayRange
+from adoptgauge.days import on_days
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import small_frame, stack
 from adoptgauge.sources import files
@@ -43,8 +42,8 @@ class DayTable:
         markers = files.find(self.spark, self._marker(files.any_of(days)))
         return sorted(files.day_in_path(path, self.day_column) for path in markers)
 
-    def finished_at(self, days: Iterable[date]) -> dict[date, int]:
-        """Those of `days` that are finished, each with the time in milliseconds at which it was."""
+    def finished_at(self, days: Iterable[date] | None = None) -> dict[date, int]:
+        """Those of `days` (default any) that are finished, each with the time in milliseconds at which it was."""
         markers = files.modification_times(self.spark, self._marker(files.any_of(days)))
         return {files.day_in_path(path, self.day_column): time for path, time in markers.items()}
 
@@ -65,11 +64,7 @@ class DayTable:
             raise MissingInputError(f"{self.root} has no day folders")
         return self._load(days)
 
-    def stream(self) -> DataFrame:
-        """The rows of all days as their files appear. A day that is written again arrives again."""
-        return files.file_stream(self.spark, self.root, self.schema, self.file_format)
-
-    def write(self, rows: DataFrame, days: DayRange | None = None, regroup: bool = True) -> None:
+    def write(self, rows: DataFrame, days: Collection[date] | None = None, regroup: bool = True) -> None:
         """Replace `days`, by default the days that occur in `rows`.
 
         Rows of several days are shuffled by day, with large days split, or else every task would leave a
@@ -77,14 +72,14 @@ class DayTable:
         """
         rows = rows.selectExpr(*self.schema.names)
         if days is not None:
-            rows = rows.where(days.covers(self.day_column))
+            rows = rows.where(on_days(days, self.day_column))
         if regroup and (days is None or len(days) > 1):
             rows = rows.hint("rebalance", self.day_column)
         with self.replacing(days):
             files.replace_partitions(rows, self.root, [self.day_column], self.file_format)
 
     @contextmanager
-    def replacing(self, days: DayRange | None = None) -> Iterator[None]:
+    def replacing(self, days: Collection[date] | None = None) -> Iterator[None]:
         """After a write inside this block, finish the days that it replaced, and the rest of `days` as empty.
 
         A replaced folder has no marker. Nor has one that a stopped writer left, but that keeps its old files.
@@ -94,14 +89,22 @@ class DayTable:
         written = {d for d in self._unfinished(days) if d not in left_over or self._contents(d) != left_over[d]}
         empty = set(days or ()) - written
         for day in filter(self._contents, self.present(empty) if empty else ()):
-            nothing = small_frame(self.spark, [], self.schema).drop(self.day_column)
-            nothing.write.save(self.folder(day), self.file_format, "overwrite", **files.write_options(self.file_format))
-        files.create_files(self.spark, [self._marker(day) for day in written | empty])
+            self.discard(day)
+        # Runs take a day for stale if it finished before the day before it, so the days of a run finish in order.
+        markers = [self._marker(day) for day in sorted(written | empty)]
+        for together in [markers] if days is None else [[marker] for marker in markers]:
+            files.create_files(self.spark, together)
+
+    def discard(self, day: date) -> None:
+        """Replace a day with no rows, and leave it unfinished."""
+        options = {**files.write_options(self.file_format), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        nothing = small_frame(self.spark, [], self.schema).drop(self.day_column)
+        nothing.write.save(self.folder(day), self.file_format, "overwrite", **options)
 
     def _marker(self, day: date | str) -> str:
         return f"{self.folder(day)}/{files.FINISHED_MARKER}"
 
-    def _unfinished(self, days: DayRange | None) -> set[date]:
+    def _unfinished(self, days: Collection[date] | None) -> set[date]:
         present = self.present(days)
         return set(present).difference(self.finished(days)) if present else set()
 
@@ -119,9 +122,8 @@ class DayTable:
         # Partition discovery rejects folders that are nested unevenly, so the day is cut out of each path.
         stored = StructType([field for field in self.schema if field.name != self.day_column])
         reader = self.spark.read.format(file_format).schema(stored).options(**files.read_options(file_format))
-        in_path = F.expr(f"date(left(substring_index(_metadata.file_path, '/{self.day_column}=', -1), 10))")
         rows = reader.load(folders, recursiveFileLookup=True, **only)
-        return rows.withColumn(self.day_column, in_path).selectExpr(*self.schema.names)
+        return rows.withColumn(self.day_column, files.day_of_file(self.day_column)).selectExpr(*self.schema.names)
 
 
 @dataclass(frozen=True)

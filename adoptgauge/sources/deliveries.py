@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import DeliveryError
 from adoptgauge.frames import small_frame, stack
-from adoptgauge.schemas import RawTable
+from adoptgauge.schemas import MALFORMED_LINE, TEXT, RawTable
 from adoptgauge.sources import files
 
 
@@ -25,17 +28,20 @@ class Deliveries:
     * many files, `<table>/ingest_date=<day>/*.csv`;
     * one file, `ingest_date=<day>/<table>.csv`.
 
-    Spark cannot split a file whose fields may hold line breaks. Large deliveries should come as many
-    files; where the sender guarantees one line per row, `line_breaks=False` splits single files too.
+    A row is a line, so Spark splits even a single file over many tasks, and a stray quote spoils only its own
+    row. A sender whose quoted fields hold line breaks says so with an empty file `_line_breaks/<table>`. Such
+    files cannot be split, so a large delivery of that table should come as many.
+
+    A line with too many or too few fields is malformed. Only readers that ask for `malformed` lines get them,
+    in the column `MALFORMED_LINE`; curation does, and quarantines them.
     """
 
     spark: SparkSession
     root: str
-    line_breaks: bool = True
 
-    def read(self, table: RawTable, days: Iterable[date]) -> DataFrame:
+    def read(self, table: RawTable, days: Iterable[date], malformed: bool = False) -> DataFrame:
         """A table's rows of these days, all as text. Even a day without rows must have sent its header."""
-        rows, missing = self._read(table, days)
+        rows, missing = self._read(table, days, malformed)
         if missing:
             listed = ", ".join(map(str, sorted(missing)))
             raise DeliveryError(f"no {table.name} file was delivered to {self.root} on {listed}")
@@ -44,9 +50,9 @@ class Deliveries:
     def read_all(self, table: RawTable) -> DataFrame:
         """A table's rows of every day on which it was delivered."""
         days = [day for base, _ in self._layouts(table) for day in files.days_below(self.spark, base, "ingest_date")]
-        return self._read(table, days)[0]
+        return self._read(table, days, malformed=False)[0]
 
-    def stream(self, table: RawTable, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, table: RawTable, max_batch_bytes: int | None = None, malformed: bool = False) -> DataFrame:
         """A table's rows as its files land, in the layout of its deliveries so far.
 
         With `max_batch_bytes` a backlog comes in several batches, so a failure loses only the last of them.
@@ -54,48 +60,83 @@ class Deliveries:
         bound = {"maxBytesPerTrigger": str(max_batch_bytes)} if max_batch_bytes else {}
         for base, pattern in self._layouts(table):
             if files.exists(self.spark, f"{base}/ingest_date=*/{pattern}"):
-                options = self._options(base, pattern) | bound
-                return files.file_stream(self.spark, f"{base}/ingest_date=*", table.delivered, "csv", **options)
+                schema, options = _schema(table, malformed), self._options(table, base, pattern, malformed) | bound
+                return files.file_stream(self.spark, f"{base}/ingest_date=*", schema, "csv", **options)
         raise DeliveryError(f"no {table.name} file was delivered to {self.root} yet")
 
     def land(self, table: RawTable, rows: DataFrame, days: DayRange) -> None:
         """Deliver a table's rows of `days` from another source, such as an archive to be processed again."""
-        base = f"{self.root}/{table.name}"
+        base, seen = f"{self.root}/{table.name}", Observation()
+        broken = " OR ".join(f"contains({name}, '\\n') OR contains({name}, '\\r')" for name in table.columns)
         rows = rows.where(days.covers("ingest_date")).selectExpr(*table.delivered.names)
-        files.replace_partitions(rows, base, ["ingest_date"], "csv")
+        files.replace_partitions(rows.observe(seen, F.expr(f"any({broken}) AS broken")), base, ["ingest_date"], "csv")
+        if seen.get.get("broken"):
+            self.declare_line_breaks(table)
         landed = set(files.days_below(self.spark, base, "ingest_date"))
         headers = [f"{base}/ingest_date={day}/header.csv" for day in set(days) - landed]
         files.create_files(self.spark, headers, ",".join(table.columns) + "\n")
 
-    def _read(self, table: RawTable, days: Iterable[date]) -> tuple[DataFrame, set[date]]:
+    def declare_line_breaks(self, table: RawTable) -> None:
+        """Say on behalf of its sender that a table's quoted fields may hold line breaks."""
+        files.create_files(self.spark, [self._declaration(table)])
+
+    def _read(self, table: RawTable, days: Iterable[date], malformed: bool) -> tuple[DataFrame, set[date]]:
         """The rows of those of the days that were delivered, and the days that were not."""
-        missing = set(days)
+        missing, schema = set(days), _schema(table, malformed)
         parts = []
         for base, pattern in self._layouts(table):
             folders = {day: f"{base}/ingest_date={day}" for day in sorted(missing)}
             sent = [day for day, path in folders.items() if files.exists(self.spark, f"{path}/{pattern}", min_bytes=1)]
             if sent:
-                paths, options = [folders[day] for day in sent], self._options(base, pattern)
-                parts.append(files.read_folders(self.spark, paths, table.delivered, "csv", **options))
+                paths, options = [folders[day] for day in sent], self._options(table, base, pattern, malformed)
+                if options["multiLine"] == "true":
+                    self._require_closed_quotes(paths, pattern)
+                parts.append(files.read_folders(self.spark, paths, schema, "csv", **options))
                 missing -= set(sent)
-        return stack(parts or [small_frame(self.spark, [], table.delivered)]), missing
+        return stack(parts or [small_frame(self.spark, [], schema)]), missing
+
+    def _require_closed_quotes(self, folders: list[str], pattern: str) -> None:
+        """Where fields may span lines, a quote that never closes would swallow the rest of its file unnoticed."""
+        lines = self.spark.read.text(folders, pathGlobFilter=pattern)
+        quotes = lines.groupBy("_metadata.file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("n"))
+        if unpaired := quotes.where("n % 2 = 1").take(1):
+            raise DeliveryError(f"{unpaired[0].file_path} has a quote that never closes")
+
+    def _declaration(self, table: RawTable) -> str:
+        return f"{self.root}/_line_breaks/{table.name}"
 
     def _layouts(self, table: RawTable) -> list[tuple[str, str]]:
         """For each layout, the folder that holds the day folders and the pattern of the table's files."""
         return [(f"{self.root}/{table.name}", "*.csv"), (self.root, f"{table.name}.csv")]
 
-    def _options(self, base: str, pattern: str) -> dict[str, str]:
-        return {"basePath": base, "pathGlobFilter": pattern, "multiLine": str(self.line_breaks)}
+    def _options(self, table: RawTable, base: str, pattern: str, malformed: bool) -> dict[str, str]:
+        line_breaks = files.exists(self.spark, self._declaration(table))
+        return {
+            "basePath": base,
+            "pathGlobFilter": pattern,
+            "multiLine": str(line_breaks).lower(),
+            "unescapedQuoteHandling": "RAISE_ERROR" if line_breaks else "STOP_AT_DELIMITER",
+            "mode": "PERMISSIVE" if malformed else "DROPMALFORMED",
+            "columnNameOfCorruptRecord": MALFORMED_LINE,
+            # Spark counts a line's fields only if it parses all of them.
+            "columnPruning": "false",
+        }
 
 
 @contextmanager
-def header_errors(table: RawTable) -> Iterator[None]:
-    """Turn Spark's complaint about a header, which is raised deep inside a task, into a `DeliveryError`."""
+def format_errors(name: str, columns: Sequence[str]) -> Iterator[None]:
+    """Turn Spark's complaint about a header or a quote, which is raised deep inside a task, into a `DeliveryError`."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        lines = [line.strip() for line in str(error).splitlines()]
-        if not any("CSV header" in line for line in lines):
-            raise
-        where = next((line for line in lines if line.startswith("CSV file:")), "")
-        raise DeliveryError(f"{table.name} must have the header {','.join(table.columns)}. {where}") from error
+        message = str(error)
+        where = "".join(re.findall(r"(?:CSV file:|reading file) (\S+)", message)[:1])
+        if "CSV header" in message:
+            raise DeliveryError(f"{name} must have the header {','.join(columns)}: {where}") from error
+        if "Unescaped quote" in message:
+            raise DeliveryError(f"{name} has a stray quote: {where}") from error
+        raise
+
+
+def _schema(table: RawTable, malformed: bool) -> StructType:
+    return table.delivered.add(MALFORMED_LINE, TEXT) if malformed else table.delivered

@@ -9,7 +9,8 @@ from contextlib import closing
 from datetime import date
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adoptgauge.frames import small_frame
@@ -92,6 +93,24 @@ def create_files(spark: SparkSession, paths: Sequence[str], text: str = "") -> N
         list(pool.map(create, paths))
 
 
+def create_whole_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that no reader sees half written: it has a hidden name until it is complete."""
+    create_files(spark, [f"{folder}/_{name}"], text)
+    hidden, visible = (_java(spark, HADOOP_PATH)(f"{folder}/{own}") for own in (f"_{name}", name))
+    _file_system(spark, hidden).rename(hidden, visible)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's full path with its file system, by which two spellings of it can be compared."""
+    path = _java(spark, HADOOP_PATH)(folder)
+    return _file_system(spark, path).makeQualified(path).toString()
+
+
+def day_of_file(column: str) -> Column:
+    """`day_in_path` for the file that each row is read from."""
+    return F.expr(f"date(left(substring_index(_metadata.file_path, '/{column}=', -1), 10))")
+
+
 def day_in_path(path: str, column: str) -> date | None:
     """The day of the innermost `column=YYYY-MM-DD` folder of a path, if it has one."""
     days = re.findall(rf"/{column}=(\d{{4}}-\d\d-\d\d)(?=/|$)", path)

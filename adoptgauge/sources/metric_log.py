@@ -37,21 +37,21 @@ class MetricLog:
         files.replace_partitions(rows, self.root, ["as_of", "emission"])
         files.create_files(self.spark, [self._marker(day, emission) for day, emission in emissions.items()])
 
-    def finished_at(self, days: Iterable[date]) -> dict[tuple[date, str], int]:
-        """The finished emissions of these days as (day, id), each with the time in milliseconds at which it was."""
+    def emissions(self, days: Iterable[date] | None = None) -> dict[tuple[date, str], int]:
+        """The finished emissions of these days (default any) as (day, id), each with its time in milliseconds."""
         return {
             (files.day_in_path(path, "as_of"), path.split("/")[-2].removeprefix("emission=")): time
             for path, time in files.modification_times(self.spark, self._marker(files.any_of(days), "*")).items()
         }
 
-    def read(self) -> DataFrame:
-        """The points of all finished emissions."""
-        folders = [path.rsplit("/", 1)[0] for path in files.find(self.spark, self._marker(files.ANY_DAY, "*"))]
-        return files.read_folders(self.spark, folders, METRIC_POINTS, basePath=self.root)
+    def finished_at(self) -> dict[date, int]:
+        """Every day with points, and the time at which its latest emission finished."""
+        return dict(sorted((day, time) for (day, _), time in self.emissions().items()))
 
-    def stream(self) -> DataFrame:
-        """The points as their files appear."""
-        return files.file_stream(self.spark, self.root, METRIC_POINTS)
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The points of the finished emissions of these days (default all)."""
+        folders = [path.rsplit("/", 1)[0] for path in files.find(self.spark, self._marker(files.any_of(days), "*"))]
+        return files.read_folders(self.spark, folders, METRIC_POINTS, basePath=self.root)
 
     def _marker(self, day: date | str, emission: str) -> str:
         return f"{self.root}/as_of={day}/emission={emission}/{files.FINISHED_MARKER}"

@@ -21,6 +21,8 @@ class Store:
         self.root = root.rstrip("/")
         self.landing = Deliveries(spark, self.path("landing"))
         self.activity = DayTable(spark, self.path("activity"), schemas.ACTIVITY)
+        self.event_counts = DayTable(spark, self.path("event_counts"), schemas.EVENT_COUNTS)
+        self.late_counts = DayTable(spark, self.path("late_counts"), schemas.EVENT_COUNTS)
         self.features = DayTable(spark, self.path("features"), schemas.FEATURES)
         self.scores = PublishedTable(spark, self.path("scores"), schemas.SCORES)
         self.rescored = DayTable(spark, self.path("rescored"), schemas.SCORES)
@@ -29,6 +31,7 @@ class Store:
         self.training_records = DayTable(spark, self.path("training_records"), schemas.TRAINING_RECORDS, "as_of")
         self.assignments = DayTable(spark, self.path("assignments"), schemas.ASSIGNMENTS)
         self.segments = PublishedTable(spark, self.path("segments"), schemas.SEGMENTS)
+        self.segment_changes = DayTable(spark, self.path("segment_changes"), schemas.SEGMENT_CHANGES)
         self.metrics = MetricLog(spark, self.path("metrics"))
 
     def path(self, name: str) -> str:
@@ -40,7 +43,9 @@ class Store:
 
     def curated(self, name: str, outcome: str = ACCEPTED) -> DayTable:
         """A raw table's curated rows, or with `QUARANTINED` those that were turned away."""
-        return DayTable(self.spark, f"{self.curated_root(name)}/outcome={outcome}", schemas.RAW_TABLES[name].curated)
+        table = schemas.RAW_TABLES[name]
+        schema = table.quarantined if outcome == QUARANTINED else table.curated
+        return DayTable(self.spark, f"{self.curated_root(name)}/outcome={outcome}", schema)
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table that is always computed whole, and return the stored rows."""

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current between daily runs.
 
-Rows arrive weeks late and must still count, so no job sets a watermark. Counters with a bounded number
-of keys live in Spark's state store. Whatever grows with the number of events lives in Parquet tables
-instead, of which a batch reads only the days that it touches.
+Rows arrive weeks late and must still count, so no job sets a watermark. What a job has to look up by key lives
+in Spark's state store, and what it only adds to lives in Parquet tables. So a batch costs what it brings,
+however long the history is.
 """

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adoptgauge.days import DayRange
 from adoptgauge.frames import stack
+from adoptgauge.functions.text import parse_number
 from adoptgauge.operators import registers
 from adoptgauge.operators.curation import curate
 from adoptgauge.operators.features import (
@@ -20,6 +21,7 @@ from adoptgauge.operators.features import (
 )
 from adoptgauge.operators.scoring import with_score
 from adoptgauge.schemas import DATE, DOUBLE, INT, LONG, RAW_TABLES, TEXT, schema_of
+from adoptgauge.sources import files
 from adoptgauge.sources.day_table import DayTable
 from adoptgauge.streaming.job import UpsertJob
 
@@ -28,8 +30,8 @@ class LiveScores(UpsertJob):
     """The score of every customer of one snapshot day, updated as their events arrive.
 
     Its inputs are the delivered channel events, trades, tickets and marketing events, in that order.
-    The state is a few counters per customer, so old events are never read again, and a batch rewrites
-    only the customers whose counters moved.
+    The state is a few counters per customer. The snapshot enters it once, with the first batch, so a later batch
+    reads neither old events nor the snapshot, and rewrites only the customers whose counters moved.
     """
 
     output_mode = "update"
@@ -48,25 +50,29 @@ class LiveScores(UpsertJob):
     ) -> None:
         """`customers` and `statements` are curated; their rows of the `snapshot` day are the fixed lookup."""
         super().__init__(spark, folder)
-        schema = schema_of(customer_id=TEXT, has_robo_advice=TEXT, electronic_statements=LONG, dt=DATE)
+        schema = schema_of(customer_id=TEXT, advice_flag=DOUBLE, electronic_statements=LONG, dt=DATE)
         self.lookup = DayTable(spark, f"{self.folder}/lookup", schema)
         self.snapshot = snapshot
         self.customers = customers.where(snapshot.covers())
         self.statements = statements.where(snapshot.covers())
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self.table.version() < 0:
-            self._score_without_events()
+        if not self.lookup.finished(self.snapshot):
+            self._store_lookup()
         return super().start(*streams, every=every)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         named = zip(WINDOW_DAYS, streams, strict=True)
         counted = stack(contributions(name, curate(rows, RAW_TABLES[name])) for name, rows in named)
-        scored = counted.drop("notional_sum", "notional_count")
-        return scored.groupBy("customer_id").agg(*counter_sums(scored))
+        snapshot = files.file_stream(self.spark, self.lookup.root, self.lookup.schema).drop("dt")
+        scored = stack([counted.drop("notional_sum", "notional_count"), snapshot])
+        return scored.groupBy("customer_id").agg(*counter_sums(scored), F.max("advice_flag").alias("advice_flag"))
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return _scored(batch.join(self.lookup.require(self.snapshot), "customer_id"), batch_id)
+        uncounted = [f"bigint(NULL) AS {name}" for name in COUNTERS if name not in batch.columns]
+        roster = {"has_robo_advice": F.col("advice_flag").cast("string"), "dt": F.lit(self.snapshot.first)}
+        listed = batch.dropna(subset="advice_flag").withColumns(roster)
+        return with_score(features_from_totals(listed.selectExpr("*", *uncounted, f"bigint({batch_id}) AS batch")))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id").agg(*[F.max_by(name, "batch").alias(name) for name in self.schema.names[1:]])
@@ -74,16 +80,13 @@ class LiveScores(UpsertJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("batch")
 
-    def _score_without_events(self) -> None:
+    def _store_lookup(self) -> None:
+        """One row per customer of the snapshot. Only these have an `advice_flag`, which tells them from strangers."""
         electronic = contributions("statements", self.statements, "dt")
         totals = electronic.groupBy("customer_id", "dt").agg(*counter_sums(electronic))
-        self.lookup.write(customer_roster(self.customers).join(totals, ["customer_id", "dt"], "left"), self.snapshot)
-        self.table.merge(_scored(self.lookup.require(self.snapshot), batch_id=-1), version=0)
-
-
-def _scored(totals: DataFrame, batch_id: int) -> DataFrame:
-    uncounted = [f"bigint(NULL) AS {name}" for name in COUNTERS if name not in totals.columns]
-    return with_score(features_from_totals(totals.selectExpr("*", *uncounted, f"bigint({batch_id}) AS batch")))
+        flag = F.coalesce(parse_number("has_robo_advice"), F.lit(0.0))
+        roster = customer_roster(self.customers).withColumn("advice_flag", flag)
+        self.lookup.write(roster.join(totals, ["customer_id", "dt"], "left"), self.snapshot)
 
 
 class TicketRegister(UpsertJob):

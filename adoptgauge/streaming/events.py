@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptgauge.days import DayRange
-from adoptgauge.frames import cached, in_parallel, narrowed, stack
+from adoptgauge.frames import cached, stack
 from adoptgauge.functions import codes
-from adoptgauge.functions.text import is_present, parse_time
-from adoptgauge.functions.times import time_slot, utc_date, utc_hour
+from adoptgauge.functions.text import parse_time
+from adoptgauge.functions.times import utc_date, utc_hour
 from adoptgauge.operators.behaviour import logins, timed_events
-from adoptgauge.operators.curation import curate_timed
+from adoptgauge.operators.curation import curate_timed, with_reason
 from adoptgauge.operators.features import WINDOW_DAYS
 from adoptgauge.operators.intervals import match_sign_ins, span_fragments, stitch_spans
-from adoptgauge.operators.periods import rows_per_day, spread_over_days
-from adoptgauge.schemas import BOOLEAN, DATE, LONG, RAW_TABLES, TEXT, TIMESTAMP, schema_of
+from adoptgauge.operators.periods import spread_over_days
+from adoptgauge.schemas import DATE, LONG, MALFORMED_LINE, RAW_TABLES, TEXT, TIMESTAMP, schema_of
+from adoptgauge.session import STATE_ON_DISK
 from adoptgauge.streaming.batch_log import BatchLog
 from adoptgauge.streaming.job import StreamJob, UpsertJob
 
@@ -33,36 +36,33 @@ LAST_FILED_DAY = date(2099, 12, 31)
 
 
 class EventCuration(StreamJob):
-    """Writes each distinct channel event once, and quarantines rows without a customer or a valid time.
+    """Writes each distinct channel event once, and quarantines malformed rows and those without a customer or time.
 
-    Events are filed by the week in which they happened, so a repeat is looked for only in its own week.
+    The state store remembers every event, so a repeat is recognised by one lookup however late it comes.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         curated = schema_of(
             customer_id=TEXT, event_time=TIMESTAMP, channel=TEXT, event=TEXT, session_id=TEXT, event_date=DATE
         )
         self.events = BatchLog(spark, f"{self.folder}/events", curated.add("week", DATE), "week")
-        rejected = CHANNEL_EVENTS.delivered.add("reason", TEXT).add("copies", LONG)
+        rejected = CHANNEL_EVENTS.delivered.add("reason", TEXT).add(MALFORMED_LINE, TEXT)
         self.quarantine = BatchLog(spark, f"{self.folder}/quarantine", rejected, "ingest_date")
 
     def prepare(self, channel_events: DataFrame) -> DataFrame:
-        reason = F.when(~is_present("customer_id"), "no_customer").when(F.isnull("event_time"), "invalid_time")
-        judged = channel_events.withColumn("event_time", parse_time("ts")).withColumn("reason", reason)
-        # Only quarantined rows keep their time text and delivery day, so repeats of an event become equal rows.
-        return judged.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("ts", "ingest_date")})
+        judged = with_reason(channel_events).withColumn("event_time", parse_time("ts"))
+        judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.isnull("event_time"), "invalid_time")))
+        events = judged.where("reason IS NULL").select("customer_id", "event_time", "channel", "event", "session_id")
+        return stack([_first_arrivals(events), judged.where("reason IS NOT NULL")])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as records:
-            accepted = records.where("reason IS NULL").withColumn("event_date", utc_date("event_time"))
-            events = _with_week(accepted, "event_time")
-            sizes = rows_per_day(events, "week")
-            writes = [
-                lambda: self.events.append_unseen(events, batch_id, sizes),
-                lambda: self.quarantine.append(records.where("reason IS NOT NULL"), batch_id),
-            ]
-            in_parallel(self.spark, writes)
+        with cached(batch):
+            events = batch.where("reason IS NULL").withColumn("event_date", utc_date("event_time"))
+            self.events.append(_with_week(events, "event_time"), batch_id)
+            self.quarantine.append(batch.where("reason IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().drop("week", "batch")
@@ -142,44 +142,45 @@ class Visits(UpsertJob):
 class SignInMatches(StreamJob):
     """Pairs logins with the successful sign-in checks just before them, however far apart they arrive.
 
-    Distinct logins and checks are remembered by week. A pair is written by the batch that brings its
-    later half, and so exactly once.
+    The state store remembers the distinct logins and checks by customer and minute. A pair is written by the
+    batch that brings its later half, and so exactly once.
     """
 
+    # This format keeps both sides of the join in one store per partition instead of four.
+    settings = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
+
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = SIGN_IN_SECONDS) -> None:
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
-        halves = schema_of(customer_id=TEXT, ts=TIMESTAMP, is_login=BOOLEAN, method=TEXT, week=DATE)
-        self.halves = BatchLog(spark, f"{self.folder}/halves", halves, "week")
         matches = schema_of(customer_id=TEXT, login_time=TIMESTAMP, auth_time=TIMESTAMP, method=TEXT, week=DATE)
         self.matches = BatchLog(spark, f"{self.folder}/matches", matches, "week")
 
     def prepare(self, channel_events: DataFrame, auth_events: DataFrame) -> DataFrame:
-        checks = timed_events(curate_timed(auth_events, AUTH_EVENTS)).where(F.col("status") == codes.AUTH_SUCCESS)
-        halves = [
-            logins(curate_timed(channel_events, CHANNEL_EVENTS)).selectExpr("customer_id", "ts", "true AS is_login"),
-            checks.selectExpr("customer_id", "ts", "false AS is_login", "method"),
-        ]
-        return _with_week(stack(halves), "ts")
+        login_times = logins(curate_timed(channel_events, CHANNEL_EVENTS)).select("customer_id", "ts")
+        passed = timed_events(curate_timed(auth_events, AUTH_EVENTS)).where(F.col("status") == codes.AUTH_SUCCESS)
+        checks = passed.select("customer_id", "ts", "method")
+        return match_sign_ins(_first_arrivals(login_times), _first_arrivals(checks), self.within_seconds)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            # A half's partners lie between its own time and one reach before (a login) or after (a check).
-            far_end = f"ts + INTERVAL {self.within_seconds} SECONDS * if(is_login, -1, 1)"
-            reached = _with_week(arrived.selectExpr("customer_id", f"explode(array(ts, {far_end})) AS ts"), "ts")
-            sizes = rows_per_day(reached, "week")
-            self.halves.append_unseen(arrived, batch_id, sizes)
-
-            slot = time_slot("ts", self.within_seconds).alias("slot")
-            stored = self.halves.read(sizes).select("*", slot, (F.col("batch") == batch_id).alias("is_new"))
-            nearby = narrowed(stored, reached.select("customer_id", slot), sum(sizes.values()))
-            pairs = match_sign_ins(nearby.where("is_login"), nearby.where("NOT is_login"), self.within_seconds)
-            self.matches.append(_with_week(pairs, "login_time"), batch_id)
+        self.matches.append(_with_week(batch, "login_time"), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("week", "batch")
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late it is repeated.
+
+    On a stream, Spark would shuffle every copy of a row to one task. So each task drops its own repeats first.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates()
+
+
 def _with_week(rows: DataFrame, time: str) -> DataFrame:
     """Add `week`, the Monday under which a row with that instant is filed."""
     filed_day = F.least(F.greatest(utc_date(time), F.lit(FIRST_FILED_DAY)), F.lit(LAST_FILED_DAY))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from adoptgauge.session import session_settings
 from adoptgauge.sources.merge_table import DEFAULT_MAX_CHANGES, MergeTable
 
 
@@ -19,6 +21,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -26,9 +29,14 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. It works off what has arrived and stops, or runs on `every` interval ('1 minute')."""
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        return self.run(writer.foreachBatch(self.absorb), every)
+
+    def run(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+        """Start a query on this job's checkpoint. It keeps a copy of the settings that it starts with."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.absorb).start()
+        with session_settings(self.spark, self.settings):
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan. Filters and projections belong here, where they reach the scan."""
@@ -45,7 +53,7 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A job that merges each batch into one keyed table. Version 0 is left for rows that precede the stream."""
+    """A job that merges each batch into one keyed table. Its version is the number of batches absorbed."""
 
     schema: StructType
     max_changes = DEFAULT_MAX_CHANGES

@@ -5,22 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adoptgauge.days import ONE_DAY
-from adoptgauge.frames import cached, greatest_row, stack
-from adoptgauge.functions.text import is_present
-from adoptgauge.operators import alarms
-from adoptgauge.operators.drift import score_psi, segment_churn
-from adoptgauge.operators.periods import calendar, distinct_days
+from adoptgauge.days import ONE_DAY, on_days
+from adoptgauge.frames import broadcast_if_small, cached, greatest_row, narrowed, stack
+from adoptgauge.operators import alarms, early_warning
+from adoptgauge.operators.drift import membership_tally
+from adoptgauge.operators.periods import calendar
+from adoptgauge.operators.score_reports import score_tally
 from adoptgauge.schemas import ALARM_STATES, BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from adoptgauge.streaming.batch_log import BatchLog
 from adoptgauge.streaming.job import UpsertJob
 
-# With fewer rows than this, a reading is mostly sampling noise and raises no early warning.
-MIN_ROWS_TO_WARN = 20
-
 
 class AlarmStates(UpsertJob):
     """The daily alarm states, revised whenever a point for that day arrives.
@@ -29,7 +26,7 @@ class AlarmStates(UpsertJob):
     """
 
     output_mode = "update"
-    schema = ALARM_STATES
+    schema = ALARM_STATES[:].add("batch", LONG)
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: Sequence[alarms.AlarmRule] = alarms.DEFAULT_RULES
@@ -47,71 +44,84 @@ class AlarmStates(UpsertJob):
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         days = calendar(batch.select("day").union(self.table.read().select("day")), "day")
         states = alarms.judge_readings(days.join(batch, "day", "left"), self.rules)
-        return states.where((F.col("n_points") > 0) | (F.col("state") == alarms.FIRING))
+        reported = states.where((F.col("n_points") > 0) | (F.col("state") == alarms.FIRING))
+        # A day's readings come whole, so the latest replace all before. A day without any never replaces them.
+        return reported.withColumn("batch", F.when(F.col("n_points") > 0, batch_id).cast("long"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        # Points only accumulate, so the state that rests on most of them is the current one.
-        return greatest_row(rows, ["alarm", "day"], ["n_points", "value", "state"])
+        return greatest_row(rows, ["alarm", "day"], ["batch", "n_points", "value", "state"])
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch")
 
 
 class DriftWarnings(UpsertJob):
-    """Applies the drift and churn alarms to days whose published segments are still arriving.
+    """Applies the drift and churn alarms to days whose published segments arrive in parts; see `early_warning`.
 
-    Each batch measures again the days that it adds to, and the days that have those as their baseline.
-    The table keeps the latest reading of each day and alarm, and the reading that first warned.
+    A row says which part it came in (`part_no`) and how many its day has (`n_parts`); without these columns a day
+    is one part. A batch holds whole parts, in any order, and a part that comes again replaces the earlier one.
+
+    A batch adds the tallies of its own parts: their scores, and their customers' pairs with the days next to them.
+    The alarms are judged on the tallies alone, after every part, so batch boundaries do not matter.
     """
 
     schema = schema_of(
         dt=DATE,
         alarm=TEXT,
         batch=LONG,
+        status=TEXT,
+        parts=LONG,
+        complete=BOOLEAN,
+        baseline_complete=BOOLEAN,
         n_rows=LONG,
         value=DOUBLE,
-        breached=BOOLEAN,
-        warning=schema_of(batch=LONG, n_rows=LONG, value=DOUBLE),
+        at_least=DOUBLE,
+        warned_at_part=INT,
+        value_at_warning=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, min_rows: int = MIN_ROWS_TO_WARN) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.min_rows = min_rows
-        tallies = schema_of(customer_id=TEXT, score=INT, segment=INT, n=LONG, dt=DATE)
-        self.arrived = BatchLog(spark, f"{self.folder}/arrived", tallies, "dt")
+        members = schema_of(customer_id=TEXT, segment=INT, part_no=INT, n=LONG, dt=DATE)
+        scores = schema_of(part_no=INT, n_parts=INT, score=INT, n=LONG, dt=DATE)
+        pairs = schema_of(part_no=INT, baseline_part=INT, pairs=DOUBLE, changed=DOUBLE, dt=DATE)
+        self.members = BatchLog(spark, f"{self.folder}/members", members, "dt")
+        self.scores = BatchLog(spark, f"{self.folder}/scores", scores, "dt")
+        self.pairs = BatchLog(spark, f"{self.folder}/pairs", pairs, "dt")
+
+    def prepare(self, segments: DataFrame) -> DataFrame:
+        return segments if "part_no" in segments.columns else segments.selectExpr("*", "1 AS part_no", "1 AS n_parts")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        with cached(batch.groupBy("customer_id", "score", "segment", "dt").agg(F.count("*").alias("n"))) as tally:
-            touched = distinct_days(tally)
-            self.arrived.append(tally, batch_id)
-        known = self.arrived.read({day + offset * ONE_DAY for day in touched for offset in (-1, 0, 1)})
-        psi = score_psi(known.groupBy("dt", "score").agg(F.sum("n").alias("n")))
-        churn = segment_churn(known.where(is_present("customer_id"))).dropna(subset="churn")
-        measured = {
-            alarms.PSI_HIGH: psi.selectExpr("dt", "n_inside + n_outside AS n_rows", "psi AS value"),
-            alarms.CHURN_HIGH: churn.selectExpr("dt", "n_rows", "churn AS value"),
-        }
-        value = F.round("value", alarms.COMPARED_DECIMALS)
-        readings = stack(
-            rows.withColumns({"alarm": F.lit(rule.name), "breached": rule.is_breached(value)})
-            for rule, rows in measured.items()
-        ).withColumn("batch", F.lit(batch_id).cast("long"))
-        warns = F.col("breached") & (F.col("n_rows") >= self.min_rows)
-        return readings.withColumn("warning", F.when(warns, F.struct("batch", "n_rows", "value")))
+        with cached(batch):
+            sizes = dict(batch.groupBy("dt").count().collect())
+            self.scores.append(score_tally(batch, "part_no", "n_parts"), batch_id)
+            self.members.append(membership_tally(batch, "part_no"), batch_id)
+        judged = {day + offset * ONE_DAY for day in sizes for offset in (0, 1)}
+        nearby = judged | {day - ONE_DAY for day in sizes}
+
+        arrival = F.max("batch").over(Window.partitionBy("dt", "part_no"))
+        with cached(self.scores.read(nearby).withColumn("latest", arrival).where("batch = latest")) as scores:
+            parts = scores.select("dt", "part_no", "batch").distinct()
+            self.pairs.append(self._new_pairs(parts, nearby, batch_id, sum(sizes.values())), batch_id)
+        # A count of pairs stands unless one of its two parts has come again since.
+        baselines = parts.selectExpr("date_add(dt, 1) AS dt", "part_no AS baseline_part", "batch AS baseline_batch")
+        pairs = self.pairs.read(judged).join(parts.withColumnRenamed("batch", "own_batch"), ["dt", "part_no"])
+        pairs = pairs.join(baselines, ["dt", "baseline_part"]).where("batch >= greatest(own_batch, baseline_batch)")
+        statuses = early_warning.day_statuses(early_warning.part_readings(scores, pairs)).where(on_days(judged))
+        # An alarm that can no longer be measured must not keep its old status.
+        unmeasured = self.table.read().where(on_days(judged)).select("dt", "alarm")
+        return stack([statuses, unmeasured]).withColumn("batch", F.lit(batch_id).cast("long"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        latest = ["batch", "n_rows", "value", "breached"]
-        return greatest_row(rows, ["dt", "alarm"], latest, F.min("warning").alias("warning"))
-
-    def result(self, complete_through: date | None = None) -> DataFrame:
-        """Each day's status per alarm, given the last day that is known to have arrived in full.
-
-        'warning': beyond the limit so far. 'confirmed': beyond it on the full day. 'withdrawn': warned
-        of, but no longer beyond it. 'clear': none of these.
-        """
-        breached, warned = F.col("breached"), F.col("warning").isNotNull()
-        status = (
-            F.when(breached & (F.col("dt") <= F.lit(complete_through)), "confirmed")
-            .when(breached & warned, "warning")
-            .when(warned, "withdrawn")
-            .otherwise("clear")
-        )
-        first_warning = (F.expr("warning.n_rows AS rows_at_warning"), F.expr("warning.value AS value_at_warning"))
-        return self.table.read().select("dt", "alarm", status.alias("status"), "n_rows", "value", *first_warning)
+        return greatest_row(rows, self.schema.names[:2], self.schema.names[2:])
+
+    def result(self) -> DataFrame:
+        return self.table.read().dropna(subset="status").drop("batch")
+
+    def _new_pairs(self, parts: DataFrame, days: set[date], batch_id: int, n_rows: int) -> DataFrame:
+        """Pair counts between standing parts of which at least one is new. Only the batch's customers are shuffled."""
+        stored = self.members.read(days)
+        own = narrowed(stored, stored.where(F.col("batch") == batch_id).select("customer_id"), n_rows)
+        standing = own.join(broadcast_if_small(parts, parts.count()), parts.columns)
+        return early_warning.pair_tally(standing.withColumn("is_new", F.col("batch") == batch_id))

@@ -1,8 +1,8 @@
-"""Streams over feature days. A batch must hold whole days, and days must come in order."""
+"""Streams over feature days, each of which builds on the days before it."""
 
 from __future__ import annotations
 
-from datetime import date
+from abc import abstractmethod
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,48 @@ from pyspark.sql import functions as F
 from adoptgauge.frames import cached, small_frame
 from adoptgauge.model.geometry import POINT, model_inputs, project
 from adoptgauge.model.labelling import daily_labels
-from adoptgauge.model.online import Centroids, learn_by_day
+from adoptgauge.model.online import Centroids
 from adoptgauge.model.segment_model import SegmentModel
 from adoptgauge.operators.hysteresis import DEFAULT_DELTA, damp
-from adoptgauge.schemas import DATE, INT, LONG, TEXT, VECTOR, schema_of
+from adoptgauge.operators.periods import distinct_days, latest_day
+from adoptgauge.schemas import DATE, DOUBLE, INT, LONG, MODEL_FEATURES, TEXT, VECTOR, schema_of
+from adoptgauge.streaming.batch_log import BatchLog
 from adoptgauge.streaming.job import UpsertJob
 
+SET_ASIDE = schema_of(customer_id=TEXT, **dict.fromkeys(MODEL_FEATURES, DOUBLE), reason=TEXT, dt=DATE)
 
-class SegmentAssignment(UpsertJob):
-    """Scores, labels and damps arriving feature days. Each customer's table row is also their state.
 
-    A day that a customer has already passed would be counted wrongly, so it fails the batch instead.
+class FeatureDayJob(UpsertJob):
+    """A job that takes whole feature days in their order.
+
+    Rows of a day that the job has passed, because they are late or the day was written again, cannot be applied.
+    They go to `quarantine`, so nothing is counted twice or dropped unseen, and the job goes on.
     """
 
+    day_column: str
+
+    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
+        super().__init__(spark, folder)
+        self.model = model
+        self.quarantine = BatchLog(spark, f"{self.folder}/quarantine", SET_ASIDE, "dt")
+
+    def prepare(self, features: DataFrame) -> DataFrame:
+        return model_inputs(features, "customer_id", "dt")
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        passed = (F.col("dt") <= F.lit(latest_day(self.table.read(), self.day_column))).eqNullSafe(True)
+        self.quarantine.append(batch.where(passed).withColumn("reason", F.lit("day_already_passed")), batch_id)
+        return self.advance(batch.where(~passed))
+
+    @abstractmethod
+    def advance(self, inputs: DataFrame) -> DataFrame:
+        """The rows that the model inputs of new days merge into the table."""
+
+
+class SegmentAssignment(FeatureDayJob):
+    """Scores, labels and damps arriving feature days. Each customer's table row is also their state."""
+
+    day_column = "last_dt"
     schema = schema_of(
         customer_id=TEXT,
         last_dt=DATE,
@@ -38,16 +67,12 @@ class SegmentAssignment(UpsertJob):
     max_changes = 0
 
     def __init__(self, spark: SparkSession, folder: str, model: SegmentModel, delta: float = DEFAULT_DELTA) -> None:
-        super().__init__(spark, folder)
-        self.model = model
+        super().__init__(spark, folder, model)
         self.delta = delta
 
-    def prepare(self, features: DataFrame) -> DataFrame:
-        return model_inputs(features, "customer_id", "dt")
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def advance(self, inputs: DataFrame) -> DataFrame:
         carried = self.table.read().withColumnRenamed("last_dt", "dt")
-        return damp(daily_labels(batch, self.model), self.delta, carried).selectExpr(
+        return damp(daily_labels(inputs, self.model), self.delta, carried).selectExpr(
             "*",
             "dt AS last_dt",
             "1L AS days_seen",
@@ -62,38 +87,29 @@ class SegmentAssignment(UpsertJob):
         )
 
 
-class CentroidUpdates(UpsertJob):
-    """Lets a model's centroids learn from each arriving day, and logs them after every day.
-
-    The log's last day is the state. Days up to it have been learned and are never learned again.
-    """
+class CentroidUpdates(FeatureDayJob):
+    """Lets a model's centroids learn from each arriving day, and logs them. The log's last day is the state."""
 
+    day_column = "dt"
     schema = schema_of(dt=DATE, segment=INT, n_rows=LONG, weight=LONG, centroid=VECTOR)
 
-    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
-        super().__init__(spark, folder)
-        self.model = model
-
-    def prepare(self, features: DataFrame) -> DataFrame:
-        return project(model_inputs(features, "dt"), self.model).select("dt", *POINT)
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        last_day, before = self._latest()
-        with cached(batch if last_day is None else batch.where(F.col("dt") > last_day)) as points:
-            learned = learn_by_day(points, before)
-        log = []
-        for day, after in learned.items():
-            figures = zip((after.weights - before.weights).tolist(), after.weights.tolist(), after.positions.tolist())
-            log.extend((day, segment, *values) for segment, values in enumerate(figures))
-            before = after
+    def advance(self, inputs: DataFrame) -> DataFrame:
+        before, log = self._latest(), []
+        # Sorted by day, the cached blocks of other days are skipped by their statistics.
+        with cached(project(inputs, self.model).select("dt", *POINT).sortWithinPartitions("dt")) as points:
+            for day in distinct_days(points):
+                after = before.after(points.where(F.col("dt") == day))
+                figures = (own.tolist() for own in (after.weights - before.weights, after.weights, after.positions))
+                log.extend((day, segment, *values) for segment, values in enumerate(zip(*figures)))
+                before = after
         return small_frame(self.spark, log, self.schema)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(["dt", "segment"])
 
-    def _latest(self) -> tuple[date | None, Centroids]:
+    def _latest(self) -> Centroids:
         k = len(self.model.centroids)
         rows = self.table.read().orderBy(F.desc("dt"), "segment").limit(k).collect()
         if not rows:
-            return None, Centroids(np.array(self.model.centroids), np.zeros(k, np.int64))
-        return rows[0].dt, Centroids(np.array([row.centroid for row in rows]), np.array([row.weight for row in rows]))
+            return Centroids(np.array(self.model.centroids), np.zeros(k, np.int64))
+        return Centroids(np.array([row.centroid for row in rows]), np.array([row.weight for row in rows]))
