@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from adoptgauge.queries.common import PERIOD_VARIABLE
 from adoptgauge.session import local_session
 from adoptgauge.sources.store import Store
 from tests.odd_tables import write_odd_tables
@@ -43,6 +44,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def period(monkeypatch: pytest.MonkeyPatch) -> None:
+    """The days on which both datasets have their deliveries."""
+    monkeypatch.setenv(PERIOD_VARIABLE, "2024-03-01/2024-03-14")
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A generated dataset of realistic shape."""

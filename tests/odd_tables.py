@@ -46,13 +46,15 @@ OFFSET_SECONDS = [0, 0, 1e-6, -1e-6, 30, 60, 60.000001, -60, 1800, 3600, 3600.00
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Write all eleven tables as `<name>.parquet`."""
+    """Write all twelve tables as `<name>.parquet`."""
     dice = random.Random(7)
     tables = {name: (rows, schemas.RAW_TABLES[name].delivered) for name, rows in _deliveries(dice).items()}
     tables["feature_history"] = _feature_history(dice), schemas.FEATURES
     tables["segment_history"] = _segment_history(dice), schemas.SEGMENTS
     tables["segment_models"] = _models(), schemas.MODELS
     tables["metric_points"] = _metric_points(dice), schemas.METRIC_POINTS
+    parts = [(*row, position % 3 + 1, 3) for position, row in enumerate(tables["segment_history"][0])]
+    tables["segment_parts"] = parts, schemas.SEGMENT_PARTS
     for name, (rows, schema) in tables.items():
         write_table(folder, name, dice.sample(rows, len(rows)), schema)
 

@@ -9,7 +9,8 @@ import pytest
 from adoptgauge.cli import main
 from adoptgauge.plans import upkeep
 from adoptgauge.plans.live import STREAMS, Site, run_stream
-from adoptgauge.queries import ready_made_queries
+from adoptgauge.queries import features, monitoring, ready_made_queries
+from adoptgauge.queries.common import PERIOD_VARIABLE
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.store import Store
 from tests.compare import rows_of
@@ -67,9 +68,32 @@ def test_registers_take_a_day(site):
     assert [table(site.store).read().count() for table in tables] == [8, 1, 8]
 
 
+# A figure of each stream's result. Each day has 28 logins an hour apart, of which one follows a sign-in check.
+STREAM_FIGURES = {
+    "event_curation": ("count(*)", 56),
+    "channel_activity": ("max(logins)", 7),
+    "trailing_logins": ("max(app_logins_30d)", 14),
+    "visits": ("count(*)", 56),
+    "sign_in_matches": ("count(*)", 2),
+    "live_scores": ("max(score)", 20 + 1 + 12 + 10),
+    "tickets": ("count(*)", 1),
+    "segment_assignment": ("sum(days_seen)", 16),
+    "centroid_updates": ("sum(n_rows)", 16),
+    "alarm_states": ("count_if(state = 'OK')", 4),
+    "drift_warnings": ("count_if(status = 'clear' AND complete AND n_rows = 8)", 2),
+}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_runs_on_a_store(site, name):
-    assert not run_stream(site, name).result().isEmpty()
+    figure, expected = STREAM_FIGURES[name]
+    assert run_stream(site, name).result().selectExpr(figure).first()[0] == expected
+
+
+def test_a_query_without_a_day_reports_on_the_latest_snapshot(spark, site, monkeypatch):
+    monkeypatch.delenv(PERIOD_VARIABLE)
+    assert {row.asof_date for row in features.rolling_features(spark, site.store.root).collect()} == {"2024-03-02"}
+    assert {row.branch for row in monitoring.branch_drift_alarms(spark, site.store.root).collect()} == {"B1"}
 
 
 def test_a_stream_restarted_on_a_later_day_keeps_its_first_day(spark, store, tmp_path):

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import InvalidSettingError, MissingInputError
 from adoptgauge.model.segment_model import model_rows
-from adoptgauge.operators.features import FEATURE_TABLES, Scope
+from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
 from adoptgauge.operators.metrics import point_listing
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.plans.daily import RunSettings, backfill, run_daily
+from adoptgauge.plans.importing import import_curated
 from adoptgauge.schemas import RAW_TABLES
+from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.files import create_files
 from adoptgauge.sources.store import Store
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import LOGIN_MODEL, deliver, deliver_logins, files_below, march
 
 SETTINGS = RunSettings(model_as_of=LOGIN_MODEL.as_of, database=None)
@@ -69,6 +72,57 @@ def test_a_backfill_equals_daily_runs_one_after_another(spark, store, deliveries
     assert rows_of(point_listing(store.metrics.read())) == rows_of(point_listing(stepwise.metrics.read()))
 
 
+@pytest.mark.parametrize("chunk_days", [1, 2, 14, None], ids=["1", "2", "14", "daily runs"])
+def test_a_corrected_day_reaches_all_later_ones_however_they_are_run(store, deliveries, tmp_path, chunk_days):
+    settings = replace(SETTINGS, scope=Scope.CUMULATIVE, monitor=False)
+    backfill(store, deliveries, march(1), march(3), settings)
+    deliver_logins(tmp_path / "landing", march(1), {"slow": 0, "fast": 3, "away": 18})
+    stages.curate(store, deliveries, DayRange.of(march(1)))
+    if chunk_days:
+        backfill(store, deliveries, march(1), march(3), settings, chunk_days=chunk_days)
+    for day in () if chunk_days else LOGINS:
+        run_daily(store, deliveries, march(day), settings)
+    assert published(store, 2) == [("fast", 14, 2), ("slow", 8, 0)]
+    assert published(store, 3) == [("away", 20, 3), ("fast", 20, 2), ("slow", 20, 3)]
+    settled = files_below(store.root)
+    backfill(store, deliveries, march(1), march(3), settings, chunk_days=1)
+    assert files_below(store.root) == settled
+
+
+def test_a_model_is_fitted_again_when_an_earlier_day_of_its_window_changes(spark, store, tmp_path):
+    deliveries, settings = Deliveries(spark, str(tmp_path)), RunSettings(database=None, monitor=False)
+    for day in (1, 2):
+        deliver_logins(tmp_path, march(day), {f"K{n}": n for n in range(7)})
+    backfill(store, deliveries, march(1), march(2), settings)
+    deliver_logins(tmp_path, march(1), {f"K{n}": 3 * n for n in range(7)})
+    run_daily(store, deliveries, march(1), settings, redo=True)
+    run_daily(store, deliveries, march(2), settings)
+    assert store.models.require([march(2)]).first().means[1] == pytest.approx((9 + 3) / 2)
+
+
+@pytest.mark.parametrize("scope", [Scope.TRAILING, Scope.CUMULATIVE])
+def test_features_that_reach_back_come_from_stored_counts_and_not_from_old_events(spark, store, odd, scope):
+    data, days = open_dataset(spark, odd), DayRange(march(1), march(14))
+    import_curated(data, store, FEATURE_TABLES, days)
+    stages.build_features(store, DayRange(march(1), march(13)), scope)
+    for path in Path(store.path("curated")).rglob("*.parquet"):
+        if path.parent.name != f"dt={march(14)}":
+            path.write_text("made unreadable for the test")
+    stages.build_features(store, DayRange.of(march(14)), scope)
+    from_events = delivered_features(data.raw_tables(FEATURE_TABLES), days, scope)
+    assert_same_rows(rows_of(store.features.read()), rows_of(from_events))
+
+
+def test_a_restatement_can_be_repeated_and_outlasts_new_features(store, deliveries, tmp_path):
+    run_daily(store, deliveries, march(1), replace(SETTINGS, monitor=False))
+    deliver(tmp_path / "landing", march(2), channel_events=[f"slow,2024-02-1{day},web,login,S" for day in range(9)])
+    for _ in range(2):
+        upkeep.restate_from_landing(store, deliveries, DayRange(march(1), march(2)))
+        assert ("slow", 2, 8, 9, march(1)) in rows_of(store.restatements.read())
+    run_daily(store, deliveries, march(1), replace(SETTINGS, monitor=False), redo=True)
+    assert ("slow", 8, 1) in published(store, 1)
+
+
 def test_a_run_that_stops_at_every_stage_ends_like_an_unbroken_one(spark, store, deliveries, monkeypatch):
     run_daily(store, deliveries, march(1), SETTINGS)
     earlier_day = files_below(store.segments.folder(march(1)))

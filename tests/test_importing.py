@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from adoptgauge.cli import main
+from adoptgauge.days import DayRange
+from adoptgauge.operators.curation import curate
+from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
+from adoptgauge.plans import stages
 from adoptgauge.queries import modelling, monitoring
+from adoptgauge.schemas import RAW_TABLES
 from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.sources.files import create_files
-from tests.compare import assert_matches_sql, rows_of
-from tests.rows import feature_rows, march
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.rows import feature_rows, files_below, march
 from tests.test_queries_match_sql import STATEMENTS
 
 
@@ -29,6 +36,39 @@ def test_day_folders_without_markers_become_finished_days(spark, store, tmp_path
     assert rows_of(store.segments.require([march(1)])) == [("007", 63, 2, march(1)), ("b", None, 1, march(1))]
 
 
+def test_old_scores_are_served_as_published_even_when_imported_twice(spark, store, tmp_path, capsys):
+    published = "customer_id,asof_date,level\n007,2024-03-01,63.0\n,2024-03-01,\n"
+    create_files(spark, [f"{tmp_path}/old/dt={march(1)}/part-0.csv"], published)
+    command = ["import", "--store", store.root, "--scores", f"{tmp_path}/old", "--database", "moved_in"]
+    assert main(command) == 1
+    assert "must have the header customer_id,asof_date,score" in capsys.readouterr().err
+    for _ in range(2):
+        assert main([*command, "--score-column", "level"]) == 0
+    assert rows_of(spark.table("moved_in.daily_scores").drop("asof_date")) == [
+        ("007", 63, "2024-03-01"),
+        (None, None, "2024-03-01"),
+    ]
+
+
+def test_old_curated_days_give_the_features_of_their_raw_files_even_when_imported_twice(spark, store, odd, tmp_path):
+    delivered, days = open_dataset(spark, odd).raw_tables(FEATURE_TABLES), DayRange(march(1), march(2))
+    for name, day in product(FEATURE_TABLES, days):
+        rows = curate(delivered[name], RAW_TABLES[name]).where(f"dt = DATE'{day}'")
+        rows.drop("dt").write.parquet(f"{tmp_path}/old/dt={day}/{name}")
+    untouched = files_below(f"{tmp_path}/old")
+    for _ in range(2):
+        assert main(["import", "--store", store.root, "--curated", f"{tmp_path}/old"]) == 0
+    stages.build_features(store, days, Scope.TRAILING)
+    assert_same_rows(rows_of(store.features.read()), rows_of(delivered_features(delivered, days, Scope.TRAILING)))
+    assert store.curated("auth_events").require(days).isEmpty() and files_below(f"{tmp_path}/old") == untouched
+
+
+def test_a_curated_table_that_lacks_a_column_stops_the_import(spark, store, tmp_path, capsys):
+    spark.sql("SELECT 'a' AS customer_id").write.parquet(f"{tmp_path}/old/dt={march(1)}/statements")
+    assert main(["import", "--store", store.root, "--curated", f"{tmp_path}/old"]) == 1
+    assert "lacks the column delivery_mode" in capsys.readouterr().err and not files_below(store.root)
+
+
 def test_an_import_needs_something_to_import(store, tmp_path, capsys):
     assert main(["import", "--store", store.root]) == 1
     assert main(["import", "--store", store.root, "--features", str(tmp_path)]) == 1

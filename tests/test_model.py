@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 
 from adoptgauge.days import DayRange
-from adoptgauge.errors import InvalidSettingError, MissingInputError
-from adoptgauge.model import labelling, propensity, rules, scaling, training
+from adoptgauge.errors import InvalidSettingError, MissingInputError, UnsettledFitError
+from adoptgauge.model import kmeans, labelling, propensity, rules, scaling, training
 from adoptgauge.model.geometry import locate, model_inputs
 from adoptgauge.model.segment_model import load_models, model_rows, newest_model
 from adoptgauge.plans import stages
@@ -19,7 +19,7 @@ from adoptgauge.queries import modelling
 from adoptgauge.schemas import MODEL_FEATURES
 from adoptgauge.sources.dataset import open_dataset
 from tests import brute_force as brute
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import LOGIN_MODEL, feature_rows, march
 
 
@@ -206,3 +206,26 @@ def test_a_propensity_never_learns_from_its_own_customer(spark):
 
 def test_propensities_exist_without_any_user_of_advice(spark):
     assert all(0 < row.propensity <= 0.5 for row in propensity.advice_propensity(logins(spark, range(9))).collect())
+
+
+def test_one_huge_amount_still_trains_to_a_finite_model(spark):
+    rows = [{"app_logins_30d": n, "avg_notional_90d": 1e200 if n == 0 else 1.0} for n in range(10)]
+    model = training.fit_model(feature_rows(spark, rows), march(1)).model
+    assert (model.means[-1], model.scales[-1]) == pytest.approx((1e199, 3e199))
+    assert np.isfinite(model.components).all() and np.isfinite(model.centroids).all()
+
+
+def test_a_fit_that_does_not_settle_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    monkeypatch.setattr(kmeans, "SETTLED_SHIFT", -1.0)
+    with pytest.raises(UnsettledFitError):
+        training.fit_model(logins(spark, range(10)), march(1))
+
+
+def test_the_refreshed_model_and_the_propensity_quality_are_stored(spark, store, odd, monkeypatch):
+    monkeypatch.setattr(modelling, "scratch_store", lambda spark: store)
+    report = modelling.kmeans_warm_start(spark, odd, iterations=1).orderBy("segment").collect()
+    stored = newest_model(store.models.read())
+    assert (stored.as_of, stored.centroids) == (march(1), [row.centroid for row in report])
+    quality = propensity.held_out_quality(modelling.robo_advice_propensity(spark, odd))
+    assert_same_rows(rows_of(spark.read.parquet(store.path("advice_propensity_quality"))), rows_of(quality))

@@ -77,6 +77,7 @@ STATEMENTS = {
     segments.hysteresis_replay: segments_sql.HYSTERESIS_REPLAY,
     segments.hysteresis_delta_sweep: segments_sql.DELTA_SWEEP,
     segments.current_segments_upsert: segments_sql.CURRENT_SEGMENTS,
+    segments.export_segment_changes: segments_sql.SEGMENT_CHANGES,
     segments.segment_transitions: segments_sql.SEGMENT_TRANSITIONS,
     segments.segment_spells: segments_sql.SEGMENT_SPELLS,
     segments.segment_retention: segments_sql.SEGMENT_RETENTION,

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from adoptgauge import frames
 from adoptgauge.days import DayRange
 from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_features
+from adoptgauge.plans import stages
+from adoptgauge.plans.live import Site, run_stream
 from adoptgauge.queries import behaviour, intake, modelling, monitoring, scores, segments, streams
 from adoptgauge.sources.dataset import open_dataset
+from adoptgauge.sources.deliveries import Deliveries
 from tests.compare import assert_matches_sql, connect, rows_of
-from tests.rows import march, segment_rows, settings
+from tests.rows import deliver, march, segment_rows, settings
 from tests.test_queries_match_sql import STATEMENTS
 
 FLOOD_ROWS = 40_000
@@ -33,7 +36,7 @@ FLOODS = {
     "channel_events": f"{DISTINCT_TIME}, 'app', 'login', 'S1', DATE '2024-03-01'",
     "trades": f"{DISTINCT_TIME}, 'O1', 'fund', '10', 'app', DATE '2024-03-01'",
     "marketing": f"{DISTINCT_TIME}, 'webinar_attended', 'W1', DATE '2024-03-01'",
-    "auth_events": f"{DISTINCT_TIME}, 'password', 'denied', DATE '2024-03-01'",
+    "auth_events": f"{DISTINCT_TIME}, 'password', ['denied', 'ok'][n // 2 % 2 + 1], DATE '2024-03-01'",
     "segment_history": "(n % 90)::INT, (n % 4)::INT, DATE '2024-02-29' - (n % 7 = 0)::INT",
     "feature_history": "'0', 0, 1, 1, n, 1, n % 40, 0, 1, NULL, NULL, 0, '2024-02-29', DATE '2024-02-29'",
 }
@@ -60,7 +63,10 @@ GROUPED_BY_CUSTOMER = [
     segments.segment_spells,
     segments.segment_profiles,
     monitoring.churn_series,
+    segments.export_segment_changes,
     streams.stream_visit_sessions,
+    streams.stream_curate_events,
+    streams.stream_login_auth_match,
 ]
 
 
@@ -79,7 +85,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-def most_rows_shuffled_to_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
+def task_metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     """Read from the event log, which is written in the background: a last job marks the end of the work."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     start, end = uuid.uuid4().hex, uuid.uuid4().hex
@@ -99,18 +105,43 @@ def most_rows_shuffled_to_a_task(spark: SparkSession, work: Callable[[], object]
             assert time.monotonic() < deadline
             time.sleep(0.05)
     lines = written[written.index(start.encode()) : written.index(end.encode())].splitlines()[1:-1]
-    tasks = [json.loads(line)["Task Metrics"] for line in lines if b'"SparkListenerTaskEnd"' in line]
-    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    return [json.loads(line)["Task Metrics"] for line in lines if b'"SparkListenerTaskEnd"' in line]
+
+
+def rows_shuffled(task: dict) -> int:
+    return task["Shuffle Read Metrics"]["Total Records Read"]
 
 
 @pytest.mark.parametrize("query", GROUPED_BY_CUSTOMER, ids=lambda query: query.__name__)
 def test_no_task_receives_the_rows_of_a_flooding_id(spark, flooded, query):
     spread = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, spread):
-        most = most_rows_shuffled_to_a_task(spark, lambda: query(spark, flooded).toArrow())
+        most = max(map(rows_shuffled, task_metrics(spark, lambda: query(spark, flooded).toArrow())))
     assert 0 < most < FLOOD_ROWS / 8
 
 
+@pytest.mark.parametrize("name", ["event_curation", "sign_in_matches", "live_scores"])
+def test_a_small_late_batch_neither_reads_nor_shuffles_the_history(spark, store, tmp_path, name):
+    def deliver_for(day: int, customers: range, second: int) -> None:
+        deliver(
+            tmp_path,
+            march(day),
+            customers=[f"K{n},1,,B1,0" for n in customers],
+            channel_events=[f"K{n},2024-02-01T10:00:{second},app,login,S" for n in customers],
+            auth_events=[f"K{n},2024-02-01T10:00:00,face,ok" for n in customers],
+        )
+
+    site = Site(store, Deliveries(spark, str(tmp_path)), march(1))
+    deliver_for(1, range(5_000), second=10)
+    stages.curate(store, site.deliveries, DayRange.of(march(1)))
+    job = run_stream(site, name)
+    before = set(rows_of(job.result()))
+    deliver_for(2, range(3), second=20)
+    tasks = task_metrics(spark, lambda: run_stream(site, name))
+    assert sum(rows_shuffled(task) + task["Input Metrics"]["Records Read"] for task in tasks) < 100
+    assert len(set(rows_of(job.result())) - before) == 3
+
+
 def test_features_read_only_their_day_events_and_columns(spark, sample, capsys):
     delivered = open_dataset(spark, sample).raw_tables(FEATURE_TABLES)
     plan = plan_of(delivered_features(delivered, DayRange.of(march(1))), capsys)

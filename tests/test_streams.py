@@ -8,19 +8,25 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adoptgauge.model.geometry import POINT, model_inputs, project
-from adoptgauge.model.online import Centroids, learn_by_day
-from adoptgauge.model.segment_model import oldest_model
-from adoptgauge.queries import streams
-from adoptgauge.sources.dataset import open_dataset
+from adoptgauge.days import DayRange
+from adoptgauge.frames import small_frame
+from adoptgauge.model.segment_model import model_rows
+from adoptgauge.operators.alarms import alarm_states
+from adoptgauge.plans import stages, upkeep
+from adoptgauge.plans.daily import RunSettings, backfill
+from adoptgauge.plans.live import Site, run_stream
+from adoptgauge.queries import monitoring_sql, streams
+from adoptgauge.schemas import SEGMENT_PARTS
+from adoptgauge.sources.deliveries import Deliveries
+from adoptgauge.sources.files import create_files
 from adoptgauge.streaming.events import EventCuration, SignInMatches, Visits
 from adoptgauge.streaming.job import StreamJob
 from adoptgauge.streaming.monitoring import DriftWarnings
 from adoptgauge.streaming.replay import feed
-from adoptgauge.streaming.segments import SegmentAssignment
+from adoptgauge.streaming.segments import CentroidUpdates, SegmentAssignment
 from tests import brute_force as brute
-from tests.compare import assert_matches_sql, rows_of
-from tests.rows import LOGIN_MODEL, delivered_rows, feature_rows, march, segment_rows
+from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.rows import LOGIN_MODEL, deliver, deliver_logins, delivered_rows, feature_rows, march
 from tests.test_queries_match_sql import STATEMENTS
 
 STREAMS_WITH_SQL = [query for query in STATEMENTS if query.__module__ == streams.__name__]
@@ -80,13 +86,12 @@ def test_centroids_learn_every_day_once_and_in_order(spark, dataset, stops):
     assert np.allclose([(r.n_rows, r.weight, *r.centroid) for r in log], [expected[r.dt, r.segment] for r in log])
 
 
-def test_days_learn_the_same_whether_or_not_they_share_a_job(spark, odd):
-    data = open_dataset(spark, odd)
-    model = oldest_model(data.models())
-    points = project(model_inputs(data.features(), "dt"), model).select("dt", *POINT)
-    start = Centroids(np.array(model.centroids), np.zeros(4, np.int64))
-    alone, shared = learn_by_day(points, start, rows_per_job=1), learn_by_day(points, start)
-    assert all(np.allclose(alone[day].positions, shared[day].positions) for day in alone | shared)
+def test_every_row_fed_to_the_centroids_is_learned_or_set_aside(spark, tmp_path):
+    job = CentroidUpdates(spark, str(tmp_path), LOGIN_MODEL)
+    for days in ([2] * 3, [2] * 5 + [1] * 7 + [3] * 4):
+        feed(job, [feature_rows(spark, [{"dt": march(day)} for day in days])])
+    assert rows_of(job.result().groupBy("dt").sum("weight")) == [(march(2), 3), (march(3), 7)]
+    assert rows_of(job.quarantine.read().groupBy("dt").count()) == [(march(1), 7), (march(2), 5)]
 
 
 def test_a_late_event_joins_two_visits(spark, tmp_path):
@@ -116,26 +121,75 @@ def test_two_spellings_of_an_instant_are_one_event_and_bad_rows_say_why(spark, t
     assert rows_of(reasons) == [("2024-03-01", "no_customer"), ("soon", "invalid_time")]
 
 
-def test_a_feature_day_that_comes_out_of_order_fails_its_batch(spark, tmp_path):
+def test_a_malformed_line_is_quarantined_by_the_stream(spark, store, tmp_path):
+    deliver(tmp_path, march(1), channel_events=["a,2024-03-01,app,login,S", *["a,2024-03-01,app,log,in,S"] * 2])
+    job = run_stream(Site(store, Deliveries(spark, str(tmp_path)), march(1)), "event_curation")
+    assert job.result().count() == 1
+    assert rows_of(job.quarantine.read().groupBy("reason").count()) == [("malformed", 2)]
+
+
+def test_a_feature_day_that_comes_out_of_order_is_set_aside(spark, tmp_path):
     job = SegmentAssignment(spark, str(tmp_path), LOGIN_MODEL)
-    feed(job, [feature_rows(spark, [{"customer_id": "a", "dt": march(2)}])])
-    with pytest.raises(StreamingQueryException, match="came after that day was assigned"):
-        feed(job, [feature_rows(spark, [{"customer_id": "a", "dt": march(1)}])])
-    assert rows_of(job.result().select("last_dt", "days_seen")) == [(march(2), 1)]
-
-
-def test_early_warnings_are_confirmed_or_withdrawn_by_the_full_day(spark, tmp_path, stops):
-    def day(number: int, customers: range, moved: bool = False) -> list[tuple]:
-        return [(f"K{i}", i + 500 * moved, int(moved), march(number)) for i in customers]
-
-    def statuses(**options) -> dict:
-        return {row.alarm: row.status for row in job.result(**options).collect()}
-
-    job = DriftWarnings(spark, str(tmp_path), min_rows=20)
-    feed(job, [segment_rows(spark, day(1, range(100)) + day(2, range(5), moved=True))])
-    assert statuses() == {"psi_high": "clear", "churn_high": "clear"}
-    feed(job, [segment_rows(spark, day(2, range(5, 20), moved=True) + day(2, range(20, 25)))])
-    assert statuses() == {"psi_high": "warning", "churn_high": "warning"}
-    feed(job, [segment_rows(spark, day(2, range(25, 100)))])
-    assert statuses(complete_through=march(2)) == {"psi_high": "confirmed", "churn_high": "withdrawn"}
-    assert rows_of(job.result().where("alarm = 'churn_high'").drop("dt", "alarm", "status")) == [(100, 0.2, 25, 0.8)]
+    for days in ([2], [1, 3]):
+        feed(job, [feature_rows(spark, [{"customer_id": "a", "dt": march(day)} for day in days])])
+    assert rows_of(job.result().select("last_dt", "days_seen")) == [(march(3), 2)]
+    assert rows_of(job.quarantine.read().select("dt", "reason")) == [(march(1), "day_already_passed")]
+
+
+def test_early_warnings_allow_for_chance_and_are_confirmed_or_withdrawn_by_the_full_day(spark, tmp_path, stops):
+    def part(day: int, number: int, of: int, moved: range, stayed: range) -> list[tuple]:
+        rows = [(f"K{i}", 500, 1) for i in moved] + [(f"K{i}", i, 0) for i in stayed]
+        return [(*row, march(day), number, of) for row in rows]
+
+    def statuses_after(rows: list[tuple]) -> dict:
+        feed(job, [small_frame(spark, rows, SEGMENT_PARTS)])
+        return {row.alarm: row.status for row in job.result().collect()}
+
+    job, yesterday = DriftWarnings(spark, str(tmp_path)), part(1, 1, 1, range(0), range(100))
+    assert statuses_after(yesterday + part(2, 1, 3, range(1), range(20, 22)))["churn_high"] == "uncertain"
+    assert statuses_after(part(2, 2, 3, range(1, 20), range(22, 25))) == {"psi_high": "warning", "churn_high": "warning"}
+    assert statuses_after(part(2, 3, 3, range(0), range(25, 100))) == {"psi_high": "confirmed", "churn_high": "withdrawn"}
+    churn = job.result().where("alarm = 'churn_high'").first()
+    assert (churn.n_rows, churn.value, churn.warned_at_part, churn.value_at_warning) == (100, 0.2, 2, 0.8)
+
+
+def test_warnings_on_parts_end_at_the_figures_of_the_full_days(spark, dataset):
+    full_days = f"""
+        SELECT dt, 'psi_high', psi FROM ({monitoring_sql.SCORE_PSI})
+        UNION ALL SELECT dt, 'churn_high', churn FROM ({monitoring_sql.SEGMENT_CHURN}) WHERE churn IS NOT NULL"""
+    arrived = "SELECT dt, count(DISTINCT part_no) >= max(n_parts) FROM segment_parts GROUP BY dt"
+    with connect(dataset) as sql:
+        sql.execute("CREATE OR REPLACE VIEW segment_history AS FROM segment_parts")
+        expected = {(day, alarm): value for day, alarm, value in sql.execute(full_days).fetchall()}
+        complete = dict(sql.execute(arrived).fetchall())
+    warnings = streams.stream_part_warnings(spark, dataset).collect()
+    assert {(row.dt, row.alarm): row.value for row in warnings} == pytest.approx(expected)
+    limits = {"psi_high": 0.2, "churn_high": 0.25}
+    assert all((row.status == "confirmed") == (complete[row.dt] and row.value > limits[row.alarm]) for row in warnings)
+
+
+def test_streams_that_follow_a_store_survive_reruns_and_count_nothing_twice(spark, store, tmp_path):
+    def followed() -> dict:
+        names = ("segment_assignment", "centroid_updates", "alarm_states", "drift_warnings")
+        return {name: run_stream(Site(store, deliveries, march(1)), name).result() for name in names}
+
+    deliveries, settings = Deliveries(spark, str(tmp_path)), RunSettings(model_as_of=LOGIN_MODEL.as_of, database=None)
+    store.models.write(model_rows(spark, [LOGIN_MODEL]))
+    for day in (1, 2):
+        deliver_logins(tmp_path, march(day), {"a": 3, "b": 3})
+    backfill(store, deliveries, march(1), march(2), settings)
+    create_files(spark, [f"{store.segments.folder(march(3))}/part-0.csv"], "customer_id,score,segment\ntorn,4")
+    assert followed()["drift_warnings"].count() == 2
+
+    # Eighteen late logins move 'a' on the second day to the segment that the third day, which brings them, gives too.
+    late = [f"a,2024-02-{day},web,login,S" for day in range(10, 28)]
+    deliver(tmp_path, march(3), customers=["a,1,,B1,0", "b,1,,B1,0"], channel_events=late)
+    upkeep.restate_from_landing(store, deliveries, DayRange(march(2), march(3)))
+    backfill(store, deliveries, march(2), march(3), settings, redo=True)
+    stages.monitor(store, DayRange.of(march(1)))
+    results = followed()
+    assert rows_of(results["segment_assignment"].select("last_dt", "days_seen")) == [(march(3), 3)] * 2
+    assert rows_of(results["centroid_updates"].groupBy().sum("n_rows")) == [(6,)]
+    churn = results["drift_warnings"].where("alarm = 'churn_high'").select("dt", "n_rows", "value")
+    assert rows_of(churn) == [(march(2), 2, 0.5), (march(3), 2, 0.0)]
+    assert_same_rows(rows_of(results["alarm_states"]), rows_of(alarm_states(store.metrics.read()).where("n_points > 0")))

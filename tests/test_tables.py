@@ -22,9 +22,9 @@ from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.files import create_files
 from adoptgauge.sources.merge_table import MergeTable
 from adoptgauge.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
-from adoptgauge.sources.store import QUARANTINED
+from adoptgauge.sources.store import QUARANTINED, Store
 from tests.compare import rows_of
-from tests.rows import deliver, delivered_rows, files_below, march, segment_rows
+from tests.rows import deliver, delivered_rows, files_below, march, segment_rows, settings
 
 FIRST = DayRange.of(march(1))
 JOB_FAILED = (Py4JJavaError, PySparkException)
@@ -56,7 +56,7 @@ def test_curating_again_replaces_its_own_day_and_no_other(spark, store, tmp_path
     deliver(tmp_path, march(1), statements=["b,electronic"])
     stages.curate(store, deliveries, FIRST)
     assert rows_of(statements.read()) == [("a", "postal", march(2)), ("b", "electronic", march(1))]
-    assert rows_of(store.curated("statements", QUARANTINED).read()) == [(None, "postal", march(2))]
+    assert rows_of(store.curated("statements", QUARANTINED).read()) == [(None, "postal", march(2), "no_customer", None)]
     assert files_below(statements.folder(march(2))) == other_day
 
 
@@ -77,6 +77,35 @@ def test_a_wrong_header_fails_clearly(spark, store, tmp_path, header):
     assert not stages.curated_at(store, FIRST)
 
 
+def test_a_stray_quote_or_field_costs_only_its_own_row_which_is_quarantined(spark, store, tmp_path):
+    lines = [f"K{number},2024-03-01,O{number},fund,1,app" for number in range(1_000)]
+    lines[10:13] = ['a,2024-03-01,"O1,fund,1,app', "b,2024-03-01,O1,fund,1,200.50,app", "c,2024-03-01"]
+    deliver(tmp_path, march(1), trades=lines)
+    deliveries = Deliveries(spark, str(tmp_path))
+    stages.curate(store, deliveries, FIRST)
+    assert store.curated("trades").read().count() == deliveries.read(RAW_TABLES["trades"], FIRST).count() == 997
+    set_aside = store.curated("trades", QUARANTINED).read().select("reason", "malformed_line")
+    assert rows_of(set_aside) == [("malformed", line) for line in lines[10:13]]
+
+
+@pytest.mark.parametrize(("last_line", "complaint"), [("c,postal", "never closes"), ('c,"postal', "stray quote")])
+def test_an_open_quote_fails_a_table_that_may_hold_line_breaks(spark, store, tmp_path, last_line, complaint):
+    deliver(tmp_path, march(1), statements=['a,"postal', "b,postal", last_line])
+    deliveries = Deliveries(spark, str(tmp_path))
+    deliveries.declare_line_breaks(RAW_TABLES["statements"])
+    with pytest.raises(DeliveryError, match=complaint):
+        stages.curate(store, deliveries, FIRST)
+    assert not stages.curated_at(store, FIRST)
+
+
+def test_a_single_delivered_file_is_read_by_many_tasks(spark, tmp_path):
+    deliver(tmp_path, march(1), statements=[f"K{number},postal" for number in range(20_000)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = Deliveries(spark, str(tmp_path)).read(RAW_TABLES["statements"], FIRST)
+        per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 4 and sum(per_task) == 20_000
+
+
 def test_landed_text_comes_back_unchanged(spark, tmp_path):
     deliveries, days = Deliveries(spark, str(tmp_path)), DayRange(march(1), march(2))
     rows = delivered_rows(spark, "statements", [(text, text, march(1)) for text in [*AWKWARD_IDS, None]])
@@ -185,6 +214,22 @@ def test_a_preview_reaches_back_only_as_far_as_it_must(spark):
     assert [row.score for row in catalog.preview_segments(3).collect()] == [6, 5, 4]
 
 
+def test_a_database_that_serves_one_store_refuses_another(spark):
+    first, second = scratch_store(spark), scratch_store(spark)
+    for store in (first, second):
+        store.segments.write(segment_rows(spark, [(store.root, 1, 0, march(1))]))
+    Catalog(first, own_database(first)).serve_segments()
+    with pytest.raises(InvalidSettingError, match="already serves"):
+        Catalog(second, own_database(first)).serve_segments()
+
+
+def test_a_store_with_a_space_in_its_path_is_served_under_any_spelling(spark, tmp_path):
+    Store(spark, f"{tmp_path}/my store").segments.write(segment_rows(spark, [("a", 1, 0, march(1))]))
+    for root in (f"{tmp_path}/my store", f"file://{tmp_path}/my store/"):
+        Catalog(Store(spark, root), "spaced").serve_segments()
+    assert spark.table("spaced.customer_segments").count() == 1
+
+
 def test_a_database_name_cannot_carry_sql(store):
     with pytest.raises(InvalidSettingError):
         Catalog(store, "a; DROP TABLE b")
