@@ -92,6 +92,11 @@ LAYOUTS = (
     Layout("prompt_completion", (SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion"))),
     Layout("prompt_response", (SYSTEM, Turn("user", "prompt"), Turn("assistant", "response"))),
     Layout("question_answer", (SYSTEM, Turn("user", "question", "context"), Turn("assistant", "answer"))),
+    # Logs keep a request and its reply as records of their own.
+    Layout("prompt", (SYSTEM, Turn("user", "prompt"))),
+    Layout("instruction", (SYSTEM, Turn("user", "instruction", "input"))),
+    Layout("completion", (Turn("assistant", "completion"),)),
+    Layout("choices", (Messages("choices", "message.role", "message.content"),)),
 )
 
 

@@ -48,12 +48,24 @@ def turn_rows(spark, rows):
 def test_every_layout_gives_the_same_turns(spark):
     rows = with_clutter(records(spark, map(json.dumps, SAME_EXCHANGE.values())), "layout", "turns", "step")
     recognised = recognise(rows)
-    assert {row.layout: row.turns for row in recognised.collect()} == {layout.name: EXCHANGE for layout in LAYOUTS}
+    assert {row.layout: row.turns for row in recognised.collect()} == dict.fromkeys(SAME_EXCHANGE, EXCHANGE)
     assert {(row.formatted, *row.loss_spans) for row in format_chats(canonical_turns(recognised)).collect()} == {
         ("<turn>user<says>Hi</turn>\n<turn>assistant<says>Hello</turn>\n", (47, 52))
     }
 
 
+def test_a_request_and_its_reply_may_be_records_of_their_own(spark):
+    halves = {
+        "prompt": {"prompt": "Hi"},
+        "completion": {"completion": "Hello"},
+        "instruction": {"instruction": "Hi"},
+        "choices": {"choices": [{"message": {"role": "assistant", "content": "Hello"}}]},
+    }
+    recognised = recognise(records(spark, map(json.dumps, halves.values()))).collect()
+    assert [(row.layout, *row.turns) for row in recognised] == list(zip(halves, EXCHANGE * 2, strict=True))
+    assert {*halves, *SAME_EXCHANGE} == {layout.name for layout in LAYOUTS}
+
+
 def test_a_fingerprint_follows_the_field_paths_and_not_their_order_values_or_number(spark):
     texts = ['{"a": [{"b": 1}], "c": 2}', '{"c": null, "a": [{"b": "x"}, {"b": 3}]}', '{"a": {"b": 1}, "c": 2}']
     one, same, other = (row.fingerprint for row in recognise(records(spark, texts)).collect())
@@ -89,7 +101,7 @@ def test_hostile_texts_come_back_unchanged_and_only_answers_are_learned(spark, t
 
 
 def test_nulls_ties_repeats_and_no_turns(spark):
-    rows = [(None, 0, 0, "user", "b"), (None, 0, 0, "user", "a"), (None, 0, 0, "user", "a"), (None, None, 0, None, None)]
+    rows = [*((None, 0, 0, "user", text) for text in "baa"), (None, None, 0, None, None)]
     pieces = format_chats(with_clutter(turn_rows(spark, rows), "piece", "turns"))
     assert dict(pieces.select("piece", Template().read_turns(F.col("formatted"))).collect()) == {
         0: [("user", "a"), ("user", "a"), ("user", "b")],
