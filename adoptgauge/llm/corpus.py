@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptgauge.frames import broadcast_if_small
+from adoptgauge.session import session_settings
 from adoptgauge.sources.scratch import scratch_folder
 
 FOLDS = 5
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,12 +25,8 @@ def written(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_settings(spark, RELEASE_SHUFFLES):
         rows.write.parquet(folder, partitionBy=list(partition_by))
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -38,9 +35,14 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_version() -> Column:
+    """A number that tells apart different texts which carry one id."""
+    return F.hash(whole_text())
+
+
 def versioned(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `version` and `text`. The version tells apart different texts that carry one id."""
-    return docs.select(F.col("doc_id").cast("long"), F.hash(whole_text()).alias("version"), whole_text().alias("text"))
+    """`doc_id`, `version` and `text`."""
+    return docs.select(F.col("doc_id").cast("long"), text_version().alias("version"), whole_text().alias("text"))
 
 
 def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
     added = [name for name in found.columns if name not in ("doc_id", "version")]
     # The version is computed before the join, so a text that nobody asks for is not shuffled. It borrows the name
     # of an added column, which is the one kind of name that cannot clash.
-    keyed = docs.drop(*added).withColumn(added[0], F.hash(whole_text())).alias("doc")
+    keyed = docs.drop(*added).withColumn(added[0], text_version()).alias("doc")
     version = F.col(f"doc.{added[0]}")
     same = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id")) & (version == F.col("found.version"))
     return keyed.join(found.alias("found"), same, "left").drop(version, F.col("found.doc_id"), F.col("found.version"))

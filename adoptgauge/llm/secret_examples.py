@@ -40,6 +40,8 @@ PATHS = ("", "", "web", "src/app.py", "deploy/.env", "config/prod.yaml", "notes.
 SAMPLE_PATHS = ("tests/fixtures/login.py", "docs/quickstart.md", "examples/settings.env")
 GENERATED_PATHS = ("package-lock.json", "go.sum", "static/app.min.js")
 
+KEY_BLOCK = "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"
+
 RANDOM = ("hex", "alphanumeric", "base64")
 ISSUED = ("cloud_key", "prefixed", "web_token", "private_key")
 READABLE = ("word", "long_word", "snake_case", "camel_case", "file", "lookup", "placeholder", "filler", "timestamp")
@@ -106,7 +108,7 @@ def _shapes() -> dict[str, Column]:
         "cloud_key": F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))),
         "prefixed": F.concat(issuer, F.left(letters, size + 4)),
         "web_token": F.concat(F.lit("eyJ"), F.regexp_replace(letters, "(.{24})", "$1.")),
-        "private_key": F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", F.repeat(encoded, 8)),
+        "private_key": F.format_string(KEY_BLOCK, F.repeat(encoded, 8)),
         "word": F.concat(one, two),
         "long_word": F.initcap(F.left(F.regexp_replace(letters, r"\d", ""), 6 + _draw(20, "size"))),
         "snake_case": F.concat_ws("_", one, two, three),

@@ -41,8 +41,8 @@ def fit_secret_forest(findings: DataFrame, n_trees: int = 21, depth: int = 8, se
 
     Null texts count as empty, and findings without a label are ignored.
     """
-    features = candidate_features(*map(F.col, ("value", "before", "after", "path")))
-    rows = findings.select(array_to_vector(features).alias("features"), F.col("is_secret").cast("double").alias("label"))
+    features = array_to_vector(candidate_features(*map(F.col, ("value", "before", "after", "path"))))
+    rows = findings.select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))
     classifier = RandomForestClassifier(
         numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=3, seed=seed
     )
@@ -53,7 +53,9 @@ def fit_secret_forest(findings: DataFrame, n_trees: int = 21, depth: int = 8, se
     return SecretForest(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
 
 
-def scan_secrets(docs: DataFrame, forest: SecretForest, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, forest: SecretForest, path: Column | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Add the secrets in each whole text. `path` says which file a row came from, where that is known.
 
     - `findings`: `start` (in code points, from 0), exclusive `end` and `score` of each candidate that at least

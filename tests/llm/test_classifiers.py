@@ -29,7 +29,9 @@ def marked_text(seed: int, marked: bool, n_words: int = 40) -> str:
 
 def test_training_examples_are_bounded_and_never_held_out(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "string(id) AS text", "'clash' AS label")
-    labels = spark.range(400).selectExpr("nullif(id % 300, 150) AS doc_id", "if(id = 101, NULL, int(id >= 350)) AS toxic")
+    # The ids from 50 to 99 carry both labels, 101 has none, 150 is missing, and those from 200 on have no document.
+    toxic = "if(id = 101, NULL, int(id >= 350)) AS toxic"
+    labels = spark.range(400).selectExpr("nullif(id % 300, 150) AS doc_id", toxic)
     usable = {n for n in range(200) if zlib.crc32(b"%d" % n) % 5 and n not in (*range(50, 100), 101, 150)}
     assert sorted(int(row.text) for row in training_examples(docs, labels, "toxic", 999).collect()) == sorted(usable)
     samples = [sorted(training_examples(docs.repartition(n), labels, "toxic", 20).collect()) for n in (1, 5)]
@@ -67,7 +69,8 @@ def test_the_vote_equals_a_search_through_every_example(spark):
         nearest = sorted(zip(model.examples @ vector / np.linalg.norm(vector), model.labels, strict=True))[-4:]
         expected.append(sum(cosine * label for cosine, label in nearest) / sum(cosine for cosine, _ in nearest))
     assert len(model.labels) == 50
-    assert [r.score for r in in_order(score_quality(documents(spark, texts), model))] == pytest.approx(expected, abs=1e-4)
+    scored = in_order(score_quality(documents(spark, texts), model))
+    assert [row.score for row in scored] == pytest.approx(expected, abs=1e-4)
 
 
 def test_examples_that_tie_all_vote(spark):

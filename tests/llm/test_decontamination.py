@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from adoptgauge import frames
 from adoptgauge.llm import queries, queries_sql
 from adoptgauge.llm.decontamination import mark_contamination, winnow
+from adoptgauge.session import session_settings
 from tests.compare import assert_matches_sql
 from tests.llm.texts import ODD_TEXTS, covered, documents, in_order, plain_words, plan_of, prose, windows, with_clutter
-from tests.rows import settings
 
 
 def benchmark(spark, texts, ids=None):
@@ -34,10 +34,10 @@ def outcome(rows):
     return [(r.n_words, r.n_hit, covered(r.spans), r.item_ids, r.contaminated) for r in in_order(rows)]
 
 
-@pytest.mark.parametrize(("item_lengths", "gram"), [((13, 14, 30, 60), 6), ((1, 3, 5, 6, 9, 12, 13, 40), 6), ((20,), 13)])
-def test_every_shared_window_is_found_among_many_near_misses(spark, item_lengths, gram):
+@pytest.mark.parametrize(("lengths", "gram"), [((13, 14, 30, 60), 6), ((1, 3, 5, 6, 9, 12, 13, 40), 6), ((20,), 13)])
+def test_every_shared_window_is_found_among_many_near_misses(spark, lengths, gram):
     # Two different words make chance matches and tied hashes common.
-    items = [" ".join(prose(n, n, vocabulary=2 if n > 3 else 9)) for n in item_lengths] + [None, "", "ao " * 20]
+    items = [" ".join(prose(n, n, vocabulary=2 if n > 3 else 9)) for n in lengths] + [None, "", "ao " * 20]
     texts = [" ".join(prose(100 + n, 11 * n, vocabulary=2)) for n in range(60)] + ODD_TEXTS
     texts += [f"Before, {item.upper().replace(' ', ' - ')}!after" for item in items if item] + items + ["ao " * 12]
     marked = mark_contamination(documents(spark, texts), benchmark(spark, items), gram=gram)
@@ -72,7 +72,7 @@ def test_winnowing_keeps_about_two_in_nine_grams(spark):
 def test_a_benchmark_too_large_to_broadcast_is_shuffled_and_no_python_runs(spark, monkeypatch, capsys):
     monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
     texts, items = [" ".join(prose(3, 50))], [" ".join(prose(3, 20))]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         marked = mark_contamination(documents(spark, texts), benchmark(spark, items))
         assert not re.search("Broadcast|Python|Arrow|Pandas", plan_of(marked, capsys))
         assert outcome(marked) == [brute_force(texts[0], items)]

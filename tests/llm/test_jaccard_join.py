@@ -17,8 +17,8 @@ from adoptgauge.llm.corpus import read_table
 from adoptgauge.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from adoptgauge.llm.minhash import Similarity
 from adoptgauge.schemas import LONG, schema_of
+from adoptgauge.session import session_settings
 from tests.llm.texts import ODD_TEXTS, documents, in_order, plain_words, prose, windows, with_clutter
-from tests.rows import settings
 
 
 def brute_force(texts):
@@ -52,7 +52,7 @@ def test_links_and_classes_are_exact_in_a_group_that_fills_many_tiles(spark, mon
     long = [edited(prose(3, 60_000), 200, seed) for seed in (1, 2)]
     texts = [*group, *chain, *at_the_threshold, *long, group[1].upper(), "one two", "One, two!", *ODD_TEXTS, *ODD_TEXTS]
     random.Random(0).shuffle(texts)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         assert in_order(jaccard_classes(documents(spark, texts))) == brute_force(texts)
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from adoptgauge.llm import queries, queries_sql
 from adoptgauge.llm.substrings import remove_repeated_passages
+from adoptgauge.session import session_settings
 from tests.compare import assert_matches_sql
 from tests.llm.texts import ODD_TEXTS, covered, documents, in_order, prose, windows, with_clutter
-from tests.rows import settings
 
 
 def words_of(text):
@@ -21,7 +21,8 @@ def brute_force(texts, window):
         own = windows(words, window)
         removed = {start + i for start, passage in enumerate(own) if passage in seen for i in range(window)}
         seen.update(own)
-        results.append((len(words), len(removed), sorted(removed), [w for i, w in enumerate(words) if i not in removed]))
+        kept = [word for position, word in enumerate(words) if position not in removed]
+        results.append((len(words), len(removed), sorted(removed), kept))
     return results
 
 
@@ -33,8 +34,9 @@ def outcome(rows):
 def test_exactly_the_windows_of_earlier_documents_go(spark, window):
     texts = [" \t\n"[n % 3].join(prose(n, n, vocabulary=2 if window > 2 else 30)) for n in range(70)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "la " * 30, " la" * 31]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert outcome(in_order(remove_repeated_passages(documents(spark, texts), window))) == brute_force(texts, window)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        cut = in_order(remove_repeated_passages(documents(spark, texts), window))
+    assert outcome(cut) == brute_force(texts, window)
 
 
 def test_doubling_goes_on_until_no_candidate_survives(spark):
