@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adoptgauge.llm import quality
 from adoptgauge.llm.byte_bpe import ByteBpe
-from adoptgauge.llm.corpus import read_table, training_examples, whole_text, written
+from adoptgauge.llm.corpus import read_table, text_version, training_examples, versioned, whole_text, written
 from adoptgauge.llm.decontamination import mark_contamination
 from adoptgauge.llm.jaccard_join import keep_one_per_class
 from adoptgauge.llm.secret_examples import starter_findings
@@ -33,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which benchmark passages make up less than a twentieth of the words."""
-    marked = mark_contamination(docs.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
-    contaminated = written(marked.where("contaminated").select("doc_id").distinct(), "contaminated_ids")
-    return docs.join(contaminated, docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
+    marked = mark_contamination(versioned(docs), read_table(spark, sf_dir, "benchmark"))
+    dropped = written(marked.where("contaminated").select("doc_id", "version").distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_version() == dropped["version"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
