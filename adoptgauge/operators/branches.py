@@ -44,9 +44,16 @@ def score_by_branch_cohort(segments: DataFrame, snapshot: DataFrame) -> DataFram
     )
 
 
-def branch_drift(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Score drift and segment churn of each branch on its own, with the standing alarms applied."""
-    tally = with_branch_and_cohort(membership_tally(segments, "score"), snapshot)
+def branch_tally(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """A `membership_tally` by score, with each customer's branch."""
+    return with_branch_and_cohort(membership_tally(segments, "score"), snapshot).drop("cohort")
+
+
+def branch_drift(tally: DataFrame) -> DataFrame:
+    """Score drift and segment churn of each branch of a `branch_tally`, with the standing alarms applied.
+
+    Both figures read the tally, so it pays to store it first.
+    """
     churn = segment_churn(tally, "branch")
     psi = score_psi(tally.groupBy("branch", "dt", "score").agg(F.sum("n").alias("n")), "branch")
     return churn.join(psi, ["branch", "dt"], "left").select(

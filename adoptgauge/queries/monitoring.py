@@ -77,7 +77,8 @@ def branch_drift_alarms(spark: SparkSession, folder: str, snapshot_day: Day | No
     """Apply the drift and churn alarms to each branch, to catch trouble that the overall figures hide."""
     data = open_dataset(spark, folder)
     snapshot = curated(data, "customers").where(DayRange.of(opening_day(data, snapshot_day)).covers())
-    return branches.branch_drift(data.segments(), snapshot)
+    tally = scratch_store(spark).save_report("branch_tally", branches.branch_tally(data.segments(), snapshot))
+    return branches.branch_drift(tally)
 
 
 def history_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptgauge.days import ONE_DAY, on_days
-from adoptgauge.frames import broadcast_if_small, cached, greatest_row, narrowed, stack
+from adoptgauge.frames import cached, greatest_row, lookup_frame, narrowed, stack
 from adoptgauge.operators import alarms, early_warning
 from adoptgauge.operators.drift import membership_tally
 from adoptgauge.operators.periods import calendar
@@ -100,10 +100,11 @@ class DriftWarnings(UpsertJob):
         judged = {day + offset * ONE_DAY for day in sizes for offset in (0, 1)}
         nearby = judged | {day - ONE_DAY for day in sizes}
 
-        arrival = F.max("batch").over(Window.partitionBy("dt", "part_no"))
-        with cached(self.scores.read(nearby).withColumn("latest", arrival).where("batch = latest")) as scores:
-            parts = scores.select("dt", "part_no", "batch").distinct()
-            self.pairs.append(self._new_pairs(parts, nearby, batch_id, sum(sizes.values())), batch_id)
+        # This has one row per delivered file, however many customers there are.
+        arrivals = self.scores.read(nearby).groupBy("dt", "part_no").agg(F.max("batch").alias("batch"))
+        parts = lookup_frame(self.spark, arrivals.collect(), arrivals.schema)
+        scores = self.scores.read(nearby).join(parts, parts.columns)
+        self.pairs.append(self._new_pairs(parts, nearby, batch_id, sum(sizes.values())), batch_id)
         # A count of pairs stands unless one of its two parts has come again since.
         baselines = parts.selectExpr("date_add(dt, 1) AS dt", "part_no AS baseline_part", "batch AS baseline_batch")
         pairs = self.pairs.read(judged).join(parts.withColumnRenamed("batch", "own_batch"), ["dt", "part_no"])
@@ -123,5 +124,5 @@ class DriftWarnings(UpsertJob):
         """Pair counts between standing parts of which at least one is new. Only the batch's customers are shuffled."""
         stored = self.members.read(days)
         own = narrowed(stored, stored.where(F.col("batch") == batch_id).select("customer_id"), n_rows)
-        standing = own.join(broadcast_if_small(parts, parts.count()), parts.columns)
+        standing = own.join(parts, parts.columns)
         return early_warning.pair_tally(standing.withColumn("is_new", F.col("batch") == batch_id))

@@ -42,13 +42,15 @@ def stays(spark, **days: str):
 
 
 def test_three_customers_from_delivery_to_score(spark):
+    traded = {"all": "app", "trader": "web", "reader": "counter"}
+    helped = {"all": "app", "trader": "letter", "reader": "chat"}
     delivered = delivery(
         spark,
         customers=[customer("all", "1"), customer("trader"), customer("reader")],
         statements=[("all", "electronic"), ("trader", "postal"), ("reader", "electronic")],
         channel_events=[login(name, "2024-02-20") for name in ("all", "reader")],
-        trades=[(n, None, "O", "fund", "9", via) for n, via in (("all", "app"), ("trader", "web"), ("reader", "counter"))],
-        tickets=[("T", n, None, None, via, "1") for n, via in (("all", "app"), ("trader", "letter"), ("reader", "chat"))],
+        trades=[(name, None, "O", "fund", "9", via) for name, via in traded.items()],
+        tickets=[("T", name, None, None, via, "1") for name, via in helped.items()],
         marketing=[(name, None, "webinar_attended", "W") for name in ("all", "reader")],
     )
     scores = scoring.with_score(delivered_features(delivered, FIRST)).select("customer_id", "score")
@@ -119,7 +121,8 @@ def test_old_logins_leave_a_trailing_window(spark):
 
 
 def test_without_the_alerts_signal_webinars_count_double(spark):
-    features = feature_rows(spark, [{"webinars_90d": n, "e_statement_flag": 0.0, "robo_advice_flag": 0.0} for n in (0, 2)])
+    flags = {"e_statement_flag": 0.0, "robo_advice_flag": 0.0}
+    features = feature_rows(spark, [{"webinars_90d": n, **flags} for n in (0, 2)])
     candidate = [pillar.limited_to(features.columns) for pillar in PILLARS]
     assert rows_of(scoring.compare_formulas(features, candidate, band_width=10)) == [(0, 2, 2.5, 5.0, 1, 0, 5)]
 

@@ -20,10 +20,11 @@ from adoptgauge.operators.features import FEATURE_TABLES, Scope, delivered_featu
 from adoptgauge.plans import stages
 from adoptgauge.plans.live import Site, run_stream
 from adoptgauge.queries import behaviour, intake, modelling, monitoring, scores, segments, streams
+from adoptgauge.session import session_settings
 from adoptgauge.sources.dataset import open_dataset
 from adoptgauge.sources.deliveries import Deliveries
 from tests.compare import assert_matches_sql, connect, rows_of
-from tests.rows import deliver, march, segment_rows, settings
+from tests.rows import deliver, march, segment_rows
 from tests.test_queries_match_sql import STATEMENTS
 
 FLOOD_ROWS = 40_000
@@ -115,7 +116,7 @@ def rows_shuffled(task: dict) -> int:
 @pytest.mark.parametrize("query", GROUPED_BY_CUSTOMER, ids=lambda query: query.__name__)
 def test_no_task_receives_the_rows_of_a_flooding_id(spark, flooded, query):
     spread = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, spread):
+    with session_settings(spark, spread):
         most = max(map(rows_shuffled, task_metrics(spark, lambda: query(spark, flooded).toArrow())))
     assert 0 < most < FLOOD_ROWS / 8
 
@@ -171,7 +172,7 @@ def test_reading_some_days_lists_no_others(spark, store):
 def test_lookups_too_large_to_broadcast_are_shuffled_with_the_same_result(spark, odd, query, monkeypatch, capsys):
     monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = query(spark, odd)
         assert "Broadcast" not in plan_of(rows, capsys)
         assert_matches_sql(rows, odd, STATEMENTS[query])
@@ -179,7 +180,7 @@ def test_lookups_too_large_to_broadcast_are_shuffled_with_the_same_result(spark,
 
 def test_a_ranking_too_long_for_spark_to_trim_is_salted(spark, capsys):
     rows = spark.range(5_000).selectExpr("id % 2 AS side", "id")
-    with settings(spark, {frames.TRIMMED_PLACES_SETTING: "1"}):
+    with session_settings(spark, {frames.TRIMMED_PLACES_SETTING: "1"}):
         ranked = frames.top_rows(rows, ["side"], [F.desc("id")], 2)
         assert "xxhash64" in plan_of(ranked, capsys)
         assert rows_of(ranked) == [(0, 4_996, 2), (0, 4_998, 1), (1, 4_997, 2), (1, 4_999, 1)]

@@ -141,14 +141,14 @@ def test_early_warnings_allow_for_chance_and_are_confirmed_or_withdrawn_by_the_f
         rows = [(f"K{i}", 500, 1) for i in moved] + [(f"K{i}", i, 0) for i in stayed]
         return [(*row, march(day), number, of) for row in rows]
 
-    def statuses_after(rows: list[tuple]) -> dict:
+    def churn_and_psi_after(rows: list[tuple]) -> list[str]:
         feed(job, [small_frame(spark, rows, SEGMENT_PARTS)])
-        return {row.alarm: row.status for row in job.result().collect()}
+        return [row.status for row in job.result().orderBy("alarm").collect()]
 
     job, yesterday = DriftWarnings(spark, str(tmp_path)), part(1, 1, 1, range(0), range(100))
-    assert statuses_after(yesterday + part(2, 1, 3, range(1), range(20, 22)))["churn_high"] == "uncertain"
-    assert statuses_after(part(2, 2, 3, range(1, 20), range(22, 25))) == {"psi_high": "warning", "churn_high": "warning"}
-    assert statuses_after(part(2, 3, 3, range(0), range(25, 100))) == {"psi_high": "confirmed", "churn_high": "withdrawn"}
+    assert churn_and_psi_after(yesterday + part(2, 1, 3, range(1), range(20, 22)))[0] == "uncertain"
+    assert churn_and_psi_after(part(2, 2, 3, range(1, 20), range(22, 25))) == ["warning", "warning"]
+    assert churn_and_psi_after(part(2, 3, 3, range(0), range(25, 100))) == ["withdrawn", "confirmed"]
     churn = job.result().where("alarm = 'churn_high'").first()
     assert (churn.n_rows, churn.value, churn.warned_at_part, churn.value_at_warning) == (100, 0.2, 2, 0.8)
 
@@ -192,4 +192,5 @@ def test_streams_that_follow_a_store_survive_reruns_and_count_nothing_twice(spar
     assert rows_of(results["centroid_updates"].groupBy().sum("n_rows")) == [(6,)]
     churn = results["drift_warnings"].where("alarm = 'churn_high'").select("dt", "n_rows", "value")
     assert rows_of(churn) == [(march(2), 2, 0.5), (march(3), 2, 0.0)]
-    assert_same_rows(rows_of(results["alarm_states"]), rows_of(alarm_states(store.metrics.read()).where("n_points > 0")))
+    in_one_batch = alarm_states(store.metrics.read()).where("n_points > 0")
+    assert_same_rows(rows_of(results["alarm_states"]), rows_of(in_one_batch))

@@ -17,6 +17,7 @@ from adoptgauge.operators import registers
 from adoptgauge.plans import stages, upkeep
 from adoptgauge.queries.common import own_database, scratch_store
 from adoptgauge.schemas import LONG, RAW_TABLES, TEXT, schema_of
+from adoptgauge.session import session_settings
 from adoptgauge.sources.catalog import Catalog
 from adoptgauge.sources.deliveries import Deliveries
 from adoptgauge.sources.files import create_files
@@ -24,7 +25,7 @@ from adoptgauge.sources.merge_table import MergeTable
 from adoptgauge.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from adoptgauge.sources.store import QUARANTINED, Store
 from tests.compare import rows_of
-from tests.rows import deliver, delivered_rows, files_below, march, segment_rows, settings
+from tests.rows import deliver, delivered_rows, files_below, march, segment_rows
 
 FIRST = DayRange.of(march(1))
 JOB_FAILED = (Py4JJavaError, PySparkException)
@@ -100,7 +101,7 @@ def test_an_open_quote_fails_a_table_that_may_hold_line_breaks(spark, store, tmp
 
 def test_a_single_delivered_file_is_read_by_many_tasks(spark, tmp_path):
     deliver(tmp_path, march(1), statements=[f"K{number},postal" for number in range(20_000)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
         rows = Deliveries(spark, str(tmp_path)).read(RAW_TABLES["statements"], FIRST)
         per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(per_task) > 4 and sum(per_task) == 20_000

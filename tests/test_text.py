@@ -13,8 +13,9 @@ from adoptgauge.frames import small_frame
 from adoptgauge.functions.text import parse_number, parse_time
 from adoptgauge.functions.times import utc_date, utc_hour
 from adoptgauge.schemas import TEXT, schema_of
+from adoptgauge.session import session_settings
 from tests.compare import rows_of
-from tests.rows import march, settings
+from tests.rows import march
 
 TIMES = {
     "2024-03-01": datetime(2024, 3, 1),
@@ -49,7 +50,7 @@ def read_each(spark, texts, reader) -> dict:
 
 @pytest.fixture(params=["UTC", "Europe/London", "Pacific/Chatham"])
 def any_zone(spark, request) -> Iterator[None]:
-    with settings(spark, {"spark.sql.session.timeZone": request.param}):
+    with session_settings(spark, {"spark.sql.session.timeZone": request.param}):
         yield
 
 
