@@ -5,8 +5,11 @@ least hash. Equal windows have equal cores, and neighbouring windows mostly shar
 cores at first, about one per thirteen words, and extends those that repeat to the windows of twice the length
 around them. Those that repeat are extended again, until no candidate survives.
 
-At the length that decides removal every candidate is counted, so the result is exact. Beyond it only cores are
-counted again. Windows are compared by two 64-bit hashes, their own and their core's.
+At the length that decides removal every candidate is counted, so the result is exact; these windows are compared
+by two 64-bit hashes, their own and their core's. Beyond that length only cores are counted again.
+
+Each distinct window reports only to the first document that has it, and all other documents conclude from the
+silence that theirs is a repeat. So the many occurrences of a common passage are never joined with anything.
 """
 
 from __future__ import annotations
@@ -23,11 +26,11 @@ from adoptgauge.errors import InvalidSettingError
 from adoptgauge.frames import stack
 from adoptgauge.llm import hashing
 from adoptgauge.llm.batches import by_slices, lists, slices
-from adoptgauge.llm.corpus import attach, versioned, written
+from adoptgauge.llm.corpus import written
 from adoptgauge.llm.hashing import NOT_BLANK, Words
 
-SEEDS = "doc_id long, version int, key long"
-CANDIDATES = "doc_id long, version int, start int, core long, key long, length int"
+SEEDS = "doc_id long, key long"
+CANDIDATES = "doc_id long, core long, key long, length int"
 CUT = "text string, spans array<struct<start: int, end: int>>, n_words long, n_removed long"
 
 
@@ -39,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     - `spans`: the removed runs of words, as `start` (from 0) and exclusive `end`;
     - `n_words` before the cut, and `n_removed`;
-    - `repeat_level`: the last length at which an earlier document had one of its windows, or 0. The longest
+    - `repeat_level`: the last length at which an earlier document had one of this id's windows, or 0. The longest
       shared passage has at least that many words, and fewer than four times as many.
 
     A null text becomes empty. Repeats within one id do not count, so repeated rows get equal results. A row
@@ -47,42 +50,58 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 2:
         raise InvalidSettingError("window must be at least 2")
-    repeats = repeated_windows(docs, window).groupBy("doc_id", "version")
-    found = repeats.agg(
-        F.collect_list(F.when(F.col("length") == window, F.col("start"))).alias("spans"),
-        F.max("length").alias("repeat_level"),
-    )
-    marked = attach(docs, written(found, "repeated_starts")).fillna({"repeat_level": 0})
-    cut = marked.withColumn("spans", by_slices(partial(_cut, window=window), CUT, F.col("text"), F.col("spans")))
-    return cut.withColumns({name: F.col("spans")[name] for name in ("text", "n_words", "n_removed", "spans")})
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    cores = _repeated_cores(texts, window)
+    counted = _counted_windows(texts.join(cores, "doc_id"), window)
+    owned = counted.where(F.col("length") == window).groupBy("doc_id").agg(F.collect_list("key").alias("owned"))
+    found = cores.join(owned, "doc_id", "left").join(_last_levels(counted, window), "doc_id", "left")
+
+    # What was found travels under the name of a result column, which is the one kind of name that cannot clash.
+    found = found.select("doc_id", F.struct("cores", "owned", "level").alias("repeat_level"))
+    marked = docs.drop("repeat_level").join(written(found, "repeat_findings"), "doc_id", "left")
+    inputs = map(F.col, ("text", "repeat_level.cores", "repeat_level.owned"))
+    cut = marked.withColumn("spans", by_slices(partial(_cut, window=window), CUT, *inputs))
+    level = F.when(F.col("spans.n_removed") > 0, F.coalesce("repeat_level.level", F.lit(window))).otherwise(0)
+    results = {name: F.col("spans")[name] for name in ("text", "n_words", "n_removed", "spans")}
+    return cut.withColumns(results | {"repeat_level": level})
+
+
+def _repeated_cores(texts: DataFrame, window: int) -> DataFrame:
+    """The first level: for each document that has any, the `cores` of its windows that another one has too."""
+    seeds = written(texts.mapInArrow(partial(_seeds, window=window), SEEDS), "window_seeds")
+    hits = seeds.join(_survivors(seeds), "key", "left_semi")
+    return written(hits.groupBy("doc_id").agg(F.collect_set("key").alias("cores")), "repeated_cores")
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """The counted windows that an earlier document has too: `doc_id`, `version`, `start`, `length`, `first_doc_id`."""
-    texts = versioned(docs).where(F.col("doc_id").isNotNull())
-    seeds = written(texts.mapInArrow(partial(_seeds, window=window), SEEDS), "window_seeds")
-    hits = seeds.join(_survivors(seeds, "key"), "key", "left_semi")
-    cores = written(hits.groupBy("doc_id", "version").agg(F.collect_set("key").alias("cores")), "repeated_cores")
-    extended = texts.join(cores, ["doc_id", "version"]).mapInArrow(partial(_candidates, window=window), CANDIDATES)
-    candidates = written(extended, "window_candidates", "length")
+def _counted_windows(texts: DataFrame, window: int) -> DataFrame:
+    """The candidates of all lengths. One of `window` words has a single row, with its first and its `last` id."""
+    candidates = texts.mapInArrow(partial(_candidates, window=window), CANDIDATES)
+    kept_apart = F.when(F.col("length") > window, F.col("doc_id")).alias("kept_apart")
+    counted = candidates.groupBy("length", "core", "key", kept_apart)
+    counted = counted.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    return written(counted.drop("kept_apart"), "window_candidates", "length")
+
 
-    levels = [_survivors(candidates.where(F.col("length") == window), "core", "key")]
-    while not levels[-1].isEmpty():
-        doubled = candidates.where(F.col("length") == window << len(levels))
-        around_survivors = doubled.join(levels[-1].select(F.col("key").alias("core")), "core", "left_semi")
-        levels.append(_survivors(around_survivors, "core", "key"))
-    later = candidates.join(stack(levels), ["core", "key"]).where(F.col("doc_id") > F.col("first_doc_id"))
-    return later.drop("core", "key")
+def _last_levels(counted: DataFrame, window: int) -> DataFrame:
+    """Double on until no candidate survives. Gives the greatest `level` at which an id repeats an earlier one."""
+    survivors = counted.where((F.col("length") == window) & (F.col("doc_id") < F.col("last")))
+    levels = []
+    while not levels or not survivors.isEmpty():
+        doubled = counted.where(F.col("length") == window << len(levels) + 1)
+        survivors = _survivors(doubled.join(survivors.select(F.col("key").alias("core")), "core", "left_semi"))
+        levels.append(survivors)
+    later = counted.where(F.col("length") > window).join(stack(levels), "key").where("doc_id > first")
+    return later.groupBy("doc_id").agg(F.max("length").alias("level"))
 
 
-def _survivors(windows: DataFrame, *identity: str) -> DataFrame:
-    """The windows that several documents have, each with the first of them.
+def _survivors(windows: DataFrame) -> DataFrame:
+    """The `key` of each window that several documents have, with the `first` of them.
 
     Occurrences are combined before the shuffle. Once written, the result also joins back without a partitioning
-    of its own, which leaves Spark free to split the occurrences of a very common window over many tasks.
+    of its own, which leaves Spark free to split the occurrences of a very common core over many tasks.
     """
-    spread = windows.groupBy(*identity).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    return written(spread.where(F.col("first_doc_id") < F.col("last")).drop("last"), "repeated_windows")
+    spread = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return written(spread.where("first < last").drop("last"), "repeated_windows")
 
 
 def _doubled(hashes: np.ndarray, length: int, wider: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +109,25 @@ def _doubled(hashes: np.ndarray, length: int, wider: int) -> tuple[np.ndarray, n
     return hashing.widen(hashes, length, wider), hashing.least_positions(hashes, wider - length + 1)
 
 
+def _extended(
+    word_hashes: np.ndarray, owners: np.ndarray, cores: pa.ListArray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window: its hash, its core's hash, and whether that is one of its text's repeated `cores`."""
+    half = (window + 1) // 2
+    halves = hashing.widen(word_hashes, 1, half)
+    hashes, core_at = _doubled(halves, half, window)
+    return hashes, halves[core_at], hashing.within_one_text(owners, window) & _listed(halves[core_at], owners, cores)
+
+
+def _listed(hashes: np.ndarray, owners: np.ndarray, per_text: pa.ListArray) -> np.ndarray:
+    """Which hashes stand in the list of their own text. A run of equal ones is looked up once."""
+    wanted = hashing.chain(owners[: len(hashes)], hashes)
+    listed = hashing.chain(per_text.value_parent_indices().to_numpy(), per_text.flatten().to_numpy())
+    opens = hashing.run_starts(wanted)
+    before, through = (np.searchsorted(np.sort(listed), wanted[opens], side) for side in ("left", "right"))
+    return (before < through)[np.cumsum(opens) - 1]
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The different cores of each document's windows."""
     half = (window + 1) // 2
@@ -99,45 +137,47 @@ def _seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         cores = hashing.least_positions(halves, window - half + 1)[hashing.within_one_text(owners, window)]
         cores = cores[hashing.run_starts(cores)]
         cores = cores[np.sort(np.unique(hashing.chain(owners[cores], halves[cores]), return_index=True)[1])]
-        yield _rows(docs, owners[cores], key=halves[cores].view(np.int64))
+        yield pa.record_batch({"doc_id": docs["doc_id"].take(owners[cores]), "key": halves[cores].view(np.int64)})
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The windows to count at every length, so that no later level has to read a text again."""
-    half = (window + 1) // 2
     for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
         words = Words.split(docs["text"], NOT_BLANK)
-        owners, positions = words.owners(), hashing.ranges(0, words.counts).astype(np.int32)
-        halves = hashing.widen(words.hashes(), 1, half)
-        hashes, core_at = _doubled(halves, half, window)
-        cores = halves[core_at].view(np.int64)
-        possible = hashing.within_one_text(owners, window) & np.isin(cores, docs["cores"].flatten().to_numpy())
+        owners = words.owners()
+        hashes, cores, possible = _extended(words.hashes(), owners, docs["cores"], window)
         length, counted = window, np.flatnonzero(possible)
         while possible.any():
             wider, core_at = _doubled(hashes, length, 2 * length)
             extensible = possible[:-length] & possible[length:] & hashing.within_one_text(owners, 2 * length)
             if length > window:
                 counted = hashing.distinct(core_at[extensible])
-            yield _rows(
-                docs,
-                owners[counted],
-                start=positions[counted],
-                core=cores[counted],
-                key=hashes[counted].view(np.int64),
-                length=np.full(len(counted), length, np.int32),
+            yield pa.record_batch(
+                {
+                    "doc_id": docs["doc_id"].take(owners[counted]),
+                    "core": cores[counted].view(np.int64),
+                    "key": hashes[counted].view(np.int64),
+                    "length": np.full(len(counted), length, np.int32),
+                }
             )
-            length, hashes, cores, possible = 2 * length, wider, hashes[core_at].view(np.int64), extensible
+            length, hashes, cores, possible = 2 * length, wider, hashes[core_at], extensible
 
 
-def _rows(docs: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: docs[name].take(owners) for name in ("doc_id", "version")} | columns)
+def _repeat_starts(words: Words, cores: pa.ListArray, owned: pa.ListArray, window: int) -> np.ndarray:
+    """The first words of the candidate windows that their own document is not the first to have."""
+    searched = np.flatnonzero(np.repeat(cores.is_valid(), words.counts))
+    owners = words.owners()[searched]
+    word_hashes = hashing.span_hashes(words.data, words.starts[searched], words.ends[searched])
+    hashes, _, possible = _extended(word_hashes, owners, cores, window)
+    candidates = np.flatnonzero(possible)
+    return searched[candidates[~_listed(hashes[candidates], owners[candidates], owned)]]
 
 
-def _cut(texts: pa.Array, starts: pa.ListArray, window: int) -> pa.StructArray:
-    """Remove the windows at `starts` from each text, along with the white space that follows them."""
+def _cut(texts: pa.Array, cores: pa.ListArray, owned: pa.ListArray, window: int) -> pa.StructArray:
+    """Remove the repeated windows from each text, along with the white space that follows them."""
     words = Words.split(texts, NOT_BLANK)
     owners, first_word = words.owners(), hashing.firsts(words.counts)
-    at = np.sort(np.repeat(first_word, starts.value_lengths().fill_null(0)) + starts.flatten().to_numpy())
+    at = _repeat_starts(words, cores, owned, window)
     opens = hashing.run_starts(owners[at])
     opens[1:] |= np.diff(at) > window
     first, last = at[opens], at[np.roll(opens, -1)] + window - 1
