@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 from adoptgauge.llm.hashing import firsts, run_starts
 
@@ -31,13 +32,18 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return cuts(lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_SIZE, SLICE_SIZE)
 
 
-def by_slices(compute: Callable[..., pa.Array], return_type: str, *columns: Column) -> Column:
-    """A column that `compute` makes from Arrow arrays, which it receives in `slices` of the first."""
+def sliced_udf(compute: Callable[..., pa.Array], return_type: str) -> UserDefinedFunction:
+    """A function of columns. `compute` receives them as Arrow arrays, in `slices` of the first."""
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in slices(arrays[0])])
 
-    return F.arrow_udf(on_batch, return_type)(*columns)
+    return F.arrow_udf(on_batch, return_type)
+
+
+def by_slices(compute: Callable[..., pa.Array], return_type: str, *columns: Column) -> Column:
+    """A `sliced_udf` applied to these columns."""
+    return sliced_udf(compute, return_type)(*columns)
 
 
 def lists(values: np.ndarray | pa.Array, counts: np.ndarray | list[int]) -> pa.ListArray:

@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 
 from adoptgauge.errors import InvalidSettingError
-from adoptgauge.llm.batches import by_slices, lists
+from adoptgauge.llm.batches import by_slices, lists, sliced_udf
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
@@ -50,7 +50,8 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text of any length. Null has none, and special tokens are ordinary text."""
-        return by_slices(self._encode, "array<int>", text)
+        # Unless it is marked like this, Spark encodes the text again for every expression that uses the ids.
+        return sliced_udf(self._encode, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The raw bytes of token ids; part of an encoded text need not be valid UTF-8. Null gives no bytes."""
