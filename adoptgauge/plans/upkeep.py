@@ -100,6 +100,7 @@ def restate_day(store: Store, delivered: Mapping[str, DataFrame], day: date, sco
     `scope` is the one that the day was run with. `delivered` holds the raw rows that it reaches and the
     later ones. The late records are stored as counts, so they stay when the day's features are built again.
     The score that was published first and the new one go to `store.restatements`, however often this is run.
+    If the day's own delivery is corrected later, restate it again, as it may now hold some of those records.
     The next run of that day notices the newer scores and assigns its segments again.
     """
     days = DayRange.of(day)

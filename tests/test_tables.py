@@ -236,6 +236,12 @@ def test_a_database_name_cannot_carry_sql(store):
         Catalog(store, "a; DROP TABLE b")
 
 
+def test_settings_are_put_back_also_if_the_session_had_none(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "99", "made.up.setting": "1"}):
+        assert spark.conf.get("made.up.setting") == "1"
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up.setting", None)) == ("3", None)
+
+
 def session_like(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
