@@ -5,7 +5,9 @@ A day is only ever compared with exactly the day before; a gap is never bridged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.frames import lookup_frame
@@ -19,13 +21,16 @@ from adoptgauge.schemas import MODEL_FEATURES
 PSI_SMOOTHING = 1e-6
 
 
-def score_psi(tally: DataFrame, *keys: str) -> DataFrame:
-    """The PSI of each day's scores, from a tally (keys, dt, score, n). Every key has its own bins."""
+def score_psi(tally: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """The PSI of each day's scores, from a tally (keys, dt, score, n). Every key has its own bins.
+
+    `also` are further aggregates over the bins' `actual` and `expected` shares.
+    """
     group = f"OVER (PARTITION BY {', '.join([*keys, 'dt'])})"
     baseline = "if(is_baseline, score, NULL)"
     low, high = bin_range(f"min({baseline}) {group}", f"max({baseline}) {group}")
     ranged = in_both_roles(tally.dropna(subset="score")).selectExpr("*", f"{low} AS low", f"{high} AS high")
-    return _psi(ranged.withColumnRenamed("score", "value"), *keys)
+    return _psi(ranged.withColumnRenamed("score", "value"), *keys, also=also)
 
 
 def feature_psi(features: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def feature_psi(features: DataFrame) -> DataFrame:
     return numbered.withColumn("feature", F.lit(list(MODEL_FEATURES))[F.col("feature")])
 
 
-def _psi(ranged: DataFrame, *keys: str) -> DataFrame:
+def _psi(ranged: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
     """The index per keys and day, from rows (keys, dt, is_baseline, value, n) with their bins' low and high."""
     binned = ranged.groupBy(*keys, "dt", F.expr(f"{bin_of('value', 'low', 'high')} AS bin")).agg(
         F.expr("sum(if(is_baseline, n, 0)) AS before"), F.expr("sum(if(is_baseline, 0, n)) AS now")
@@ -68,6 +73,7 @@ def _psi(ranged: DataFrame, *keys: str) -> DataFrame:
         F.sum("inside").alias("n_inside"),
         F.expr("sum(now - inside) AS n_outside"),
         F.expr(f"sum((actual - expected) * ln((actual + {smoothing}) / (expected + {smoothing}))) AS psi"),
+        *also,
     )
     return days.where("n_baseline > 0 AND n_inside + n_outside > 0")
 

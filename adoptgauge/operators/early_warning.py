@@ -65,7 +65,8 @@ def part_readings(scores: DataFrame, pairs: DataFrame) -> DataFrame:
 
     # How much a share of unit variance varies in a sample that is drawn from a day as large as the one before.
     noise = F.sqrt(F.expr("if(complete, 0, greatest(1 / n_rows - 1 / n_baseline, 0))"))
-    least_psi = F.greatest(F.sqrt(F.abs("psi")) - CHI_SQUARE_95**0.5 * noise, F.lit(0)) ** 2
+    least_distance = F.greatest(F.col("distance") - CHI_SQUARE_95**0.5 * noise, F.lit(0))
+    least_psi = F.when(F.col("complete"), F.col("psi")).otherwise(least_distance**2)
     least_churn = F.greatest(F.col("churn") - NORMAL_95 * noise / 2, F.lit(0))
     readings = [
         F.struct(
@@ -107,12 +108,17 @@ def day_statuses(readings: DataFrame) -> DataFrame:
 
 
 def _running_psi(scores: DataFrame, parts: DataFrame) -> DataFrame:
-    """The `psi` of each day up to each of its parts."""
+    """The `psi` of each day up to each of its parts, and the Freeman-Tukey `distance` of its shares.
+
+    The index is at least that distance squared. Unlike the index, the distance hardly moves when a small part
+    leaves a bin empty by chance.
+    """
     totals = scores.dropna(subset="score").groupBy("dt", "score").agg(F.sum("n").alias("n"))
     every_score = parts.join(totals.drop("n"), "dt")
     so_far = Window.partitionBy("dt", "score").orderBy("part_no")
     running = stack([scores.select("dt", "part_no", "score", "n"), every_score.withColumn("wanted", F.lit(True))])
     running = running.withColumn("n", F.sum("n").over(so_far)).where("wanted AND n > 0").drop("wanted")
     baselines = totals.withColumn("day", F.date_add("dt", 1)).join(parts.withColumnRenamed("dt", "day"), "day")
-    compared = score_psi(stack([running.withColumn("day", F.col("dt")), baselines]), "day", "part_no")
-    return compared.select("dt", "part_no", "psi")
+    distance = F.expr("2 * sqrt(sum(pow(sqrt(actual) - sqrt(expected), 2))) AS distance")
+    compared = score_psi(stack([running.withColumn("day", F.col("dt")), baselines]), "day", "part_no", also=[distance])
+    return compared.select("dt", "part_no", "psi", "distance")

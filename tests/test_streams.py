@@ -146,7 +146,7 @@ def test_early_warnings_allow_for_chance_and_are_confirmed_or_withdrawn_by_the_f
         return [row.status for row in job.result().orderBy("alarm").collect()]
 
     job, yesterday = DriftWarnings(spark, str(tmp_path)), part(1, 1, 1, range(0), range(100))
-    assert churn_and_psi_after(yesterday + part(2, 1, 3, range(1), range(20, 22)))[0] == "uncertain"
+    assert churn_and_psi_after(yesterday + part(2, 1, 3, range(1), range(20, 22))) == ["uncertain", "uncertain"]
     assert churn_and_psi_after(part(2, 2, 3, range(1, 20), range(22, 25))) == ["warning", "warning"]
     assert churn_and_psi_after(part(2, 3, 3, range(0), range(25, 100))) == ["withdrawn", "confirmed"]
     churn = job.result().where("alarm = 'churn_high'").first()
