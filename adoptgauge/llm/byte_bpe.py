@@ -57,6 +57,14 @@ class ByteBpe:
         """The raw bytes of token ids; part of an encoded text need not be valid UTF-8. Null gives no bytes."""
         return by_slices(self._decode, "binary", ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """The `ids` of a text and the bytes `decoded` from them, from one Python worker instead of two."""
+        return sliced_udf(self._round_trip, "ids array<int>, decoded binary").asNondeterministic()(text)
+
+    def _round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self._encode(texts)
+        return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         ids = [np.concatenate(list(self._encode_pieces(text or ""))) for text in texts.to_pylist()]
         return lists(np.concatenate(ids).view(np.int32), [len(own) for own in ids])

@@ -10,7 +10,13 @@ from adoptgauge.session import session_settings
 from adoptgauge.sources.scratch import scratch_folder
 
 FOLDS = 5
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+STEP_SETTINGS = {
+    # Once a step is written, nothing needs the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds several times the size of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,13 +25,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def written(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """The same rows, read back from the shared folder, where they outlive any executor.
-
-    Nothing needs the shuffle files behind them any more, so Spark is told to release those at once.
-    """
+    """The same rows, read back from the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    with session_settings(spark, RELEASE_SHUFFLES):
+    with session_settings(spark, STEP_SETTINGS):
         rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
