@@ -49,15 +49,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text again."""
-    bpe = ByteBpe(spark)
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text")))
-    return encoded.select(
+    return docs.withColumn("tokens", ByteBpe(spark).round_trip(F.col("text"))).select(
         "doc_id",
         "lang",
         "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (bpe.decode(F.col("token_ids")) == whole_text().cast("binary")).alias("round_trip"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.col("tokens.ids").alias("token_ids"),
+        (F.col("tokens.decoded") == whole_text().cast("binary")).alias("round_trip"),
     )
 
 
