@@ -12,8 +12,8 @@ from adoptgauge.llm.corpus import written
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges from a `node` to a smaller `root`, one such edge from every node to the least of its component.
 
-    That least node has no row of its own. In each round a node follows its least neighbour one step further and
-    hands its other edges over to it (Liu and Tarjan, 2019), so rounds grow with the logarithm of a component's
+    That least node has no row of its own. In each pass a node follows its least neighbour one step further and
+    hands its other edges over to it (Liu and Tarjan, 2019), so passes grow with the logarithm of a component's
     size. Neighbours are never gathered: a hub meets only a minimum and a join that Spark can split.
     """
     while True:
