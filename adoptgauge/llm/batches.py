@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -51,11 +52,22 @@ def lists(values: np.ndarray | pa.Array, counts: np.ndarray | list[int]) -> pa.L
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
 
-def packed_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row of a matrix as one binary value."""
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+def labelled_matrix(
+    examples: DataFrame, describe: Callable[[pa.Array], np.ndarray], width: int, max_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """What `describe` makes of at most `max_rows` texts, in half precision, and their labels.
 
+    Rows are chosen and ordered by a hash of their text, so the result does not depend on the partitioning. They
+    are mostly zeros, and travel compressed.
+    """
 
-def unpacked_rows(rows: list[bytes], dtype: type, width: int) -> np.ndarray:
-    """The matrix that `packed_rows` was given."""
-    return np.frombuffer(b"".join(rows), dtype).reshape(len(rows), width)
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(row, 1) for row in describe(texts).astype(np.float16)], pa.binary())
+
+    described = by_slices(packed, "binary", F.col("text")).alias("described")
+    sample = examples.select(F.xxhash64("text").alias("draw"), "label", described).orderBy("draw", "label")
+    rows = sample.limit(max_rows).collect()
+    matrix = np.empty((len(rows), width), np.float16)
+    for number, row in enumerate(rows):
+        matrix[number] = np.frombuffer(zlib.decompress(row.described), np.float16)
+    return matrix, np.array([row.label for row in rows], float)

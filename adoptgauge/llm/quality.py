@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.llm import hashing
-from adoptgauge.llm.batches import by_slices, packed_rows, unpacked_rows
+from adoptgauge.llm.batches import by_slices, labelled_matrix
 from adoptgauge.llm.hashing import NOT_BLANK, Words
 
 # From this score on a document counts as good. It is low because losing good text is the worse mistake.
@@ -82,15 +82,9 @@ def fit_quality(
     At most `max_examples` rows, chosen by a hash of their text, reach the model. Each takes 2 kB while it is
     fitted and `dimensions` numbers afterwards, however long its text is.
     """
-
-    def packed(texts: pa.Array) -> pa.Array:
-        return packed_rows(term_frequencies(texts).astype(np.float16))
-
-    terms = by_slices(packed, "binary", F.col("text")).alias("terms")
-    rows = examples.where(F.col("label").isin(0, 1)).select(F.xxhash64("text").alias("draw"), "label", terms)
-    sample = rows.orderBy("draw", "label").limit(max_examples).collect()
-    frequencies = unpacked_rows([row.terms for row in sample], np.float16, N_COLUMNS)
-    return NeighbourModel.fit(frequencies, np.array([row.label for row in sample], float), dimensions, neighbours)
+    labelled = examples.where(F.col("label").isin(0, 1))
+    frequencies, labels = labelled_matrix(labelled, term_frequencies, N_COLUMNS, max_examples)
+    return NeighbourModel.fit(frequencies, labels, dimensions, neighbours)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:

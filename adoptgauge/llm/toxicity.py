@@ -7,6 +7,7 @@ score. So an insult can count only beside the mention of a group, which weights
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.llm import hashing
-from adoptgauge.llm.batches import by_slices, lists, packed_rows, unpacked_rows
+from adoptgauge.llm.batches import by_slices, labelled_matrix, lists
 from adoptgauge.llm.corpus import written
 from adoptgauge.llm.hashing import ALPHANUMERIC, Words
 
@@ -98,15 +99,8 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Factor
     """Learn from rows of `text` and `label` (1: toxic, 0: not); rows with any other label are ignored."""
     examples = examples.where(F.col("label").isin(0, 1))
     terms = _choose_terms(examples, training)
-
-    def packed(texts: pa.Array) -> pa.Array:
-        return packed_rows(term_values(texts, terms).astype(np.float16))
-
-    known = by_slices(packed, "binary", F.col("text")).alias("known")
-    rows = examples.select(F.xxhash64("text").alias("draw"), "label", known)
-    sample = rows.orderBy("draw", "label").limit(training.max_examples).collect()
-    values = unpacked_rows([row.known for row in sample], np.float16, len(terms))
-    return FactorizationMachine.fit(terms, values, np.array([row.label for row in sample]), training)
+    values, labels = labelled_matrix(examples, partial(term_values, known=terms), len(terms), training.max_examples)
+    return FactorizationMachine.fit(terms, values, labels, training)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
