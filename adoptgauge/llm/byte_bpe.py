@@ -21,6 +21,7 @@ from adoptgauge.llm.batches import by_slices, lists, sliced_udf
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
 PIECE_CHARS = 1 << 14
+PACKED_ID = np.dtype("<u4")
 
 # The split pattern of the GPT-2 family. The boundaries below are safe for this pattern only.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,16 +55,25 @@ class ByteBpe:
         return sliced_udf(self._encode, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
-        """The raw bytes of token ids; part of an encoded text need not be valid UTF-8. Null gives no bytes."""
+        """The raw bytes of token ids, which for part of a text need not be valid UTF-8.
+
+        Null gives no bytes. An id that the rank file lacks fails the job.
+        """
         return by_slices(self._decode, "binary", ids)
 
-    def round_trip(self, text: Column) -> Column:
-        """The `ids` of a text and the bytes `decoded` from them, from one Python worker instead of two."""
-        return sliced_udf(self._round_trip, "ids array<int>, decoded binary").asNondeterministic()(text)
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """The `ids` of a text and the bytes `decoded` from them, from one Python worker instead of two.
+
+        `packed` ids are little-endian unsigned 32-bit integers, the form in which training shards hold them.
+        """
 
-    def _round_trip(self, texts: pa.Array) -> pa.StructArray:
-        ids = self._encode(texts)
-        return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = self._encode(texts)
+            kept = pa.array([own.astype(PACKED_ID).tobytes() for own in _id_arrays(ids)]) if packed else ids
+            return pa.StructArray.from_arrays([kept, self._decode(ids)], ["ids", "decoded"])
+
+        result = f"ids {'binary' if packed else 'array<int>'}, decoded binary"
+        return sliced_udf(both_ways, result).asNondeterministic()(text)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         ids = [np.concatenate(list(self._encode_pieces(text or ""))) for text in texts.to_pylist()]
@@ -102,15 +112,6 @@ def safe_pieces(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
-def packed_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which training shards hold them."""
-
-    def pack(rows: pa.ListArray) -> pa.Array:
-        return pa.array([own.astype("<u4").tobytes() for own in _id_arrays(rows)], pa.binary())
-
-    return by_slices(pack, "binary", ids)
-
-
 def _id_arrays(ids: pa.ListArray) -> Iterator[np.ndarray]:
     values = ids.flatten().to_numpy()
     ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()

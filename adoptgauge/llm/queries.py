@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptgauge.llm import quality, toxicity
-from adoptgauge.llm.byte_bpe import ByteBpe, packed_ids
+from adoptgauge.llm.byte_bpe import PACKED_ID, ByteBpe
 from adoptgauge.llm.corpus import held_out, read_table, training_examples
 from adoptgauge.llm.decontamination import mark_contamination
 from adoptgauge.llm.jaccard_join import jaccard_classes
@@ -92,13 +92,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    bpe = ByteBpe(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    tokens = ByteBpe(spark).round_trip(F.col("text"), packed=True)
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokens.alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(packed_ids(F.col("ids"))).alias("ids_sha256"),
-        _sha256(bpe.decode(F.col("ids"))).alias("decoded_sha256"),
+        (F.length("tokens.ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        _sha256(F.col("tokens.ids")).alias("ids_sha256"),
+        _sha256(F.col("tokens.decoded")).alias("decoded_sha256"),
     )
 
 
