@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from adoptgauge.errors import MissingInputError
-from adoptgauge.functions.numbers import sql
-from adoptgauge.model.geometry import STANDARDISED, standardise
+from adoptgauge.model.moments import Moments, measure
 from adoptgauge.model.segment_model import N_COMPONENTS
-from adoptgauge.schemas import MODEL_FEATURES
 
 # Loadings whose magnitudes agree to this many decimals count as tied when a component is signed.
 SIGN_DECIMALS = 12
@@ -21,12 +16,28 @@ SIGN_DECIMALS = 12
 
 @dataclass(frozen=True)
 class Scaler:
-    """Mean and population standard deviation per model feature. A constant feature has the scale 1."""
+    """Mean and population standard deviation per model feature. A constant feature has the scale 1.
+
+    `covariance` is that of the standardised features: their correlation, with 0 for constants.
+    """
 
     n_rows: int
     means: list[float]
     scales: list[float]
     constant: list[bool]
+    covariance: np.ndarray
+
+    @classmethod
+    def of(cls, moments: Moments) -> Scaler:
+        """The scaler of rows with these moments. A feature is constant when its extremes are equal."""
+        constant = moments.least == moments.greatest
+        deviations = np.sqrt(np.maximum(np.diag(moments.scatter), 0) / moments.n_rows)
+        varies = ~constant & (deviations * moments.units > 0)
+        inverse = np.divide(1, deviations, out=np.zeros(len(deviations)), where=varies)
+        upper = np.clip(np.triu(moments.scatter / moments.n_rows * np.outer(inverse, inverse), 1), -1, 1)
+        means = np.where(constant, moments.least, moments.means * moments.units)
+        scales = np.where(varies, deviations * moments.units, 1.0)
+        return cls(moments.n_rows, means.tolist(), scales.tolist(), constant.tolist(), upper + upper.T + np.diag(varies))
 
 
 @dataclass(frozen=True)
@@ -39,38 +50,8 @@ class Components:
 
 
 def fit_scaler(inputs: DataFrame) -> Scaler:
-    """Fit the standardiser on model inputs: one pass for their extremes, and one for their moments.
-
-    Moments are taken in a unit near each feature's greatest magnitude, so no square overflows. The unit is a power
-    of two, which costs no precision. A feature is constant when its extremes are equal.
-    """
-    n_rows, *extremes = inputs.selectExpr("count(*)", *[f"array(min({n}), max({n}))" for n in MODEL_FEATURES]).first()
-    if n_rows == 0:
-        raise MissingInputError("there are no feature rows to fit on")
-    units = [math.ldexp(0.5, math.frexp(max(-least, greatest))[1]) for least, greatest in extremes]
-    moments = [
-        f"array(avg({name} / {unit}) * {unit}, stddev_pop({name} / {unit}) * {unit})"
-        for name, unit in zip(MODEL_FEATURES, map(sql, units), strict=True)
-    ]
-    features = list(zip(extremes, inputs.selectExpr(*moments).first(), strict=True))
-    return Scaler(
-        n_rows,
-        means=[least if least == greatest else mean for (least, greatest), (mean, _) in features],
-        scales=[1.0 if least == greatest else deviation or 1.0 for (least, greatest), (_, deviation) in features],
-        constant=[least == greatest for least, greatest in extremes],
-    )
-
-
-def standardised_covariance(inputs: DataFrame, scaler: Scaler) -> np.ndarray:
-    """The population covariance of the standardised features: their correlation, with 0 for constants.
-
-    The values are centred before they are multiplied, so a large mean costs no precision.
-    """
-    products = [f"sum({a} * {b})" for a, b in combinations(STANDARDISED, 2)]
-    sums = standardise(inputs, scaler.means, scaler.scales).selectExpr(*products).collect()[0]
-    upper = np.zeros((len(STANDARDISED), len(STANDARDISED)))
-    upper[np.triu_indices_from(upper, 1)] = np.array(tuple(sums)) / scaler.n_rows
-    return np.clip(upper + upper.T, -1, 1) + np.diag(np.logical_not(scaler.constant))
+    """Fit the standardiser on all rows of model inputs."""
+    return Scaler.of(measure(inputs))
 
 
 def principal_components(covariance: np.ndarray) -> Components:

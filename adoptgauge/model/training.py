@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from adoptgauge.days import DayRange
 from adoptgauge.errors import MissingInputError
 from adoptgauge.frames import cached, in_parallel, small_frame
-from adoptgauge.model import kmeans
+from adoptgauge.model import kmeans, moments
 from adoptgauge.model.geometry import POINT, model_inputs, nearest, project
-from adoptgauge.model.scaling import fit_scaler, principal_components, standardised_covariance
+from adoptgauge.model.scaling import Scaler, fit_scaler, principal_components
 from adoptgauge.model.segment_model import N_COMPONENTS, N_SEGMENTS, SegmentModel
 from adoptgauge.model.silhouette import ALL_SEGMENTS, euclidean_silhouette, fitted_squared_silhouettes
 from adoptgauge.schemas import BOOLEAN, DOUBLE, INT, LONG, MATRIX, VECTOR, schema_of
@@ -50,13 +50,20 @@ class Fit:
 def fit_model(features: DataFrame, as_of: date, seed: int = kmeans.DEFAULT_SEED) -> Fit:
     """Fit scaler, components and centroids on all given feature rows."""
     with cached(model_inputs(features)) as inputs:
-        return _fit(inputs, as_of, seed)
+        return _fit(inputs, fit_scaler(inputs), as_of, seed)
 
 
 def fit_models(features: DataFrame, windows: Mapping[date, DayRange], seed: int = kmeans.DEFAULT_SEED) -> list[Fit]:
-    """`fit_model` for each day on the rows of its window. The windows overlap, so they share one cached read."""
+    """`fit_model` for each day on the rows of its window.
+
+    The windows overlap, so they share one cached read, and each day's moments are taken once.
+    """
     with cached(model_inputs(features, "dt")) as inputs:
-        fits = [partial(_fit, inputs.where(window.covers()), as_of, seed) for as_of, window in windows.items()]
+        by_day = moments.measure_days(inputs)
+        fits = []
+        for as_of, window in windows.items():
+            scaler = Scaler.of(moments.pool([by_day[day] for day in window if day in by_day]))
+            fits.append(partial(_fit, inputs.where(window.covers()), scaler, as_of, seed))
         return in_parallel(features.sparkSession, fits)
 
 
@@ -78,7 +85,7 @@ def refresh_centroids(
 def compare_segment_counts(features: DataFrame, counts: Sequence[int], seed: int = kmeans.DEFAULT_SEED) -> DataFrame:
     """Cluster once per number of segments, and choose the one with the best squared-distance silhouette."""
     with cached(model_inputs(features)) as inputs:
-        points = project(inputs, _projection(inputs)).select(*POINT)
+        points = project(inputs, _projection(fit_scaler(inputs))).select(*POINT)
         fits = kmeans.fit(points, counts, seed)
         silhouettes = fitted_squared_silhouettes(points, fits)
     best = max(sorted(counts), key=silhouettes.get)
@@ -86,8 +93,8 @@ def compare_segment_counts(features: DataFrame, counts: Sequence[int], seed: int
     return small_frame(features.sparkSession, rows, SEGMENT_COUNTS)
 
 
-def _fit(inputs: DataFrame, as_of: date, seed: int) -> Fit:
-    projection = _projection(inputs)
+def _fit(inputs: DataFrame, scaler: Scaler, as_of: date, seed: int) -> Fit:
+    projection = _projection(scaler)
     points = project(inputs, projection).select(*POINT)
     clusters = kmeans.fit(points, [N_SEGMENTS], seed)[N_SEGMENTS]
     silhouettes = euclidean_silhouette(nearest(points, clusters.centroids), clusters.means).collect()
@@ -96,10 +103,9 @@ def _fit(inputs: DataFrame, as_of: date, seed: int) -> Fit:
     return Fit(model, clusters.counts.tolist(), clusters.within_ss.tolist(), overall)
 
 
-def _projection(inputs: DataFrame) -> SegmentModel:
-    """The scaler and the components of model inputs, as a model that still lacks its day and its centroids."""
-    scaler = fit_scaler(inputs)
+def _projection(scaler: Scaler) -> SegmentModel:
+    """A scaler and its components, as a model that still lacks its day and its centroids."""
     if scaler.n_rows < N_COMPONENTS:
         raise MissingInputError(f"training needs at least {N_COMPONENTS} feature rows, not {scaler.n_rows}")
-    components = principal_components(standardised_covariance(inputs, scaler))
+    components = principal_components(scaler.covariance)
     return SegmentModel(None, scaler.means, scaler.scales, components.loadings, centroids=[])

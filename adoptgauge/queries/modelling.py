@@ -65,7 +65,7 @@ def feature_correlation(spark: SparkSession, folder: str, as_of: Day | None = No
     """The covariance and correlation of every two model features, which shows redundant ones."""
     inputs = model_inputs(training_window(open_dataset(spark, folder), as_of)[0])
     scaler = scaling.fit_scaler(inputs)
-    matrix = scaling.standardised_covariance(inputs, scaler).tolist()
+    matrix = scaler.covariance.tolist()
     rows = []
     for (i, a), (j, b) in product(enumerate(MODEL_FEATURES), repeat=2):
         correlation = None if scaler.constant[i] or scaler.constant[j] else matrix[i][j]
@@ -76,7 +76,7 @@ def feature_correlation(spark: SparkSession, folder: str, as_of: Day | None = No
 def pca_fit(spark: SparkSession, folder: str, as_of: Day | None = None) -> DataFrame:
     """The six principal components of the standardised features, and the variance that each explains."""
     inputs = model_inputs(training_window(open_dataset(spark, folder), as_of)[0])
-    fitted = scaling.principal_components(scaling.standardised_covariance(inputs, scaling.fit_scaler(inputs)))
+    fitted = scaling.principal_components(scaling.fit_scaler(inputs).covariance)
     rows = [
         (number, variance, variance / fitted.total_variance if fitted.total_variance else None, loadings)
         for number, (variance, loadings) in enumerate(zip(fitted.variances, fitted.loadings))

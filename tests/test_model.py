@@ -11,7 +11,7 @@ import pytest
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import InvalidSettingError, MissingInputError, UnsettledFitError
-from adoptgauge.model import kmeans, labelling, propensity, rules, scaling, training
+from adoptgauge.model import kmeans, labelling, moments, propensity, rules, scaling, training
 from adoptgauge.model.geometry import locate, model_inputs
 from adoptgauge.model.segment_model import load_models, model_rows, newest_model
 from adoptgauge.plans import stages
@@ -51,7 +51,24 @@ def test_a_constant_feature_is_scaled_by_one_and_a_large_mean_costs_no_precision
     inputs = model_inputs(feature_rows(spark, rows))
     scaler = scaling.fit_scaler(inputs)
     assert (scaler.means[2], scaler.scales[2], scaler.scales[6]) == (0.1, 1.0, pytest.approx(2.0))
-    assert scaling.standardised_covariance(inputs, scaler)[4, 6] == pytest.approx(1.0)
+    assert scaler.covariance[4, 6] == pytest.approx(1.0)
+
+
+def test_pooled_days_give_the_scaler_of_their_rows_whatever_other_days_hold(spark):
+    amounts = {1: [1.5e308, 1.5e308], 2: [1.0, 3.0], 3: [5.0, 7.0, 9.0], 4: [0.0, 0.0], 5: [4e-300, 4e-300]}
+    rows = [{"avg_notional_90d": x, "webinars_90d": day, "dt": march(day)} for day in amounts for x in amounts[day]]
+    by_day = moments.measure_days(model_inputs(feature_rows(spark, rows), "dt"))
+
+    def of_amounts(*days):
+        scaler = scaling.Scaler.of(moments.pool([by_day[march(day)] for day in days]))
+        return scaler.n_rows, scaler.means[6], scaler.scales[6], scaler.covariance[4, 6]
+
+    assert of_amounts(2, 3) == pytest.approx((5, 5.0, 8**0.5, 0.75**0.5))
+    assert of_amounts(1, 4) == pytest.approx((4, 0.75e308, 0.75e308, -1.0))
+    assert of_amounts(4, 5) == pytest.approx((4, 2e-300, 2e-300, 1.0), rel=1e-9, abs=0)
+    assert of_amounts(1) == (2, 1.5e308, 1.0, 0.0)
+    with pytest.raises(MissingInputError):
+        of_amounts()
 
 
 def test_a_trained_model_is_as_good_as_the_best_of_ten_fits(spark, dataset):
