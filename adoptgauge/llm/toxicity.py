@@ -23,10 +23,12 @@ from adoptgauge.llm.hashing import ALPHANUMERIC, Words
 THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
 # A longer word also counts as its first bytes, so that its inflections share what is learned.
-STEM_BYTES = (4, 7)
+STEM_BYTES = (4, 5, 6, 7)
 # A term has the value 1 when it occurs once in this many words, and never more than the greatest value.
 WORDS_PER_UNIT = 100
 GREATEST_VALUE = 2.0
+# A term that does not lean towards toxic texts counts as having these log odds, so its weight is dear but possible.
+LEAST_LOG_ODDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ class Training:
     batch_rows: int = 128
     learning_rate: float = 0.05
     weight_penalty: float = 1e-4
+    prior_strength: float = 0.1
     factor_penalty: float = 2e-2
     seed: int = 4
 
@@ -62,17 +65,20 @@ class FactorizationMachine:
     def fit(cls, terms: np.ndarray, values: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
         """Minimise the logistic loss by Adam on batches with both labels in equal parts.
 
-        Weights pay for their absolute size, which leaves most at zero, and factors for their squares.
+        Weights pay for their absolute size, which leaves most at zero, and factors for their squares. A weight also
+        has a normal prior as wide as its term's log odds (after Wang and Manning, 2012), so that many weak terms
+        cannot explain what one telling term does. That prior fades as the examples grow.
         """
         random = np.random.default_rng(training.seed)
         factors = random.normal(0, 0.01, (len(terms), training.factors)).astype(np.float32)
         machine = cls(terms, np.zeros(1, np.float32), np.zeros(len(terms), np.float32), factors)
         classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+        prior = training.prior_strength / max(len(labels), 1) / _log_odds(values, labels) ** 2
         parameters = (machine.bias, machine.weights, machine.factors)
         means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
         for step in range(1, training.steps + 1) if classes else ():
             batch = np.concatenate([random.choice(rows, training.batch_rows // 2) for rows in classes])
-            gradients = machine._gradients(values[batch].astype(np.float32), labels[batch], training)
+            gradients = machine._gradients(values[batch].astype(np.float32), labels[batch], prior, training)
             rate = training.learning_rate * (1 - step / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for parameter, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
@@ -85,12 +91,14 @@ class FactorizationMachine:
         pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
         return 0.5 + 0.5 * np.tanh((self.bias + values @ self.weights + pairs / 2).astype(np.float64) / 2)
 
-    def _gradients(self, values: np.ndarray, labels: np.ndarray, training: Training) -> tuple[np.ndarray, ...]:
+    def _gradients(
+        self, values: np.ndarray, labels: np.ndarray, prior: np.ndarray, training: Training
+    ) -> tuple[np.ndarray, ...]:
         errors = ((self.probabilities(values) - labels) / len(labels)).astype(np.float32)
         of_pairs = values.T @ (errors[:, None] * (values @ self.factors)) - (errors @ values**2)[:, None] * self.factors
         return (
             errors.sum(keepdims=True),
-            errors @ values + training.weight_penalty * np.sign(self.weights),
+            errors @ values + training.weight_penalty * np.sign(self.weights) + prior * self.weights,
             of_pairs + training.factor_penalty * self.factors,
         )
 
@@ -126,6 +134,14 @@ def term_values(texts: pa.Array, known: np.ndarray) -> np.ndarray:
     return np.minimum(values, GREATEST_VALUE)
 
 
+def _log_odds(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much each term raises the odds that a text is toxic, smoothed by one more text of the usual kind."""
+    usual = (labels.sum() + 1) / (len(labels) + 2)
+    n, toxic = np.count_nonzero(values, axis=0), np.count_nonzero(values[labels == 1], axis=0)
+    odds_ratio = (toxic + usual) / (n - toxic + 1 - usual) * (1 - usual) / usual
+    return np.maximum(np.log(odds_ratio), LEAST_LOG_ODDS).astype(np.float32)
+
+
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, 32-bit hash and occurrences of each text's different terms, and each text's number of words."""
     words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adoptgauge.llm import queries
 from adoptgauge.llm.corpus import read_table, training_examples
+from adoptgauge.llm.model_store import load_model, save_model
 from adoptgauge.llm.quality import fit_quality, score_quality, term_frequencies
 from adoptgauge.llm.toxicity import FactorizationMachine, Training, fit_toxicity, score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, examples, in_order, prose, with_clutter
@@ -60,6 +61,16 @@ def test_no_examples_give_one_half_and_one_label_gives_that_label(spark, name):
     assert all(row.score > 0.9 for row in score(docs, fit(examples(spark, [("some words", 1)]))).collect())
 
 
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_a_stored_model_gives_the_scores_of_the_fitted_one(spark, name, tmp_path):
+    fit, score = CLASSIFIERS[name]
+    model = fit(examples(spark, [(marked_text(seed, seed % 2), seed % 2) for seed in range(20)]))
+    save_model(spark, model, f"{tmp_path}/model")
+    stored = load_model(spark, type(model), f"{tmp_path}/model")
+    docs = documents(spark, [marked_text(30, False), marked_text(31, True), *ODD_TEXTS])
+    assert in_order(score(docs, stored)) == in_order(score(docs, model))
+
+
 def test_the_vote_equals_a_search_through_every_example(spark):
     rows = [(marked_text(seed, seed % 3 == 0), seed % 2) for seed in range(80)]
     model = fit_quality(examples(spark, rows), max_examples=50, neighbours=4)
@@ -85,6 +96,17 @@ def test_the_machine_sums_every_pair_of_terms():
     assert FactorizationMachine(np.arange(5), bias, weights, factors).probabilities(values) == pytest.approx(expected)
 
 
+def test_forms_of_an_insult_that_no_example_has_are_known_by_its_stem(spark):
+    # The harmless word shares its first four letters with the insult, and every text has other endings.
+    def case(seed):
+        forms = [("gribo", "griba")[seed % 2] + f"{ending}{seed}" for ending in prose(seed, 2)]
+        return " ".join([*prose(seed, 60), *forms]), seed % 2
+
+    texts, labels = zip(*map(case, range(20, 120)), strict=True)
+    scored = score_toxicity(documents(spark, texts), fit_toxicity(examples(spark, map(case, range(20))), BRIEFLY))
+    assert [row.score >= 0.5 for row in in_order(scored)] == list(map(bool, labels))
+
+
 def test_factors_learn_an_interaction_that_weights_cannot(spark):
     # Each insult is toxic beside one group and harmless beside the other, so no word alone says anything.
     def case(seed):
