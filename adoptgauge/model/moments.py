@@ -92,11 +92,11 @@ def _frame(extent: Row) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(inputs: DataFrame, units: Sequence[Term], centres: Sequence[Term], *keys: str) -> list[Row]:
     terms = zip(MODEL_FEATURES, units, centres, STANDARDISED, strict=True)
-    deviations = inputs.selectExpr(*keys, *[f"{x} / {sql(unit)} - {sql(centre)} AS {z}" for x, unit, centre, z in terms])
+    deviations = [f"{name} / {sql(unit)} - {sql(centre)} AS {z}" for name, unit, centre, z in terms]
     plain = ", ".join(f"sum({z})" for z in STANDARDISED)
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(STANDARDISED, 2))
     sums = F.expr(f"array({plain}) AS deviations"), F.expr(f"array({products}) AS products")
-    return deviations.groupBy(*keys).agg(*sums).collect()
+    return inputs.selectExpr(*keys, *deviations).groupBy(*keys).agg(*sums).collect()
 
 
 def _moments(extent: Row, sums: Row) -> Moments:

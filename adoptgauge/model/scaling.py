@@ -35,9 +35,10 @@ class Scaler:
         varies = ~constant & (deviations * moments.units > 0)
         inverse = np.divide(1, deviations, out=np.zeros(len(deviations)), where=varies)
         upper = np.clip(np.triu(moments.scatter / moments.n_rows * np.outer(inverse, inverse), 1), -1, 1)
+        covariance = upper + upper.T + np.diag(varies)
         means = np.where(constant, moments.least, moments.means * moments.units)
         scales = np.where(varies, deviations * moments.units, 1.0)
-        return cls(moments.n_rows, means.tolist(), scales.tolist(), constant.tolist(), upper + upper.T + np.diag(varies))
+        return cls(moments.n_rows, means.tolist(), scales.tolist(), constant.tolist(), covariance)
 
 
 @dataclass(frozen=True)
