@@ -24,6 +24,8 @@ SECRET_PLACES = (
     "https://api.invalid/v1?access_token={}",
     "the password is {} until Monday",
     "your new key: {}",
+    "login --password {} --quiet",
+    "<secret>{}</secret>",
 )
 HARMLESS_PLACES = (
     "commit {}",
@@ -44,23 +46,26 @@ KEY_BLOCK = "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"
 
 RANDOM = ("hex", "alphanumeric", "base64")
 ISSUED = ("cloud_key", "prefixed", "web_token", "private_key")
-READABLE = ("word", "long_word", "snake_case", "camel_case", "file", "lookup", "placeholder", "filler", "timestamp")
+PASSWORDS = ("password", "memorable_password", "spaced_password")
+PROSE = ("word", "long_word", "last_word", "sentence", "timestamp")
+CODE = ("snake_case", "camel_case", "constant", "file", "address", "lookup", "placeholder", "filler")
 
 # Whether it is a secret, the shapes of its value, where it stands, and in which files.
 CASES = (
     (1, RANDOM, SECRET_PLACES, PATHS),
     (1, (*RANDOM, "uuid"), SECRET_PLACES, PATHS),
-    (1, ("password",), SECRET_PLACES, PATHS),
+    (1, PASSWORDS, SECRET_PLACES, PATHS),
     (1, ISSUED, SECRET_PLACES + NEUTRAL_PLACES, PATHS),
     (0, (*RANDOM, "uuid", "number"), HARMLESS_PLACES, PATHS + GENERATED_PATHS),
-    (0, (*RANDOM, "uuid", "number", "password"), NEUTRAL_PLACES, PATHS + GENERATED_PATHS),
-    (0, READABLE, SECRET_PLACES, PATHS),
-    (0, READABLE, NEUTRAL_PLACES + HARMLESS_PLACES, PATHS),
+    (0, (*RANDOM, "uuid", "number", *PASSWORDS), NEUTRAL_PLACES, PATHS + GENERATED_PATHS),
+    (0, PROSE, SECRET_PLACES, PATHS),
+    (0, CODE, SECRET_PLACES, PATHS),
+    (0, PROSE + CODE, NEUTRAL_PLACES + HARMLESS_PLACES, PATHS),
     (0, (*RANDOM, "password"), MAKE_BELIEVE_PLACES, SAMPLE_PATHS),
 )
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 4_500, first: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 5_000, first: int = 0) -> DataFrame:
     """Made-up rows of `value`, `before`, `after`, `path` and `is_secret`. Another `first` gives other rows."""
     shapes = _shapes()
     case = (F.col("id") % len(CASES)).cast("int")
@@ -94,25 +99,34 @@ def _shapes() -> dict[str, Column]:
     digits = F.sha2(F.col("id").cast("string"), 512)
     encoded = F.regexp_replace(F.base64(F.unhex(digits)), r"[\s=]", "")
     letters = F.regexp_replace(encoded, "[+/]", "")
+    name = F.left(F.regexp_replace(letters, r"\d", ""), 6 + _draw(20, "size"))
     size = 16 + _draw(49, "size")
     one, two, three = (_one_of(DICTIONARY, purpose) for purpose in ("one", "two", "three"))
     issuer = _one_of(("ghp_", "glpat-", "xoxb-", "sk_live_", "AIza", "npm_", "hf_"), "issuer")
     template = _one_of(("<your_{}_here>", "${{}_SECRET}", "changeme", "example-{}-123", "{{{}_token}}"), "template")
+    sign, gap, year = _one_of("!#@$%7", "sign"), _one_of(", ;=", "gap"), 10 + _draw(9_990, "year")
+    ending = F.when(_draw(2, "order") == 0, F.concat(year, sign)).otherwise(F.concat(sign, year))
     return {
         "hex": F.left(digits, size),
         "alphanumeric": F.left(letters, size),
         "base64": F.left(encoded, size),
         "uuid": F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "number": F.left(F.regexp_replace(digits, "[a-f]", ""), 6 + _draw(16, "size")),
-        "password": F.concat(F.left(letters, 6 + _draw(8, "size")), _one_of("!#@$%7", "sign"), _draw(99, "year")),
+        "password": F.concat(F.left(letters, 6 + _draw(8, "size")), sign, _draw(99, "year")),
+        "memorable_password": F.concat(F.initcap(F.left(name, F.lit(7))), ending),
+        "spaced_password": F.concat(F.left(letters, F.lit(5)), gap, F.right(letters, size - 12), sign),
         "cloud_key": F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))),
         "prefixed": F.concat(issuer, F.left(letters, size + 4)),
         "web_token": F.concat(F.lit("eyJ"), F.regexp_replace(letters, "(.{24})", "$1.")),
         "private_key": F.format_string(KEY_BLOCK, F.repeat(encoded, 8)),
         "word": F.concat(one, two),
-        "long_word": F.initcap(F.left(F.regexp_replace(letters, r"\d", ""), 6 + _draw(20, "size"))),
+        "long_word": F.initcap(name),
+        "last_word": F.concat(F.lower(name), _one_of(".!?)", "sign")),
+        "sentence": F.concat_ws(" ", F.initcap(one), F.lower(name), two),
         "snake_case": F.concat_ws("_", one, two, three),
         "camel_case": F.concat(one, F.initcap(two), F.initcap(three)),
+        "constant": F.concat(_one_of(("", "$", "%"), "sign"), F.upper(F.concat_ws("_", one, two))),
+        "address": F.format_string("https://%s.invalid/v%d/%s", one, _draw(20, "version"), two),
         "file": F.format_string("%s/%s/%s-v%d", one, two, three, _draw(20, "version")),
         "lookup": F.format_string("%s.%s(%s)", one, two, three),
         "placeholder": F.replace(template, F.lit("{}"), one),

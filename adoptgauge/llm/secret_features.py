@@ -5,22 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The four kinds of candidate. They are generous on purpose, as the forest removes the false ones.
-PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?s:.{0,16384}?)-----END [A-Z ]{0,24}PRIVATE KEY-----"
-URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s\"':/@]{4,128}+(?=@)"
-ASSIGNED_VALUE = r"(?<=[=:][ ]?[\"']?)(?!/)[^\s\"'=,;]{6,}+"
+KEY_LABEL = r"[A-Z\d ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+PASSWORD_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret)"
+ALIGNMENT = r"[ \t]{0,40}"
+ASSIGNMENT = f"(?:[=:]|=>){ALIGNMENT}"
+# A value without quotes ends at a separator, at the next parameter of an address, or at a closing tag.
+BARE_VALUE = r"(?:[^\s\"'`=,;&<]|&(?![\w-]++=)|<(?!/)){6,}+"
+PADDING = r"(?:={1,2}+(?![\w\"'+/$<{]))?"
+
+# The kinds of candidate, each of any length. They are generous on purpose, as the forest removes the false ones.
+# Most begin with a short look back, which spares ordinary words the long one.
+WHOLE_KEY = f"-----BEGIN {KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {KEY_LABEL}"
+CUT_KEY = rf"-----BEGIN {KEY_LABEL}(?:\s++[A-Za-z\d+/=]{{32,}}+)++"
+URL_PASSWORD = r"(?<=:)(?=[^\s\"':/@]{4,}+@)(?<=://[^\s:/@]{0,256}:)[^@]++"
+QUOTED_PASSWORD = "|".join(
+    rf"(?<={mark})(?<={PASSWORD_NAME}[\"']?{ALIGNMENT}:?{ASSIGNMENT}{mark})(?:[^{mark}\\\n]|\\.){{6,}}+(?={mark})"
+    for mark in "\"'"
+)
+ASSIGNED_VALUE = rf"(?<![\w,.] )(?=\S)(?<={ASSIGNMENT}[\"'`]?)(?![/>]){BARE_VALUE}"
+NAMED_PASSWORD = rf"(?<=[sd] |[>\"'])(?<={PASSWORD_NAME}(?: is [\"']?|>)|--password [\"']?){BARE_VALUE}"
 LONG_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?=[A-Za-z]*+[\d_+/-]|[A-Z]*+[a-z]++[A-Z]|A[KS]IA)[\w+/-]++(?:\.[\w+/-]{6,}+)*+"
 )
-PADDING = r"(?:={1,2}+(?![\w\"'+/$<{]))?"
-CANDIDATE = f"(?<![A-Za-z0-9])(?:{PRIVATE_KEY}|{URL_PASSWORD}|(?:{ASSIGNED_VALUE}|{LONG_TOKEN}){PADDING})"
+CANDIDATE = (
+    f"(?<![A-Za-z0-9])(?:{WHOLE_KEY}|{CUT_KEY}|{URL_PASSWORD}|{QUOTED_PASSWORD}"
+    f"|(?:{ASSIGNED_VALUE}|{NAMED_PASSWORD}|{LONG_TOKEN}){PADDING})"
+)
 
-CHARS_BEFORE = 48
+CHARS_BEFORE = 64
 CHARS_AFTER = 32
 
 # Beginnings that issuers of credentials have published.
 ISSUER_PREFIX = r"^(?:-----BEGIN|A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|[sr]k_live_|sk-|npm_|hf_|eyJ)"
-SECRET_WORDS = "password|passwd|pass|pwd|secret|token|key|credentials?|auth|bearer|passwort|contrase.a"
+SECRET_WORDS = "pass(?:word|wd|phrase|wort)?|pwd|secret|token|key|credentials?|auth|bearer|basic|contrase.a"
 HARMLESS_WORDS = "sha\\d*|md5|hash|checksum|digest|commit|revision|etag|uuid|guid|id|integrity|version|public.?key"
 MAKE_BELIEVE_WORDS = "example|sample|dummy|fake|placeholder|replace|your|todo|xxxx|change.?me|redacted"
 SETTINGS_PATH = r"(?i)\.(?:env|ini|cfg|conf|properties|toml|ya?ml|tfvars|pem)$|config|settings|secret|credential"
@@ -60,6 +77,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         share(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         share(r"(.)(?=\1)"),
         share(r"\d"),
+        sum(value.rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s./-]")),
         share(r"[-_./:(){}<>\[\]]"),
         1 - F.length(F.regexp_replace(value, f"(?i){longest_first}", "")) / length,
         value.rlike(ISSUER_PREFIX),
@@ -67,8 +85,8 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         path.rlike(SETTINGS_PATH),
         path.rlike(SAMPLE_PATH),
         path.rlike(GENERATED_PATH),
-        before.rlike(rf"(?i)(?:{SECRET_WORDS})(?: is)?\W{{0,12}}$|://[^\s:/@]+:$"),
-        before.rlike(rf"(?i)(?<![a-z])(?:{HARMLESS_WORDS})\W{{0,12}}$"),
+        before.rlike(rf"(?i)(?:{SECRET_WORDS})(?: is)?\W*+$|://[^\s:/@]*:$"),
+        before.rlike(rf"(?i)(?<![a-z])(?:{HARMLESS_WORDS})\W*+$"),
         before.rlike(r"[=:][\s\"']*$"),
         F.concat_ws(" ", before, after).rlike(f"(?i)(?<![a-z@.])(?:{MAKE_BELIEVE_WORDS})"),
     )

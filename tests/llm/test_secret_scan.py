@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from adoptgauge.errors import MissingInputError
 from adoptgauge.llm import queries
 from adoptgauge.llm.corpus import read_table
+from adoptgauge.llm.model_store import load_model, save_model
+from adoptgauge.llm.quality import NeighbourModel
 from adoptgauge.llm.secret_examples import starter_findings
 from adoptgauge.llm.secret_features import candidate_features
-from adoptgauge.llm.secret_scan import MASK, fit_secret_forest, scan_secrets
+from adoptgauge.llm.secret_scan import MASK, SecretForest, fit_secret_forest, scan_secrets
+from tests.llm.secret_lines import HARMLESS_LINES, LEAKING_LINES
 from tests.llm.texts import ODD_TEXTS, documents, in_order, plan_of, prose, with_clutter
 
 DIGITS = hashlib.sha256(b"made up").hexdigest()
@@ -58,6 +61,19 @@ def test_false_alarms_are_candidates_that_the_forest_removes(spark, forest):
     assert all(row.n_candidates for row in scanned)
 
 
+def test_secrets_are_masked_whole_in_every_notation_and_at_any_length(spark, forest):
+    texts = [line.replace("@@", secret, 1) for line, secret in LEAKING_LINES.items()]
+    scanned = in_order(scan_secrets(documents(spark, texts + HARMLESS_LINES), forest))
+    assert [row.redacted for row in scanned] == [line.replace("@@", MASK, 1) for line in LEAKING_LINES] + HARMLESS_LINES
+
+
+def test_texts_that_open_candidates_without_end_neither_stall_nor_overflow_the_scan(spark, forest):
+    header = "-----BEGIN PRIVATE KEY-----"
+    texts = [f"{header} a b " * 5_000, header + " a-" * 100_000, 'password="' + "a " * 200_000, " " * 300_000]
+    texts += [":" * 300_000, '"' * 100_000, "x=" + "a&" * 100_000]
+    assert [row.redacted for row in in_order(scan_secrets(documents(spark, texts), forest))] == texts
+
+
 def test_findings_that_were_held_out_are_judged_rightly(spark, forest):
     features = candidate_features(*map(F.col, ("value", "before", "after", "path")))
     held_out = starter_findings(spark, 900, first=10**6).withColumn("features", features)
@@ -65,6 +81,13 @@ def test_findings_that_were_held_out_are_judged_rightly(spark, forest):
     assert held_out.agg(F.avg(right.cast("int"))).first()[0] > 0.96
 
 
+def test_a_stored_forest_is_read_back_as_a_forest_and_as_nothing_else(spark, forest, tmp_path):
+    save_model(spark, forest, f"{tmp_path}/forest")
+    assert load_model(spark, SecretForest, f"{tmp_path}/forest") == forest
+    with pytest.raises(MissingInputError, match="no whole NeighbourModel"):
+        load_model(spark, NeighbourModel, f"{tmp_path}/forest")
+
+
 def test_a_team_can_teach_it_that_a_path_decides(spark):
     reviewed = spark.range(60).selectExpr(
         "md5(string(id)) AS value",
