@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from adoptgauge.llm.arrays import let
 from adoptgauge.llm.batches import by_slices
 
+SCHEMA = "fingerprint string, layout string, unread array<string>"
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -36,81 +38,133 @@ class Turn:
         """The fields that a record must have."""
         return set() if self.optional else {self.text}
 
+    def reads(self) -> set[str]:
+        """The fields that reach the turns."""
+        return set(filter(None, (self.text, self.extra)))
+
     def turns(self, record: Column) -> Column:
         """The array of turns in a parsed record."""
-        text = _text_at(record, self.text)
-        if self.extra:
-            text = F.concat_ws("\n\n", text, F.nullif(_text_at(record, self.extra), F.lit("")))
-        turns = F.array(_turn(F.lit(self.role), text))
+        turns = F.array(_turn(F.lit(self.role), _paragraphs(record, self.text, self.extra)))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn per element of the list at a path. `aliases` renames roles; the others stay as they are."""
+    """One turn per element of the list at a path. `aliases` renames roles; the others stay as they are.
+
+    What an element has at `extra`, such as its calls of tools, follows its text, as JSON if it is nested.
+    """
 
     at: str
     role: str
     text: str
     aliases: Mapping[str, str] = field(default_factory=dict)
+    extra: str | None = None
 
     def paths(self) -> set[str]:
         """The fields that a record must have."""
         return {f"{self.at}[].{self.role}", f"{self.at}[].{self.text}"}
 
+    def reads(self) -> set[str]:
+        """The fields that reach the turns."""
+        return {f"{self.at}[].{path}" for path in (self.role, self.text, self.extra) if path}
+
     def turns(self, record: Column) -> Column:
         """The array of turns in a parsed record."""
 
         def turn(message: Column) -> Column:
             role = _text_at(message, self.role)
             renamed = [F.when(role == alias, name) for alias, name in self.aliases.items()]
-            return _turn(F.coalesce(*renamed, role), _text_at(message, self.text))
+            return _turn(F.coalesce(*renamed, role), _paragraphs(message, self.text, self.extra))
 
         return F.transform(F.try_variant_get(record, f"$.{self.at}", "array<variant>"), turn)
 
 
+@dataclass(frozen=True)
+class Exchanges:
+    """Two turns for each pair of a user's and an assistant's text in the list at a path, which may be absent."""
+
+    at: str
+
+    def paths(self) -> set[str]:
+        """The fields that a record must have."""
+        return set()
+
+    def reads(self) -> set[str]:
+        """The fields that reach the turns."""
+        return {f"{self.at}[][]"}
+
+    def turns(self, record: Column) -> Column:
+        """The array of turns in a parsed record."""
+
+        def both(pair: Column) -> Column:
+            said = [F.coalesce(F.get(pair, place), F.lit("")) for place in (0, 1)]
+            return F.array(_turn(F.lit("user"), said[0]), _turn(F.lit("assistant"), said[1]))
+
+        pairs = F.array_compact(F.try_variant_get(record, f"$.{self.at}", "array<array<string>>"))
+        return F.coalesce(F.flatten(F.transform(pairs, both)), F.array())
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where the turns of one kind of record stand, in their order."""
 
     name: str
-    parts: tuple[Turn | Messages, ...]
+    parts: tuple[Turn | Messages | Exchanges, ...]
+
+    def fits(self, paths: set[str]) -> bool:
+        """Whether a record with these `field_paths` has every field that the layout needs."""
+        return all(part.paths() <= paths for part in self.parts)
+
+    def unread(self, paths: set[str]) -> list[str]:
+        """Those of a record's `field_paths` whose values reach no turn."""
+        reads = set().union(*(part.reads() for part in self.parts))
+
+        def reaches(path: str, read: str) -> bool:
+            return path == read or path.startswith((f"{read}.", f"{read}[]")) or read.startswith(f"{path}[]")
+
+        return sorted(path for path in paths if not any(reaches(path, read) for read in reads))
 
 
 SYSTEM = Turn("system", "system", optional=True)
+HISTORY = Exchanges("history")
+INSTRUCTION = Turn("user", "instruction", "input")
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 # A record gets the first of these whose fields it has.
 LAYOUTS = (
-    Layout("content_blocks", (SYSTEM, Messages("messages", "role", "content[].text"))),
+    Layout("content_blocks", (SYSTEM, Messages("messages", "role", "content[].text", extra="tool_calls"))),
     Layout("authored_parts", (Messages("messages", "author.role", "content.parts[]"),)),
-    Layout("messages", (SYSTEM, Messages("messages", "role", "content"))),
+    Layout("messages", (SYSTEM, Messages("messages", "role", "content", extra="tool_calls"))),
     Layout("speakers", (SYSTEM, Messages("conversations", "from", "value", SPEAKERS))),
     Layout("contents", (Messages("contents", "role", "parts[].text", SPEAKERS),)),
-    Layout("instruction_output", (SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output"))),
+    Layout("instruction_output", (SYSTEM, HISTORY, INSTRUCTION, Turn("assistant", "output"))),
     Layout("instruction_response", (SYSTEM, Turn("user", "instruction", "context"), Turn("assistant", "response"))),
     Layout("prompt_completion", (SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion"))),
     Layout("prompt_response", (SYSTEM, Turn("user", "prompt"), Turn("assistant", "response"))),
     Layout("question_answer", (SYSTEM, Turn("user", "question", "context"), Turn("assistant", "answer"))),
+    Layout("query_response", (SYSTEM, HISTORY, Turn("user", "query"), Turn("assistant", "response"))),
+    # Of a pair that people have compared, the answer that they preferred is the one to learn.
+    Layout("chosen_messages", (Messages("chosen", "role", "content"),)),
+    Layout("prompt_chosen", (SYSTEM, Turn("user", "prompt"), Turn("assistant", "chosen"))),
     # Logs keep a request and its reply as records of their own.
     Layout("prompt", (SYSTEM, Turn("user", "prompt"))),
-    Layout("instruction", (SYSTEM, Turn("user", "instruction", "input"))),
+    Layout("instruction", (SYSTEM, INSTRUCTION)),
     Layout("completion", (Turn("assistant", "completion"),)),
-    Layout("choices", (Messages("choices", "message.role", "message.content"),)),
+    Layout("choices", (Messages("choices", "message.role", "message.content", extra="message.tool_calls"),)),
 )
 
 
 def recognise(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """For rows with a JSON text in `record`, add its `fingerprint`, its `layout` and its `turns` of role and text.
 
-    A role or text that is null becomes empty. A record that fits no layout keeps its row, with null layout and
-    turns; counting such rows by fingerprint shows which declarations are missing. Null and broken JSON has no
-    fingerprint either.
+    `unread` lists the record's fields that reach no turn, so that a layout which misses content does not go
+    unnoticed. A role or text that is null becomes empty. A record that fits no layout keeps its row, with null
+    layout and turns and all its fields unread. Null and broken JSON has no fingerprint and no fields.
     """
-    required = {layout.name: set().union(*(part.paths() for part in layout.parts)) for layout in layouts}
-    schema = by_slices(partial(_recognise, required=required), "fingerprint string, layout string", F.col("record"))
+    schema = by_slices(partial(_recognise, layouts=tuple(layouts)), SCHEMA, F.col("record"))
     chosen = records.withColumn("layout", schema)
-    chosen = chosen.withColumns({name: F.col("layout")[name] for name in ("fingerprint", "layout")})
+    chosen = chosen.withColumns({name: F.col("layout")[name] for name in ("fingerprint", "layout", "unread")})
 
     def mapped(record: Column) -> Column:
         turns = {layout.name: F.concat(*(part.turns(record) for part in layout.parts)) for layout in layouts}
@@ -137,28 +191,35 @@ def field_paths(value: object, path: str = "") -> Iterator[str]:
         yield path
 
 
-def _recognise(records: pa.Array, required: Mapping[str, set[str]]) -> pa.StructArray:
-    layout_of: dict[str | None, str | None] = {None: None}
+def _recognise(records: pa.Array, layouts: Sequence[Layout]) -> pa.StructArray:
+    known: dict[str, tuple[str | None, list[str]]] = {}
 
-    def fingerprint_of(record: str | None) -> str | None:
+    def schema_of(record: str | None) -> tuple[str | None, str | None, list[str]]:
         try:
             paths = set(field_paths(json.loads(record or "")))
         except (ValueError, RecursionError):
-            return None
+            return None, None, []
         fingerprint = hashlib.blake2b(json.dumps(sorted(paths)).encode(), digest_size=8).hexdigest()
-        if fingerprint not in layout_of:
-            layout_of[fingerprint] = next((name for name, needed in required.items() if needed <= paths), None)
-        return fingerprint
+        if fingerprint not in known:
+            layout = next((layout for layout in layouts if layout.fits(paths)), None)
+            known[fingerprint] = (layout.name, layout.unread(paths)) if layout else (None, sorted(paths))
+        return fingerprint, *known[fingerprint]
 
-    fingerprints = list(map(fingerprint_of, records.to_pylist()))
-    columns = [pa.array(values, pa.string()) for values in (fingerprints, [layout_of[one] for one in fingerprints])]
-    return pa.StructArray.from_arrays(columns, ["fingerprint", "layout"])
+    fields = {"fingerprint": pa.string(), "layout": pa.string(), "unread": pa.list_(pa.string())}
+    return pa.array(list(map(schema_of, records.to_pylist())), pa.struct(fields))
 
 
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
+def _paragraphs(value: Column, text: str, extra: str | None) -> Column:
+    """The texts at two paths, with an empty line between them where there are both."""
+    if extra is None:
+        return _text_at(value, text)
+    return F.array_join(F.array_remove(F.array(_text_at(value, text), _text_at(value, extra)), ""), "\n\n")
+
+
 def _text_at(value: Column, path: str) -> Column:
     """The text at a path. Past a `[]`, the texts of all elements are joined, unless a plain text stands there."""
     outer, listed, inner = path.partition("[]")

@@ -33,6 +33,9 @@ SAME_EXCHANGE = {
     "prompt_completion": {"prompt": "Hi", "completion": "Hello"},
     "prompt_response": {"prompt": "Hi", "response": "Hello"},
     "question_answer": {"question": "Hi", "answer": "Hello"},
+    "query_response": {"query": "Hi", "response": "Hello", "history": None},
+    "chosen_messages": {"prompt": "Hi", "chosen": [{"role": role, "content": text} for role, text in EXCHANGE]},
+    "prompt_chosen": {"prompt": "Hi", "chosen": "Hello", "rejected": "Go away"},
 }
 
 
@@ -46,7 +49,7 @@ def turn_rows(spark, rows):
 
 
 def test_every_layout_gives_the_same_turns(spark):
-    rows = with_clutter(records(spark, map(json.dumps, SAME_EXCHANGE.values())), "layout", "turns", "step")
+    rows = with_clutter(records(spark, map(json.dumps, SAME_EXCHANGE.values())), "layout", "turns", "step", "unread")
     recognised = recognise(rows)
     assert {row.layout: row.turns for row in recognised.collect()} == dict.fromkeys(SAME_EXCHANGE, EXCHANGE)
     assert {(row.formatted, *row.loss_spans) for row in format_chats(canonical_turns(recognised)).collect()} == {
@@ -79,6 +82,24 @@ def test_unknown_and_broken_records_keep_their_rows_until_a_layout_is_declared(s
     assert canonical_turns(recognise(rows, [forum])).select("role", "text").collect() == EXCHANGE
 
 
+def test_earlier_exchanges_and_calls_of_tools_reach_the_turns(spark):
+    call = {"role": "assistant", "content": None, "tool_calls": [{"function": {"name": "clock"}}]}
+    texts = [{"history": [["Hi", "Hello"], ["Sum?"]], "instruction": "Add", "output": "2"}, {"messages": [call]}]
+    with_history, with_call = recognise(records(spark, map(json.dumps, texts))).collect()
+    assert with_history.turns == [*EXCHANGE, ("user", "Sum?"), ("assistant", ""), ("user", "Add"), ("assistant", "2")]
+    assert with_call.turns == [("assistant", '[{"function":{"name":"clock"}}]')]
+    assert with_history.unread == with_call.unread == []
+
+
+def test_fields_that_reach_no_turn_are_reported(spark):
+    texts = [{"prompt": "Hi", "reply": {"body": "Hello"}}, SAME_EXCHANGE["content_blocks"], {"b": 1, "a": [2]}]
+    assert [(row.layout, row.unread) for row in recognise(records(spark, map(json.dumps, texts))).collect()] == [
+        ("prompt", ["reply.body"]),
+        ("content_blocks", ["messages[].content[].type"]),
+        (None, ["a[]", "b"]),
+    ]
+
+
 def test_optional_fields_and_nulls(spark):
     record = {"system": "Be brief", "instruction": "Add", "input": "1 + 1", "output": None}
     turns = recognise(records(spark, [json.dumps(record)])).first().turns
