@@ -102,6 +102,17 @@ proprietary     unauthori[sz]ed copying of this file via any MEDIUM is strictly
 proprietary     no part of this (publication|book|work|document) may be REPRODUCED
 """
 
+# Headers that reserve all rights only to grant them in the next sentence. They suppress the reservation.
+GRANTS = """
+bsd             all rights RESERVED REDISTRIBUTION and use in source and binary forms
+bsd             all rights RESERVED use of this source code is GOVERNED by a bsd style <lic>
+bsd             all rights RESERVED this source code is licensed under the BSD style <lic>
+mit             all rights RESERVED use of this source code is GOVERNED by an? mit style <lic>
+mit             all rights RESERVED (this source code is )?licensed under the MIT <lic>
+apache-2.0      all rights RESERVED licensed under the APACHE <lic> version 2 0
+apache-2.0      all rights RESERVED SPDX license identifier apache 2 0
+"""
+
 # Names, identifiers and addresses that also give the version or the variant.
 VERSIONS = """
 apache-1.0      APACHE (software )?(<lic> )?<v>1 0
@@ -326,6 +337,7 @@ proprietary     end user <lic> AGREEMENT
 HINTS = """
 unknown         LICENSED under( the)? [^ ]+
 unknown         (released|distributed|published|available) UNDER (the|an?)( [^ ]+){1,6}? LICENSE
+unknown         (released|distributed|published|available) UNDER (the|an?)( [^ ]+){1,6}? LICENCE
 unknown         SPDX license identifier [^ ]+
 unknown         see the (file )?LICENSE( file| txt| md)? for (more )?(details|information)
 non-commercial  (for|only) non COMMERCIAL (use|purposes)
@@ -354,6 +366,7 @@ def _commons(versions: tuple[str, ...]) -> str:
 
 RULES = (
     *parse_rules(Priority.WORDING, WORDINGS),
+    *parse_rules(Priority.WORDING, GRANTS),
     *parse_rules(Priority.VERSION, VERSIONS),
     *parse_rules(Priority.VERSION, _commons(COMMONS_VERSIONS)),
     *parse_rules(Priority.FAMILY, FAMILIES),

@@ -26,6 +26,11 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0"],
     "https://creativecommons.org/licenses/by-nc-sa/3.0/": ["cc-by-nc-sa-3.0"],
     "Creative Commons Attribution-ShareAlike": ["cc-by-sa"],
+    "(c) 2031 A. Author. All rights reserved.": ["proprietary"],
+    "All rights reserved.\n// Use of this source code is governed by a BSD-style license": ["bsd"],
+    "All Rights Reserved.\n#\n# Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+    "All rights reserved. Licensed under the MIT License. Photos: all rights reserved.": ["mit", "proprietary"],
+    "Published under the Frobnicator Licence": ["unknown"],
     " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted": ["bsd"],
     "Tous droits réservés.": ["proprietary"],
     "Distributed under the Frobnicator License": ["unknown"],
