@@ -3,10 +3,15 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the corpus, which
 also holds the tables `labels` and `benchmark`. All but the last return the columns that they were given. Null
 texts count as empty, and no documents give no documents.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,8 @@ from adoptgauge.llm.decontamination import mark_contamination
 from adoptgauge.llm.jaccard_join import keep_one_per_class
 from adoptgauge.llm.secret_examples import starter_findings
 from adoptgauge.llm.secret_scan import fit_secret_forest, scan_secrets
+from adoptgauge.session import build_session
+from adoptgauge.sources import files
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,6 +83,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run all stages on a corpus, and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(argv)
+    spark = spark or build_session("corpus pipeline")
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    run(spark, options.corpus).write.parquet(options.output)
+
+
 def _with_row(docs: DataFrame) -> DataFrame:
     """`text`, and all columns inside `row`, where those that an operator adds cannot replace them."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

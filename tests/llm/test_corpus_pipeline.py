@@ -51,13 +51,19 @@ def test_each_stage_does_its_own_work_and_keeps_the_columns(spark, corpus):
     assert all(row.n_chars == (row.text and len(row.text)) and row.score == "score" for row in rows)
 
 
-def test_a_run_ends_in_tokens_of_the_redacted_texts(spark, corpus):
-    tokens = corpus_pipeline.run(spark, corpus)
+def test_a_run_ends_in_tokens_of_the_redacted_texts(spark, corpus, tmp_path):
+    corpus_pipeline.main([corpus, f"{tmp_path}/tokens"], spark)
+    tokens = spark.read.parquet(f"{tmp_path}/tokens")
     rows = in_order(tokens.withColumn("text", ByteBpe(spark).decode(F.col("token_ids")).cast("string")))
     assert {row.doc_id: row.text for row in rows} == CLEAN | KEPT | {44: KEPT[44].replace(SECRET, MASK), 45: ""}
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_a_run_refuses_an_output_that_exists_before_it_starts(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([f"{tmp_path}/no corpus", str(tmp_path)], spark)
+
+
 def test_no_documents_pass_through_every_stage(spark, corpus):
     nothing = read_table(spark, corpus, "documents").limit(0)
     assert all(stage(spark, nothing, corpus).isEmpty() for _, stage in corpus_pipeline.STAGES)
