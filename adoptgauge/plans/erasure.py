@@ -1,7 +1,7 @@
-"""Erasing customers from every stored day.
+"""Erasing customers from every stored day, from the registers and from the extract.
 
-Replacing a day is not atomic, so the rows that stay are first copied aside. A day that a stop has torn is
-restored from that copy when the erasure is run again, and the copy is emptied once all days are in place.
+Replacing a folder is not atomic, so the rows that stay are first copied aside. A folder that a stop has torn is
+restored from that copy when the erasure is run again, and the copy is emptied once everything is in place.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptgauge.frames import cached, greatest_row, in_parallel, small_frame, stack
 from adoptgauge.functions.text import is_present
 from adoptgauge.operators.periods import distinct_days
+from adoptgauge.plans import upkeep
 from adoptgauge.schemas import DATE, LONG, RAW_TABLES, TEXT, schema_of
 from adoptgauge.sources import files
+from adoptgauge.sources.catalog import EXTRACT
 from adoptgauge.sources.day_table import DayTable
 from adoptgauge.sources.merge_table import MergeTable
 from adoptgauge.sources.store import ACCEPTED, QUARANTINED, Store
@@ -34,17 +36,22 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _Holder:
+class _Days:
     """A day table with customers' rows, the name under which it is accounted for, and the place of its copy."""
 
     name: str
     table: DayTable
     spare: str
 
+    def customers(self) -> DataFrame | None:
+        """`customer_id` and `dt` of every stored row, if there are any days."""
+        columns = ("customer_id", f"{self.table.day_column} AS dt")
+        return self.table.read_present().selectExpr(*columns) if self.table.present() else None
+
     def recover(self) -> None:
         """Put back the days that a stopped erasure has torn."""
         if files.exists(self.table.spark, f"{self.spare}/{files.FINISHED_MARKER}"):
-            if copied := distinct_days(self._copy()):
+            if copied := distinct_days(self._copy().selectExpr(f"{self.table.day_column} AS dt")):
                 self._put_back(sorted(set(copied).difference(self.table.finished(copied))))
 
     def erase(self, ids: DataFrame, days: Sequence[date]) -> None:
@@ -65,21 +72,66 @@ class _Holder:
         small_frame(self.table.spark, [], self.table.schema).write.parquet(self.spare, mode="overwrite")
 
 
+@dataclass(frozen=True)
+class _Folder:
+    """The same for a Parquet folder that is not kept by day, such as one merge of a register."""
+
+    name: str
+    spark: SparkSession
+    folder: str
+    spare: str
+
+    def customers(self) -> DataFrame | None:
+        """`customer_id` of every stored row and a null `dt`, if there are any files."""
+        if not files.exists(self.spark, f"{self.folder}/*.parquet"):
+            return None
+        return self.spark.read.parquet(self.folder).selectExpr("customer_id", "date(NULL) AS dt")
+
+    def recover(self) -> None:
+        """Put the folder back if a stopped erasure has torn it."""
+        if self._is_finished(self.spare):
+            if not self._is_finished(self.folder):
+                self._replace(self.folder, self.spark.read.parquet(self.spare))
+            self._empty(self.spare)
+
+    def erase(self, ids: DataFrame, days: Sequence[None]) -> None:
+        """Write the folder again without the ids. What a stopped writer left is emptied."""
+        if not self._is_finished(self.folder):
+            self._empty(self.folder)
+            return
+        rows = self.spark.read.parquet(self.folder)
+        self._replace(self.spare, rows.join(ids, "customer_id", "left_anti").select(rows.columns))
+        self._replace(self.folder, self.spark.read.parquet(self.spare))
+        self._empty(self.spare)
+
+    def _is_finished(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{files.FINISHED_MARKER}")
+
+    def _replace(self, folder: str, rows: DataFrame) -> None:
+        rows.write.parquet(folder, mode="overwrite")
+        files.create_files(self.spark, [f"{folder}/{files.FINISHED_MARKER}"])
+
+    def _empty(self, folder: str) -> None:
+        nothing = small_frame(self.spark, [], schema_of(customer_id=TEXT))
+        nothing.write.options(**files.WITHOUT_MARKER).parquet(folder, mode="overwrite")
+
+
 def erase_customers(store: Store, ids: DataFrame) -> DataFrame:
-    """Remove the rows of any number of `customer_id`s from all day tables, and return the stored record of it.
+    """Remove the rows of any number of `customer_id`s from the store's tables, and return the stored record of it.
 
-    Days without such a row stay untouched. The record counts rows per table and day, and holds no id. It is
-    filed under a digest of the list, so running the same list again finishes the same erasure or changes nothing.
+    Folders without such a row stay untouched. The record counts rows per table and day, and holds no id. The
+    extract and the registers have no day, and a register counts with its superseded folders. The record is filed
+    under a digest of the list, so running the same list again finishes the same erasure or changes nothing.
+    Finish a stopped erasure before any other job writes to the store.
 
-    The senders' files, registers, streams and reports are not kept by day. A warning names those that are there,
-    for their owners to remove or build again.
+    The senders' files, the streams and any other folders are left to their owners. A warning names them.
     """
     holders = _holders(store)
     in_parallel(store.spark, [holder.recover for holder in holders])
     with cached(ids.where(is_present("customer_id")).select("customer_id").distinct()) as listed:
         digest = listed.agg(F.expr("hex(coalesce(bit_xor(xxhash64(customer_id)), 0))")).first()[0]
         record = MergeTable(store.spark, store.path(f"erasures/records/{digest}"), RECORD, _fullest, max_changes=0)
-        counts = _counts([holder for holder in holders if holder.table.present()], listed).collect()
+        counts = _counts(holders, listed).collect()
         if record.version() < 0 or any(row.rows_erased for row in counts):
             record.merge(small_frame(store.spark, [row[: len(RECORD)] for row in counts], RECORD))
         affected = [(holder, [row.dt for row in counts if holder.spare in row.holders]) for holder in holders]
@@ -91,23 +143,35 @@ def erase_customers(store: Store, ids: DataFrame) -> DataFrame:
     return record.read()
 
 
-def _holders(store: Store) -> list[_Holder]:
+def _holders(store: Store) -> list[_Days | _Folder]:
+    def inside(folder: str) -> str:
+        return folder.removeprefix(f"{store.root}/")
+
+    def spare(path: str) -> str:
+        return store.path(f"erasures/kept/{path}")
+
     tables = [(name, store.curated(name, outcome)) for name in RAW_TABLES for outcome in (ACCEPTED, QUARANTINED)]
     tables += [(name, table) for name, table in vars(store).items() if isinstance(table, DayTable)]
-    return [
-        _Holder(name, table, store.path("erasures/kept" + table.root.removeprefix(store.root)))
-        for name, table in tables
-        if "customer_id" in table.schema.names
-    ]
+    tables.append(("trades_without_order", upkeep.trades_without_order(store)))
+    days = [_Days(name, table, spare(inside(table.root))) for name, table in tables]
+
+    paths = {EXTRACT}
+    for register in (upkeep.segment_register, upkeep.customer_register, upkeep.order_register):
+        name = inside(register(store).root)
+        # A folder that a stopped erasure was replacing may be left only as its copy.
+        merges = [folder for base in (store.path, spare) for folder in files.find(store.spark, f"{base(name)}/*-*")]
+        paths.update(f"{name}/{folder.rsplit('/', 1)[-1]}" for folder in merges)
+    folders = [_Folder(path.split("/")[0], store.spark, store.path(path), spare(path)) for path in sorted(paths)]
+    return [holder for holder in days if "customer_id" in holder.table.schema.names] + folders
 
 
-def _counts(holders: Sequence[_Holder], ids: DataFrame) -> DataFrame:
+def _counts(holders: Sequence[_Days | _Folder], ids: DataFrame) -> DataFrame:
     """The `RECORD` of what erasing would do, and which `holders` of each table and day have rows to erase."""
     columns = ("customer_id", "dt", "table_name", "holder")
     rows = [small_frame(ids.sparkSession, [], schema_of(customer_id=TEXT, dt=DATE, table_name=TEXT, holder=TEXT))]
     for holder in holders:
-        labels = {"table_name": F.lit(holder.name), "holder": F.lit(holder.spare)}
-        rows.append(holder.table.read_present().withColumns(labels).select(*columns))
+        if (customers := holder.customers()) is not None:
+            rows.append(customers.withColumns({"table_name": F.lit(holder.name), "holder": F.lit(holder.spare)}))
     tally = stack(rows).groupBy(*columns).count().join(ids.withColumn("listed", F.lit(True)), "customer_id", "left")
     return tally.groupBy("table_name", "dt").agg(
         F.expr("sum(count) AS rows_before"),

@@ -12,6 +12,8 @@ from adoptgauge.sources.day_table import DayTable
 from adoptgauge.sources.files import CSV_DIALECT, qualified
 from adoptgauge.sources.store import Store
 
+EXTRACT = "segments_extract"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -50,7 +52,7 @@ class Catalog:
 
     def export_segments(self) -> DataFrame:
         """Store the whole view as typed Parquet, for BI tools that import their data, and return it."""
-        return self.store.save_report("segments_extract", self.store.spark.table(self.segments_view))
+        return self.store.save_report(EXTRACT, self.store.spark.table(self.segments_view))
 
     def preview_segments(self, n_rows: int) -> DataFrame:
         """The view's first rows that name a customer, newest day first. Days that cannot be among them are not read."""

@@ -97,7 +97,7 @@ class DayTable:
 
     def discard(self, day: date) -> None:
         """Replace a day with no rows, and leave it unfinished."""
-        options = {**files.write_options(self.file_format), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        options = {**files.write_options(self.file_format), **files.WITHOUT_MARKER}
         nothing = small_frame(self.spark, [], self.schema).drop(self.day_column)
         nothing.write.save(self.folder(day), self.file_format, "overwrite", **options)
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from adoptgauge.frames import small_frame
 
 FINISHED_MARKER = "_SUCCESS"
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 ANY_DAY = "????-??-??"
 HADOOP_PATH = "org.apache.hadoop.fs.Path"
 FILES_AT_ONCE = 8

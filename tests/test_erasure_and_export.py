@@ -9,8 +9,11 @@ import pytest
 
 from adoptgauge.cli import main
 from adoptgauge.days import DayRange
-from adoptgauge.plans import upkeep
+from adoptgauge.frames import small_frame
+from adoptgauge.plans import erasure, upkeep
 from adoptgauge.plans.erasure import erase_customers
+from adoptgauge.schemas import RAW_TABLES
+from adoptgauge.sources.catalog import EXTRACT
 from adoptgauge.sources.day_table import DayTable
 from adoptgauge.sources.files import create_files
 from tests.compare import rows_of
@@ -69,10 +72,51 @@ def test_an_erasure_that_stops_while_replacing_a_day_loses_no_other_row(spark, f
     assert staying(filled) == sorted(STAYING, key=repr) and "leaver" not in ids_in_any_file(filled)
 
 
+def test_erasure_reaches_the_extract_and_the_registers_with_their_superseded_folders(spark, filled, caplog):
+    for day in (1, 3):
+        upkeep.merge_segments(filled, filled.segments.require([march(day)]))
+    orders = [("leaver", "o1"), ("leaver", None), ("stayer", "o2"), ("stayer", None)]
+    trades = [(name, "2024-03-01", order, "fund", "1", "app", march(1)) for name, order in orders]
+    upkeep.merge_trades(filled, small_frame(spark, trades, RAW_TABLES["trades"].delivered))
+    filled.save_report(EXTRACT, filled.segments.read())
+
+    record = erase_customers(filled, listed(spark, "leaver"))
+    assert rows_of(record.where("table_name NOT IN ('features', 'segments')")) == [
+        ("current_segments", None, 8, 2, 1, 6),
+        ("orders", None, 2, 1, 1, 1),
+        ("segments_extract", None, 9, 3, 1, 6),
+        ("trades_without_order", march(1), 2, 1, 1, 1),
+    ]
+    assert "leaver" not in ids_in_any_file(filled) and "may still hold" not in caplog.text
+    current = upkeep.segment_register(filled).read().select("customer_id", "last_dt")
+    assert dict(current.collect()) == {"LEAVER": march(1), "leaver ": march(1), "stayer": march(3)}
+
+    erased = files_below(filled.root)
+    erase_customers(filled, listed(spark, "leaver"))
+    assert files_below(filled.root) == erased
+
+
+def test_an_erasure_that_stops_while_replacing_a_register_loses_no_other_row(spark, store, monkeypatch):
+    def tear_and_stop(holder, folder, rows):
+        if folder == holder.folder:
+            holder._empty(folder)
+            raise RuntimeError("made-up failure")
+        replace(holder, folder, rows)
+
+    replace = erasure._Folder._replace
+    upkeep.merge_segments(store, segment_rows(spark, [(name, 1, 0, march(1)) for name in ("leaver", "stayer")]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(erasure._Folder, "_replace", tear_and_stop)
+        erase_customers(store, listed(spark, "leaver"))
+    assert rows_of(erase_customers(store, listed(spark, "leaver"))) == [("current_segments", None, 2, 1, 1, 1)]
+    assert rows_of(upkeep.segment_register(store).read()) == [("stayer", 1, 0, march(1), march(1))]
+    assert ids_in_any_file(store) == {"stayer"}
+
+
 def test_folders_that_an_erasure_cannot_reach_are_named(spark, filled, caplog):
-    upkeep.merge_segments(filled, filled.segments.read())
+    create_files(spark, [f"{filled.landing.root}/ingest_date=2024-03-01/statements.csv"], "customer_id,delivery_mode")
     erase_customers(filled, listed(spark, "unknown"))
-    assert "may still hold erased customers: current_segments" in caplog.text
+    assert "may still hold erased customers: landing" in caplog.text
 
 
 def test_a_day_is_exported_alone_against_the_last_day_that_had_customers(spark, store):
