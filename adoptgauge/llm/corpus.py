@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptgauge.frames import broadcast_if_small
+from adoptgauge.frames import broadcast_if_small, narrowed
 from adoptgauge.session import session_settings
 from adoptgauge.sources.scratch import scratch_folder
 
@@ -33,6 +33,11 @@ def written(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def looked_up(wanted: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a `written` table with far more `rows`. While its keys can be broadcast, only their rows are shuffled."""
+    return wanted.join(narrowed(rows, wanted.select(keys), wanted.count()), keys)
+
+
 def whole_text() -> Column:
     """A row's text, empty where it is null."""
     return F.coalesce("text", F.lit(""))

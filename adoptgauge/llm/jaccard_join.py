@@ -1,11 +1,13 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles, with Bayesian candidate pruning.
 
 1. Documents with the same shingle set collapse into one representative.
-2. Representatives that share a MinHash band form a bucket. A large bucket is dealt into blocks, and each two
-   blocks make a *tile*, so a task's work is bounded however many near copies there are.
-3. In each tile, signatures are compared band by band, and a pair is dropped once it has become too improbable
+2. Representatives that share a MinHash band form a bucket. The near copies in large buckets are gathered into
+   crowds, whose members are not compared with each other.
+3. A large bucket is dealt into blocks, and each two blocks make a *tile*, so a task's work is bounded. Two blocks
+   of the bucket's largest crowd make none.
+4. In each tile, signatures are compared band by band, and a pair is dropped once it has become too improbable
    that it reaches the threshold (Satuluri and Parthasarathy, 2012). Only signatures travel for this.
-4. Members with a surviving pair fetch their texts, and those pairs are verified exactly.
+5. Members with a surviving pair fetch their texts, and those pairs are verified exactly.
 
 Pairs never leave a task. A tile reports each member's number of links and one edge that keeps it connected.
 """
@@ -18,13 +20,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adoptgauge.frames import greatest_row
 from adoptgauge.llm import hashing, minhash
 from adoptgauge.llm.batches import by_slices, cuts, lists, slices
 from adoptgauge.llm.components import component_roots, local_roots
-from adoptgauge.llm.corpus import versioned, written
+from adoptgauge.llm.corpus import looked_up, versioned, written
+from adoptgauge.llm.crowds import BUCKET, MEMBER, Shape, cliques, crowd_links, find_crowds, stars
 from adoptgauge.llm.minhash import Similarity
 
 # A bucket gets as many blocks as it takes to keep the average block within both of these.
@@ -32,7 +36,7 @@ BLOCK_MEMBERS = 1_024
 BLOCK_SHINGLES = 1_000_000
 PAIRS_AT_ONCE = 1 << 20
 
-TILE = ("band", "key", "low_block", "high_block")
+TILE = (*BUCKET, "low_block", "high_block")
 SKETCH = "set_key binary, n_shingles long, signature array<long>"
 LINKS = "node long, version int, root long, n_links long"
 
@@ -45,6 +49,23 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     other. Repeated rows count once. Different texts under one id each keep their links, which all count for
     that id. Rows without an id take no part.
     """
+    return _classes(docs, similarity, cliques)
+
+
+def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The document with the smallest id of each class, once. Rows without an id cannot be judged, and stay.
+
+    No links are counted for this, so the near copies of one original cost no more than their number.
+    """
+    keepers = _classes(docs, similarity, stars).where("doc_id = class_id").select("doc_id")
+    kept = docs.join(written(keepers, "class_keepers"), "doc_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    once = kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
+    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+
+
+def _classes(docs: DataFrame, similarity: Similarity, shape: Shape) -> DataFrame:
+    """`jaccard_classes` with crowds of this shape. All pairs in a crowd count as links, which is true of cliques."""
     texts = versioned(docs).where(F.col("doc_id").isNotNull())
     sketch = by_slices(partial(_sketch, similarity=similarity), SKETCH, F.col("text"))
     sketched = texts.select("doc_id", "version", sketch.alias("sketch")).select("doc_id", "version", "sketch.*")
@@ -53,10 +74,16 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     collapsed = sketches.groupBy("set_key").agg(first, F.count("*").alias("copies"))
     sets = written(collapsed.select("set_key", "copies", "first.*"), "shingle_sets")
 
-    tiles = _tiles(sets)
+    buckets = written(_sizes(_banded(sets), *BUCKET).where("n_members > 1"), "minhash_buckets")
+    crowded = buckets.where(_n_blocks(F.col("n_members"), F.col("n_shingles")) > 1)
+    crowds = find_crowds(looked_up(crowded.select(BUCKET), _banded(sets), BUCKET), texts, similarity, shape)
+    sets = sets.join(crowds, MEMBER, "left")
+
+    tiles = _tiles(sets, buckets)
     plausible = _by_tile(tiles).mapInArrow(partial(_plausible_members, similarity=similarity), tiles.schema)
-    with_texts = written(plausible, "plausible_members").join(texts, ["doc_id", "version"])
+    with_texts = written(plausible, "plausible_members").join(texts, MEMBER)
     links = written(_by_tile(with_texts).mapInArrow(partial(_links, similarity=similarity), LINKS), "tile_links")
+    links = links.unionByName(crowd_links(sets))
 
     linked = links.groupBy("node", "version").agg(F.sum("n_links").alias("n_links"))
     per_set = sets.withColumnRenamed("doc_id", "node").join(linked, ["node", "version"], "left")
@@ -71,27 +98,42 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     return classes.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"), "n_links")
 
 
-def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the smallest id of each class, once. Rows without an id cannot be judged, and stay."""
-    keepers = jaccard_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
-    kept = docs.join(written(keepers, "class_keepers"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    once = kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
-    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+def _banded(sets: DataFrame, *also: str) -> DataFrame:
+    return sets.select(*MEMBER, "n_shingles", *also, F.posexplode("signature").alias(*BUCKET))
+
 
+def _sizes(banded: DataFrame, *keys: str) -> DataFrame:
+    return banded.groupBy(*keys).agg(F.count("*").alias("n_members"), F.sum("n_shingles").alias("n_shingles"))
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """One row per tile and member. A set that is alone in a bucket is in no tile of it."""
-    banded = sets.select("doc_id", "version", "n_shingles", F.posexplode("signature").alias("band", "key"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = banded.groupBy("band", "key").agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
-    buckets = written(sizes.where("n_members > 1").drop("n_members"), "minhash_buckets")
-    members = banded.drop("n_shingles").join(buckets, ["band", "key"])
-    members = members.join(sets.select("doc_id", "version", "copies", "signature"), ["doc_id", "version"])
-    members = members.withColumn("block", F.pmod(F.hash("doc_id"), "n_blocks"))
-    members = members.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+
+def _n_blocks(n_members: Column, n_shingles: Column) -> Column:
+    return F.ceil(F.greatest(n_members / BLOCK_MEMBERS, n_shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _layouts(sets: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each bucket's largest crowd as `inner`, with the number of blocks for it and for the other members.
+
+    A bucket that one crowd fills has nothing left to compare, and no row.
+    """
+    crowds = _sizes(_banded(sets.where(F.col("crowd").isNotNull()), "crowd"), *BUCKET, "crowd")
+    largest = greatest_row(crowds, BUCKET, ["n_members", "n_shingles", "crowd"])
+    split = buckets.join(largest.toDF(*BUCKET, "inner_members", "inner_shingles", "inner"), BUCKET, "left")
+    members, shingles = F.zeroifnull("inner_members"), F.zeroifnull("inner_shingles")
+    n_outer = _n_blocks(F.col("n_members") - members, F.col("n_shingles") - shingles)
+    layouts = split.select(*BUCKET, "inner", _n_blocks(members, shingles).alias("n_inner"), n_outer.alias("n_outer"))
+    return written(layouts.where("n_outer > 0"), "bucket_layouts")
+
+
+def _tiles(sets: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One row per tile and member. The outer blocks of a bucket come first and face all; inner ones face only them."""
+    members = _banded(sets).drop("n_shingles").join(_layouts(sets, buckets), BUCKET)
+    members = members.join(sets.select(*MEMBER, "copies", "crowd", "signature"), MEMBER)
+    is_inner, n_outer, draw = F.col("crowd") == F.col("inner"), F.col("n_outer"), F.hash("doc_id")
+    block = F.when(is_inner, n_outer + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, n_outer))
+    n_faced = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
+    members = members.withColumn("block", block).withColumn("facing", F.explode(F.sequence(F.lit(0), n_faced - 1)))
     blocks = {"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")}
-    return members.withColumns(blocks).drop("facing", "n_blocks")
+    return members.withColumns(blocks).drop("facing", "inner", "n_inner", "n_outer")
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
@@ -137,7 +179,8 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
 def _plausible_pairs(members: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the pairs that survive pruning, a bounded number at a time.
 
-    A tile of one block pairs each member with those after it, and one of two blocks pairs across them.
+    A tile of one block pairs each member with those after it, and one of two blocks pairs across them. Pairs
+    within a crowd are counted already.
     """
     band, low, high = (members[name].to_numpy() for name in ("band", "low_block", "high_block"))
     rows = np.arange(len(members))
@@ -145,9 +188,12 @@ def _plausible_pairs(members: pa.RecordBatch, similarity: Similarity) -> Iterato
     n_partners = _group_ends(members, *TILE) - first_partner
     keys = np.ascontiguousarray(members["signature"].flatten().to_numpy().reshape(len(members), -1).T)
     least_matches = similarity.least_matches()
+    numbered = members["crowd"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    crowd = np.where(numbered < 0, -1 - rows, numbered)
     for part in cuts(n_partners, PAIRS_AT_ONCE):
         left, right = np.repeat(rows[part], n_partners[part]), hashing.ranges(first_partner[part], n_partners[part])
-        left, right = minhash.prune(keys, left, right, band, least_matches)
+        apart = crowd[left] != crowd[right]
+        left, right = minhash.prune(keys, left[apart], right[apart], band, least_matches)
         if len(left):
             yield left, right
 

@@ -56,6 +56,46 @@ def test_links_and_classes_are_exact_in_a_group_that_fills_many_tiles(spark, mon
         assert in_order(jaccard_classes(documents(spark, texts))) == brute_force(texts)
 
 
+def test_links_and_keepers_are_exact_within_between_and_around_crowds(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 16)
+    first = prose(5, 300)
+    second = first[:275] + prose(6, 25)
+    texts = [edited(words, 1 + seed % 2, seed) for words in (first, second) for seed in range(70)]
+    texts += [edited(first, 3 + seed % 6, seed) for seed in range(100, 130)] + texts[:10]
+    random.Random(0).shuffle(texts)
+    docs, expected = documents(spark, texts).union(documents(spark, texts[:20])), brute_force(texts)
+    assert in_order(jaccard_classes(docs)) == expected
+    assert [row.doc_id for row in in_order(keep_one_per_class(docs))] == sorted({name for _, name, _ in expected})
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """For each join of a test, how many rows were dealt into tiles."""
+
+    def counted_tiles(*tables):
+        tiles = make_tiles(*tables)
+        n_rows.append(tiles.count())
+        return tiles
+
+    make_tiles, n_rows = jaccard_join._tiles, []
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    return n_rows
+
+
+def test_a_flood_of_close_copies_is_linked_without_being_paired(spark, tile_rows):
+    words, size = prose(7, 200), 3_000
+    classes = jaccard_classes(documents(spark, [edited(words, 1, seed) for seed in range(size)]))
+    assert in_order(classes) == [(doc_id, 0, size - 1) for doc_id in range(size)]
+    assert tile_rows == [0]
+
+
+def test_a_flood_of_copies_that_resemble_only_their_original_is_dropped_without_being_paired(spark, tile_rows):
+    words = prose(8, 200)
+    texts = [edited(words, 3, seed) for seed in range(4_000)] + [" ".join(words), "something else"]
+    assert [row.doc_id for row in in_order(keep_one_per_class(documents(spark, texts)))] == [0, 4_001]
+    assert tile_rows == [0]
+
+
 def test_one_document_per_class_stays_whatever_its_id_and_columns(spark):
     docs = documents(spark, ["a b", "a b", "a b", "a b", "a b", "c", "d"], [None, None, 4, 4, 9, 5, 5])
     kept = in_order(keep_one_per_class(with_clutter(docs, "class_id", "row", "place")))
