@@ -75,8 +75,40 @@ def training_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     Only the labels 0 and 1 count, and an id that carries both is left out. The sample is drawn from the ids
     alone, so no text is shuffled for it.
     """
-    usable = labels.where(F.col(label).isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.avg(label).alias("label"))
-    present = usable.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = _usable_labels(labels, label).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(broadcast_if_small(sample, max_examples), "doc_id")
     return examples.select("text", F.col("label").cast("int"))
+
+
+def text_draw() -> Column:
+    """`draw`, a number that all copies of a text share and that puts texts in a repeatable random order."""
+    return F.xxhash64(whole_text()).alias("draw")
+
+
+def distinct_examples(examples: DataFrame, max_examples: int) -> DataFrame:
+    """`text` and `label` of a repeatable sample of at most `max_examples` different texts.
+
+    Only the labels 0 and 1 count. A text gets the label of most of its copies, and is left out on a tie. The sample
+    is drawn from hashes, so only its own texts are shuffled. A null text is empty.
+    """
+    usable = examples.where(F.col("label").isin(0, 1))
+    return _sample_texts(usable, usable.select(text_draw(), "label"), max_examples)
+
+
+def distinct_training_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """The `distinct_examples` of all ids that `training_examples` draws from, so copies crowd no other text out."""
+    votes = docs.select("doc_id", text_draw()).join(_usable_labels(labels, label), "doc_id")
+    return written(_sample_texts(docs, votes, max_examples), "examples")
+
+
+def _usable_labels(labels: DataFrame, label: str) -> DataFrame:
+    usable = labels.where(F.col(label).isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    return usable.where(F.col("label").isin(0, 1))
+
+
+def _sample_texts(texts: DataFrame, votes: DataFrame, max_examples: int) -> DataFrame:
+    decided = votes.groupBy("draw").agg(F.avg("label").alias("label")).where(F.col("label") != 0.5)
+    sample = broadcast_if_small(decided.orderBy("draw").limit(max_examples), max_examples)
+    copies = texts.select(text_draw(), whole_text().alias("text")).join(sample, "draw")
+    return copies.select("text", F.round("label").cast("int").alias("label")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adoptgauge.llm import quality, toxicity
 from adoptgauge.llm.byte_bpe import PACKED_ID, ByteBpe
-from adoptgauge.llm.corpus import held_out, read_table, training_examples
+from adoptgauge.llm.corpus import distinct_training_examples, held_out, read_table, training_examples
 from adoptgauge.llm.decontamination import mark_contamination
 from adoptgauge.llm.jaccard_join import jaccard_classes
 from adoptgauge.llm.licenses import scan_licenses
@@ -67,7 +67,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from the labelled ones that are not held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    machine = toxicity.fit_toxicity(training_examples(docs, labels, "toxic", toxicity.MAX_EXAMPLES))
+    machine = toxicity.fit_toxicity(distinct_training_examples(docs, labels, "toxic", toxicity.MAX_EXAMPLES))
     return _predictions(toxicity.score_toxicity(docs, machine), toxicity.THRESHOLD)
 
 

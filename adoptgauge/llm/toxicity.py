@@ -6,22 +6,26 @@ score. So an insult can count only beside the mention of a group, which weights
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptgauge.llm import hashing
-from adoptgauge.llm.batches import by_slices, labelled_matrix, lists
-from adoptgauge.llm.corpus import written
+from adoptgauge.llm.batches import by_slices
+from adoptgauge.llm.corpus import distinct_examples, text_draw
 from adoptgauge.llm.hashing import ALPHANUMERIC, Words
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
+# Every term is hashed to one slot of a table this wide, so no term has to compete for a place in the model.
+SLOT_BITS = 20
+N_SLOTS = 1 << SLOT_BITS
 # A longer word also counts as its first bytes, so that its inflections share what is learned.
 STEM_BYTES = (4, 5, 6, 7)
 # A term has the value 1 when it occurs once in this many words, and never more than the greatest value.
@@ -29,19 +33,25 @@ WORDS_PER_UNIT = 100
 GREATEST_VALUE = 2.0
 # A term that does not lean towards toxic texts counts as having these log odds, so its weight is dear but possible.
 LEAST_LOG_ODDS = 0.1
+# A term's factors cost more in proportion as it falls short of this share of a batch's texts or this many examples.
+COMMON_SHARE = 0.1
+COMMON_TEXTS = 10
+# Factors are not shrunk below this size, because they could never grow again once all of them were zero.
+LEAST_FACTOR = 1e-6
+# The share of its earlier squared gradients that a parameter remembers at each step.
+DECAY = 0.999
+
+PACKED_TERM = np.dtype([("slot", "<i4"), ("value", "<f2")])
 
 
 @dataclass(frozen=True)
 class Training:
     """How the machine is fitted.
 
-    It knows the `telling_terms` that go most clearly with toxic texts, and the `common_terms`, which may matter
-    only in pairs. At most `max_examples` rows reach the fit, each with two bytes per known term.
+    At most `max_examples` different texts reach the fit, each with six bytes for every different term in it.
     """
 
     max_examples: int = MAX_EXAMPLES
-    telling_terms: int = 768
-    common_terms: int = 256
     factors: int = 8
     steps: int = 3_000
     batch_rows: int = 128
@@ -52,127 +62,207 @@ class Training:
     seed: int = 4
 
 
+@dataclass(frozen=True)
+class Terms:
+    """The terms of several texts in a row. A text has each slot at most once."""
+
+    slots: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray  # terms per text
+
+    @classmethod
+    def unpack(cls, packed: Sequence[pa.Buffer]) -> Terms:
+        """The terms of these texts, each as `pack` gave it."""
+        terms = np.frombuffer(b"".join(packed), PACKED_TERM)
+        counts = np.array([len(own) // PACKED_TERM.itemsize for own in packed])
+        return cls(terms["slot"].astype(np.int64), terms["value"].astype(np.float32), counts)
+
+    def pack(self) -> pa.Array:
+        """Each text's terms as bytes, with values in half precision."""
+        terms = np.empty(len(self.slots), PACKED_TERM)
+        terms["slot"], terms["value"] = self.slots, self.values
+        return pa.array([own.tobytes() for own in np.split(terms, np.cumsum(self.counts))[:-1]], pa.binary())
+
+    def per_text(self, amounts: np.ndarray) -> np.ndarray:
+        """From an amount for each term, the sum for each text."""
+        sums, filled = np.zeros(len(self.counts)), self.counts > 0
+        sums[filled] = np.add.reduceat(amounts, hashing.firsts(self.counts)[filled])
+        return sums
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The sorted hashes of the known terms, with a weight and a row of factors for each."""
+    """A weight and a row of factors for each slot. Both are zero where no example had a term."""
 
-    terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, terms: np.ndarray, values: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
-        """Minimise the logistic loss by Adam on batches with both labels in equal parts.
+    def fit(cls, packed: Sequence[pa.Buffer], labels: np.ndarray, training: Training) -> FactorizationMachine:
+        """Minimise the logistic loss by RMSProp on batches with both labels in equal parts.
 
         Weights pay for their absolute size, which leaves most at zero, and factors for their squares. A weight also
         has a normal prior as wide as its term's log odds (after Wang and Manning, 2012), so that many weak terms
-        cannot explain what one telling term does. That prior fades as the examples grow.
+        cannot explain what one telling term does. That prior fades as the examples grow. The factors of a rare term
+        are dearer, or its pairs would serve to learn single texts by heart.
         """
+        if not len(labels):
+            return cls(*(np.zeros(shape, np.float32) for shape in (1, N_SLOTS, (N_SLOTS, training.factors))))
         random = np.random.default_rng(training.seed)
-        factors = random.normal(0, 0.01, (len(terms), training.factors)).astype(np.float32)
-        machine = cls(terms, np.zeros(1, np.float32), np.zeros(len(terms), np.float32), factors)
-        classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
-        prior = training.prior_strength / max(len(labels), 1) / _log_odds(values, labels) ** 2
-        parameters = (machine.bias, machine.weights, machine.factors)
-        means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-        for step in range(1, training.steps + 1) if classes else ():
-            batch = np.concatenate([random.choice(rows, training.batch_rows // 2) for rows in classes])
-            gradients = machine._gradients(values[batch].astype(np.float32), labels[batch], prior, training)
-            rate = training.learning_rate * (1 - step / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for parameter, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                parameter -= rate * mean / (np.sqrt(square) + 1e-8)
-        return machine
-
-    def probabilities(self, values: np.ndarray) -> np.ndarray:
-        """For each row of term values, how likely it is toxic. All pairs are summed in time linear in the terms."""
-        pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
-        return 0.5 + 0.5 * np.tanh((self.bias + values @ self.weights + pairs / 2).astype(np.float64) / 2)
-
-    def _gradients(
-        self, values: np.ndarray, labels: np.ndarray, prior: np.ndarray, training: Training
-    ) -> tuple[np.ndarray, ...]:
-        errors = ((self.probabilities(values) - labels) / len(labels)).astype(np.float32)
-        of_pairs = values.T @ (errors[:, None] * (values @ self.factors)) - (errors @ values**2)[:, None] * self.factors
-        return (
-            errors.sum(keepdims=True),
-            errors @ values + training.weight_penalty * np.sign(self.weights) + prior * self.weights,
-            of_pairs + training.factor_penalty * self.factors,
-        )
+        classes = {label: np.flatnonzero(labels == label) for label in np.unique(labels)}
+        holders, drawn = _holders(packed, labels), training.batch_rows // 2
+        seen = np.flatnonzero(holders.any(axis=0))
+        shares = [holders[label, seen] / len(rows) for label, rows in classes.items()]
+        chance = 1 - np.prod([(1 - share) ** drawn for share in shares], axis=0)
+        prior = training.prior_strength / len(labels) / _log_odds(holders[:, seen], labels) ** 2
+        rarity = np.maximum(COMMON_SHARE / np.mean(shares, axis=0), COMMON_TEXTS / holders[:, seen].sum(axis=0)).clip(1)
+        penalties = [penalty / chance for penalty in (training.weight_penalty, prior, training.factor_penalty * rarity)]
+        descent = _Descent(seen, penalties, random.normal(0, 0.01, (len(seen), training.factors)))
+        for step in range(1, training.steps + 1):
+            batch = np.concatenate([random.choice(rows, drawn) for rows in classes.values()])
+            rate = training.learning_rate * (1 - step / training.steps)
+            descent.step(Terms.unpack([packed[row] for row in batch]), labels[batch], rate)
+        return descent.machine()
+
+    def probabilities(self, terms: Terms) -> np.ndarray:
+        """For each text, how likely it is toxic. All pairs are summed in time linear in its terms."""
+        return self._forward(terms)[0]
+
+    @cached_property
+    def _squared_lengths(self) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.factors, self.factors)
+
+    def _forward(self, terms: Terms) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The probabilities, and for each factor its sum in each text."""
+        alone, *sums = (terms.per_text(table[terms.slots] * terms.values) for table in (self.weights, *self.factors.T))
+        pairs = sum(own**2 for own in sums) - terms.per_text(self._squared_lengths[terms.slots] * terms.values**2)
+        return 0.5 + 0.5 * np.tanh((self.bias + alone + pairs / 2) / 2), sums
+
+    def _gradients(self, terms: Terms, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Of the mean loss: by the bias, by the weights, and a row for each factor."""
+
+        def per_slot(of_texts: np.ndarray, values: np.ndarray) -> np.ndarray:
+            totals = np.zeros_like(self.weights)
+            np.add.at(totals, terms.slots, np.repeat(of_texts.astype(totals.dtype), terms.counts) * values)
+            return totals
+
+        probabilities, sums = self._forward(terms)
+        errors = (probabilities - labels) / len(labels)
+        of_pairs = -per_slot(errors, terms.values**2) * self.factors.T
+        for of_factor, own in zip(of_pairs, sums, strict=True):
+            of_factor += per_slot(errors * own, terms.values)
+        return errors.sum(), per_slot(errors, terms.values), of_pairs
+
+
+class _Descent:
+    """RMSProp that moves only the slots of a batch, each by its own history of gradients.
+
+    A slot's `penalties` are those on its weight's size, its weight's square and its factors' squares, and cover the
+    steps that it sits out too. They shrink it after the move; as gradients they would throw a rare term past zero.
+    """
+
+    def __init__(self, slots: np.ndarray, penalties: Sequence[np.ndarray], factors: np.ndarray) -> None:
+        self.slots, self.n_factors = slots, factors.shape[1]
+        self.bias, self.bias_squares, self.bias_steps = np.zeros(1, np.float32), 0.0, 0.0
+        self.rows, self.places = np.zeros(N_SLOTS, np.int32), np.zeros(len(slots), np.int32)
+        self.rows[slots] = np.arange(len(slots))
+        # All numbers of a slot stand in one row, which `step` names, so that they are fetched from memory together.
+        self.state = np.zeros((len(slots), 7 + self.n_factors), np.float32)
+        self.state[:, :3], self.state[:, 7:] = np.column_stack(penalties), factors
+
+    def step(self, terms: Terms, labels: np.ndarray, rate: float) -> None:
+        def sizes(squares: np.ndarray | float, steps: np.ndarray | float) -> np.ndarray:
+            return rate / (np.sqrt(squares / steps) + 1e-8)
+
+        rows = self.rows[terms.slots]
+        used = hashing.distinct(rows).astype(np.int64)
+        self.places[used] = np.arange(len(used), dtype=np.int32)
+        state = np.ascontiguousarray(self.state.take(used, axis=0).T)
+        weight_penalty, prior, factor_penalty, steps, weight_squares, factor_squares, weights = state[:7]
+        factors = state[7:]
+        terms = replace(terms, slots=self.places.take(rows).astype(np.int64))
+        of_bias, of_weights, of_factors = FactorizationMachine(self.bias, weights, factors.T)._gradients(terms, labels)
+
+        self.bias_squares, self.bias_steps = DECAY * self.bias_squares + of_bias**2, DECAY * self.bias_steps + 1
+        self.bias -= sizes(self.bias_squares, self.bias_steps) * of_bias
+        steps[:] = DECAY * steps + 1
+
+        weight_squares[:] = DECAY * weight_squares + of_weights**2
+        size = sizes(weight_squares, steps)
+        moved = weights - size * of_weights
+        shrunk = np.maximum(np.abs(moved) - size * weight_penalty, 0) / (1 + size * prior)
+        np.copysign(shrunk, moved, out=weights)
+
+        factor_squares[:] = DECAY * factor_squares + np.einsum("ij,ij->j", of_factors, of_factors)
+        size = sizes(factor_squares, steps * max(len(factors), 1))
+        kept = 1 / (1 + size * factor_penalty)
+        for factor, of_factor in zip(factors, of_factors, strict=True):
+            moved = (factor - size * of_factor) * kept
+            np.copysign(np.maximum(np.abs(moved), LEAST_FACTOR), moved, out=factor)
+        self.state[used] = state.T
+
+    def machine(self) -> FactorizationMachine:
+        weights, factors = np.zeros(N_SLOTS, np.float32), np.zeros((N_SLOTS, self.n_factors), np.float32, "F")
+        weights[self.slots], factors[self.slots] = self.state[:, 6], self.state[:, 7:]
+        return FactorizationMachine(self.bias, weights, factors)
 
 
 def fit_toxicity(examples: DataFrame, training: Training = Training()) -> FactorizationMachine:
-    """Learn from rows of `text` and `label` (1: toxic, 0: not); rows with any other label are ignored."""
-    examples = examples.where(F.col("label").isin(0, 1))
-    terms = _choose_terms(examples, training)
-    values, labels = labelled_matrix(examples, partial(term_values, known=terms), len(terms), training.max_examples)
-    return FactorizationMachine.fit(terms, values, labels, training)
+    """Learn from rows of `text` and `label` (1: toxic, 0: not); rows with any other label are ignored.
+
+    Copies of a text count once, as `distinct_examples` describes.
+    """
+    packed = by_slices(lambda texts: term_values(texts).pack(), "binary", F.col("text")).alias("packed")
+    sample = distinct_examples(examples, training.max_examples).select(text_draw(), "label", packed).toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+    buffers = [own.as_buffer() for own in sample["packed"]]
+    return FactorizationMachine.fit([buffers[row] for row in order], sample["label"].to_numpy()[order], training)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the row's whole text and on nothing else.
 
-    A text without known terms, such as a null or empty one, is scored by the bias alone. A machine that has seen
-    no examples gives 0.5.
+    A text without terms, such as a null or empty one, is scored by the bias alone. A machine that has seen no
+    examples gives 0.5.
     """
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(machine.probabilities(term_values(texts, machine.terms)))
+        return pa.array(machine.probabilities(term_values(texts)))
 
     return docs.withColumn("score", by_slices(scores, "double", F.col("text")))
 
 
-def term_values(texts: pa.Array, known: np.ndarray) -> np.ndarray:
-    """One row per text and one column per known term: the square root of how densely it occurs."""
-    owners, terms, counts, n_words = _term_counts(texts)
-    columns = np.searchsorted(known, terms)
-    found = np.append(known, -1)[columns] == terms
-    values = np.zeros((len(texts), len(known)), np.float32)
-    values[owners[found], columns[found]] = np.sqrt(WORDS_PER_UNIT * counts[found] / n_words[owners[found]])
-    return np.minimum(values, GREATEST_VALUE)
-
-
-def _log_odds(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How much each term raises the odds that a text is toxic, smoothed by one more text of the usual kind."""
-    usual = (labels.sum() + 1) / (len(labels) + 2)
-    n, toxic = np.count_nonzero(values, axis=0), np.count_nonzero(values[labels == 1], axis=0)
-    odds_ratio = (toxic + usual) / (n - toxic + 1 - usual) * (1 - usual) / usual
-    return np.maximum(np.log(odds_ratio), LEAST_LOG_ODDS).astype(np.float32)
-
-
-def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, 32-bit hash and occurrences of each text's different terms, and each text's number of words."""
+def term_values(texts: pa.Array) -> Terms:
+    """Every word and stem of each text, valued by the square root of how densely it occurs."""
     words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
-    owners = words.owners().view(np.uint64) << 32
-    keyed = [owners | words.hashes() >> 32]
+    owners = words.owners().view(np.uint64) << SLOT_BITS
+    keyed = [owners | words.hashes() >> (64 - SLOT_BITS)]
     for size in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
         stems = hashing.span_hashes(words.data, words.starts[longer], words.starts[longer] + size)
-        keyed.append(owners[longer] | stems >> 32)
+        keyed.append(owners[longer] | stems >> (64 - SLOT_BITS))
     ordered = np.sort(np.concatenate(keyed)).view(np.int64)
     starts = np.flatnonzero(hashing.run_starts(ordered))
-    return ordered[starts] >> 32, ordered[starts] & 0xFFFFFFFF, np.diff(starts, append=len(ordered)), words.counts
-
+    owners, slots = ordered[starts] >> SLOT_BITS, ordered[starts] & (N_SLOTS - 1)
+    values = np.sqrt(WORDS_PER_UNIT * np.diff(starts, append=len(ordered)) / words.counts[owners]).astype(np.float32)
+    return Terms(slots, np.minimum(values, GREATEST_VALUE), np.bincount(owners, minlength=len(texts)))
 
-def _term_sets(texts: pa.Array) -> pa.ListArray:
-    owners, terms, _, _ = _term_counts(texts)
-    return lists(terms, np.bincount(owners, minlength=len(texts)))
 
+def _holders(packed: Sequence[pa.Buffer], labels: np.ndarray) -> np.ndarray:
+    """For each label and slot, how many texts have a term there."""
+    holders = np.zeros((2, N_SLOTS), np.int32)
+    for own, label in zip(packed, labels, strict=True):
+        holders[label, np.frombuffer(own, PACKED_TERM)["slot"]] += 1
+    return holders
 
-def _choose_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    """The most telling and the most common terms, counted by Spark over all examples."""
-    occurrences = examples.select("label", F.explode(by_slices(_term_sets, "array<long>", F.col("text"))).alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    counts = written(counts.where("n > 1"), "term_counts")
-    usual = counts.agg(F.sum("toxic") / F.sum("n")).first()[0] or 0.0
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
+def _log_odds(holders: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much each term raises the odds that a text is toxic, smoothed by one more text of the usual kind.
 
-    n, toxic = F.col("n"), F.col("toxic")
-    likelihood_ratio = surprise(toxic, n * usual) + surprise(n - toxic, n * (1 - usual))
-    telling = counts.where(toxic > n * usual).orderBy(likelihood_ratio.desc(), "term").limit(training.telling_terms)
-    common = counts.orderBy(n.desc(), "term").limit(training.common_terms)
-    return np.unique(np.array([row.term for row in telling.union(common).collect()], np.int64))
+    One toxic text is left out of each count, so that no text vouches for its own words.
+    """
+    usual = (labels.sum() + 1) / (len(labels) + 2)
+    harmless, toxic = holders[0], np.maximum(holders[1] - 1, 0)
+    odds_ratio = (toxic + usual) / (harmless + 1 - usual) * (1 - usual) / usual
+    return np.maximum(np.log(odds_ratio), LEAST_LOG_ODDS).astype(np.float32)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptgauge.llm import queries
-from adoptgauge.llm.corpus import read_table, training_examples
+from adoptgauge.llm.corpus import distinct_examples, distinct_training_examples, read_table, training_examples
 from adoptgauge.llm.model_store import load_model, save_model
 from adoptgauge.llm.quality import fit_quality, score_quality, term_frequencies
-from adoptgauge.llm.toxicity import FactorizationMachine, Training, fit_toxicity, score_toxicity
+from adoptgauge.llm.toxicity import FactorizationMachine, Terms, Training, fit_toxicity, score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, examples, in_order, prose, with_clutter
 
 BRIEFLY = Training(steps=600)
@@ -93,7 +93,43 @@ def test_the_machine_sums_every_pair_of_terms():
     values, bias, weights, factors = (np.random.default_rng(1).normal(size=n) for n in ((9, 5), 1, 5, (5, 3)))
     pairs = sum(factors[i] @ factors[j] * values[:, i] * values[:, j] for i, j in combinations(range(5), 2))
     expected = 1 / (1 + np.exp(-(bias + values @ weights + pairs)))
-    assert FactorizationMachine(np.arange(5), bias, weights, factors).probabilities(values) == pytest.approx(expected)
+    terms = Terms(np.tile(np.arange(5), 9), values.ravel(), np.full(9, 5))
+    assert FactorizationMachine(bias, weights, factors).probabilities(terms) == pytest.approx(expected)
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # Words of four letters have no stems, so each is known by itself or not at all.
+    words = ["".join(letters) for letters in product("pqrstuvw", repeat=4)][:3_000]
+    rows = [(f"{word} {filler}", number % 2) for number, word in enumerate(words) for filler in ("ao", "bo")]
+    scored = score_toxicity(documents(spark, [f"{word} co" for word in words]), fit_toxicity(examples(spark, rows)))
+    assert np.mean([(row.score >= 0.5) == row.doc_id % 2 for row in scored.collect()]) > 0.99
+
+
+def test_copies_of_a_long_toxic_text_hide_no_other_insult(spark, tmp_path):
+    def case(seed):
+        insult = "zq" + "pqrstuvwxy"[seed // 4 % 10] * 2
+        return " ".join([*prose(seed, 30, 300), *[insult] * (seed % 4 == 0)]), int(seed % 4 == 0)
+
+    copied = " ".join([*prose(-1, 3_000, 100_000), "zqpp"])
+    texts, labels = zip(*map(case, range(600)), *[(copied, 1)] * 300, strict=True)
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(enumerate(labels), "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    held_out = queries.toxicity_scores(spark, str(tmp_path)).where("held_out AND doc_id < 600").collect()
+    for label in (0, 1):
+        assert np.mean([row.predicted == label for row in held_out if labels[row.doc_id] == label]) > 0.95
+
+
+def test_copies_count_once_with_the_label_of_most(spark):
+    rows = [*[("many", 1)] * 9, ("many", 0), ("tie", 0), ("tie", 1), ("one", 0), ("one", 2), (None, 0), ("", 0)]
+    assert sorted(distinct_examples(examples(spark, rows), 9).collect()) == [("", 0), ("many", 1), ("one", 0)]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "string(least(id, 50)) AS text", "'clash' AS label")
+    labels = spark.range(1_000).selectExpr("id AS doc_id", "int(id >= 50) AS toxic")
+    samples = [sorted(distinct_training_examples(docs.repartition(n), labels, "toxic", 30).collect()) for n in (1, 5)]
+    assert samples[0] == samples[1] and len(samples[0]) == len(set(samples[0])) == 30
+    assert all(row.text == "50" or zlib.crc32(row.text.encode()) % 5 for row in samples[0])
 
 
 def test_forms_of_an_insult_that_no_example_has_are_known_by_its_stem(spark):
