@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 Combine = Callable[[Column, Column], Column]
 
-# A run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and characters beyond ASCII. The others are listed one by one, because Java looks
+# single characters up in one table, whereas it tries ranges in turn, which takes several times as long.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def plain_words(text: Column) -> Column:

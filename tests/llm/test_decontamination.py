@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptgauge import frames
-from adoptgauge.llm import queries, queries_sql
+from adoptgauge.llm import arrays, queries, queries_sql
 from adoptgauge.llm.decontamination import mark_contamination, winnow
 from adoptgauge.session import session_settings
 from tests.compare import assert_matches_sql
@@ -64,6 +64,14 @@ def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, ["a b"])).isEmpty()
 
 
+def test_words_are_split_at_the_right_characters_without_trying_ranges(spark):
+    texts = [f"{c}A{c}z{c}{c}9" for c in map(chr, [*range(0x180), 0x212A, 0xFFFF, 0x1F600])] + ODD_TEXTS[1:]
+    split = {"words": arrays.plain_words(F.col("text")), "n_words": arrays.word_count(F.col("text"))}
+    rows = in_order(documents(spark, texts).withColumns(split))
+    assert [(row.words, row.n_words) for row in rows] == [(words, len(words)) for words in map(plain_words, texts)]
+    assert "-" not in arrays.WORD
+
+
 def test_winnowing_keeps_about_two_in_nine_grams(spark):
     kept = F.size(winnow(F.split("text", " "), gram=6, guarantee=13))
     assert documents(spark, [" ".join(prose(2, 9_000))]).select(kept).first()[0] == pytest.approx(2_000, rel=0.1)
