@@ -51,22 +51,23 @@ def summarise(located: DataFrame, centres: Sequence[Sequence[float]], split_by_a
     offsets = [f"{p} - {by_position('label', along)} AS {p}" for p, along in zip(POINT, zip(*centres))]
     centred = located.selectExpr("label", *offsets).selectExpr("*", f"{weighted_sum(POINT, POINT)} AS sq_radius")
     magnitudes = [f"abs({p})" for p in POINT]
-    dominant = " ".join(f"WHEN {magnitude} THEN {j}" for j, magnitude in enumerate(magnitudes))
-    cell = {
-        "signs": " + ".join(f"if({p} > 0, {2**j}, 0)" for j, p in enumerate(POINT)),
-        "shell": f"least(greatest(floor(log2(sq_radius)), -{OUTERMOST_SHELL}), {OUTERMOST_SHELL})",
-        "axis": f"CASE greatest({', '.join(magnitudes)}) {dominant} END" if split_by_axis else "int(0)",
-    }
+    dominant = " ".join(f"WHEN {magnitude} THEN {j}" for j, magnitude in enumerate(magnitudes[:-1]))
+    signs = " + ".join(f"if({p} > 0, {2**j}, 0)" for j, p in enumerate(POINT))
+    shell = f"int(least(greatest(floor(ln(sq_radius) / ln(2D)), -{OUTERMOST_SHELL}), {OUTERMOST_SHELL}))"
+    axis = f"CASE largest {dominant} ELSE {len(POINT) - 1} END" if split_by_axis else "0"
+    # One small number is quicker to group by than three, and it sorts as they do.
+    cell = f"(({signs}) * {2 * OUTERMOST_SHELL + 1} + {shell}) * {len(POINT)} + {axis} AS cell"
     summary = (
-        centred.groupBy("label", *[F.expr(f"{key} AS {name}") for name, key in cell.items()])
-        .agg(F.expr("count(*) AS n"), *[F.expr(f"avg({name}) AS {name}") for name in (*POINT, "sq_radius")])
+        centred.selectExpr("*", f"greatest({', '.join(magnitudes)}) AS largest")
+        .groupBy("label", F.expr(cell))
+        .agg(F.expr("count(*) AS n"), *[F.expr(f"sum({name}) AS {name}") for name in (*POINT, "sq_radius")])
         .toArrow()
         .to_pandas()
-        .sort_values(list(cell))
+        .sort_values("cell")
     )
     cells = {}
     for label, rows in summary.groupby("label"):
-        means = rows[list(POINT)].to_numpy()
-        variances = np.maximum(rows["sq_radius"].to_numpy() - (means**2).sum(axis=1), 0.0)
+        means = rows[list(POINT)].div(rows["n"], axis=0).to_numpy()
+        variances = np.maximum((rows["sq_radius"] / rows["n"]).to_numpy() - (means**2).sum(axis=1), 0.0)
         cells[int(label)] = Cells(rows["n"].to_numpy(float), means, variances)
     return cells

@@ -17,17 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adoptgauge.days import DayRange
 from adoptgauge.frames import stack
 from adoptgauge.functions.numbers import Term, by_position, sql, squared_distance
 from adoptgauge.model.cells import Cells, summarise
 from adoptgauge.model.geometry import POINT, nearest, with_numbers
 from adoptgauge.model.kmeans import Clustering
-from adoptgauge.schemas import DATE, schema_of
+from adoptgauge.model.segment_model import SegmentModel
+from adoptgauge.schemas import DATE, MODEL_FEATURES, schema_of
 
 ALL_SEGMENTS = -1
 SINGLE_LABEL_SILHOUETTE = -1.0
 
 CELLS_PER_LABEL = 96
+TASKS_PER_CORE = 2
 
 # Only scatter across the line of sight lengthens the mean distance to a cell: five of the six axes.
 CROSSWISE_SHARE = 1 - 1 / len(POINT)
@@ -45,17 +48,37 @@ class Group(NamedTuple):
 NO_POINTS = Group(0.0, math.inf, [0.0] * len(POINT))
 
 
+class Condensed(NamedTuple):
+    """The points of one label, as cells around a centre."""
+
+    centre: np.ndarray
+    cells: Cells
+
+
+class LabelledWindow(NamedTuple):
+    """Some days, the model that labels their rows, and what `condense` makes of these rows."""
+
+    days: DayRange
+    model: SegmentModel
+    labels: Mapping[int, Condensed]
+
+
+def condense(located: DataFrame, label_means: Sequence[Sequence[float]]) -> dict[int, Condensed]:
+    """The cells that stand for each `label` present when points are measured against it. One pass."""
+    summary = summarise(located, label_means)
+    return {i: Condensed(np.asarray(label_means[i]), cells.merged(CELLS_PER_LABEL)) for i, cells in summary.items()}
+
+
 def euclidean_silhouette(located: DataFrame, label_means: Sequence[Sequence[float]]) -> DataFrame:
     """The mean silhouette per `segment`, and over all points as segment -1.
 
     No point is sampled out and no pair of points is formed. Each label is condensed into cells, and
-    every point is measured against all cells, allowing for their scatter. The means come out within
-    about 0.005 of the pairwise values.
+    every point is measured against those of its own and of the nearest other label, allowing for their
+    scatter. The means come out within about 0.005 of the pairwise values.
     """
-    merged = {label: cells.merged(CELLS_PER_LABEL) for label, cells in summarise(located, label_means).items()}
-    summaries = {i: (np.asarray(label_means[i]), _distance_terms(cells), cells.counts) for i, cells in merged.items()}
-    sums = located.select("label", *POINT).mapInArrow(_silhouette_sums(summaries), "label int, n long, total double")
-    mean = F.sum("total") / F.sum("n") if len(summaries) > 1 else F.lit(SINGLE_LABEL_SILHOUETTE)
+    labels = condense(located, label_means)
+    sums = located.select("label", *POINT).mapInArrow(_sums_by_label(labels), "label int, n long, total double")
+    mean = F.sum("total") / F.sum("n") if len(labels) > 1 else F.lit(SINGLE_LABEL_SILHOUETTE)
     return (
         sums.rollup("label")
         .agg(F.sum("n").alias("n_rows"), mean.alias("silhouette"))
@@ -63,45 +86,116 @@ def euclidean_silhouette(located: DataFrame, label_means: Sequence[Sequence[floa
     )
 
 
-def _distance_terms(cells: Cells) -> np.ndarray:
-    """The matrix that turns (x, |x|^2, 1) into the squared distance from x to each cell, scatter included."""
-    own_terms = (cells.offsets**2).sum(axis=1) + CROSSWISE_SHARE * cells.variances
-    return np.vstack([-2 * cells.offsets.T, np.ones(len(own_terms)), own_terms])
+def euclidean_silhouettes(inputs: DataFrame, windows: Sequence[LabelledWindow]) -> list[float]:
+    """The overall `euclidean_silhouette` of each window of model inputs with a `dt`, in one pass.
 
+    Handing a row to Python costs more than measuring it, so it goes there once for all windows that hold it.
+    """
+    rows = inputs.select("dt", *MODEL_FEATURES)
+    if len(windows) > 1:
+        # Some days lie in many more windows than others, so every task gets its share of each.
+        rows = rows.repartition(TASKS_PER_CORE * inputs.sparkSession.sparkContext.defaultParallelism)
+    sums = rows.mapInArrow(_sums_by_window(windows), "number int, n long, total double")
+    means = dict(sums.groupBy("number").agg(F.sum("total") / F.sum("n")).collect())
+    return [means[i] if len(window.labels) > 1 else SINGLE_LABEL_SILHOUETTE for i, window in enumerate(windows)]
 
-def _silhouette_sums(summaries: dict[int, tuple[np.ndarray, ...]]):
-    """The task function. It refers to nothing in this package, so workers need not have it installed."""
-    labels = np.array(sorted(summaries), np.int32)
-    sizes = np.array([summaries[label][-1].sum() for label in labels])
-    block_rows = 512
 
-    def distance_sums(points: np.ndarray, label: int) -> np.ndarray:
-        centre, terms, counts = summaries[label]
-        offsets = points - centre
-        extended = np.column_stack([offsets, np.einsum("ij,ij->i", offsets, offsets), np.ones(len(points))])
-        weights, sums = counts.astype(float), []
-        for start in range(0, len(points), block_rows):
-            squares = extended[start : start + block_rows] @ terms
-            sums.append(np.sqrt(np.abs(squares, out=squares), out=squares) @ weights)
-        return np.concatenate(sums)
+# The functions that these three return refer to nothing in this package, so workers need not have it installed.
+def _sums_by_label(labels: Mapping[int, Condensed]):
+    silhouettes = _point_silhouettes(labels)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            own = np.searchsorted(labels, batch.column(0).to_numpy())
-            points = np.column_stack([column.to_numpy() for column in batch.columns[1:]])
-            sums = np.column_stack([distance_sums(points, label) for label in labels])
-            is_own = own[:, None] == np.arange(len(labels))
-            a = sums[is_own] / np.maximum(sizes[own] - 1, 1)
-            b = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-            widest = np.maximum(a, b)
-            counts = (sizes[own] > 1) & (widest > 0) & np.isfinite(b)
-            values = np.divide(b - a, widest, out=np.zeros(len(a)), where=counts)
+            own, *point = (column.to_numpy() for column in batch.columns)
+            totals = np.bincount(own, silhouettes(np.array(point), own))
             present, n = np.unique(own, return_counts=True)
-            yield pa.record_batch({"label": labels[present], "n": n, "total": np.bincount(own, values)[present]})
+            yield pa.record_batch({"label": present, "n": n, "total": totals[present]})
+
+    return task
+
+
+def _sums_by_window(windows: Sequence[LabelledWindow]):
+    spans = [(np.datetime64(window.days.first), np.datetime64(window.days.last)) for window in windows]
+    models = [(model.means, model.scales, model.components, model.centroids) for _, model, _ in windows]
+    silhouettes = [_point_silhouettes(window.labels) for window in windows]
+
+    def located(features: np.ndarray, means, scales, components, centroids) -> tuple[np.ndarray, np.ndarray]:
+        # The operations of `geometry.locate` in their order, so that a point on a border gets the same label.
+        standardised = [(values - mean) / scale for values, mean, scale in zip(features, means, scales)]
+        point = [sum(weight * z for weight, z in zip(loadings, standardised)) for loadings in components]
+        distances = [sum((p - c) ** 2 for p, c in zip(point, centroid)) for centroid in centroids]
+        return np.array(point), np.argmin(distances, axis=0)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Once it has freed a large block, the C allocator reuses its memory instead of fetching new pages every time.
+        np.empty(16 << 20, np.uint8)
+        counts, totals = np.zeros(len(spans), np.int64), np.zeros(len(spans))
+        for batch in batches:
+            days = batch.column(0).to_numpy(zero_copy_only=False)
+            features = np.array([column.to_numpy() for column in batch.columns[1:]])
+            for i, (first, last) in enumerate(spans):
+                if len(inside := np.flatnonzero((days >= first) & (days <= last))):
+                    counts[i] += len(inside)
+                    totals[i] += silhouettes[i](*located(features.take(inside, axis=1), *models[i])).sum()
+        yield pa.record_batch({"number": np.arange(len(spans), dtype=np.int32), "n": counts, "total": totals})
 
     return task
 
 
+def _point_silhouettes(condensed: Mapping[int, Condensed]):
+    """A function from points, one row per coordinate, and their labels to the silhouette of each."""
+    labels = np.array(list(condensed))
+    sizes = np.array([cells.counts.sum() for _, cells in condensed.values()])
+    summaries = [(centre, _distance_terms(cells), cells.counts) for centre, cells in condensed.values()]
+    floors = [_distance_floor(*label) for label in condensed.values()]
+    block_points = 512
+
+    def distance_sums(points: np.ndarray, centre: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        offsets, sums = points - centre[:, None], np.empty(points.shape[1])
+        extended = np.vstack([offsets, np.einsum("ij,ij->j", offsets, offsets), np.ones(len(sums))])
+        for start in range(0, len(sums), block_points):
+            squares = terms @ extended[:, start : start + block_points]
+            sums[start : start + block_points] = counts @ np.sqrt(np.abs(squares, out=squares), out=squares)
+        return sums
+
+    def silhouettes(points: np.ndarray, own: np.ndarray) -> np.ndarray:
+        def least_mean(wanted: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+            least = np.full(len(own), np.inf)
+            for chosen, summary, divisor in zip(map(np.flatnonzero, wanted), summaries, divisors):
+                means = distance_sums(points.take(chosen, axis=1), *summary) / divisor
+                least[chosen] = np.minimum(least[chosen], means)
+            return least
+
+        is_own = labels[:, None] == own
+        a = least_mean(is_own, np.maximum(sizes - 1, 1))
+        at_least = np.sqrt([sum((p - m) ** 2 for p, m in zip(points, mean)) + rest for mean, rest in floors])
+        at_least = np.where(is_own, np.inf, at_least)
+        likeliest = ~is_own & (at_least == at_least.min(axis=0))
+        b = least_mean(likeliest, sizes)
+        b = np.minimum(b, least_mean(~likeliest & (at_least < b), sizes))
+        widest = np.maximum(a, b)
+        counts = is_own[sizes > 1].any(axis=0) & (widest > 0) & np.isfinite(b)
+        return np.divide(b - a, widest, out=np.zeros(len(a)), where=counts)
+
+    return silhouettes
+
+
+def _distance_terms(cells: Cells) -> np.ndarray:
+    """The matrix that turns (x, |x|^2, 1) into the squared distance from x to each cell, scatter included."""
+    own_terms = (cells.offsets**2).sum(axis=1) + CROSSWISE_SHARE * cells.variances
+    return np.column_stack([-2 * cells.offsets, np.ones(len(own_terms)), own_terms])
+
+
+def _distance_floor(centre: np.ndarray, cells: Cells) -> tuple[np.ndarray, float]:
+    """m and r such that the mean distance from any x to the cells is at least the root of |x - m|^2 + r.
+
+    A mean of lengths is never below the length of the mean. A label whose floor is not below the distance to
+    another cannot be the nearest, and need not be measured.
+    """
+    shares = cells.counts / cells.counts.sum()
+    return centre + shares @ cells.offsets, (shares @ np.sqrt(CROSSWISE_SHARE * cells.variances)) ** 2
+
+
 def daily_squared_silhouette(located: DataFrame, n_labels: int) -> DataFrame:
     """The exact mean silhouette under squared distances, for each `dt` on its own.
 

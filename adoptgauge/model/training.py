@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import MissingInputError
@@ -17,7 +18,14 @@ from adoptgauge.model import kmeans, moments
 from adoptgauge.model.geometry import POINT, model_inputs, nearest, project
 from adoptgauge.model.scaling import Scaler, fit_scaler, principal_components
 from adoptgauge.model.segment_model import N_COMPONENTS, N_SEGMENTS, SegmentModel
-from adoptgauge.model.silhouette import ALL_SEGMENTS, euclidean_silhouette, fitted_squared_silhouettes
+from adoptgauge.model.silhouette import (
+    ALL_SEGMENTS,
+    LabelledWindow,
+    condense,
+    euclidean_silhouette,
+    euclidean_silhouettes,
+    fitted_squared_silhouettes,
+)
 from adoptgauge.schemas import BOOLEAN, DOUBLE, INT, LONG, MATRIX, VECTOR, schema_of
 
 DEFAULT_TRAINING_DAYS = 90
@@ -35,6 +43,11 @@ class Fit:
     within_ss: list[float]
     silhouette: float
 
+    @classmethod
+    def of(cls, model: SegmentModel, clusters: kmeans.Clustering, silhouette: float) -> Fit:
+        """The fit of a model whose centroids gave these clusters."""
+        return cls(model, clusters.counts.tolist(), clusters.within_ss.tolist(), silhouette)
+
     def renumbered(self, numbers: Sequence[int]) -> Fit:
         """The same fit with segment i now called `numbers[i]`."""
         order = np.argsort(numbers)
@@ -50,21 +63,31 @@ class Fit:
 def fit_model(features: DataFrame, as_of: date, seed: int = kmeans.DEFAULT_SEED) -> Fit:
     """Fit scaler, components and centroids on all given feature rows."""
     with cached(model_inputs(features)) as inputs:
-        return _fit(inputs, fit_scaler(inputs), as_of, seed)
+        model, clusters, located = _cluster(inputs, fit_scaler(inputs), as_of, seed)
+        silhouettes = euclidean_silhouette(located, clusters.means).collect()
+    return Fit.of(model, clusters, next(row.silhouette for row in silhouettes if row.segment == ALL_SEGMENTS))
 
 
 def fit_models(features: DataFrame, windows: Mapping[date, DayRange], seed: int = kmeans.DEFAULT_SEED) -> list[Fit]:
     """`fit_model` for each day on the rows of its window.
 
-    The windows overlap, so they share one cached read, and each day's moments are taken once.
+    The windows overlap, so they share one cached read, each day's moments are taken once, and one pass gives
+    all silhouettes.
     """
-    with cached(model_inputs(features, "dt")) as inputs:
+    # Spark reads a cache column by column only if it holds nothing but plain numbers.
+    with cached(model_inputs(features, "unix_date(dt) AS day")) as numbers:
+        inputs = numbers.withColumn("dt", F.date_from_unix_date("day"))
         by_day = moments.measure_days(inputs)
-        fits = []
-        for as_of, window in windows.items():
-            scaler = Scaler.of(moments.pool([by_day[day] for day in window if day in by_day]))
-            fits.append(partial(_fit, inputs.where(window.covers()), scaler, as_of, seed))
-        return in_parallel(features.sparkSession, fits)
+
+        def cluster(as_of: date, days: DayRange) -> tuple[LabelledWindow, kmeans.Clustering]:
+            scaler = Scaler.of(moments.pool([by_day[day] for day in days if day in by_day]))
+            inside = F.col("day").between(F.unix_date(F.lit(days.first)), F.unix_date(F.lit(days.last)))
+            model, clusters, located = _cluster(numbers.where(inside), scaler, as_of, seed)
+            return LabelledWindow(days, model, condense(located, clusters.means)), clusters
+
+        clustered = in_parallel(features.sparkSession, [partial(cluster, *window) for window in windows.items()])
+        silhouettes = euclidean_silhouettes(inputs, [window for window, _ in clustered])
+    return [Fit.of(window.model, clusters, value) for (window, clusters), value in zip(clustered, silhouettes)]
 
 
 def refresh_centroids(
@@ -93,14 +116,15 @@ def compare_segment_counts(features: DataFrame, counts: Sequence[int], seed: int
     return small_frame(features.sparkSession, rows, SEGMENT_COUNTS)
 
 
-def _fit(inputs: DataFrame, scaler: Scaler, as_of: date, seed: int) -> Fit:
+def _cluster(
+    inputs: DataFrame, scaler: Scaler, as_of: date, seed: int
+) -> tuple[SegmentModel, kmeans.Clustering, DataFrame]:
+    """The model of some rows, its clusters, and the rows as labelled points."""
     projection = _projection(scaler)
     points = project(inputs, projection).select(*POINT)
     clusters = kmeans.fit(points, [N_SEGMENTS], seed)[N_SEGMENTS]
-    silhouettes = euclidean_silhouette(nearest(points, clusters.centroids), clusters.means).collect()
-    overall = next(row.silhouette for row in silhouettes if row.segment == ALL_SEGMENTS)
     model = replace(projection, as_of=as_of, centroids=clusters.centroids.tolist())
-    return Fit(model, clusters.counts.tolist(), clusters.within_ss.tolist(), overall)
+    return model, clusters, nearest(points, clusters.centroids)
 
 
 def _projection(scaler: Scaler) -> SegmentModel:

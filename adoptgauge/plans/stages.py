@@ -171,7 +171,9 @@ def _counts_through(store: Store, days: DayRange) -> DataFrame:
     curated, counted = events_curated_at(store), store.event_counts.finished_at()
     delivered = {*days, *(day for day in curated if day < days.first)}
     if stale := [day for day in delivered if counted.get(day, -1) < curated.get(day, 0)]:
-        store.event_counts.write(event_counts(_curated(store, WINDOW_DAYS, stale)), stale)
+        counts = event_counts(_curated(store, WINDOW_DAYS, stale))
+        # A delivery with a backlog dwarfs the others. Grouped by day, few tasks would write it and read it again.
+        store.event_counts.write(counts.repartition("customer_id") if len(stale) > 1 else counts, stale, regroup=False)
     return store.event_counts.require(delivered)
 
 

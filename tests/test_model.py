@@ -11,8 +11,8 @@ import pytest
 
 from adoptgauge.days import DayRange
 from adoptgauge.errors import InvalidSettingError, MissingInputError, UnsettledFitError
-from adoptgauge.model import kmeans, labelling, moments, propensity, rules, scaling, training
-from adoptgauge.model.geometry import locate, model_inputs
+from adoptgauge.model import kmeans, labelling, moments, propensity, rules, scaling, silhouette, training
+from adoptgauge.model.geometry import POINT, locate, model_inputs
 from adoptgauge.model.segment_model import load_models, model_rows, newest_model
 from adoptgauge.plans import stages
 from adoptgauge.queries import modelling
@@ -90,6 +90,22 @@ def test_a_fit_does_not_depend_on_the_partitioning(spark, odd):
     assert np.allclose(one.model.centroids, other.model.centroids)
 
 
+def test_overlapping_windows_go_to_python_once_and_are_fitted_as_each_alone(spark, monkeypatch):
+    values = np.random.default_rng(1).integers(0, 40, (180, len(MODEL_FEATURES))).tolist()
+    rows = [dict(zip(MODEL_FEATURES, row), dt=march((1, 2, 4)[n % 3])) for n, row in enumerate(values)]
+    features = feature_rows(spark, rows + [{"app_logins_30d": 3, "dt": march(5)}] * 6)
+    windows = {march(last): DayRange(march(first), march(last)) for first, last in [(1, 2), (2, 4), (5, 5)]}
+    alone = [training.fit_model(features.where(days.covers()), as_of) for as_of, days in windows.items()]
+
+    passes, map_in_arrow = [], type(features).mapInArrow
+    monkeypatch.setattr(type(features), "mapInArrow", lambda *args: passes.append(args) or map_in_arrow(*args))
+    for fit, expected in zip(training.fit_models(features, windows), alone, strict=True):
+        assert (fit.model.as_of, fit.n_rows) == (expected.model.as_of, expected.n_rows)
+        assert np.allclose(fit.model.centroids, expected.model.centroids)
+        assert fit.silhouette == pytest.approx(expected.silhouette)
+    assert len(passes) == 1
+
+
 def test_few_distinct_points_each_get_a_segment(spark):
     assert sorted(training.fit_model(logins(spark, [0] * 50 + [1, 2, 10**6]), march(1)).n_rows) == [1, 1, 1, 50]
     assert training.fit_model(logins(spark, [3] * 6), march(1)).silhouette == -1
@@ -162,6 +178,16 @@ def test_the_silhouette_is_close_to_the_pairwise_one(spark, dataset):
     assert {row.segment: row.silhouette for row in result} == pytest.approx(expected, abs=0.01)
 
 
+def test_the_nearest_other_label_is_found_although_a_scattered_one_has_the_nearer_mean(spark):
+    points = np.outer([-1.0, 1.0, -50.0, 50.0, 9.0, 11.0, 199.0, 201.0], np.eye(len(POINT))[0])
+    labels = np.repeat(np.arange(4, dtype=np.int32), 2)
+    rows = [(label, *point) for label, point in zip(labels.tolist(), points.tolist())]
+    located = spark.createDataFrame(rows, ", ".join(["label int", *(f"{p} double" for p in POINT)]))
+    result = silhouette.euclidean_silhouette(located, points.reshape(4, 2, -1).mean(axis=1))
+    values = brute.silhouettes(points, labels)
+    assert [row[2] for row in rows_of(result)] == pytest.approx([values.mean(), *values.reshape(4, 2).mean(axis=1)])
+
+
 def test_a_lone_point_has_silhouette_zero_and_a_single_label_minus_one(spark):
     assert rows_of(labelling.model_silhouette(logins(spark, [0, 1]), LOGIN_MODEL)) == [(-1, 2, -1.0), (0, 2, -1.0)]
     lone = labelling.model_silhouette(logins(spark, [0, 0, 30]), LOGIN_MODEL)

@@ -143,6 +143,19 @@ def test_a_small_late_batch_neither_reads_nor_shuffles_the_history(spark, store,
     assert len(set(rows_of(job.result())) - before) == 3
 
 
+def test_the_counts_of_a_backlog_are_spread_over_all_tasks(spark, store, tmp_path):
+    for day, n_logins in {1: 300, 2: 3}.items():
+        events = [f"K{n},2024-02-01T10:00:00,app,login,S" for n in range(n_logins)]
+        deliver(tmp_path, march(day), customers=[f"K{n},1,,B1,0" for n in range(300)], channel_events=events)
+    days = DayRange(march(1), march(2))
+    stages.curate(store, Deliveries(spark, str(tmp_path)), days)
+    spread = {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, spread):
+        stages.build_features(store, days, Scope.CUMULATIVE)
+    assert len(store.event_counts.read([march(1)]).inputFiles()) == 4
+    assert rows_of(store.features.read().groupBy("dt").sum("app_logins_30d")) == [(march(1), 300), (march(2), 303)]
+
+
 def test_features_read_only_their_day_events_and_columns(spark, sample, capsys):
     delivered = open_dataset(spark, sample).raw_tables(FEATURE_TABLES)
     plan = plan_of(delivered_features(delivered, DayRange.of(march(1))), capsys)
